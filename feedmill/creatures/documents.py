@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.creatures.tables import ABILITIES, CREATURES, STATS, TYPES, UNLOADED
-from feedmill.functions.documents import as_type, has_members, is_object, is_present, is_true, parse_object
+from feedmill.functions.documents import as_type, has_members, is_object, is_present, is_true, parse_as
 from feedmill.operators.frames import evaluate_once
 from feedmill.sources.responses import http_failure, usable_body
 from feedmill.sources.tables import CREATURE_DETAIL
@@ -87,7 +87,7 @@ def parse_documents(responses: DataFrame) -> DataFrame:
     are an array named after the table.
     """
     fetches = responses.where(F.col("source") == CREATURE_DETAIL)
-    parsed = evaluate_once(fetches, parsed=parse_object(usable_body(), _DOCUMENT_SCHEMA))
+    parsed = evaluate_once(fetches, parsed=parse_as(usable_body(), _DOCUMENT_SCHEMA))
     document, conforms = F.col("parsed.value"), F.col("parsed.conforms")
     typed = evaluate_once(
         parsed,

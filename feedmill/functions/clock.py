@@ -40,7 +40,8 @@ def clock_time(text: Column) -> Column:
     return F.concat(F.overlay(F.lit(_ISO_PADDING), reading, 1), F.lit("Z")).try_cast("timestamp")
 
 
-def from_epoch_millis(text: Column) -> Column:
+def from_epoch_millis(millis: Column) -> Column:
     """The instant of a possibly fractional count of milliseconds. Null if out of range."""
-    millis = text.try_cast("decimal(18,3)")
-    return F.when(millis.between(*_EPOCH_MILLIS_RANGE), F.timestamp_micros((millis * 1000).cast("bigint")))
+    whole = F.floor(millis)
+    micros = whole * 1000 + F.rint((millis - whole) * 1000).cast("bigint")
+    return F.when(millis.between(*_EPOCH_MILLIS_RANGE), F.timestamp_micros(micros))

@@ -24,11 +24,11 @@ def parse_json(text: Column) -> Column:
     return member(F.get(complete, 0), "$[0]")
 
 
-def parse_object(text: Column, schema: str) -> Column:
-    """Read a JSON object against a declared struct type, as ``struct<value, conforms>``.
+def parse_as(text: Column, schema: str) -> Column:
+    """Read JSON text against a declared type, as ``struct<value, conforms>``.
 
-    ``conforms`` says that the text is one object and that every declared member it has is of the
-    declared type. Otherwise ``value`` holds whichever members could be read.
+    ``conforms`` says that the text is one value of that type, in which members may be absent, null or
+    undeclared. Otherwise ``value`` holds whichever parts could be read.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),

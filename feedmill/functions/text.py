@@ -24,9 +24,14 @@ def to_integer(text: Column, sql_type: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(sql_type))
 
 
+def is_number(text: Column) -> Column:
+    """Whether text spells a decimal number. A cast would also take ``NaN``, ``1d`` and ``0x1p3``."""
+    return text.rlike(_NUMBER)
+
+
 def to_number(text: Column) -> Column:
-    """Read a decimal number. A plain cast would also take ``NaN``, ``1d`` and ``0x1p3``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    """Read a decimal number."""
+    return F.when(is_number(text), text.try_cast("double"))
 
 
 def to_flag(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.clock import from_epoch_millis
-from feedmill.functions.documents import as_boolean, as_integer, as_json, is_true, member, parse_json
+from feedmill.functions.documents import as_boolean, as_integer, as_json, is_true, member, parse_as, parse_json
 from feedmill.games.tables import APP_DETAILS, CHART_READINGS, JSON_MEMBERS
 from feedmill.operators.frames import evaluate_once, union_all
 from feedmill.sources.responses import answered, http_failure, usable_body
@@ -72,9 +72,14 @@ def parse_charts(responses: DataFrame) -> DataFrame:
     Elements that are not pairs are skipped. The first unreadable pair fails the response, but the
     points before it still count.
     """
-    elements = member(parse_json(usable_body()), "$", "array<array<variant>>")
+    # Most charts are nothing but numbers, and only the others need to be looked at value by value.
+    charts = evaluate_once(_of_apps(responses, PLAYER_CHART), plain=parse_as(usable_body(), "array<array<double>>"))
+    mixed = member(parse_json(usable_body()), "$", "array<array<variant>>")
+    elements = F.when(F.col("plain.conforms"), F.col("plain.value")).otherwise(
+        F.transform(mixed, lambda element: F.transform(element, _chart_number))
+    )
     pairs = F.filter(elements, lambda element: F.array_size(element) == 2)
-    parsed = evaluate_once(_of_apps(responses, PLAYER_CHART), points=F.transform(pairs, _point))
+    parsed = evaluate_once(charts, points=F.transform(pairs, _point))
 
     points, first_bad = F.col("points"), F.col("first_bad")
     unreadable = F.transform(points, lambda point: point.observed_at.isNull() | point.concurrent_players.isNull())
@@ -137,16 +142,14 @@ def _of_apps(responses: DataFrame, source: str) -> DataFrame:
 
 def _point(pair: Column) -> Column:
     """A pair's typed values, each null if unreadable. Fractions of a player are cut off."""
-    return F.struct(
-        from_epoch_millis(_numeral(pair[0])).alias("observed_at"),
-        _numeral(pair[1]).try_cast("double").try_cast("int").alias("concurrent_players"),
-    )
+    players = pair[1].try_cast("int")
+    return F.struct(from_epoch_millis(pair[0]).alias("observed_at"), players.alias("concurrent_players"))
 
 
-def _numeral(value: Column) -> Column:
-    """A value's text for casting. A string counts only if it spells an integer."""
-    quoted = F.schema_of_variant(value) == "STRING"
-    return F.when(quoted, as_integer(value, "bigint").cast("string")).otherwise(value.cast("string"))
+def _chart_number(value: Column) -> Column:
+    """A number or a quoted integer, else null."""
+    kind = F.schema_of_variant(value)
+    return F.when(kind == "STRING", as_integer(value, "double")).when(kind != "BOOLEAN", value.try_cast("double"))
 
 
 def _summary(**members: Column) -> Column:

@@ -1,14 +1,14 @@
 """The four game models, as functions from DataFrames to DataFrames."""
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.aggregates import rounded_mean
 from feedmill.functions.clock import utc_month
-from feedmill.functions.documents import parse_object
+from feedmill.functions.documents import parse_as
 from feedmill.functions.text import to_integer
 from feedmill.games.tables import CATALOGUE, CHART_READINGS, FOCUS_GAMES, FOCUS_GAMES_MONTHLY
 from feedmill.operators.ranking import latest_per_key
@@ -27,7 +27,7 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 def with_prices(details: DataFrame) -> DataFrame:
     """Add ``PRICE_COLUMNS`` from the JSON in ``price_overview``. Amounts are null unless integers."""
     price = F.when(F.col("_price.conforms"), F.col("_price.value"))
-    parsed = details.withColumn("_price", parse_object(F.col("price_overview"), _PRICE_SCHEMA))
+    parsed = details.withColumn("_price", parse_as(F.col("price_overview"), _PRICE_SCHEMA))
     return parsed.withColumns(
         {
             "price_currency": price["currency"],
@@ -69,8 +69,8 @@ def monthly_players(player_counts: DataFrame) -> DataFrame:
 
 def observed_in(months: Sequence[date]) -> Column:
     """Whether a reading lies in one of these UTC months. The plain lower bound is for the scan to use."""
-    earliest = datetime.combine(min(months, default=date.max), time.min, UTC)
-    return (F.col("observed_at") >= earliest) & utc_month("observed_at").isin(list(months))
+    earliest = F.lit(f"{min(months, default=date.max)}T00:00:00Z").cast("timestamp")
+    return (F.col("observed_at") >= earliest) & utc_month("observed_at").isin([str(month) for month in months])
 
 
 def app_months(player_counts: DataFrame) -> DataFrame:

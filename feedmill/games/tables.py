@@ -71,7 +71,8 @@ PLAYER_COUNTS = TableSpec(
         "concurrent_players": "int",
         "ingested_at": "timestamp",
     },
-    key=("source", "appid", "observed_at"),
+    # Merges sort by the key, which is much faster if its first column tells most rows apart.
+    key=("observed_at", "appid", "source"),
     defaults={"ingested_at": "current_timestamp()"},
     bookkeeping=PROVENANCE,
     partitions=by_month("observed_at"),

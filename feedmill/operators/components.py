@@ -1,38 +1,48 @@
 """Connected components by randomised contraction.
 
-The method is from Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE
+2020), with a map-side step that merges along all the links a task sees instead of along one.
 """
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.scratch import Scratch
 
+# Sends this module along with its tasks, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch, links_per_chunk: int = 1_000_000) -> DataFrame:
     """Label every linked ``node`` with a ``component``, the id of one of the nodes it is connected to.
 
-    ``links`` has the columns ``left`` and ``right``. Nodes that link only to themselves get no row.
+    ``links`` has the bigint columns ``left`` and ``right``. Nodes that link only to themselves get no row.
 
-    In each step every node merges into its lowest-hashed neighbour. That shrinks any graph by a
-    constant factor, so a chain of n nodes takes O(log n) steps and the total work stays near that of
-    the first. A hub meets its neighbours only in partial aggregates and in joins of saved tables,
-    which adaptive execution can split. The result is read from ``scratch``.
+    In each step every node merges into the lowest-hashed node that it reaches within any chunk of
+    links. Even chunks of one link shrink a graph by a constant factor, so a chain of n nodes takes
+    O(log n) steps and the total work stays near that of the first. A hub meets its neighbours only in
+    partial aggregates and in joins of saved tables, which adaptive execution can split.
     """
     steps = []
     links = scratch.keep(_simplified(links))
     while not links.isEmpty():
-        merges = scratch.keep(_merges(links, seed=len(steps)))
+        merges = scratch.keep(_merges(links, len(steps), links_per_chunk))
         steps.append(merges)
         for end in ("left", "right"):
             links = links.join(merges.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
         links = scratch.keep(_simplified(links))
 
-    labels = links.toDF("node", "component")
+    labels = steps.pop() if steps else links.toDF("node", "component")
     for merges in reversed(steps):
         resolved = merges.join(labels.toDF("component", "final"), "component", "left")
-        labels = resolved.select("node", F.coalesce("final", "component").alias("component"))
-    return scratch.keep(labels)
+        labels = scratch.keep(resolved.select("node", F.coalesce("final", "component").alias("component")))
+    return labels
 
 
 def _simplified(links: DataFrame) -> DataFrame:
@@ -40,10 +50,37 @@ def _simplified(links: DataFrame) -> DataFrame:
     return links.where(F.col("left") != F.col("right")).select(*ends).distinct()
 
 
-def _merges(links: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def _merges(links: DataFrame, seed: int, links_per_chunk: int) -> DataFrame:
+    def offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_winners, _chunks(batches, links_per_chunk))
+
+    hashed = links.select("left", "right", *(F.xxhash64(F.lit(seed), end) for end in ("left", "right")))
+    offered = hashed.mapInArrow(offers, "node bigint, winner bigint, priority bigint")
+    return offered.groupBy("node").agg(F.min_by("winner", "priority").alias("component"))
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    held = None
+    for batch in batches:
+        held = pa.Table.from_batches([*(held.to_batches() if held else ()), batch])
+        while len(held) >= size:
+            yield held[:size]
+            held = held[size:]
+    if held:
+        yield held
+
+
+def _winners(chunk: pa.Table) -> pa.RecordBatch:
+    """For each node of a chunk, the lowest-hashed node that the chunk's links connect it to."""
+    left, right, left_hash, right_hash = (column.to_numpy() for column in chunk.columns)
+    nodes, first_seen, ends = np.unique(np.concatenate([left, right]), return_index=True, return_inverse=True)
+    hashes = np.concatenate([left_hash, right_hash])[first_seen]
+    by_hash = hashes.argsort()
+    nodes, hashes, ends = nodes[by_hash], hashes[by_hash], by_hash.argsort()[ends].reshape(2, -1)
 
-    winner = F.when(priority("left") <= priority("right"), F.col("left")).otherwise(F.col("right"))
-    offers = links.select(F.explode(F.array("left", "right")).alias("node"), winner.alias("winner"))
-    return offers.groupBy("node").agg(F.min_by("winner", priority("winner")).alias("component"))
+    roots = np.arange(len(nodes))
+    while np.ptp(linked := roots[ends], axis=0).any():
+        np.minimum.at(roots, linked.max(axis=0), linked.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return pa.record_batch({"node": nodes, "winner": nodes[roots], "priority": hashes[roots]})

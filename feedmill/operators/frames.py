@@ -1,5 +1,6 @@
 """Small helpers for putting plans together."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -23,7 +24,7 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:
-    """A frame of a few constant rows that, unlike ``createDataFrame``, starts no Python worker."""
-    row_type = "struct<" + ", ".join(f"{name}: {sql_type}" for name, sql_type in columns.items()) + ">"
-    values = F.array(*(F.struct(*map(F.lit, row)).cast(row_type) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<{row_type}>")))
+    """A frame of a few constant rows, padded with nulls. Unlike ``createDataFrame``, it needs no Python worker."""
+    row_type = ", ".join(f"{name}: {sql_type}" for name, sql_type in columns.items())
+    text = json.dumps([dict(zip(columns, row)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{row_type}>>")))

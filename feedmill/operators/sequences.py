@@ -31,7 +31,7 @@ def find_runs(
     """
 
     def join_pieces(pieces: DataFrame) -> DataFrame:
-        lane = Window.partitionBy(*key, "_lane").orderBy("first")
+        lane = Window.partitionBy("_hash", *key, "_lane").orderBy("first")
         previous_end = F.lag("last").over(lane)
         # A piece that already knows its successor was ended within its own slice.
         continues = previous_end.isNotNull() & F.lag("next").over(lane).isNull()
@@ -39,10 +39,13 @@ def find_runs(
             continues &= F.lag(name).over(lane).eqNullSafe(F.col(name))
         if adjacent:
             continues &= adjacent(previous_end, F.col("first"))
+        # On floating-point keys each window and aggregate would shuffle anew. On a hash they share one.
         return (
-            pieces.withColumn("_starts", ~continues)
+            pieces.withColumn("_hash", F.hash(*key, "_lane"))
+            .repartition("_hash")
+            .withColumn("_starts", ~continues)
             .withColumn("_run", F.count_if("_starts").over(lane.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*key, "_lane", "_run", *state)
+            .groupBy("_hash", *key, "_lane", "_run", *state)
             .agg(
                 F.min("first").alias("first"),
                 F.max("last").alias("last"),
@@ -65,7 +68,7 @@ def find_runs(
     # Only the first and last run of a slice can go on in another one. They share a lane per key.
     inside_slice = (F.col("_run") > 1) & F.col("next").isNotNull()
     pieces = join_pieces(single_rows).withColumn("_lane", F.when(inside_slice, F.col("_lane")))
-    return join_pieces(pieces).drop("_lane", "_run")
+    return join_pieces(pieces).drop("_hash", "_lane", "_run")
 
 
 def with_neighbours(rows: DataFrame, key: Sequence[str], time: str, value: str, step_micros: int) -> DataFrame:

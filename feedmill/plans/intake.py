@@ -1,11 +1,16 @@
 """Fetching the feeds, and archiving responses so that loads can be replayed without fetching again."""
 
+from collections.abc import Sequence
+from datetime import UTC, date, datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.operators.frames import union_all
+from feedmill.operators.frames import literal_rows, union_all
 from feedmill.operators.skew import with_serial_ids
 from feedmill.scratch import Scratch
+from feedmill.session import run_together
 from feedmill.settings import Feeds
 from feedmill.sources import requests, tables
 from feedmill.sources.http import Transport, fetch, http_get
@@ -13,34 +18,45 @@ from feedmill.sources.targets import rejected_target_lists
 from feedmill.warehouse import Warehouse, merge
 
 _REQUEST_DETAILS = {"appid": "bigint", "req_latitude": "double", "req_longitude": "double"}
-_ATTEMPT = ("run_id", "source", "appid", "endpoint", "attempt")
+_REQUEST = ["run_id", "source", "endpoint"]
+
+
+def trigger_runs(warehouse: Warehouse, domains: Sequence[str]) -> DataFrame:
+    """One new run per domain, starting now, that leaves every setting to the configured defaults."""
+    highest = warehouse.table(tables.RUNS).highest("run_id")
+    runs = [(run_id, domain, datetime.now(UTC)) for run_id, domain in enumerate(domains, start=highest + 1)]
+    return literal_rows(warehouse.spark, runs, tables.RUNS.columns)
 
 
 def fetch_runs(warehouse: Warehouse, runs: DataFrame, transport: Transport = http_get) -> DataFrame:
     """Make every request that the runs call for, archive each attempt, and return the runs' responses.
 
-    Listings are fetched first, because they name the creatures to fetch. Each wave is saved before it
-    is read, so a lost executor repeats only its own requests. Archived runs are not fetched again.
+    Listings are fetched first, because they name the creatures to fetch. Answers are saved before they
+    are read, so a lost executor repeats only its own requests, and archived ones are never repeated.
     """
-    settings, archived = warehouse.settings, warehouse.table(tables.RESPONSES)
-    with Scratch(warehouse.spark) as scratch:
-
-        def wave(wanted: DataFrame, earlier: DataFrame) -> DataFrame:
-            highest = earlier.agg(F.max("response_id")).first()[0] or 0
-            attempts = scratch.keep(fetch(wanted, settings.fetch, transport))
-            return with_serial_ids(attempts, "response_id", _ATTEMPT, above=highest)
-
-        known = archived.read()
-        due = scratch.keep(runs.join(known.select("run_id").distinct(), "run_id", "left_anti"))
-        first = scratch.keep(wave(_opening_requests(due, settings.feeds), known))
-        listed = requests.detail_requests(first, due, settings.feeds).select("run_id", "url").distinct()
-        details = _request_rows(listed, tables.CREATURE_DETAIL, settings.fetch.creature_attempts)
-        second = wave(details, known.unionByName(first))
-
-        report_rejected_targets(warehouse, due)
-        report_failed_listings(warehouse, first)
-        archived.append(first.unionByName(second))
-    return archived.read().join(runs, "run_id", "left_semi").select(*tables.RESPONSES.columns)
+    settings, store = warehouse.settings, warehouse.table(tables.RESPONSES)
+
+    def received() -> DataFrame:
+        return store.read().join(runs, "run_id", "left_semi").select(*tables.RESPONSES.columns)
+
+    def fetch_missing(wanted: DataFrame) -> None:
+        with Scratch(warehouse.spark) as scratch:
+            attempts = scratch.keep(fetch(wanted.join(received(), _REQUEST, "left_anti"), settings.fetch, transport))
+            highest = store.highest("response_id")
+            store.append(with_serial_ids(attempts, "response_id", [*_REQUEST, "attempt"], above=highest))
+
+    def fetch_listed() -> None:
+        listed = requests.detail_requests(received(), runs, settings.feeds).select("run_id", "url").distinct()
+        fetch_missing(_request_rows(listed, tables.CREATURE_DETAIL, settings.fetch.creature_attempts))
+
+    run_together(
+        warehouse.spark,
+        lambda: merge.insert_absent(warehouse.table(tables.RUNS), runs),
+        lambda: report_rejected_targets(warehouse, runs),
+        lambda: fetch_missing(_opening_requests(runs, settings.feeds)),
+    )
+    run_together(warehouse.spark, fetch_listed, partial(report_failed_listings, warehouse, received()))
+    return received()
 
 
 def archive(warehouse: Warehouse, responses: DataFrame) -> None:
@@ -49,6 +65,12 @@ def archive(warehouse: Warehouse, responses: DataFrame) -> None:
         merge.insert_absent(warehouse.table(tables.RESPONSES), scratch.keep(responses))
 
 
+def archived(warehouse: Warehouse, sources: Sequence[str], since: date | None = None) -> DataFrame:
+    """The archived responses of some sources, from a UTC day on. No other folder is read."""
+    wanted = F.col("feed").isin(*sources) & (F.col("fetch_date") >= since if since else F.lit(True))
+    return warehouse.table(tables.RESPONSES).scan().where(wanted).select(*tables.RESPONSES.columns)
+
+
 def report_rejected_targets(warehouse: Warehouse, runs: DataFrame) -> None:
     """Record the game runs whose list of targets cannot be read."""
     rejected = rejected_target_lists(runs, warehouse.settings.feeds)

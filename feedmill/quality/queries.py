@@ -13,7 +13,7 @@ from feedmill.quality import checks
 from feedmill.quality.profile import profile_columns
 from feedmill.settings import Settings
 from feedmill.sources.snapshot import Snapshot
-from feedmill.sources.tables import PAGE_PROBE, PLAYER_CHART, RESPONSES, STORE_DETAILS
+from feedmill.sources.tables import DOMAIN_SOURCES, GAMES, RESPONSES
 from feedmill.warehouse import Preview, TableSpec, open_warehouse
 from feedmill.weather.tables import HOURLY
 
@@ -67,7 +67,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Snapshot(spark, data_dir)
     documented = [
         (game_tables.PLAYER_COUNTS, "source", [game_tables.CHART_READINGS]),
-        (game_tables.FETCH_LOG, "source", [STORE_DETAILS, PLAYER_CHART, PAGE_PROBE]),
+        (game_tables.FETCH_LOG, "source", DOMAIN_SOURCES[GAMES]),
         (creature_tables.STATS, "stat_name", creature_tables.STAT_NAMES),
         (creature_tables.TYPES, "slot", creature_tables.TYPE_SLOTS),
     ]

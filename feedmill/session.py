@@ -18,6 +18,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The last of a JSON object's repeated members counts; otherwise the whole body is refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A refresh runs far more than the default 100 generated classes, and would compile each anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

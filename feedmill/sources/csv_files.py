@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.warehouse import TableSpec
 
-# Quotes are doubled, backslashes are ordinary characters, and padding is part of a value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled, no other character escapes anything, and padding is part of a value.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:

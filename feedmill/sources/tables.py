@@ -19,6 +19,12 @@ PAGE_PROBE = "steamdb_charts_probe"
 CREATURE_LISTING = "creature_listing"
 CREATURE_DETAIL = "creature_detail"
 
+DOMAIN_SOURCES = {
+    WEATHER: (FORECAST,),
+    GAMES: (STORE_DETAILS, PLAYER_CHART, PAGE_PROBE),
+    CREATURES: (CREATURE_LISTING, CREATURE_DETAIL),
+}
+
 # Raw tables remember which response a row came from, so that a late one can be ranked against it.
 PROVENANCE = {"response_id": "bigint"}
 

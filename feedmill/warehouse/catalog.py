@@ -28,11 +28,16 @@ class Warehouse:
         self.spark = spark
         self.settings = settings
         self.root = files.qualified(spark, settings.warehouse)
+        self._opened: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table, creating it and its namespace if they are absent."""
-        name = _plain_name(self.settings.tables.get(spec.name, spec.name))
-        return Table(self.spark, spec, self._namespace(spec.namespace), name, self.folder(spec.namespace))
+        """Open a table: create it and its namespace if they are absent, and finish an interrupted write."""
+        if spec not in self._opened:
+            namespace, folder = self._namespace(spec.namespace), self.folder(spec.namespace)
+            name = _plain_name(self.settings.tables.get(spec.name, spec.name))
+            self._opened[spec] = Table(self.spark, spec, namespace, name, folder)
+        self._opened[spec].finish_pending_rewrite()
+        return self._opened[spec]
 
     def read(self, spec: TableSpec, partitions: Sequence[Row] | None = None) -> DataFrame:
         """The declared columns of a table, or of some of its partitions."""

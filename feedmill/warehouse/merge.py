@@ -100,15 +100,22 @@ def merge(
     partitions = table.partitions_of(rows)
     if not partitions:
         return Merged()
-    new, stored = F.col("new"), F.col("stored")
-    kept = F.when(new.isNull(), stored).when(stored.isNull(), new).otherwise(resolve(new, stored))
-    merged = (
-        _paired(table, latest_per_key(rows, table.spec.key, order) if order else rows, partitions, "full")
-        .select(kept.alias("row"), F.when(new.isNotNull(), stored.isNull()).alias("_is_new"))
-        .select("row.*", "_is_new")
-    )
-    with table.rewriting(merged) as saved:
-        inserted, matched = saved.select(F.count_if("_is_new"), F.count_if(~F.col("_is_new"))).first()
+    if order:
+        rows = latest_per_key(rows, table.spec.key, order)
+
+    if table.scan(partitions).isEmpty():
+        table.append(rows)
+        inserted, matched = table.scan(partitions).count(), 0
+    else:
+        new, stored = F.col("new"), F.col("stored")
+        kept = F.when(new.isNull(), stored).when(stored.isNull(), new).otherwise(resolve(new, stored))
+        merged = (
+            _paired(table, rows, partitions, "full")
+            .select(kept.alias("row"), F.when(new.isNotNull(), stored.isNull()).alias("_is_new"))
+            .select("row.*", "_is_new")
+        )
+        with table.rewriting(merged) as saved:
+            inserted, matched = saved.select(F.count_if("_is_new"), F.count_if(~F.col("_is_new"))).first()
     log.info("%s: %d keys inserted, %d matched", table.name, inserted, matched)
     return Merged(partitions, inserted, matched)
 
@@ -122,7 +129,7 @@ def append_numbered(table: Table, batch: DataFrame, identity: Sequence[str]) ->
     if not partitions:
         return Merged()
     (serial,) = table.spec.key
-    highest = table.scan().agg(F.max(serial)).first()[0] or 0
+    highest = table.highest(serial)
     unseen = batch.dropDuplicates(list(identity)).join(table.scan(partitions), list(identity), "left_anti")
     table.append(table.conform(with_serial_ids(unseen, serial, identity, above=highest)))
     return Merged(partitions, inserted=table.scan(partitions).where(F.col(serial) > highest).count())

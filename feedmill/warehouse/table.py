@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 class Table:
-    """A Parquet table that is created, widened to its declaration and repaired when it is opened."""
+    """A Parquet table that is created, or widened to its declaration, when it is opened."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, namespace: str, name: str, folder: str):
         self.spark = spark
@@ -34,7 +34,6 @@ class Table:
             self._create()
         self._schema = spark.table(self.name).schema
         self.columns = self._schema.names
-        self._finish_pending_rewrite()
 
     def scan(self, partitions: Sequence[Row] | None = None) -> DataFrame:
         """All stored columns of the whole table, or of the folders that cover some partitions."""
@@ -42,13 +41,17 @@ class Table:
         rows = self.spark.table(self.name)
         if partitions is not None:
             for name in self.spec.partition_names:
-                rows = rows.where(F.col(name).isin({partition[name] for partition in partitions}))
+                rows = rows.where(F.col(name).isin({str(partition[name]) for partition in partitions}))
         return rows
 
     def read(self, partitions: Sequence[Row] | None = None) -> DataFrame:
         """Like ``scan``, but only the declared columns."""
         return self.scan(partitions).select(*self.spec.columns)
 
+    def highest(self, id_column: str) -> int:
+        """The highest id in a column, or 0 if the table is empty."""
+        return self.scan().agg(F.max(id_column)).first()[0] or 0
+
     def partitions_of(self, rows: DataFrame) -> list[Row]:
         """The partitions that rows belong in. An unpartitioned table counts as one partition."""
         if not self.spec.partitions:
@@ -98,6 +101,12 @@ class Table:
         self._overwrite_from(path)
         scratch.discard()
 
+    def finish_pending_rewrite(self) -> None:
+        """Complete a ``rewriting`` that was stopped while it overwrote the table."""
+        if path := files.read_marker(self.spark, self._pending_marker):
+            log.warning("finishing an interrupted write to %s; %s is not needed afterwards", self.name, path)
+            self._overwrite_from(path)
+
     def _create(self) -> None:
         folders = ", ".join(self.spec.partition_names)
         has_files = files.exists(self.spark, self.location)
@@ -125,11 +134,6 @@ class Table:
             log.info("adding %s to %s", ", ".join(missing), self.name)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({schema_text(missing)})")
 
-    def _finish_pending_rewrite(self) -> None:
-        if path := files.read_marker(self.spark, self._pending_marker):
-            log.warning("finishing an interrupted write to %s; %s is not needed afterwards", self.name, path)
-            self._overwrite_from(path)
-
     def _overwrite_from(self, path: str) -> None:
         self._overwrite(self._packed(self.spark.read.schema(self._schema).parquet(path)), "dynamic")
         files.write_marker(self.spark, self._pending_marker, "")

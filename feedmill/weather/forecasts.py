@@ -4,14 +4,12 @@ A forecast holds one place and two blocks, ``hourly`` and ``daily``. Each block
 with one parallel array per measure. A fault in either block rejects the whole response.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.clock import clock_time, utc_date
-from feedmill.functions.documents import as_type, is_object, is_present, parse_object
-from feedmill.functions.text import to_number
+from feedmill.functions.documents import as_type, is_object, is_present, is_true, parse_as
+from feedmill.functions.text import is_number
 from feedmill.operators.frames import evaluate_once
 from feedmill.sources.responses import answered, usable_body
 from feedmill.sources.tables import FORECAST
@@ -21,6 +19,7 @@ from feedmill.weather.tables import DAILY_MEASURES, HOURLY_MEASURES, LOCATION, P
 LOAD_ORDER = ("inserted_at", "response_id", "position")
 
 _BLOCKS = {"hourly": HOURLY_MEASURES, "daily": DAILY_MEASURES}
+_MEASURES = [(block, name) for block, measures in _BLOCKS.items() for name in measures]
 _HARMLESS = ("ok", "empty")
 
 
@@ -31,16 +30,15 @@ def parse_forecasts(responses: DataFrame) -> DataFrame:
     ``empty`` that applies, else ``ok``. Only an ``ok`` response has its ``hourly`` and ``daily``
     arrays of rows, and only a faulty one keeps its text, as ``rejected_body``.
     """
-    forecasts = responses.where(F.col("source") == FORECAST)
-    parsed = evaluate_once(forecasts, parsed=parse_object(usable_body(), _body_schema()))
-    raw = F.col("parsed.value")
+    forecasts = _with_document(responses.where(F.col("source") == FORECAST))
     typed = evaluate_once(
-        parsed,
-        **{name: as_type(raw[name], sql_type) for name, sql_type in LOCATION.items()},
-        **{block: _typed_arrays(raw[block], measures) for block, measures in _BLOCKS.items()},
+        forecasts,
+        **{name: as_type(F.col(f"document.{name}"), sql_type) for name, sql_type in LOCATION.items()},
+        **{block: _zipped(block) for block in _BLOCKS},
     )
     verdict = F.col("verdict")
-    return evaluate_once(typed, verdict=_verdict(raw)).select(
+    is_ok = verdict == "ok"
+    return evaluate_once(typed, verdict=_verdict()).select(
         "response_id",
         "run_id",
         "status_code",
@@ -48,8 +46,8 @@ def parse_forecasts(responses: DataFrame) -> DataFrame:
         verdict,
         F.when(~verdict.isin(*_HARMLESS), F.col("body")).alias("rejected_body"),
         *(_coordinate(name).alias(name) if name in PLACE else name for name in LOCATION),
-        *(F.when(verdict == "ok", _length(block)).otherwise(0).alias(f"{block}_rows") for block in _BLOCKS),
-        *(F.when(verdict == "ok", _zipped(block)).alias(block) for block in _BLOCKS),
+        *(F.when(is_ok, F.array_size(block)).otherwise(0).alias(f"{block}_rows") for block in _BLOCKS),
+        *(F.when(is_ok, F.col(block)).alias(block) for block in _BLOCKS),
     )
 
 
@@ -78,55 +76,70 @@ def _rows(forecasts: DataFrame, block: str) -> DataFrame:
     return entries.select("response_id", "position", "entry.*", *LOCATION, F.col("fetched_at").alias("inserted_at"))
 
 
-def _body_schema() -> str:
-    """Array elements are read as text, because a typed array is nulled whole by one quoted number."""
+def _with_document(forecasts: DataFrame) -> DataFrame:
+    """Add the parsed ``document``, and whether all of its arrays are ``well_typed``.
+
+    Reading measures straight as numbers is several times faster than by way of text, but one quoted
+    number defeats it. So only the bodies that fail that way are read again, with measures as text.
+    """
+    plain, quoted = F.col("plain"), F.col("quoted")
+    once = evaluate_once(forecasts, plain=parse_as(usable_body(), _body_schema("double")))
+    twice = evaluate_once(once, quoted=F.when(~plain.conforms, parse_as(usable_body(), _body_schema("string"))))
+
+    texts = F.flatten(F.array_compact(F.array(*(f"quoted.value.{block}.{name}" for block, name in _MEASURES))))
+    all_numbers = ~is_true(F.exists(texts, lambda text: ~is_number(text)))
+    return evaluate_once(
+        twice,
+        document=F.when(plain.conforms, plain.value).otherwise(quoted.value.try_cast(_body_schema("double"))),
+        well_typed=plain.conforms | (quoted.conforms & all_numbers),
+    )
+
+
+def _body_schema(measure_type: str) -> str:
     members = [f"{name}: variant" for name in LOCATION]
     for block, measures in _BLOCKS.items():
-        arrays = ", ".join(f"{name}: array<string>" for name in ("time", *measures))
-        members.append(f"{block}: struct<{arrays}>")
+        arrays = ", ".join(f"{name}: array<{measure_type}>" for name in measures)
+        members.append(f"{block}: struct<time: array<string>, {arrays}>")
     return f"struct<{', '.join(members)}>"
 
 
-def _typed_arrays(block: Column, measures: Mapping[str, str]) -> Column:
-    readers = {"double": to_number, "int": lambda text: F.round(to_number(text)).try_cast("int")}
-    return F.struct(
-        F.transform(block["time"], clock_time).alias("time"),
-        *(F.transform(block[name], readers[sql_type]).alias(name) for name, sql_type in measures.items()),
-    )
-
-
 def _zipped(block: str) -> Column:
     """A block's rows. Zipping pads an empty array with nulls, which is what an absent measure means."""
-    names = ("time", *_BLOCKS[block])
-    return F.arrays_zip(*(F.coalesce(f"{block}.{name}", F.array()).alias(name) for name in names))
+    readers = {"timestamp": clock_time, "int": _rounded}
+    arrays = []
+    for name, sql_type in {"time": "timestamp", **_BLOCKS[block]}.items():
+        values = F.expr(f"coalesce(document.{block}.{name}, array())")
+        arrays.append((F.transform(values, readers[sql_type]) if sql_type in readers else values).alias(name))
+    return F.arrays_zip(*arrays)
 
 
-def _length(block: str) -> Column:
-    return F.coalesce(F.array_size(f"{block}.time"), F.lit(0))
+def _rounded(number: Column) -> Column:
+    """The nearest ``int``, halves away from zero, or null if there is none."""
+    return (number + F.signum(number) / 2).try_cast("int")
 
 
 def _coordinate(name: str) -> Column:
     return F.coalesce(name, f"req_{name}")
 
 
-def _verdict(raw: Column) -> Column:
-    conforms = F.col("parsed.conforms")
-    mismatches = []
-    bad_values = [~conforms]
-    bad_values += [is_present(raw[name]) & F.col(name).isNull() for name in LOCATION]
-    bad_values += [_coordinate(name).isNull() for name in PLACE]
-    for block, measures in _BLOCKS.items():
-        bad_values.append(F.exists(f"{block}.time", F.isnull))
-        for name in measures:
-            texts, values = raw[block][name], F.col(f"{block}.{name}")
-            mismatches.append(F.array_size(values) != _length(block))
-            bad_values.append(F.array_size(F.array_compact(values)) < F.array_size(F.array_compact(texts)))
-
+def _verdict() -> Column:
+    well_typed = F.col("well_typed")
+    uneven = " OR ".join(
+        f"array_size(document.{block}.{name}) != coalesce(array_size(document.{block}.time), 0)"
+        for block, name in _MEASURES
+    )
+    bad_values = [
+        ~well_typed,
+        *(is_present(F.col(f"document.{name}")) & F.isnull(name) for name in LOCATION),
+        *(_coordinate(name).isNull() for name in PLACE),
+        *(F.exists(f"{block}.time", F.isnull) for block in _BLOCKS),
+        F.exists("document.hourly.weather_code", lambda code: code.isNotNull() & _rounded(code).isNull()),
+    ]
     return (
         F.when(~answered(), "http_error")
-        .when(~conforms & ~is_object(F.col("body")), "bad_json")
-        .when(F.greatest(*mismatches), "length_mismatch")
+        .when(~well_typed & ~is_object(F.col("body")), "bad_json")
+        .when(F.expr(uneven), "length_mismatch")
         .when(F.greatest(*bad_values), "bad_value")
-        .when(F.greatest(*map(_length, _BLOCKS)) == 0, "empty")
+        .when(F.greatest(*map(F.array_size, _BLOCKS)) == 0, "empty")
         .otherwise("ok")
     )

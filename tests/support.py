@@ -18,6 +18,10 @@ from feedmill.sources.tables import RESPONSES
 JSON_COLUMNS = {*JSON_MEMBERS, "payload"}
 
 
+class Stopped(Exception):
+    """Stands for a process that is stopped in the middle of a job."""
+
+
 def at(text: str) -> datetime:
     """A UTC instant from ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=UTC)

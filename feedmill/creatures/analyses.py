@@ -44,7 +44,7 @@ def ability_usage(base: DataFrame, types: DataFrame, abilities: DataFrame) -> Da
     typed = _typed(base, types).select("creature_id", "primary_type")
     held = abilities.groupBy("creature_id", "ability_name").agg(F.bool_or("is_hidden").alias("is_hidden"))
     usage = (
-        held.join(typed, "creature_id")
+        salted_join(held, typed, ["creature_id"], spread_by=["ability_name"])
         .groupBy("primary_type", "ability_name")
         .agg(F.count("*").alias("creature_count"), F.count_if("is_hidden").alias("hidden_count"))
     )

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.text import to_integer, to_number
 
+MAX_DEPTH = 200
+_PARSER_DEPTH_LIMIT = 1000
+
 _END = "end of document"
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
@@ -19,7 +22,7 @@ _STRICT_SYNTAX = {
 
 def parse_json(text: Column) -> Column:
     """The variant that the whole text spells, or null if it is not exactly one JSON value."""
-    envelope = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    envelope = F.try_parse_json(F.concat(F.lit("["), _unless_too_deep(text), F.lit(f',"{_END}"]')))
     complete = F.filter(F.array(envelope), lambda found: F.try_variant_get(found, "$[1]", "string") == _END)
     return member(F.get(complete, 0), "$[0]")
 
@@ -31,7 +34,7 @@ def parse_as(text: Column, schema: str) -> Column:
     undeclared. Otherwise ``value`` holds whichever parts could be read.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
+        F.concat(F.lit('{"values":['), _unless_too_deep(text) if "variant" in schema else text, F.lit('],"complete":true}')),
         f"values array<{schema}>, complete boolean, corrupt string",
         _STRICT_SYNTAX,
     )
@@ -101,3 +104,14 @@ def as_type(value: Column, sql_type: str) -> Column:
 def as_json(value: Column) -> Column:
     """A value as JSON text. An absent one is the text ``null``."""
     return F.coalesce(F.to_json(value), F.lit("null"))
+
+
+def _unless_too_deep(text: Column) -> Column:
+    """Null for JSON nested beyond ``MAX_DEPTH``, on which variant functions can crash an executor.
+
+    The rare text with that many brackets is padded, so that the parser's own depth limit decides.
+    """
+    padding = _PARSER_DEPTH_LIMIT - MAX_DEPTH
+    few_brackets = ~text.rlike(rf"\A(?:[^\[{{]*+.){{{MAX_DEPTH}}}")
+    padded = F.concat(F.repeat(F.lit("["), padding), text, F.repeat(F.lit("]"), padding))
+    return F.when(few_brackets | F.json_array_length(padded).isNotNull(), text)

@@ -1,6 +1,6 @@
 """Reports on player readings."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmill.functions.aggregates import distinct_sketch
@@ -17,6 +17,7 @@ _PERCENTILE_ACCURACY = 1000
 
 def monthly_growth(monthly: DataFrame) -> DataFrame:
     """Each app's gain in mean players over the calendar month before, if that month has a mean."""
+    # The input is already one row per app and month, so even the busiest app's window is short.
     months = Window.partitionBy("app_id").orderBy("month")
     follows_on = F.lag("month").over(months) == F.add_months("month", -1)
     return (
@@ -128,6 +129,6 @@ def _monthly_means(monthly: DataFrame) -> DataFrame:
     return means.where(F.col("avg_players").isNotNull())
 
 
-def _ratio(part, whole):
+def _ratio(part: Column, whole: Column) -> Column:
     """A quotient of decimals as a double, since decimal division would cut it short. Null for 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

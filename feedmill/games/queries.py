@@ -34,22 +34,23 @@ def app_list_load(spark: SparkSession, data_dir: str, settings: Settings | None
 def app_details_load(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Upsert the store responses over each app's newest snapshot, and return the details table."""
     warehouse, stored = open_with_copies(spark, data_dir, settings, [tables.APP_DETAILS])
-    games.ingest(warehouse, stored.responses(), into=[tables.APP_DETAILS])
+    games.load_details(warehouse, fetches.parse_details(stored.responses()))
     return warehouse.read(tables.APP_DETAILS)
 
 
 def player_counts_load(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Upsert the chart responses into the stored readings, and return the whole series."""
     warehouse, stored = open_with_copies(spark, data_dir, settings, [tables.PLAYER_COUNTS])
-    games.ingest(warehouse, stored.responses(), into=[tables.PLAYER_COUNTS])
+    with Scratch(spark) as scratch:
+        games.load_readings(warehouse, scratch.keep(fetches.parse_charts(stored.responses())))
     return warehouse.read(tables.PLAYER_COUNTS)
 
 
 def fetch_log_append(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Append one audit row per game fetch to the stored log, and return the appended rows."""
     warehouse, stored = open_with_copies(spark, data_dir, settings, [tables.FETCH_LOG])
-    games.ingest(warehouse, stored.responses(), into=[tables.FETCH_LOG])
-    return audit.appended_rows(warehouse.table(tables.FETCH_LOG).scan())
+    games.log_fetches(warehouse, stored.responses())
+    return audit.appended_rows(warehouse.scan(tables.FETCH_LOG))
 
 
 def probe_access(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def ingest(
     """
     with warehouse.loading(tables.NAMESPACE), Scratch(warehouse.spark) as scratch:
         parsed = scratch.keep(documents.parse_documents(responses))
-        good = documents.accepted(parsed, report_unloaded(warehouse, parsed))
+        # Once saved, the rejected runs are broadcast if they are few, and a hot run is split if not.
+        good = documents.accepted(parsed, scratch.keep(report_unloaded(warehouse, parsed)))
 
         def load(spec: TableSpec) -> None:
             write(warehouse.table(spec), documents.table_rows(good, spec), documents.LOAD_ORDER)
@@ -42,7 +43,7 @@ def report_unloaded(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     """
     report = warehouse.table(tables.UNLOADED)
     merge.insert_absent(report, documents.unloaded(parsed))
-    return report.read().where("rejects_run").select("run_id")
+    return report.read().where("rejects_run").select("run_id").distinct()
 
 
 def publish(warehouse: Warehouse | Preview, raw: Warehouse | Snapshot) -> None:

@@ -1,6 +1,7 @@
 """Loading game runs and responses, and publishing the game models."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -25,43 +26,29 @@ _GAIN_COLUMNS = {
 }
 
 
-def ingest(
-    warehouse: Warehouse,
-    responses: DataFrame,
-    runs: DataFrame | None = None,
-    into: Sequence[TableSpec] = RESPONSE_TABLES,
-    write: Callable = merge.upsert,
-) -> dict[TableSpec, merge.Merged]:
-    """Upsert details and readings, log every fetch and, if runs are given, upsert their targets.
+def ingest(warehouse: Warehouse, responses: DataFrame, runs: DataFrame) -> list[merge.Merged]:
+    """Upsert targets, details and readings, and log every fetch. A failed response stops nothing else.
 
-    A failed response stops nothing else. Returns what was done to each table.
+    Returns what was done to each of the ``RAW_TABLES``.
     """
-    spark, logged = warehouse.spark, tables.FETCH_LOG in into
-    with warehouse.loading(tables.NAMESPACE), Scratch(spark) as scratch:
-
-        def parse(parser: Callable, spec: TableSpec) -> DataFrame | None:
-            if spec in into:
-                return scratch.keep(parser(responses))
-            return parser(responses) if logged else None
-
-        details, charts = run_together(
-            spark,
-            partial(parse, fetches.parse_details, tables.APP_DETAILS),
-            partial(parse, fetches.parse_charts, tables.PLAYER_COUNTS),
+    with _loading(warehouse, responses) as (details, charts):
+        return run_together(
+            warehouse.spark,
+            partial(load_targets, warehouse, runs),
+            partial(load_details, warehouse, details),
+            partial(load_readings, warehouse, charts),
+            partial(_append_log, warehouse, details, charts, fetches.parse_probes(responses)),
+        )
+
+
+def ingest_in_any_order(warehouse: Warehouse, responses: DataFrame) -> list[merge.Merged]:
+    """Merge details and readings so that a later fetch is never replaced by an earlier one."""
+    with _loading(warehouse, responses) as (details, charts):
+        return run_together(
+            warehouse.spark,
+            partial(load_details, warehouse, details, merge.keep_latest),
+            partial(load_readings, warehouse, charts, merge.keep_latest),
         )
-        writers = {
-            tables.APP_LIST: lambda _table: load_targets(warehouse, runs),
-            tables.APP_DETAILS: lambda table: write(table, fetches.detail_rows(details), fetches.DETAILS_ORDER),
-            tables.PLAYER_COUNTS: lambda table: write(table, fetches.reading_rows(charts), fetches.READINGS_ORDER),
-            tables.FETCH_LOG: lambda table: merge.append_numbered(
-                table,
-                scratch.keep(fetches.log_rows(details, charts, fetches.parse_probes(responses))),
-                identity=["response_id"],
-            ),
-        }
-        specs = [*into] if runs is None else [tables.APP_LIST, *into]
-        results = run_together(spark, *(partial(writers[spec], warehouse.table(spec)) for spec in specs))
-    return dict(zip(specs, results))
 
 
 def load_targets(warehouse: Warehouse, runs: DataFrame) -> merge.Merged:
@@ -72,17 +59,33 @@ def load_targets(warehouse: Warehouse, runs: DataFrame) -> merge.Merged:
     return merge.upsert(warehouse.table(tables.APP_LIST), apps)
 
 
+def load_details(warehouse: Warehouse, details: DataFrame, write: Callable = merge.upsert) -> merge.Merged:
+    """Upsert parsed store responses. A failed fetch replaces a good row too."""
+    return write(warehouse.table(tables.APP_DETAILS), fetches.detail_rows(details), fetches.DETAILS_ORDER)
+
+
+def load_readings(warehouse: Warehouse, charts: DataFrame, write: Callable = merge.upsert) -> merge.Merged:
+    """Upsert the points of parsed charts, so that revised readings replace old ones."""
+    return write(warehouse.table(tables.PLAYER_COUNTS), fetches.reading_rows(charts), fetches.READINGS_ORDER)
+
+
+def log_fetches(warehouse: Warehouse, responses: DataFrame) -> merge.Merged:
+    """Log every game response that is not logged yet, without loading it."""
+    parsers = (fetches.parse_details, fetches.parse_charts, fetches.parse_probes)
+    return _append_log(warehouse, *(parse(responses) for parse in parsers))
+
+
 def ingest_and_count(warehouse: Warehouse, responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Run the whole load and report, per raw table, the rows it had, gained, had replaced and has now."""
 
     def sizes() -> list[int]:
-        return run_together(warehouse.spark, *(warehouse.read(spec).count for spec in RAW_TABLES))
+        return run_together(warehouse.spark, *(warehouse.table(spec).scan().count for spec in RAW_TABLES))
 
     before = sizes()
     results = ingest(warehouse, responses, runs)
     gains = [
-        (spec.name, old, results[spec].inserted, results[spec].matched, new)
-        for spec, old, new in zip(RAW_TABLES, before, sizes())
+        (spec.name, old, merged.inserted, merged.matched, new)
+        for spec, old, merged, new in zip(RAW_TABLES, before, results, sizes())
     ]
     return literal_rows(warehouse.spark, gains, _GAIN_COLUMNS)
 
@@ -118,6 +121,20 @@ def refresh_app_months(warehouse: Warehouse, player_counts: DataFrame, load: Dat
     return touched
 
 
+@contextmanager
+def _loading(warehouse: Warehouse, responses: DataFrame) -> Iterator[list[DataFrame]]:
+    """Mark the raw tables as being loaded, and provide the details and charts, each parsed once."""
+    with warehouse.loading(tables.NAMESPACE), Scratch(warehouse.spark) as scratch:
+        parsed = fetches.parse_details(responses), fetches.parse_charts(responses)
+        yield run_together(warehouse.spark, *(partial(scratch.keep, rows) for rows in parsed))
+
+
+def _append_log(warehouse: Warehouse, *parsed: DataFrame) -> merge.Merged:
+    with Scratch(warehouse.spark) as scratch:
+        events = scratch.keep(fetches.log_rows(*parsed))
+        return merge.append_numbered(warehouse.table(tables.FETCH_LOG), events, identity=["response_id"])
+
+
 def _publish(warehouse: Warehouse, details: DataFrame, readings: DataFrame, months: Sequence[Row] | None) -> None:
     focus_ids = list(warehouse.settings.focus_app_ids)
 

@@ -68,7 +68,7 @@ def archive(warehouse: Warehouse, responses: DataFrame) -> None:
 def archived(warehouse: Warehouse, sources: Sequence[str], since: date | None = None) -> DataFrame:
     """The archived responses of some sources, from a UTC day on. No other folder is read."""
     wanted = F.col("feed").isin(*sources) & (F.col("fetch_date") >= since if since else F.lit(True))
-    return warehouse.table(tables.RESPONSES).scan().where(wanted).select(*tables.RESPONSES.columns)
+    return warehouse.scan(tables.RESPONSES).where(wanted).select(*tables.RESPONSES.columns)
 
 
 def report_rejected_targets(warehouse: Warehouse, runs: DataFrame) -> None:

@@ -44,7 +44,7 @@ def stream_fetch_log(spark: SparkSession, data_dir: str, settings: Settings | No
     """Stream the game responses into the stored log, and return its final totals per source."""
     warehouse, stored = open_with_copies(spark, data_dir, settings, [FETCH_LOG])
     replay(warehouse, refresh.watch_fetch_log, stored, RESPONSES)
-    return log_totals(warehouse.table(FETCH_LOG).scan())
+    return log_totals(warehouse.scan(FETCH_LOG))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ later ones recompute only the months they touch, where a model has months.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.games.tables import APP_DETAILS, FETCH_LOG, PLAYER_COUNTS
 from feedmill.plans import creatures, games, weather
 from feedmill.streaming.runner import start
 from feedmill.warehouse import Warehouse, merge
@@ -30,11 +29,11 @@ def watch_games(warehouse: Warehouse, responses: DataFrame, every: str | None =
     """Keep the app details, the player series and the four game models current."""
 
     def refresh(batch: DataFrame, number: int) -> None:
-        results = games.ingest(warehouse, batch, into=[APP_DETAILS, PLAYER_COUNTS], write=merge.keep_latest)
+        details, readings = games.ingest_in_any_order(warehouse, batch)
         if number == 0:
             games.publish(warehouse, warehouse)
-        elif any(result.partitions for result in results.values()):
-            games.publish_months(warehouse, results[PLAYER_COUNTS].partitions)
+        elif details.partitions or readings.partitions:
+            games.publish_months(warehouse, readings.partitions)
 
     return start(warehouse, "games", responses, refresh, every)
 
@@ -53,6 +52,6 @@ def watch_fetch_log(warehouse: Warehouse, responses: DataFrame, every: str | Non
     """Log every game response once. The log itself tells which were seen, however long ago."""
 
     def append(batch: DataFrame, _number: int) -> None:
-        games.ingest(warehouse, batch, into=[FETCH_LOG])
+        games.log_fetches(warehouse, batch)
 
     return start(warehouse, "fetch_log", responses, append, every)

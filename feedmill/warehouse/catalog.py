@@ -31,17 +31,21 @@ class Warehouse:
         self._opened: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table: create it and its namespace if they are absent, and finish an interrupted write."""
-        if spec not in self._opened:
-            namespace, folder = self._namespace(spec.namespace), self.folder(spec.namespace)
-            name = _plain_name(self.settings.tables.get(spec.name, spec.name))
-            self._opened[spec] = Table(self.spark, spec, namespace, name, folder)
-        self._opened[spec].finish_pending_rewrite()
-        return self._opened[spec]
+        """Open a table for writing: create it and its namespace if absent, and finish a stopped write."""
+        table = self._open(spec)
+        table.finish_pending_rewrite()
+        return table
+
+    def scan(self, spec: TableSpec, partitions: Sequence[Row] | None = None) -> DataFrame:
+        """All stored columns of a table, or of some of its partitions."""
+        table = self._open(spec)
+        if table.pending_rewrite():
+            raise LoadUnfinished(f"a write to {table.name} has not finished; wait for its load or rerun it")
+        return table.scan(partitions)
 
     def read(self, spec: TableSpec, partitions: Sequence[Row] | None = None) -> DataFrame:
-        """The declared columns of a table, or of some of its partitions."""
-        return self.table(spec).read(partitions)
+        """Like ``scan``, but only the declared columns."""
+        return self.scan(spec, partitions).select(*spec.columns)
 
     def publish(self, spec: TableSpec, rows: DataFrame, partitions: Sequence[Row] | None = None) -> DataFrame:
         """Replace a table, or only the given partitions of it, and return what was written."""
@@ -73,6 +77,13 @@ class Warehouse:
         if self.load_state(namespace) == LOADING:
             raise LoadUnfinished(f"the last load of {namespace} has not finished; wait for it or rerun it")
 
+    def _open(self, spec: TableSpec) -> Table:
+        if spec not in self._opened:
+            namespace, folder = self._namespace(spec.namespace), self.folder(spec.namespace)
+            name = _plain_name(self.settings.tables.get(spec.name, spec.name))
+            self._opened[spec] = Table(self.spark, spec, namespace, name, folder)
+        return self._opened[spec]
+
     def _set_load_state(self, namespace: str, state: str) -> None:
         files.write_marker(self.spark, self._state_marker(namespace), f"{state} {datetime.now(UTC):%FT%TZ}")
 

@@ -26,12 +26,16 @@ class Table:
         self._staging = f"{folder}/_staging/{name}"
         self._pending_marker = f"{self._staging}/pending"
 
+        was_stored = self._claim_folder()
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(folder)}")
         if spark.catalog.tableExists(self.name):
             self._require_own_location()
             self._add_missing_columns()
         else:
             self._create()
+        if was_stored and spec.partitions:
+            # The catalog may have been lost with its session, or missed a write that was stopped.
+            spark.catalog.recoverPartitions(self.name)
         self._schema = spark.table(self.name).schema
         self.columns = self._schema.names
 
@@ -87,7 +91,7 @@ class Table:
 
         The rows are first saved beside the table, and that copy is handed to the block. After the
         block a marker points to the copy until the table has been overwritten from it. If the process
-        stops in between, whoever opens the table next repeats the overwrite.
+        stops in between, the next writer repeats the overwrite.
         """
         scratch = Scratch(self.spark, self._staging)
         path = scratch.new_path()
@@ -101,25 +105,34 @@ class Table:
         self._overwrite_from(path)
         scratch.discard()
 
+    def pending_rewrite(self) -> str:
+        """The saved rows of a ``rewriting`` that is overwriting the table or was stopped at it, if any."""
+        return files.read_marker(self.spark, self._pending_marker)
+
     def finish_pending_rewrite(self) -> None:
-        """Complete a ``rewriting`` that was stopped while it overwrote the table."""
-        if path := files.read_marker(self.spark, self._pending_marker):
+        """Complete a stopped ``rewriting``. Only the table's writer may call this."""
+        if path := self.pending_rewrite():
             log.warning("finishing an interrupted write to %s; %s is not needed afterwards", self.name, path)
             self._overwrite_from(path)
 
+    def _claim_folder(self) -> bool:
+        """Make the table's folder, or say that it exists. A folder without our marker is never written to."""
+        if not files.exists(self.spark, self.location):
+            if not files.exists(self.spark, self._pending_marker):
+                files.write_marker(self.spark, self._pending_marker, "")
+            files.make_folder(self.spark, self.location)
+            return False
+        if not files.exists(self.spark, self._pending_marker):
+            raise ValueError(f"{self.location} exists and is not a table of this warehouse")
+        return True
+
     def _create(self) -> None:
         folders = ", ".join(self.spec.partition_names)
-        has_files = files.exists(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema_text(self.spec.stored_columns)}) USING parquet "
             + (f"PARTITIONED BY ({folders}) " if folders else "")
             + f"COMMENT {_quoted(self.spec.description)} LOCATION {_quoted(self.location)}"
         )
-        if not has_files:
-            files.make_folder(self.spark, self.location)
-        elif folders:
-            # A catalog without a metastore forgets its tables, but their files are still there.
-            self.spark.catalog.recoverPartitions(self.name)
 
     def _require_own_location(self) -> None:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()

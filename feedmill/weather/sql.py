@@ -28,6 +28,7 @@ _BAD_VALUES = [
         for block in _BLOCKS
     ),
     *(f"len([x FOR x IN {block}_{name} IF x IS NOT NULL AND {number('x')} IS NULL]) > 0" for block, name in _MEASURES),
+    f"len([x FOR x IN hourly_weather_code IF round({number('x')}) NOT BETWEEN {-(2**31)} AND {2**31 - 1}]) > 0",
 ]
 
 _FORECASTS = f"""(
@@ -57,7 +58,8 @@ FROM {_FORECASTS}
 
 
 def _versions(block: str, time: str) -> str:
-    measures = ", ".join(f"{block}_{name}[i]::DOUBLE::{kind} AS {name}" for name, kind in _BLOCKS[block].items())
+    typed = {"double": "{}[i]::DOUBLE AS {}", "int": "round({}[i]::DOUBLE)::INTEGER AS {}"}
+    measures = ", ".join(typed[kind].format(f"{block}_{name}", name) for name, kind in _BLOCKS[block].items())
     return f"""
     SELECT response_id, (i - 1)::INTEGER AS position, {time}, {measures}, {_LOCATION}, fetched_at AS inserted_at
     FROM (SELECT *, generate_subscripts({block}_time, 1) AS i FROM {_FORECASTS} WHERE verdict = 'ok')

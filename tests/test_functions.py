@@ -88,6 +88,15 @@ def test_json_scalars_keep_their_types(spark):
     assert_maps(spark, read_as("double"), {"52.52": 52.52, '"5e-4"': 0.0005, "true": None, '"north"': None})
 
 
+def test_json_that_is_nested_too_deeply_is_refused(spark):
+    # Hostile bodies, made up for the test.
+    depths = {documents.MAX_DEPTH: True, documents.MAX_DEPTH + 1: False, 990: False}
+    cases = {'{"a":' * depth + "1" + "}" * depth: accepted for depth, accepted in depths.items()}
+    cases[json.dumps({"a": [[1]] * 500, "b": "[" * 500})] = True
+    assert_maps(spark, lambda body: F.schema_of_variant(documents.parse_json(body)).isNotNull(), cases)
+    assert_maps(spark, lambda body: documents.parse_as(body, "struct<a: variant>")["conforms"], cases)
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.lists(st.integers(-(2**31), 2**31 - 1), min_size=1, max_size=9), max_size=20))
 def test_rounded_mean_equals_exact_arithmetic(spark, groups):

@@ -103,7 +103,9 @@ def test_a_stop_during_an_upsert_loses_no_row(warehouse, table, batch, monkeypat
     assert table.read().isEmpty()
 
     reopened = Warehouse(warehouse.spark, warehouse.settings)
-    assert rows(reopened.read(table.spec), "id", "note") == [(1, "new"), (2, "old"), (3, "new")]
+    with pytest.raises(LoadUnfinished):
+        reopened.read(table.spec)
+    assert rows(reopened.table(table.spec).read(), "id", "note") == [(1, "new"), (2, "old"), (3, "new")]
 
     merge.upsert(reopened.table(table.spec), batch((1, JANUARY, "newer")))
     assert rows(reopened.read(table.spec), "id", "note") == [(1, "newer"), (2, "old"), (3, "new")]
@@ -183,6 +185,17 @@ def test_names_and_folders_come_from_the_settings(spark, tmp_path, batch):
         Warehouse(spark, replace(settings, warehouse=str(tmp_path / "other"))).table(READINGS)
 
 
+def test_a_folder_that_the_warehouse_did_not_make_is_never_written_to(spark, warehouse, tmp_path, batch):
+    foreign = tmp_path / f"{warehouse.settings.namespace_prefix}raw" / "readings"
+    foreign.mkdir(parents=True)
+    (foreign / "precious.txt").write_text("keep me")
+
+    for _ in range(2):
+        with pytest.raises(ValueError, match="not a table of this warehouse"):
+            Warehouse(spark, replace(warehouse.settings, warehouse=str(tmp_path))).publish(READINGS, batch())
+    assert (foreign / "precious.txt").read_text() == "keep me"
+
+
 @pytest.mark.parametrize("name", ["../up", "a.b", "a`b", "_hidden", ""])
 def test_names_cannot_reach_outside_their_folder(spark, warehouse, name):
     with pytest.raises(ValueError, match="must start with a letter"):

@@ -11,7 +11,7 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from feedmill.games.tables import APP_DETAILS, APP_SNAPSHOTS, FETCH_LOG, PLAYER_COUNTS
 from feedmill.plans import adoption, build, creatures, customers, games, intake, reports, weather
@@ -54,7 +54,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
     stored = Snapshot(warehouse.spark, args.input)
-    known = (*weather.RAW_TABLES, *games.RAW_TABLES, APP_SNAPSHOTS, *creatures.RAW_TABLES)
+    known = (RUNS, *weather.RAW_TABLES, *games.RAW_TABLES, APP_SNAPSHOTS, *creatures.RAW_TABLES)
     found = {spec for spec in known if stored.holds(spec)}
     adoption.adopt(warehouse, stored, found | {APP_DETAILS} if APP_SNAPSHOTS in found else found)
 

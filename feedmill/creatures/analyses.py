@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.creatures import documents
 from feedmill.creatures.models import power_tier, stat_sum, type_combination
-from feedmill.creatures.tables import POWER_TIERS, STAT_COLUMNS, TYPE_SLOTS
+from feedmill.creatures.tables import POWER_TIERS, STAT_COLUMNS, STATS, TYPE_SLOTS
 from feedmill.operators.clustering import k_means
 from feedmill.operators.nearest import nearest_neighbours
-from feedmill.operators.ranking import top_per_key
+from feedmill.operators.ranking import latest_per_key, top_per_key
 from feedmill.operators.skew import salted_join
 from feedmill.scratch import Scratch
 
@@ -56,20 +57,30 @@ def ability_usage(base: DataFrame, types: DataFrame, abilities: DataFrame) -> Da
     )
 
 
-def similar_creatures(stats: DataFrame, neighbours: int = 5) -> DataFrame:
+def unapplied_corrections(raw_stats: DataFrame, parsed: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored stats that the newest accepted document contradicts. Loads never change a stored stat."""
+    assessed = scratch.keep(parsed)
+    good = documents.accepted(assessed, scratch.keep(documents.rejected_runs(assessed)))
+    newest = latest_per_key(documents.table_rows(good, STATS), STATS.key, documents.LOAD_ORDER).select(
+        *STATS.key, F.col("base_stat").alias("newest_base_stat"), "response_id"
+    )
+    stored = raw_stats.select(*STATS.key, F.col("base_stat").alias("stored_base_stat"))
+    return stored.join(newest, list(STATS.key)).where(F.col("stored_base_stat") != F.col("newest_base_stat"))
+
+
+def similar_creatures(stats: DataFrame, scratch: Scratch, neighbours: int = 5) -> DataFrame:
     """For every creature with all six stats, the others whose stats are closest to its own."""
-    scratch = Scratch(stats.sparkSession)
     return nearest_neighbours(scratch.keep(_complete(stats)), "creature_id", STAT_COLUMNS, neighbours, scratch)
 
 
-def archetypes(stats: DataFrame, groups: int = 6) -> DataFrame:
+def archetypes(stats: DataFrame, scratch: Scratch, groups: int = 6) -> DataFrame:
     """Cluster creatures by the proportions of their stats, so that strength plays no part.
 
     Archetypes are numbered by their lowest creature id. ``distance`` is to the archetype's mean shape.
     """
     total = stat_sum(*STAT_COLUMNS)
     shares = {name: F.try_divide(name, total) for name in STAT_COLUMNS}
-    shapes = Scratch(stats.sparkSession).keep(_complete(stats).where(total > 0).withColumns(shares))
+    shapes = scratch.keep(_complete(stats).where(total > 0).withColumns(shares))
     clustered = k_means(shapes, STAT_COLUMNS, groups)
 
     founders = dict(clustered.groupBy("cluster").agg(F.min("creature_id")).collect())

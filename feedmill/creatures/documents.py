@@ -80,7 +80,7 @@ _SECTIONS = (
 
 
 def parse_documents(responses: DataFrame) -> DataFrame:
-    """Judge and read every creature response, without a shuffle. Copies of a response stay copies.
+    """Validate and read every creature response, without a shuffle. Copies of a response stay copies.
 
     ``is_document`` says that the fetch brought a non-empty JSON object, ``reason`` why the response
     cannot be loaded, and ``rejects_run`` that it is a document which breaks a rule. Each table's rows
@@ -126,9 +126,17 @@ def run_verdicts(documents: DataFrame) -> DataFrame:
     return counted.withColumn("accepted", F.col("bad_documents") == 0)
 
 
-def accepted(documents: DataFrame, rejected_runs: DataFrame) -> DataFrame:
-    """The documents whose ``run_id`` is not among the rejected ones."""
-    return documents.where("is_document").join(rejected_runs, "run_id", "left_anti")
+def rejected_runs(assessed: DataFrame) -> DataFrame:
+    """The ``run_id`` of every run with a bad document, from parsed documents or their report."""
+    return assessed.where("rejects_run").select("run_id").distinct()
+
+
+def accepted(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose run is not among the rejected ones.
+
+    Save ``rejected`` first: Spark then broadcasts it if it is small, and can split a hot run if not.
+    """
+    return documents.where("is_document").join(rejected, "run_id", "left_anti")
 
 
 def table_rows(documents: DataFrame, table: TableSpec) -> DataFrame:

@@ -37,15 +37,21 @@ def creature_abilities_load(spark: SparkSession, data_dir: str, settings: Settin
 
 def creature_run_validation(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Say of every run whether it would load, and record the rule that each bad document breaks."""
-    parsed = documents.parse_documents(Snapshot(spark, data_dir).responses())
-    judged = Scratch(spark).keep(parsed.select("is_document", *tables.UNLOADED.columns))
-    creatures.report_unloaded(open_warehouse(spark, settings), judged)
-    return documents.run_verdicts(judged)
+    parsed = _documents(spark, data_dir)
+    assessed = Scratch(spark).keep(parsed.select("is_document", *tables.UNLOADED.columns))
+    creatures.report_unloaded(open_warehouse(spark, settings), assessed)
+    return documents.run_verdicts(assessed)
 
 
 def unloaded_creature_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skipped fetch and bad document, with the reason, for taking up with the feed's owner."""
-    return documents.unloaded(documents.parse_documents(Snapshot(spark, data_dir).responses())).distinct()
+    return documents.unloaded(_documents(spark, data_dir)).distinct()
+
+
+def unapplied_stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored stats that newer documents contradict: the cost of keeping only the first value."""
+    stored = Snapshot(spark, data_dir).read(tables.STATS)
+    return analyses.unapplied_corrections(stored, _documents(spark, data_dir), Scratch(spark))
 
 
 def creature_models_build(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -83,6 +89,11 @@ def creature_abilities_model(spark: SparkSession, data_dir: str, settings: Setti
     return open_warehouse(spark, settings).publish(tables.ABILITIES_MODEL, _abilities(spark, data_dir))
 
 
+def abilities_agg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creature's abilities as one text in slot order, with a hidden one and their count."""
+    return models.ability_lists(_abilities(spark, data_dir))
+
+
 def type_combination_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type combinations compared by size, mean strength and power tiers."""
     return analyses.type_combination_profile(_base(spark, data_dir), _types(spark, data_dir), _stats(spark, data_dir))
@@ -100,12 +111,12 @@ def ability_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every creature, the five others whose stats are closest to its own."""
-    return analyses.similar_creatures(_stats(spark, data_dir))
+    return analyses.similar_creatures(_stats(spark, data_dir), Scratch(spark))
 
 
 def creature_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six archetypes learned from the proportions of stats, and each creature's distance to its own."""
-    return analyses.archetypes(_stats(spark, data_dir))
+    return analyses.archetypes(_stats(spark, data_dir), Scratch(spark))
 
 
 def _load(spark: SparkSession, data_dir: str, settings: Settings | None, *into: TableSpec) -> DataFrame:
@@ -114,6 +125,10 @@ def _load(spark: SparkSession, data_dir: str, settings: Settings | None, *into:
     return warehouse.read(into[0])
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.parse_documents(Snapshot(spark, data_dir).responses())
+
+
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.base(Snapshot(spark, data_dir).read(tables.CREATURES))
 

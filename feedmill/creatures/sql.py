@@ -55,19 +55,32 @@ FROM {_FETCHES} GROUP BY run_id
 """
 
 
-def _after_load(stored: str, key: str, member: str | None, values: str) -> str:
+def _accepted_entries(member: str | None) -> str:
+    """Each entry ``e`` of a list, or else the document itself, for the documents of accepted runs."""
     listed = entries(f"doc -> '{member}'") if member else "[doc]"
+    return f"""(
+    SELECT *, (doc ->> 'id')::BIGINT AS id, unnest({listed}) AS e, generate_subscripts({listed}, 1) AS position
+    FROM (FROM {_FETCHES} WHERE is_document QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY run_id)))"""
+
+
+def _after_load(stored: str, key: str, member: str | None, values: str) -> str:
     return f"""
-    WITH accepted AS (FROM {_FETCHES} WHERE is_document QUALIFY NOT bool_or(is_bad) OVER (PARTITION BY run_id))
     SELECT DISTINCT ON ({key}) * EXCLUDE (response_id, position) FROM (
         SELECT *, NULL::BIGINT AS response_id, NULL::BIGINT AS position FROM {stored}
         UNION ALL
-        SELECT (doc ->> 'id')::BIGINT, {values}, fetched_at, response_id, position
-        FROM (SELECT *, unnest({listed}) AS e, generate_subscripts({listed}, 1) AS position FROM accepted))
+        SELECT id, {values}, fetched_at, response_id, position FROM {_accepted_entries(member)})
     ORDER BY {key}, response_id IS NOT NULL, inserted_at, response_id, position
     """
 
 
+UNAPPLIED_CORRECTIONS = f"""
+SELECT creature_id, stat_name, base_stat AS stored_base_stat, (e ->> 'base_stat')::INTEGER AS newest_base_stat,
+    response_id
+FROM creature_stats JOIN {_accepted_entries("stats")} ON creature_id = id AND stat_name = (e ->> '$.stat.name')
+QUALIFY stored_base_stat <> newest_base_stat AND 1 = row_number() OVER (
+    PARTITION BY creature_id, stat_name ORDER BY fetched_at DESC, response_id DESC, position DESC)
+"""
+
 CREATURES_AFTER_LOAD = _after_load(
     "creatures",
     "id",
@@ -110,6 +123,14 @@ def _stats(stats: str) -> str:
     """
 
 
+def _ability_lists(abilities: str) -> str:
+    return f"""
+    SELECT creature_id, array_to_string([a.ability_name FOR a IN slots], ', ') AS abilities,
+        list_max([a.ability_name FOR a IN slots IF a.is_hidden]) AS hidden_ability, len(slots) AS ability_count
+    FROM (SELECT creature_id, list(held ORDER BY slot) AS slots FROM ({abilities}) held GROUP BY 1)
+    """
+
+
 def _tier(value: str, floors: list[int], labels: list[str]) -> str:
     return f"{labels}[1 + len([lowest FOR lowest IN {floors} IF {value} >= lowest])]"
 
@@ -127,14 +148,11 @@ def _summary(creatures: str, types: str, stats: str, abilities: str) -> str:
             {_tier("total_stats", [400, 500, 600], ["Weak", "Average", "Strong", "Legendary"])} AS power_tier,
             {_tier("speed", [50, 70, 100], ["Slow", "Average", "Fast", "Very Fast"])} AS speed_tier,
             {_leaning("attack::BIGINT", "special_attack::BIGINT", ["Physical", "Balanced", "Special"])} AS attack_style,
-            {_leaning(offence, defence, ["Offensive", "Balanced", "Defensive"])} AS battle_role,
-            array_to_string([a.ability_name FOR a IN slots], ', ') AS abilities,
-            list_max([a.ability_name FOR a IN slots IF a.is_hidden]) AS hidden_ability,
-            len(slots) AS ability_count
+            {_leaning(offence, defence, ["Offensive", "Balanced", "Defensive"])} AS battle_role
         FROM ({_base(creatures)})
         NATURAL LEFT JOIN ({_types(types)})
         NATURAL LEFT JOIN ({_stats(stats)})
-        NATURAL LEFT JOIN (SELECT creature_id, list(held ORDER BY slot) AS slots FROM ({abilities}) held GROUP BY 1))
+        NATURAL LEFT JOIN ({_ability_lists(abilities)}))
     """
 
 
@@ -142,6 +160,7 @@ BASE_MODEL = _base("FROM creatures")
 TYPE_PIVOT = _types("FROM creature_types")
 STAT_PIVOT = _stats("FROM creature_stats")
 ABILITIES_MODEL = "SELECT * EXCLUDE (inserted_at) FROM creature_abilities"
+ABILITY_LISTS = _ability_lists("FROM creature_abilities")
 SUMMARY = _summary("FROM creatures", "FROM creature_types", "FROM creature_stats", "FROM creature_abilities")
 SUMMARY_AFTER_LOAD = _summary(CREATURES_AFTER_LOAD, TYPES_AFTER_LOAD, STATS_AFTER_LOAD, ABILITIES_AFTER_LOAD)
 

@@ -35,6 +35,7 @@ CREATURES = TableSpec(
         "inserted_at": "timestamp",
     },
     key=("id",),
+    entity=("id",),
     required=("name",),
     max_lengths={"name": 100},
     defaults=_LOAD_TIME,
@@ -48,6 +49,7 @@ TYPES = TableSpec(
     "The first type fetched for each creature and slot.",
     columns={"creature_id": "bigint", "slot": "int", "type_name": "string", "inserted_at": "timestamp"},
     key=("creature_id", "slot"),
+    entity=("creature_id",),
     required=("type_name",),
     max_lengths={"type_name": 50},
     defaults=_LOAD_TIME,
@@ -67,6 +69,7 @@ STATS = TableSpec(
         "inserted_at": "timestamp",
     },
     key=("creature_id", "stat_name"),
+    entity=("creature_id",),
     required=("base_stat", "effort"),
     max_lengths={"stat_name": 50},
     defaults=_LOAD_TIME,
@@ -86,6 +89,7 @@ ABILITIES = TableSpec(
         "inserted_at": "timestamp",
     },
     key=("creature_id", "slot"),
+    entity=("creature_id",),
     required=("ability_name",),
     max_lengths={"ability_name": 100},
     defaults={"is_hidden": "false", **_LOAD_TIME},
@@ -121,6 +125,7 @@ BASE_MODEL = TableSpec(
         "sprite_url": "string",
     },
     key=("creature_id",),
+    entity=("creature_id",),
     checks=identifier("creature_id") + not_null("creature_name"),
 )
 
@@ -130,6 +135,7 @@ TYPE_PIVOT = TableSpec(
     "The primary and secondary type of each creature.",
     columns={"creature_id": "bigint", "primary_type": "string", "secondary_type": "string"},
     key=("creature_id",),
+    entity=("creature_id",),
     checks=identifier("creature_id") + not_null("primary_type"),
 )
 
@@ -139,6 +145,7 @@ STAT_PIVOT = TableSpec(
     "The six stats of each creature, and their total if none is missing.",
     columns={"creature_id": "bigint", **dict.fromkeys(STAT_COLUMNS, "int"), "total_stats": "int"},
     key=("creature_id",),
+    entity=("creature_id",),
     checks=identifier("creature_id") + not_null("total_stats"),
 )
 
@@ -148,6 +155,7 @@ ABILITIES_MODEL = TableSpec(
     "The ability in each slot of each creature.",
     columns={"creature_id": "bigint", "slot": "int", "ability_name": "string", "is_hidden": "boolean"},
     key=("creature_id", "slot"),
+    entity=("creature_id",),
     checks=not_null("creature_id"),
 )
 
@@ -169,6 +177,7 @@ SUMMARY = TableSpec(
         "ability_count": "bigint",
     },
     key=("creature_id",),
+    entity=("creature_id",),
     checks=(
         identifier("creature_id")
         + not_null("creature_name", "total_stats", "power_tier")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def rounded_mean(integers: Column | str) -> Column:
     """The mean of an integer column, rounded once to two decimals, halves away from zero.
 
-    ``avg`` would go through a double or round twice, and either can move the last digit.
+    The result of ``avg`` is a double or is rounded twice, and either can move the last digit.
     """
     total = F.sum(integers).cast("decimal(20,0)")
     return F.try_divide(total, F.count(integers)).cast("decimal(18,2)")

@@ -33,8 +33,10 @@ def parse_as(text: Column, schema: str) -> Column:
     ``conforms`` says that the text is one value of that type, in which members may be absent, null or
     undeclared. Otherwise ``value`` holds whichever parts could be read.
     """
+    if "variant" in schema:
+        text = _unless_too_deep(text)
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), _unless_too_deep(text) if "variant" in schema else text, F.lit('],"complete":true}')),
+        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
         f"values array<{schema}>, complete boolean, corrupt string",
         _STRICT_SYNTAX,
     )

@@ -13,14 +13,14 @@ _LOOKBACKS = {"above_quarter": 3, "above_year": 12}
 _NO_CHANGE = LinearFit(0.0, {})
 
 
-def predict_latest_month(player_counts: DataFrame) -> DataFrame:
+def predict_latest_month(player_counts: DataFrame, scratch: Scratch) -> DataFrame:
     """Predict every app's mean for the latest month from earlier months only, beside the real mean.
 
     A month that is unusual for an app tends to be followed by a more usual one. How much of the
     difference comes back is learned across all apps, on a log scale so that each weighs the same.
     """
     readings = chart_readings(player_counts).where(F.col("players").isNotNull())
-    means = Scratch(player_counts.sparkSession).keep(
+    means = scratch.keep(
         readings.groupBy("app_id", utc_month("observed_at").alias("month")).agg(F.avg("players").alias("mean"))
     )
     latest = F.lit(means.agg(F.max("month")).first()[0]).cast("date")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from feedmill.functions.aggregates import distinct_sketch
 from feedmill.functions.clock import epoch_day, utc_date, utc_hour
 from feedmill.functions.documents import member, parse_json
+from feedmill.games.fetches import READINGS_ORDER, reading_rows
 from feedmill.games.models import SNAPSHOT_ORDER, chart_readings, with_prices
-from feedmill.operators.ranking import top_per_key
+from feedmill.games.tables import PLAYER_COUNTS
+from feedmill.operators.ranking import latest_per_key, top_per_key
 from feedmill.operators.sequences import aggregate_as_of
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -120,6 +122,25 @@ def active_apps(player_counts: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
+def revisions(player_counts: DataFrame, charts: DataFrame) -> DataFrame:
+    """Per app, what loading parsed charts would do to the series. An upsert leaves no trace of that."""
+    key = list(PLAYER_COUNTS.key)
+    offered = latest_per_key(reading_rows(charts), key, READINGS_ORDER)
+    stored = player_counts.select(*key, F.struct(F.col("concurrent_players").alias("players")).alias("stored"))
+    is_new = F.col("stored").isNull()
+    change = F.col("concurrent_players").cast("bigint") - F.col("stored.players")
+    return (
+        offered.join(stored, key, "left")
+        .groupBy(F.col("appid").alias("app_id"))
+        .agg(
+            F.count_if(is_new).alias("new_readings"),
+            F.count_if(change == 0).alias("confirmed_readings"),
+            F.count_if(~is_new & ~change.eqNullSafe(0)).alias("revised_readings"),
+            F.max(F.abs(change)).alias("largest_revision"),
+        )
+    )
+
+
 def _known(player_counts: DataFrame) -> DataFrame:
     return chart_readings(player_counts).where(F.col("players").isNotNull())
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedmill.games import audit, fetches, history, learning, models, players, studios, tables
 from feedmill.plans import build, games
 from feedmill.plans.adoption import open_with_copies
+from feedmill.scratch import Scratch
 from feedmill.settings import Settings
 from feedmill.sources.snapshot import Snapshot
 from feedmill.sources.tables import RESPONSES, RUNS
@@ -70,6 +71,11 @@ def parse_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.reading_rows(charts.dropDuplicates(["response_id"]))
 
 
+def reading_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per app, how many readings the chart responses would add, confirm or revise. Nothing is loaded."""
+    return players.revisions(_readings(spark, data_dir), fetches.parse_charts(Snapshot(spark, data_dir).responses()))
+
+
 def game_models_build(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Publish and check the four models, and return the focus games' monthly players and price."""
     warehouse = open_warehouse(spark, settings)
@@ -115,7 +121,8 @@ def monthly_players_incremental(
     warehouse, series = open_warehouse(spark, settings), _readings(spark, data_dir)
     is_new = F.col("ingested_at") >= loaded_from
     warehouse.publish(tables.MONTHLY_PLAYERS, models.monthly_players(series.where(~is_new)))
-    touched = games.refresh_app_months(warehouse, series, load=series.where(is_new))
+    touched = Scratch(spark).keep(models.app_months(series.where(is_new)))
+    games.refresh_app_months(warehouse, series, touched)
     flagged = touched.withColumn("refreshed", F.lit(True))
     return warehouse.read(tables.MONTHLY_PLAYERS).join(flagged, touched.columns, "left").fillna({"refreshed": False})
 
@@ -162,7 +169,7 @@ def approx_active_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_month_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's predicted mean players for the latest month, beside the real figure."""
-    return learning.predict_latest_month(_readings(spark, data_dir))
+    return learning.predict_latest_month(_readings(spark, data_dir), Scratch(spark))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +184,7 @@ def last_good_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def studio_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue in families of apps linked by shared developers or publishers."""
-    return studios.studio_groups(_catalogue(spark, data_dir))
+    return studios.studio_groups(_catalogue(spark, data_dir), Scratch(spark))
 
 
 def source_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,17 @@ FROM (FROM player_counts UNION ALL BY NAME ({READING_VERSIONS}))
 ORDER BY source, appid, observed_at, response_id IS NULL, ingested_at DESC, response_id DESC, position DESC
 """
 
+READING_REVISIONS = f"""
+SELECT appid AS app_id, count(*) - count(stored.appid) AS new_readings,
+    count(*) FILTER (stored.concurrent_players = loaded.concurrent_players) AS confirmed_readings,
+    count(stored.appid) - confirmed_readings AS revised_readings,
+    max(abs(stored.concurrent_players::BIGINT - loaded.concurrent_players)) AS largest_revision
+FROM ({READINGS_AFTER_LOAD}) loaded
+SEMI JOIN ({READING_VERSIONS}) USING (source, appid, observed_at)
+LEFT JOIN player_counts stored USING (source, appid, observed_at)
+GROUP BY appid
+"""
+
 PROBE_VERDICTS = f"""
 SELECT response_id, appid, status_code,
     regexp_matches(page_top, 'just a moment|enable javascript and cookies|cf_chl') AS blocked,

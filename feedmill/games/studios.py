@@ -9,7 +9,7 @@ from feedmill.operators.skew import salted_join
 from feedmill.scratch import Scratch
 
 
-def studio_groups(catalogue: DataFrame) -> DataFrame:
+def studio_groups(catalogue: DataFrame, scratch: Scratch) -> DataFrame:
     """Put every app in a group: all apps joined by chains of shared studios, named by the lowest id.
 
     A studio's apps are each linked to its first app rather than to one another, so a publisher of a
@@ -17,12 +17,11 @@ def studio_groups(catalogue: DataFrame) -> DataFrame:
     """
     lists = (member(parse_json(F.col(role)), "$", "array<variant>") for role in ("developers", "publishers"))
     studios = F.transform(F.flatten(F.array_compact(F.array(*lists))), as_text)
-    scratch = Scratch(catalogue.sparkSession)
     apps = scratch.keep(catalogue.select("app_id", studios.alias("studios")))
 
-    credits = apps.select("app_id", F.explode("studios").alias("studio")).where(F.col("studio") != "")
-    first_apps = credits.groupBy("studio").agg(F.min("app_id").alias("first_app"))
-    links = salted_join(credits, first_apps, ["studio"], spread_by=["app_id"]).select("app_id", "first_app")
+    credited = apps.select("app_id", F.explode("studios").alias("studio")).where(F.col("studio") != "")
+    first_apps = credited.groupBy("studio").agg(F.min("app_id").alias("first_app"))
+    links = salted_join(credited, first_apps, ["studio"], spread_by=["app_id"]).select("app_id", "first_app")
     components = connected_components(links.toDF("left", "right"), scratch)
 
     members = apps.join(components.withColumnRenamed("node", "app_id"), "app_id", "left").select(

@@ -27,6 +27,7 @@ APP_LIST = TableSpec(
     "Every app that a run has asked for, with its name if one is configured.",
     columns={"appid": "bigint", "name": "string", "ingested_at": "timestamp"},
     key=("appid",),
+    entity=("appid",),
     defaults={"ingested_at": "current_timestamp()"},
 )
 
@@ -48,6 +49,7 @@ APP_DETAILS = TableSpec(
         "ingested_at": "timestamp",
     },
     key=("appid",),
+    entity=("appid",),
     defaults={"success": "false", "ingested_at": "current_timestamp()"},
     bookkeeping=PROVENANCE,
 )
@@ -73,6 +75,7 @@ PLAYER_COUNTS = TableSpec(
     },
     # Merges sort by the key, which is much faster if its first column tells most rows apart.
     key=("observed_at", "appid", "source"),
+    entity=("appid",),
     defaults={"ingested_at": "current_timestamp()"},
     bookkeeping=PROVENANCE,
     partitions=by_month("observed_at"),
@@ -106,6 +109,7 @@ CATALOGUE = TableSpec(
     "The current catalogue: every app whose last store fetch succeeded, with typed prices.",
     columns={**_APP, "required_age": "int", **_PRICE, **_AS_FETCHED},
     key=("app_id",),
+    entity=("app_id",),
     checks=identifier("app_id") + not_null("app_name"),
 )
 
@@ -131,6 +135,7 @@ MONTHLY_PLAYERS = TableSpec(
         "samples_in_month": "bigint",
     },
     key=("app_id", "month"),
+    entity=("app_id",),
     partitions=by_month_of_date("month"),
     checks=not_null("app_id", "month"),
 )

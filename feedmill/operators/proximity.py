@@ -43,7 +43,7 @@ def linked_cells(points: DataFrame, scratch: Scratch) -> DataFrame:
     """The pairs of cells, ``left`` and ``right``, that hold two points within the distance. Exact.
 
     Two groups of points are linked if one sample of each is close enough, and apart if their bounding
-    boxes are not. The few pairs in between are split into smaller boxes and judged again, so a crowded
+    boxes are not. The few pairs in between are split into smaller boxes and compared again, so a crowded
     cell is only ever seen through aggregates. ``points`` comes from ``with_cells`` and should be saved.
     """
     cells = _boxes(points, level=0)
@@ -53,9 +53,9 @@ def linked_cells(points: DataFrame, scratch: Scratch) -> DataFrame:
 
     links = []
     for level in range(1, _FINEST_LEVEL + 1):
-        judged = scratch.keep(_judged(pairs))
-        links.append(judged.where("linked").select("left", "right"))
-        undecided = judged.join(links[-1], ["left", "right"], "left_anti")
+        assessed = scratch.keep(_assessed(pairs))
+        links.append(assessed.where("linked").select("left", "right"))
+        undecided = assessed.join(links[-1], ["left", "right"], "left_anti")
         if undecided.isEmpty():
             break
         boxes = _boxes(points, level)
@@ -82,7 +82,7 @@ def _boxes(points: DataFrame, level: int) -> DataFrame:
     return extents.select(F.struct("*").alias("box"))
 
 
-def _judged(pairs: DataFrame) -> DataFrame:
+def _assessed(pairs: DataFrame) -> DataFrame:
     def within_reach(difference: str) -> Column:
         squares = " + ".join(f"pow({difference.format(axis)}, 2)" for axis in _AXES)
         return F.expr(squares) <= _REACH**2

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from feedmill.creatures import documents, models, tables
 from feedmill.scratch import Scratch
@@ -20,20 +20,20 @@ def ingest(
     responses: DataFrame,
     into: Sequence[TableSpec] = RAW_TABLES,
     write: Callable = merge.insert_absent,
-) -> None:
+) -> list[Row]:
     """Add the creatures, types, stats and abilities of every run without a bad document.
 
-    Every body is parsed and judged once, before the first write to a raw table.
+    Every body is parsed and validated once, before the first write. Returns the partitions that were touched.
     """
     with warehouse.loading(tables.NAMESPACE), Scratch(warehouse.spark) as scratch:
         parsed = scratch.keep(documents.parse_documents(responses))
-        # Once saved, the rejected runs are broadcast if they are few, and a hot run is split if not.
         good = documents.accepted(parsed, scratch.keep(report_unloaded(warehouse, parsed)))
 
-        def load(spec: TableSpec) -> None:
-            write(warehouse.table(spec), documents.table_rows(good, spec), documents.LOAD_ORDER)
+        def load(spec: TableSpec) -> list[Row]:
+            return write(warehouse.table(spec), documents.table_rows(good, spec), documents.LOAD_ORDER)
 
-        run_together(warehouse.spark, *(partial(load, spec) for spec in into))
+        touched = run_together(warehouse.spark, *(partial(load, spec) for spec in into))
+    return sorted(set().union(*touched))
 
 
 def report_unloaded(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
@@ -43,16 +43,27 @@ def report_unloaded(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
     """
     report = warehouse.table(tables.UNLOADED)
     merge.insert_absent(report, documents.unloaded(parsed))
-    return report.read().where("rejects_run").select("run_id").distinct()
+    return documents.rejected_runs(report.read())
 
 
 def publish(warehouse: Warehouse | Preview, raw: Warehouse | Snapshot) -> None:
     """Replace the five models in full."""
+    _publish(warehouse, raw.read, touched=None)
+
+
+def publish_touched(warehouse: Warehouse, touched: Sequence[Row]) -> None:
+    """Replace only the shards that a load touched. No model looks beyond one creature."""
+    if touched:
+        _publish(warehouse, partial(warehouse.read, partitions=touched), touched)
+
+
+def _publish(warehouse: Warehouse | Preview, read: Callable, touched: Sequence[Row] | None) -> None:
+    replace = partial(warehouse.publish, partitions=touched)
     parts = run_together(
         warehouse.spark,
-        lambda: warehouse.publish(tables.BASE_MODEL, models.base(raw.read(tables.CREATURES))),
-        lambda: warehouse.publish(tables.TYPE_PIVOT, models.type_pivot(raw.read(tables.TYPES))),
-        lambda: warehouse.publish(tables.STAT_PIVOT, models.stat_pivot(raw.read(tables.STATS))),
-        lambda: warehouse.publish(tables.ABILITIES_MODEL, models.abilities(raw.read(tables.ABILITIES))),
+        lambda: replace(tables.BASE_MODEL, models.base(read(tables.CREATURES))),
+        lambda: replace(tables.TYPE_PIVOT, models.type_pivot(read(tables.TYPES))),
+        lambda: replace(tables.STAT_PIVOT, models.stat_pivot(read(tables.STATS))),
+        lambda: replace(tables.ABILITIES_MODEL, models.abilities(read(tables.ABILITIES))),
     )
-    warehouse.publish(tables.SUMMARY, models.summary(*parts))
+    replace(tables.SUMMARY, models.summary(*parts))

@@ -14,7 +14,7 @@ from feedmill.scratch import Scratch
 from feedmill.session import run_together
 from feedmill.sources.snapshot import Snapshot
 from feedmill.sources.targets import target_apps
-from feedmill.warehouse import Preview, TableSpec, Warehouse, merge
+from feedmill.warehouse import Preview, Warehouse, merge
 
 RESPONSE_TABLES = (tables.APP_DETAILS, tables.PLAYER_COUNTS, tables.FETCH_LOG)
 RAW_TABLES = (tables.APP_LIST, *RESPONSE_TABLES)
@@ -99,26 +99,27 @@ def current_details(raw: Warehouse | Snapshot) -> DataFrame:
 
 def publish(warehouse: Warehouse | Preview, raw: Warehouse | Snapshot) -> None:
     """Replace the four models in full."""
-    _publish(warehouse, current_details(raw), raw.read(tables.PLAYER_COUNTS), months=None)
+    _publish(warehouse, current_details(raw), raw.read(tables.PLAYER_COUNTS))
 
 
-def publish_months(warehouse: Warehouse, months: Sequence[Row]) -> None:
-    """Like ``publish``, but recompute only some months of the monthly players."""
-    _publish(warehouse, current_details(warehouse), warehouse.read(tables.PLAYER_COUNTS, months), months)
+def publish_touched(warehouse: Warehouse, apps: Sequence[Row], months: Sequence[Row]) -> None:
+    """Like ``publish``, recomputing only these partitions of the details and of the series."""
+    if apps or months:
+        details, readings = warehouse.read(tables.APP_DETAILS, apps), warehouse.read(tables.PLAYER_COUNTS, months)
+        _publish(warehouse, details, readings, apps, months)
 
 
-def refresh_app_months(warehouse: Warehouse, player_counts: DataFrame, load: DataFrame) -> DataFrame:
-    """Bring the monthly model up to date with a ``load`` of readings that the series already holds.
+def refresh_app_months(warehouse: Warehouse, player_counts: DataFrame, touched: DataFrame) -> None:
+    """Merge the ``app_months`` that a load has touched into the monthly model, and keep the others.
 
-    Only the app months that the load touches, which are returned, are merged into the model. They are
-    recomputed rather than added to, so late, revised and repeated readings all come out right.
+    They are recomputed from the series rather than added to, so late, revised and repeated readings
+    all come out right.
     """
-    model, scratch = warehouse.table(tables.MONTHLY_PLAYERS), Scratch(warehouse.spark)
-    touched = scratch.keep(models.app_months(load))
+    model = warehouse.table(tables.MONTHLY_PLAYERS)
     months = [partition.month for partition in model.partitions_of(touched)]
     recomputed = models.monthly_players(player_counts.where(models.observed_in(months)))
-    merge.upsert(model, scratch.keep(recomputed.join(touched, touched.columns, "left_semi")))
-    return touched
+    with Scratch(warehouse.spark) as scratch:
+        merge.upsert(model, scratch.keep(recomputed.join(touched, touched.columns, "left_semi")))
 
 
 @contextmanager
@@ -135,12 +136,18 @@ def _append_log(warehouse: Warehouse, *parsed: DataFrame) -> merge.Merged:
         return merge.append_numbered(warehouse.table(tables.FETCH_LOG), events, identity=["response_id"])
 
 
-def _publish(warehouse: Warehouse, details: DataFrame, readings: DataFrame, months: Sequence[Row] | None) -> None:
+def _publish(
+    warehouse: Warehouse | Preview,
+    details: DataFrame,
+    readings: DataFrame,
+    apps: Sequence[Row] | None = None,
+    months: Sequence[Row] | None = None,
+) -> None:
     focus_ids = list(warehouse.settings.focus_app_ids)
 
     def publish_apps() -> DataFrame:
-        catalogue = warehouse.publish(tables.CATALOGUE, models.catalogue(details))
-        return warehouse.publish(tables.FOCUS_GAMES, models.focus_games(catalogue, focus_ids))
+        warehouse.publish(tables.CATALOGUE, models.catalogue(details), apps)
+        return warehouse.publish(tables.FOCUS_GAMES, models.focus_games(warehouse.read(tables.CATALOGUE), focus_ids))
 
     publish_players = partial(warehouse.publish, tables.MONTHLY_PLAYERS, models.monthly_players(readings), months)
     focus, _ = run_together(warehouse.spark, publish_apps, publish_players)

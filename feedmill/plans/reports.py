@@ -1,19 +1,19 @@
 """Publishing reports as tables. They start from the warehouse's models, so they repeat no rollup."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.creatures import analyses as creatures
-from feedmill.creatures.tables import ABILITIES_MODEL, BASE_MODEL, STAT_PIVOT, TYPE_PIVOT
+from feedmill.creatures.documents import parse_documents
+from feedmill.creatures.tables import ABILITIES_MODEL, BASE_MODEL, STAT_PIVOT, STATS, TYPE_PIVOT
 from feedmill.games import audit, fetches, history, players, studios
 from feedmill.games.learning import predict_latest_month
 from feedmill.games.models import with_monthly_players
 from feedmill.games.tables import APP_SNAPSHOTS, CATALOGUE, FETCH_LOG, MONTHLY_PLAYERS, PLAYER_COUNTS
 from feedmill.plans.intake import archived
-from feedmill.sources.responses import daily_volume, retry_outcomes
-from feedmill.sources.tables import FORECAST, RESPONSES, STORE_DETAILS
+from feedmill.scratch import Scratch
+from feedmill.sources.responses import daily_volume, retry_outcomes, run_summary
+from feedmill.sources.tables import CREATURE_DETAIL, FORECAST, RESPONSES, RUNS, STORE_DETAILS
 from feedmill.warehouse import TableSpec, Warehouse
 from feedmill.weather import analyses as weather
 from feedmill.weather.forecasts import parse_forecasts
@@ -28,6 +28,10 @@ def _forecasts(warehouse: Warehouse) -> DataFrame:
     return parse_forecasts(archived(warehouse, [FORECAST]))
 
 
+def _documents(warehouse: Warehouse) -> DataFrame:
+    return parse_documents(archived(warehouse, [CREATURE_DETAIL]))
+
+
 def _places(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DAILY_MODEL).select(*PLACE).union(warehouse.read(DAILY_FROM_HOURLY).select(*PLACE))
 
@@ -40,19 +44,20 @@ def _snapshots(warehouse: Warehouse) -> DataFrame:
     return adopted.read().unionByName(numbered.drop("response_id"))
 
 
-# Each report's function, followed by its inputs: tables, or functions that derive one from a warehouse.
-REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[TableSpec | Callable, ...]]] = {
+# Each report's function and its arguments: tables, functions that derive one, or a scratch folder.
+REPORTS = {
     "response_volume": (daily_volume, RESPONSES),
+    "run_summary": (run_summary, RUNS, RESPONSES),
     "fetch_retry_outcome": (retry_outcomes, RESPONSES),
     "weather_quality_scorecard": (weather.quality_scorecard, DAILY_QUALITY),
-    "forecast_drift": (weather.forecast_drift, _forecasts),
+    "forecast_drift": (weather.forecast_drift, _forecasts, Scratch),
     "weather_hour_gaps": (weather.hour_gaps, HOURLY_MODEL),
     "weather_temperature_spikes": (weather.temperature_spikes, HOURLY_MODEL),
     "weather_monthly_climate": (weather.monthly_climate, DAILY_MODEL),
     "weather_rolling_day": (weather.rolling_day, HOURLY_MODEL),
     "weather_dry_spells": (weather.dry_spells, DAILY_MODEL),
     "weather_hourly_utc": (weather.with_true_instants, HOURLY_MODEL),
-    "weather_regions": (regions, _places),
+    "weather_regions": (regions, _places, Scratch),
     "apparent_temperature_fill": (fill_apparent_temperature, HOURLY_MODEL),
     "catalogue_monthly_players": (with_monthly_players, CATALOGUE, MONTHLY_PLAYERS),
     "monthly_player_growth": (players.monthly_growth, MONTHLY_PLAYERS),
@@ -62,24 +67,32 @@ REPORTS: dict[str, tuple[Callable[..., DataFrame], *tuple[TableSpec | Callable,
     "player_hourly_profile": (players.hourly_profile, PLAYER_COUNTS),
     "approx_player_percentiles": (players.percentiles, PLAYER_COUNTS),
     "approx_active_apps": (players.active_apps, PLAYER_COUNTS),
-    "next_month_players": (predict_latest_month, PLAYER_COUNTS),
+    "next_month_players": (predict_latest_month, PLAYER_COUNTS, Scratch),
     "price_history": (history.price_periods, _snapshots),
     "last_good_details": (history.last_good_details, _snapshots),
-    "studio_groups": (studios.studio_groups, CATALOGUE),
+    "studio_groups": (studios.studio_groups, CATALOGUE, Scratch),
     "source_health_daily": (audit.source_health, FETCH_LOG),
     "fetch_outages": (audit.outages, FETCH_LOG),
     "app_freshness": (audit.freshness, FETCH_LOG),
     "type_combination_profile": (creatures.type_combination_profile, BASE_MODEL, TYPE_PIVOT, STAT_PIVOT),
     "strongest_per_type": (creatures.strongest_per_type, BASE_MODEL, TYPE_PIVOT, STAT_PIVOT),
     "ability_usage": (creatures.ability_usage, BASE_MODEL, TYPE_PIVOT, ABILITIES_MODEL),
-    "approx_similar_creatures": (creatures.similar_creatures, STAT_PIVOT),
-    "creature_archetypes": (creatures.archetypes, STAT_PIVOT),
+    "unapplied_stat_corrections": (creatures.unapplied_corrections, STATS, _documents, Scratch),
+    "approx_similar_creatures": (creatures.similar_creatures, STAT_PIVOT, Scratch),
+    "creature_archetypes": (creatures.archetypes, STAT_PIVOT, Scratch),
 }
 
 
 def publish_report(warehouse: Warehouse, name: str) -> DataFrame:
     """Replace the table of one of the ``REPORTS``, and return it."""
-    compute, *inputs = REPORTS[name]
-    rows = compute(*(source(warehouse) if callable(source) else warehouse.read(source) for source in inputs))
-    description = (compute.__doc__ or name).splitlines()[0]
-    return warehouse.publish(TableSpec(NAMESPACE, name, description, columns=dict(rows.dtypes)), rows)
+    compute, *arguments = REPORTS[name]
+    with Scratch(warehouse.spark) as scratch:
+
+        def supply(argument) -> DataFrame | Scratch:
+            if argument is Scratch:
+                return scratch
+            return warehouse.read(argument) if isinstance(argument, TableSpec) else argument(warehouse)
+
+        rows = compute(*map(supply, arguments))
+        description = (compute.__doc__ or name).splitlines()[0]
+        return warehouse.publish(TableSpec(NAMESPACE, name, description, columns=dict(rows.dtypes)), rows)

@@ -25,7 +25,7 @@ def ingest(
 ) -> list[Row]:
     """Add the hours and days that good forecasts bring, and set faulty forecasts aside.
 
-    Every body is parsed and judged once, before the first write. Returns the months that were touched.
+    Every body is parsed and validated once, before the first write. Returns the partitions that were touched.
     """
     with warehouse.loading(tables.NAMESPACE), Scratch(warehouse.spark) as scratch:
         parsed = scratch.keep(forecasts.parse_forecasts(responses))
@@ -37,30 +37,30 @@ def ingest(
             merge.insert_absent(warehouse.table(tables.REJECTED_FORECASTS), forecasts.rejected(parsed))
 
         *touched, _ = run_together(warehouse.spark, *(partial(load, spec) for spec in into), quarantine)
-    return sorted({month for months in touched for month in months})
+    return sorted(set().union(*touched))
 
 
 def publish(warehouse: Warehouse | Preview, raw: Warehouse | Snapshot) -> None:
     """Replace the four models in full."""
-    _publish(warehouse, raw.read(tables.HOURLY), raw.read(tables.DAILY), months=None)
+    _publish(warehouse, raw.read, touched=None)
 
 
-def publish_months(warehouse: Warehouse, months: Sequence[Row]) -> None:
-    """Replace only some months of the four models. No model looks beyond a day, so this is exact."""
-    if months:
-        _publish(warehouse, warehouse.read(tables.HOURLY, months), warehouse.read(tables.DAILY, months), months)
+def publish_touched(warehouse: Warehouse, touched: Sequence[Row]) -> None:
+    """Replace only the partitions that a load touched. No model looks beyond a place and day."""
+    if touched:
+        _publish(warehouse, partial(warehouse.read, partitions=touched), touched)
 
 
-def _publish(warehouse: Warehouse, raw_hourly: DataFrame, raw_daily: DataFrame, months: Sequence[Row] | None) -> None:
-    replace = partial(warehouse.publish, partitions=months)
-    hourly = models.hourly(raw_hourly)
+def _publish(warehouse: Warehouse | Preview, read: Callable, touched: Sequence[Row] | None) -> None:
+    replace = partial(warehouse.publish, partitions=touched)
+    hourly = models.hourly(read(tables.HOURLY))
 
     def reconcile() -> None:
         reported, recomputed = run_together(
             warehouse.spark,
-            partial(replace, tables.DAILY_MODEL, models.daily(raw_daily)),
-            partial(replace, tables.DAILY_FROM_HOURLY, models.daily_from_hourly(hourly)),
+            lambda: replace(tables.DAILY_MODEL, models.daily(read(tables.DAILY))),
+            lambda: replace(tables.DAILY_FROM_HOURLY, models.daily_from_hourly(hourly)),
         )
         replace(tables.DAILY_QUALITY, models.daily_quality(reported, recomputed))
 
-    run_together(warehouse.spark, partial(replace, tables.HOURLY_MODEL, hourly), reconcile)
+    run_together(warehouse.spark, lambda: replace(tables.HOURLY_MODEL, hourly), reconcile)

@@ -56,12 +56,16 @@ class Settings:
 
     ``namespaces`` and ``tables`` map default names to the names to use instead.
     ``namespace_prefix`` lets several deployments share one catalog.
+
+    ``shards`` divides raw tables and models by place, app or creature, so that a load for a few of them
+    rewrites only their shards. It is fixed once the tables exist.
     """
 
     warehouse: str
     namespace_prefix: str = ""
     namespaces: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str] = field(default_factory=dict)
+    shards: int = 1
     focus_app_ids: Sequence[int] = tuple(FOCUS_GAMES)
     app_names: Mapping[int, str] = field(default_factory=FOCUS_GAMES.copy)
     feeds: Feeds = Feeds()

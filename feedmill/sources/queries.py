@@ -33,6 +33,11 @@ def app_requests(spark: SparkSession, data_dir: str, settings: Settings | None =
     return requests.app_requests(runs, warehouse.settings.feeds)
 
 
+def listing_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing request of every creature run, which carries the run's limit."""
+    return requests.listing_requests(Snapshot(spark, data_dir).read(RUNS))
+
+
 def listing_fanout(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The detail request for each entry of each creature listing. Failed listings are recorded."""
     warehouse, stored = open_warehouse(spark, settings), Snapshot(spark, data_dir)
@@ -45,6 +50,12 @@ def fetch_retry_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.retry_outcomes(Snapshot(spark, data_dir).read(RESPONSES))
 
 
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with its requests, attempts and failures, to find the runs that need repeating."""
+    stored = Snapshot(spark, data_dir)
+    return responses.run_summary(stored.read(RUNS), stored.read(RESPONSES))
+
+
 def land_responses(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Land the stored responses as JSON lines, archive those, and return the archive's daily volume."""
     warehouse = open_warehouse(spark, settings)

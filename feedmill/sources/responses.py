@@ -42,12 +42,39 @@ def retry_outcomes(responses: DataFrame, attempts: int = FetchPolicy.creature_at
         .when(has_members(F.col("body")), "fetched")
         .otherwise("empty")
     )
-    judged = evaluate_once(tries, outcome=outcome).select(
+    assessed = evaluate_once(tries, outcome=outcome).select(
         "run_id", "endpoint", "response_id", "attempt", "status_code", "outcome"
     )
     turn = F.struct("attempt", "response_id")
     earliest_success = F.when(F.col("outcome") != "skipped", turn).asc_nulls_last()
-    return first_per_key(judged, ["run_id", "endpoint"], [earliest_success, turn.desc()])
+    return first_per_key(assessed, ["run_id", "endpoint"], [earliest_success, turn.desc()])
+
+
+def run_summary(runs: DataFrame, responses: DataFrame) -> DataFrame:
+    """How every run went: ``complete``, ``partial`` or ``failed``, or ``silent`` if nothing landed for it.
+
+    A request has failed if none of its attempts was answered without an HTTP error.
+    """
+    requests = responses.groupBy("run_id", "source", "endpoint").agg(
+        F.count_distinct("response_id").alias("attempts"),
+        F.bool_or(answered()).alias("answered"),
+        F.max("fetched_at").alias("finished_at"),
+    )
+    totals = requests.groupBy("run_id").agg(
+        F.count("*").alias("requests"),
+        F.count_if(~F.col("answered")).alias("failed_requests"),
+        F.sum("attempts").alias("attempts"),
+        F.max("finished_at").alias("finished_at"),
+    )
+    failed = F.col("failed_requests")
+    outcome = (
+        F.when(F.col("requests") == 0, "silent")
+        .when(failed == 0, "complete")
+        .when(failed < F.col("requests"), "partial")
+        .otherwise("failed")
+    )
+    counted = runs.select("run_id", "domain", "started_at").join(totals, "run_id", "left").fillna(0)
+    return counted.withColumn("outcome", outcome)
 
 
 def daily_volume(responses: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ SELECT run_id, appid, 'steamdb_charts_probe', 'https://gamedb.example/app/' || a
 FROM targets
 """
 
+LISTING_REQUESTS = """
+SELECT *, 'https://creatures.example/api/v2/creature?limit=' || listing_limit AS url
+FROM (SELECT run_id, coalesce(listing_limit, 500) AS listing_limit FROM ingest_runs WHERE domain = 'creatures')
+"""
+
 DETAIL_REQUESTS = f"""
 WITH listings AS (
     SELECT response_id, run_id, coalesce(listing_limit, 500) AS wanted, {entries("doc -> 'results'")} AS results
@@ -53,6 +58,16 @@ QUALIFY row_number() OVER (
     PARTITION BY run_id, endpoint ORDER BY direction DESC, direction * attempt, direction * response_id) = 1
 """
 
+RUN_SUMMARY = """
+SELECT run_id, domain, started_at, count(DISTINCT request) AS requests,
+    requests - count(DISTINCT request) FILTER (status_code < 400) AS failed_requests,
+    count(DISTINCT response_id) AS attempts, max(fetched_at) AS finished_at,
+    CASE WHEN attempts = 0 THEN 'silent' WHEN failed_requests = requests THEN 'failed'
+        WHEN failed_requests > 0 THEN 'partial' ELSE 'complete' END AS outcome
+FROM ingest_runs LEFT JOIN (SELECT *, [source, endpoint] AS request FROM api_responses) USING (run_id)
+GROUP BY run_id, domain, started_at
+"""
+
 DAILY_VOLUME = f"""
 SELECT source, {utc_date("fetched_at")} AS fetch_date, count(*) AS responses,
     count(*) FILTER (status_code IS NULL OR status_code >= 400) AS failed,

@@ -39,6 +39,7 @@ APP_STATE = TableSpec(
         "ingested_at": "timestamp",
     },
     key=("appid",),
+    entity=("appid",),
 )
 
 DAILY_PLAYERS = TableSpec(
@@ -54,6 +55,7 @@ DAILY_PLAYERS = TableSpec(
         "peak_at": "timestamp",
     },
     key=("app_id", "observed_date"),
+    entity=("app_id",),
     bookkeeping={"readings": "bigint", "total": "bigint", "last_batch": "bigint"},
     partitions=by_month_of_date("observed_date"),
 )

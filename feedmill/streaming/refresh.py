@@ -1,7 +1,7 @@
 """Loading responses as they land, and refreshing the domain's models after each arrival.
 
 These run the batch loads with order-independent merges. The first batch publishes the models in full;
-later ones recompute only the months they touch, where a model has months.
+later ones recompute only the months and shards that they touch.
 """
 
 from pyspark.sql import DataFrame
@@ -16,11 +16,11 @@ def watch_weather(warehouse: Warehouse, responses: DataFrame, every: str | None
     """Keep the raw weather tables and the four weather models current."""
 
     def refresh(batch: DataFrame, number: int) -> None:
-        months = weather.ingest(warehouse, batch, write=merge.keep_earliest)
+        touched = weather.ingest(warehouse, batch, write=merge.keep_earliest)
         if number == 0:
             weather.publish(warehouse, warehouse)
         else:
-            weather.publish_months(warehouse, months)
+            weather.publish_touched(warehouse, touched)
 
     return start(warehouse, "weather", responses, refresh, every)
 
@@ -32,8 +32,8 @@ def watch_games(warehouse: Warehouse, responses: DataFrame, every: str | None =
         details, readings = games.ingest_in_any_order(warehouse, batch)
         if number == 0:
             games.publish(warehouse, warehouse)
-        elif details.partitions or readings.partitions:
-            games.publish_months(warehouse, readings.partitions)
+        else:
+            games.publish_touched(warehouse, details.partitions, readings.partitions)
 
     return start(warehouse, "games", responses, refresh, every)
 
@@ -41,9 +41,12 @@ def watch_games(warehouse: Warehouse, responses: DataFrame, every: str | None =
 def watch_creatures(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the raw creature tables and the five creature models current. A run must land in one arrival."""
 
-    def refresh(batch: DataFrame, _number: int) -> None:
-        creatures.ingest(warehouse, batch, write=merge.keep_earliest)
-        creatures.publish(warehouse, warehouse)
+    def refresh(batch: DataFrame, number: int) -> None:
+        touched = creatures.ingest(warehouse, batch, write=merge.keep_earliest)
+        if number == 0:
+            creatures.publish(warehouse, warehouse)
+        else:
+            creatures.publish_touched(warehouse, touched)
 
     return start(warehouse, "creatures", responses, refresh, every)
 

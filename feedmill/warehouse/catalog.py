@@ -53,7 +53,7 @@ class Warehouse:
         declared = rows.select(*spec.columns)
         if partitions is None:
             table.replace(declared)
-        else:
+        elif partitions:
             table.replace_partitions(declared)
         return table.read(partitions)
 
@@ -81,7 +81,7 @@ class Warehouse:
         if spec not in self._opened:
             namespace, folder = self._namespace(spec.namespace), self.folder(spec.namespace)
             name = _plain_name(self.settings.tables.get(spec.name, spec.name))
-            self._opened[spec] = Table(self.spark, spec, namespace, name, folder)
+            self._opened[spec] = Table(self.spark, spec.sharded(self.settings.shards), namespace, name, folder)
         return self._opened[spec]
 
     def _set_load_state(self, namespace: str, state: str) -> None:

@@ -1,7 +1,7 @@
 """Table declarations."""
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,6 +48,7 @@ class TableSpec:
         max_lengths: The longest text that a load may write, in code points.
         defaults: SQL expressions for values that a load leaves out.
         bookkeeping: Columns that are stored for the loads' own use and left out of ordinary reads.
+        entity: The columns that name a row's place, app or creature, by which the table can be sharded.
         checks: Expectations that are tested after publishing. They never block a write.
     """
 
@@ -61,6 +62,7 @@ class TableSpec:
     defaults: Mapping[str, str] = field(default_factory=dict)
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     partitions: tuple[Partition, ...] = ()
+    entity: tuple[str, ...] = ()
     checks: tuple[Check, ...] = ()
 
     @property
@@ -79,6 +81,13 @@ class TableSpec:
         folders = {partition.name: partition.sql_type for partition in self.partitions}
         return {**self.columns, **self.bookkeeping, **folders}
 
+    def sharded(self, shards: int) -> "TableSpec":
+        """This table with one more folder level. An entity has the same shard in every table."""
+        if shards <= 1 or not self.entity:
+            return self
+        shard = Partition(f"shard_of_{shards}", "int", lambda: F.pmod(F.xxhash64(*self.entity), shards).cast("int"))
+        return replace(self, partitions=(*self.partitions, shard))
+
     def needs_value(self, column: str) -> bool:
         """Whether a load must refuse a null in this column."""
         return column in self.key or column in self.required

@@ -23,8 +23,9 @@ class Table:
         self.spec = spec
         self.name = f"`{namespace}`.`{name}`"
         self.location = f"{folder}/{name}"
-        self._staging = f"{folder}/_staging/{name}"
-        self._pending_marker = f"{self._staging}/pending"
+        self._side_folder = f"{folder}/_feedmill/{name}"
+        self._layout_marker = f"{self._side_folder}/layout"
+        self._pending_marker = f"{self._side_folder}/pending"
 
         was_stored = self._claim_folder()
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(folder)}")
@@ -43,10 +44,11 @@ class Table:
         """All stored columns of the whole table, or of the folders that cover some partitions."""
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        if partitions is not None:
-            for name in self.spec.partition_names:
-                rows = rows.where(F.col(name).isin({str(partition[name]) for partition in partitions}))
-        return rows
+        if partitions is None:
+            return rows
+        for name in self.spec.partition_names:
+            rows = rows.where(F.col(name).isin({str(partition[name]) for partition in partitions}))
+        return rows if partitions else rows.limit(0)
 
     def read(self, partitions: Sequence[Row] | None = None) -> DataFrame:
         """Like ``scan``, but only the declared columns."""
@@ -93,7 +95,7 @@ class Table:
         block a marker points to the copy until the table has been overwritten from it. If the process
         stops in between, the next writer repeats the overwrite.
         """
-        scratch = Scratch(self.spark, self._staging)
+        scratch = Scratch(self.spark, self._side_folder)
         path = scratch.new_path()
         try:
             rows.write.parquet(path)
@@ -116,14 +118,17 @@ class Table:
             self._overwrite_from(path)
 
     def _claim_folder(self) -> bool:
-        """Make the table's folder, or say that it exists. A folder without our marker is never written to."""
+        """Make the table's folder, or say that it exists. A foreign or differently divided one is refused."""
+        layout = "/".join(["table", *self.spec.partition_names])
         if not files.exists(self.spark, self.location):
-            if not files.exists(self.spark, self._pending_marker):
-                files.write_marker(self.spark, self._pending_marker, "")
+            files.write_marker(self.spark, self._layout_marker, layout)
             files.make_folder(self.spark, self.location)
             return False
-        if not files.exists(self.spark, self._pending_marker):
+        stored_layout = files.read_marker(self.spark, self._layout_marker)
+        if not stored_layout:
             raise ValueError(f"{self.location} exists and is not a table of this warehouse")
+        if stored_layout != layout:
+            raise ValueError(f"{self.name} is stored as {stored_layout}, but the settings call for {layout}")
         return True
 
     def _create(self) -> None:

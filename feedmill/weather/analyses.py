@@ -27,13 +27,13 @@ def quality_scorecard(daily_quality: DataFrame, tolerance: float = 0.5) -> DataF
     )
 
 
-def forecast_drift(forecasts: DataFrame) -> DataFrame:
+def forecast_drift(forecasts: DataFrame, scratch: Scratch) -> DataFrame:
     """How far earlier forecasts of an hour's temperature are from the newest one, by days of lead.
 
     The hourly table keeps the first value it is given, so this is the error that it lives with.
     """
     hour = [*PLACE, "time"]
-    versions = Scratch(forecasts.sparkSession).keep(
+    versions = scratch.keep(
         first_per_key(hourly_rows(forecasts), ["response_id", "time"], ["position"])
         .where(F.col("temperature_2m").isNotNull())
         .select(*hour, "inserted_at", "response_id", "temperature_2m")

@@ -24,7 +24,7 @@ _HARMLESS = ("ok", "empty")
 
 
 def parse_forecasts(responses: DataFrame) -> DataFrame:
-    """Judge and read every forecast response, without a shuffle. Copies of a response stay copies.
+    """Validate and read every forecast response, without a shuffle. Copies of a response stay copies.
 
     ``verdict`` is the first of ``http_error``, ``bad_json``, ``length_mismatch``, ``bad_value`` and
     ``empty`` that applies, else ``ok``. Only an ``ok`` response has its ``hourly`` and ``daily``

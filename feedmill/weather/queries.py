@@ -49,9 +49,9 @@ def weather_refresh(spark: SparkSession, data_dir: str, settings: Settings | Non
 
 def forecast_validation(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Give every forecast response a verdict, and quarantine the faulty ones. Nothing is loaded."""
-    judged = Scratch(spark).keep(_forecasts(spark, data_dir).drop("hourly", "daily"))
-    merge.insert_absent(open_warehouse(spark, settings).table(tables.REJECTED_FORECASTS), forecasts.rejected(judged))
-    return forecasts.verdicts(judged)
+    assessed = Scratch(spark).keep(_forecasts(spark, data_dir).drop("hourly", "daily"))
+    merge.insert_absent(open_warehouse(spark, settings).table(tables.REJECTED_FORECASTS), forecasts.rejected(assessed))
+    return forecasts.verdicts(assessed)
 
 
 def unzip_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def weather_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of earlier temperature forecasts against the newest one, by days of lead."""
-    return analyses.forecast_drift(_forecasts(spark, data_dir))
+    return analyses.forecast_drift(_forecasts(spark, data_dir), Scratch(spark))
 
 
 def weather_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def weather_hourly_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place with hours or days, and the region of nearby places that it belongs to."""
     hourly, daily = _hourly(spark, data_dir), _daily(spark, data_dir)
-    return regions(hourly.select(*tables.PLACE).union(daily.select(*tables.PLACE)))
+    return regions(hourly.select(*tables.PLACE).union(daily.select(*tables.PLACE)), Scratch(spark))
 
 
 def apparent_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,11 @@ from feedmill.scratch import Scratch
 from feedmill.weather.tables import PLACE
 
 
-def regions(observations: DataFrame, link_km: float = 25.0) -> DataFrame:
+def regions(observations: DataFrame, scratch: Scratch, link_km: float = 25.0) -> DataFrame:
     """Put every distinct place in a region: all places joined by chains of links of at most ``link_km``.
 
     A region is named by the coordinates of its southernmost, then westernmost place.
     """
-    scratch = Scratch(observations.sparkSession)
     places = scratch.keep(observations.select(*PLACE).distinct())
     on_globe = (F.abs("latitude") < math.inf) & (F.abs("longitude") < math.inf)
     points = with_cells(places.where(on_globe), link_km)

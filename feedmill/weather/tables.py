@@ -36,6 +36,7 @@ HOURLY = TableSpec(
     "The first figures fetched for each place and hour.",
     columns={"time": "timestamp", **HOURLY_MEASURES, **LOCATION, "inserted_at": "timestamp"},
     key=("time", *PLACE),
+    entity=PLACE,
     defaults={"inserted_at": "current_timestamp()"},
     bookkeeping=PROVENANCE,
     partitions=by_month("time"),
@@ -47,6 +48,7 @@ DAILY = TableSpec(
     "The first daily figures that the feed reported for each place and day.",
     columns={"date": "date", **DAILY_MEASURES, **LOCATION, "inserted_at": "timestamp"},
     key=("date", *PLACE),
+    entity=PLACE,
     defaults={"inserted_at": "current_timestamp()"},
     bookkeeping=PROVENANCE,
     partitions=by_month_of_date("date"),
@@ -73,6 +75,7 @@ HOURLY_MODEL = TableSpec(
     "Hourly weather per place, with its calendar date.",
     columns={"observed_at": "timestamp", "observed_date": "date", **HOURLY_MEASURES, **LOCATION},
     key=("observed_at", *PLACE),
+    entity=PLACE,
     partitions=by_month_of_date("observed_date"),
     checks=not_null("observed_at", "observed_date", *PLACE),
 )
@@ -83,6 +86,7 @@ DAILY_MODEL = TableSpec(
     "Daily weather per place, as the feed reported it.",
     columns={"observed_date": "date", **DAILY_MEASURES, **LOCATION},
     key=PLACE_DAY,
+    entity=PLACE,
     partitions=by_month_of_date("observed_date"),
     checks=not_null(*PLACE_DAY),
 )
@@ -105,6 +109,7 @@ DAILY_FROM_HOURLY = TableSpec(
         "hourly_samples": "bigint",
     },
     key=PLACE_DAY,
+    entity=PLACE,
     partitions=by_month_of_date("observed_date"),
     checks=not_null("observed_date", "hourly_samples"),
 )
@@ -129,6 +134,7 @@ DAILY_QUALITY = TableSpec(
         "hourly_samples": "bigint",
     },
     key=PLACE_DAY,
+    entity=PLACE,
     partitions=by_month_of_date("observed_date"),
     checks=not_null("observed_date"),
 )

@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -36,8 +37,13 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def warehouse(spark):
-    return open_warehouse(spark)
+def shards() -> int:
+    return 1
+
+
+@pytest.fixture
+def warehouse(spark, shards):
+    return open_warehouse(spark, replace(open_warehouse(spark).settings, shards=shards))
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """Creature documents, the creature load and the creature models."""
 
+import pytest
+
 from feedmill.creatures import documents, models, tables
 from feedmill.plans import creatures
 from feedmill.sources.tables import CREATURE_DETAIL
@@ -71,6 +73,20 @@ def test_a_bad_document_keeps_its_whole_run_out_and_later_ones_only_fill_gaps(sp
     assert rows(warehouse.read(tables.UNLOADED), "response_id", "reason") == [(4, "name is missing")]
 
 
+@pytest.mark.parametrize("shards", [4])
+def test_publishing_the_touched_shards_equals_a_full_build(spark, warehouse):
+    creatures.ingest(warehouse, responses(spark, CREATURE_DETAIL, *({"body": document(id=n)} for n in range(20))))
+    creatures.publish(warehouse, warehouse)
+    update = responses(spark, CREATURE_DETAIL, {"response_id": 99, "body": document(id=7, types=[typed(1, "ice")])})
+
+    touched = creatures.ingest(warehouse, update)
+    creatures.publish_touched(warehouse, touched)
+
+    assert len(touched) == 1
+    expected = [(number, "ice" if number == 7 else None) for number in range(20)]
+    assert rows(warehouse.read(tables.SUMMARY), "creature_id", "primary_type") == expected
+
+
 def summary(spark, stats: dict[int, list], types=(), abilities=()):
     base = frame(spark, tables.CREATURES.schema, [(number, "x") for number in stats])
     long_stats = [(number, *stat) for number, values in stats.items() for stat in zip(tables.STAT_NAMES, values)]

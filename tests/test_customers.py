@@ -10,6 +10,7 @@ from feedmill.scratch import Scratch
 from feedmill.sources.csv_files import read_csv, write_csv
 from tests.support import frame, ordered, rows
 
+HEADER = "customer_id,first_name,last_name,is_active"
 AWKWARD_TEXT = st.text(st.sampled_from(',"\\\n\r\t #\0\ufeffaÉ🙂'), min_size=1, max_size=6)
 
 
@@ -25,7 +26,7 @@ def test_csv_returns_text_exactly_as_written(spark, names):
 
 
 def test_a_hand_kept_file_is_typed_reported_and_checked(warehouse, tmp_path):
-    lines = ["customer_id,first_name,last_name,is_active", '1,"Ada, Jr.",, YES ', '1,"",Byte,', ",Cy,Dot,off", "3,E,F,maybe"]
+    lines = [HEADER, '1,"Ada, Jr.",, YES ', '1,"",Byte,', ",Cy,Dot,off", "3,E,F,maybe"]
     (tmp_path / "customers.csv").write_text("\r\n".join(lines), encoding="utf-8-sig")
     for _ in range(2):
         customers.load(warehouse, str(tmp_path / "customers.csv"))
@@ -42,7 +43,7 @@ def test_a_hand_kept_file_is_typed_reported_and_checked(warehouse, tmp_path):
 
 @pytest.mark.parametrize(
     "text",
-    ["customer_id,last_name,first_name,is_active\n2,A,B,t", "customer_id,first_name,last_name,is_active\ntwo,A,B,t"],
+    ["customer_id,last_name,first_name,is_active\n2,A,B,t", f"{HEADER}\ntwo,A,B,t"],
     ids=["swapped columns", "text for an id"],
 )
 def test_a_broken_file_leaves_the_loaded_table_alone(spark, warehouse, tmp_path, text):

@@ -93,14 +93,16 @@ def test_studio_groups_equal_brute_force(spark, folder):
     for app, *lists in apps:
         for studio in (name for text in lists for name in json.loads(text or "null") or [] if name):
             by_studio[studio].append(app)
-    groups = linked_groups([row[0] for row in apps], (pair for own in by_studio.values() for pair in combinations(own, 2)))
+    links = (pair for own in by_studio.values() for pair in combinations(own, 2))
+    groups = linked_groups([row[0] for row in apps], links)
 
     expected = [(app, min(group), len(group)) for group in groups for app in group]
     assert rows(games.studio_groups(spark, folder)) == ordered(expected)
 
 
 def test_regions_equal_brute_force(spark, folder):
-    places = rows(duck(folder, " UNION ".join(f"SELECT latitude, longitude FROM weather_{t}" for t in ("hourly", "daily"))))
+    observations = "FROM weather_hourly UNION ALL BY NAME FROM weather_daily"
+    places = rows(duck(folder, f"SELECT DISTINCT latitude, longitude FROM ({observations})"))
     groups = linked_groups(places, (pair for pair in combinations(places, 2) if great_circle_km(*pair) <= 25))
     expected = [(*place, *min(group), len(group)) for group in groups for place in group]
     assert rows(weather.weather_regions(spark, folder)) == ordered(expected)
@@ -146,12 +148,14 @@ def test_rain_chances_do_not_depend_on_later_rows(spark, folder):
     assert first_chances(hourly.withColumn("precipitation", deluge)) == first_chances(hourly) != []
 
 
-def test_predicted_players_beat_last_month_without_seeing_the_target(spark, folder):
+def test_predicted_players_beat_last_month_without_seeing_the_target(spark, folder, scratch):
     found = rows(games.next_month_players(spark, folder))
     previous, actual, predicted = np.log1p([row[2:] for row in found if row[3] is not None]).T
     assert len(actual) >= 100
     assert np.abs(predicted - actual).mean() < np.abs(previous - actual).mean()
 
     factor = F.when(F.col("observed_at") >= at(str(found[0][1])), 3).otherwise(1)
-    boom = Snapshot(spark, folder).read(PLAYER_COUNTS).withColumn("concurrent_players", F.col("concurrent_players") * factor)
-    assert rows(predict_latest_month(boom), "app_id", "predicted_avg") == [(row[0], row[4]) for row in found]
+    series = Snapshot(spark, folder).read(PLAYER_COUNTS)
+    boom = series.withColumn("concurrent_players", F.col("concurrent_players") * factor)
+    repeated = predict_latest_month(boom, scratch)
+    assert rows(repeated, "app_id", "predicted_avg") == [(row[0], row[4]) for row in found]

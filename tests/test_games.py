@@ -103,7 +103,8 @@ def test_probes_look_for_a_bot_wall_only_at_the_top_of_the_page(spark):
 
 def test_a_refresh_revises_readings_hides_failed_apps_and_logs_once(spark, warehouse):
     warehouse = Warehouse(spark, replace(warehouse.settings, focus_app_ids=[10, 11], app_names={11: "Eleven"}))
-    warehouse.table(tables.APP_DETAILS).append(snapshots(spark, {"appid": 10, "success": False}, {"appid": 11}).distinct())
+    stored_details = snapshots(spark, {"appid": 10, "success": False}, {"appid": 11})
+    warehouse.table(tables.APP_DETAILS).append(stored_details.distinct())
     warehouse.table(tables.PLAYER_COUNTS).append(readings(spark, (10, "1970-01-01", 900), (11, "1970-01-01", 1)))
     details = responses(spark, STORE_DETAILS, envelope(name="Ten"), {"appid": 11, "status_code": 503})
     chart = {"response_id": 3, "appid": 10, "body": [[0, 8], [0, 1], [1, 2]], "endpoint": "https://c.example/a?b?c"}
@@ -169,7 +170,7 @@ def test_refreshing_app_months_takes_in_late_and_revised_readings_once(spark, wa
     merge.upsert(series, load)
 
     for taken_in in (load, load, load.limit(0)):
-        games.refresh_app_months(warehouse, series.read(), taken_in)
+        games.refresh_app_months(warehouse, series.read(), models.app_months(taken_in))
         assert rows(warehouse.read(tables.MONTHLY_PLAYERS)) == rows(models.monthly_players(series.read()))
 
 
@@ -194,8 +195,8 @@ def test_price_periods_ignore_failures_and_restart_when_a_price_returns(spark):
     assert rows(history.last_good_details(stored)) == [(1, 6, None, 5, days[4], 1, True)]
 
 
-def test_studio_groups_follow_chains_across_roles(spark):
-    credits = {
+def test_studio_groups_follow_chains_across_roles(spark, scratch):
+    credited = {
         5: ('["A"]', '["B"]'),
         3: ('["B", "B"]', '["C", ""]'),
         9: (None, '["C"]'),
@@ -203,8 +204,10 @@ def test_studio_groups_follow_chains_across_roles(spark):
         2: ('"A"', "[7]"),
         4: ("null", '[7, null, {"name": "A"}]'),
     }
-    catalogue = frame(spark, "app_id bigint, developers string, publishers string", [(k, *v) for k, v in credits.items()])
-    assert rows(studios.studio_groups(catalogue)) == [(1, 1, 1), (2, 2, 1), (3, 3, 3), (4, 4, 1), (5, 3, 3), (9, 3, 3)]
+    records = [(app, *lists) for app, lists in credited.items()]
+    catalogue = frame(spark, "app_id bigint, developers string, publishers string", records)
+    groups = studios.studio_groups(catalogue, scratch)
+    assert rows(groups) == [(1, 1, 1), (2, 2, 1), (3, 3, 3), (4, 4, 1), (5, 3, 3), (9, 3, 3)]
 
 
 def test_outages_and_freshness_follow_time_then_id(spark):

@@ -33,7 +33,7 @@ def test_literal_rows_keep_their_values(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
-    facts = spark.range(600).select("id", F.when(F.col("id") < 400, 0).when(F.col("id") < 590, F.col("id")).alias("key"))
+    facts = spark.range(600).selectExpr("id", "CASE WHEN id < 400 THEN 0 WHEN id < 590 THEN id END AS key")
     lookup = spark.range(0, 1000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     assert rows(salted_join(facts, lookup, ["key"], ["id"], how)) == rows(facts.join(lookup, "key", how))
 

@@ -22,8 +22,10 @@ STATEMENTS = {
     sources.forecast_requests: sources_sql.FORECAST_REQUESTS,
     sources.target_list: sources_sql.TARGET_APPS,
     sources.app_requests: sources_sql.APP_REQUESTS,
+    sources.listing_requests: sources_sql.LISTING_REQUESTS,
     sources.listing_fanout: sources_sql.DETAIL_REQUESTS,
     sources.fetch_retry_outcome: sources_sql.RETRY_OUTCOMES,
+    sources.run_summary: sources_sql.RUN_SUMMARY,
     sources.land_responses: sources_sql.DAILY_VOLUME,
     weather.weather_ingest: weather_sql.HOURLY_AFTER_LOAD,
     weather.weather_ingest_daily: weather_sql.DAILY_AFTER_LOAD,
@@ -50,6 +52,7 @@ STATEMENTS = {
     games.probe_access: games_sql.PROBE_VERDICTS,
     games.unwrap_envelope: games_sql.DETAIL_VERSIONS,
     games.parse_points: games_sql.READING_VERSIONS,
+    games.reading_revisions: games_sql.READING_REVISIONS,
     games.game_models_build: games_sql.FOCUS_BY_MONTH,
     games.games_refresh: games_sql.FOCUS_BY_MONTH_AFTER_LOAD,
     games.app_details_model: games_sql.CATALOGUE,
@@ -72,12 +75,14 @@ STATEMENTS = {
     creatures.creature_stats_load: creatures_sql.STATS_AFTER_LOAD,
     creatures.creature_abilities_load: creatures_sql.ABILITIES_AFTER_LOAD,
     creatures.creature_run_validation: creatures_sql.RUN_VERDICTS,
+    creatures.unapplied_stat_corrections: creatures_sql.UNAPPLIED_CORRECTIONS,
     creatures.creature_models_build: creatures_sql.SUMMARY,
     creatures.creatures_refresh: creatures_sql.SUMMARY_AFTER_LOAD,
     creatures.creature_base_model: creatures_sql.BASE_MODEL,
     creatures.creature_type_pivot: creatures_sql.TYPE_PIVOT,
     creatures.creature_stat_pivot: creatures_sql.STAT_PIVOT,
     creatures.creature_abilities_model: creatures_sql.ABILITIES_MODEL,
+    creatures.abilities_agg: creatures_sql.ABILITY_LISTS,
     creatures.type_combination_profile: creatures_sql.TYPE_COMBINATION_PROFILE,
     creatures.strongest_per_type: creatures_sql.STRONGEST_PER_TYPE,
     creatures.ability_usage: creatures_sql.ABILITY_USAGE,

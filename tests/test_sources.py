@@ -30,7 +30,8 @@ def test_target_lists_are_read_leniently_but_one_bad_token_rejects_the_run(spark
     games = runs(spark, tables.GAMES, *({"target_app_ids": text} for text in lists), {"domain": tables.WEATHER})
     feeds = Feeds(target_app_ids=[5])
 
-    assert rows(targets.target_apps(games, feeds), "run_id", "appid") == [(1, -3), (1, 10), (1, 77), (2, 5), (8, 2**63 - 1)]
+    accepted = targets.target_apps(games, feeds)
+    assert rows(accepted, "run_id", "appid") == [(1, -3), (1, 10), (1, 77), (2, 5), (8, 2**63 - 1)]
     rejected = targets.rejected_target_lists(games, feeds)
     assert rows(rejected, "run_id", "bad_token") == [(4, "x"), (5, "1 2"), (6, "1.0"), (7, str(2**63))]
 
@@ -65,7 +66,11 @@ def test_the_first_success_or_else_the_last_attempt_decides(spark):
     attempts += [("c", 3, 500, "{}"), ("c", 3, None, None), ("c", 1, 404, ""), ("c", 4, 200, '{"id": 1}')]
     answers = [dict(zip(("endpoint", "attempt", "status_code", "body"), attempt)) for attempt in attempts]
     outcomes = retry_outcomes(responses(spark, tables.CREATURE_DETAIL, *answers))
-    assert rows(outcomes, "endpoint", "response_id", "outcome") == [("a", 2, "empty"), ("b", 4, "fetched"), ("c", 6, "skipped")]
+    assert rows(outcomes, "endpoint", "response_id", "outcome") == [
+        ("a", 2, "empty"),
+        ("b", 4, "fetched"),
+        ("c", 6, "skipped"),
+    ]
 
 
 def flaky_feeds():

@@ -64,6 +64,7 @@ def halves(table, *order):
     return ranked.where("rank >= 0.5"), ranked.where("rank < 0.5")
 
 
+@pytest.mark.parametrize("shards", [1, 3])
 def test_the_earliest_forecast_wins_even_if_it_arrives_last(warehouse, stored, feed):
     adopt(warehouse, stored, weather.RAW_TABLES)
     later, earlier = halves(stored.read(RESPONSES), "fetched_at", "response_id")
@@ -74,6 +75,7 @@ def test_the_earliest_forecast_wins_even_if_it_arrives_last(warehouse, stored, f
     assert_matches_sql(quality, stored.folder, weather_sql.DAILY_QUALITY_AFTER_LOAD)
 
 
+@pytest.mark.parametrize("shards", [1, 3])
 def test_the_latest_game_response_wins_even_if_it_arrives_first(warehouse, stored, feed):
     adopt(warehouse, stored, [game_tables.APP_DETAILS, game_tables.PLAYER_COUNTS])
     feed(refresh.watch_games, RESPONSES, halves(stored.read(RESPONSES), "fetched_at", "response_id"))
@@ -87,6 +89,7 @@ def test_the_latest_game_response_wins_even_if_it_arrives_first(warehouse, store
         assert_matches_sql(warehouse.read(spec), stored.folder, statement)
 
 
+@pytest.mark.parametrize("shards", [1, 3])
 def test_creature_runs_can_arrive_in_any_order(warehouse, stored, feed):
     adopt(warehouse, stored, creatures.RAW_TABLES)
     feed(refresh.watch_creatures, RESPONSES, halves(stored.read(RESPONSES), "run_id"))
@@ -123,4 +126,5 @@ def test_late_successes_withdraw_alerts(spark, warehouse, feed):
     assert warehouse.read(monitors.FAILURE_ALERTS).count() == 6
 
     feed(monitors.watch_failures, game_tables.FETCH_LOG, [fetches(True, "2024-11-03T05:59:59.999999")])
-    assert rows(warehouse.read(monitors.FAILURE_ALERTS)) == [("s", at("2024-11-03T06:00"), at("2024-11-03T12:00"), 3, 3)]
+    remaining = warehouse.read(monitors.FAILURE_ALERTS)
+    assert rows(remaining) == [("s", at("2024-11-03T06:00"), at("2024-11-03T12:00"), 3, 3)]

@@ -19,6 +19,7 @@ READINGS = TableSpec(
     "A table that's only for tests.",
     columns={"id": "bigint", "time": "timestamp", "note": "string"},
     key=("id", "time"),
+    entity=("id",),
     max_lengths={"note": 5},
     bookkeeping={"turn": "int"},
     partitions=by_month("time"),
@@ -83,6 +84,19 @@ def test_upsert_rewrites_only_the_months_that_it_touches(warehouse, batch):
     assert [Path(path).parent.name for path in before & data_files(table)] == ["month=2024-02-01"]
 
 
+@pytest.mark.parametrize("shards", [4])
+def test_upsert_rewrites_only_the_shards_that_it_touches(spark, warehouse, batch):
+    table = warehouse.table(READINGS)
+    table.append(batch(*((number, JANUARY, "old") for number in range(40))))
+    before = data_files(table)
+    merge.upsert(table, batch((7, JANUARY, "new")))
+
+    assert (len(before), len(before & data_files(table))) == (4, 3)
+    assert column(table.read(), "note") == ["new"] + ["old"] * 39
+    with pytest.raises(ValueError, match="is stored as table/month/shard_of_4"):
+        Warehouse(spark, replace(warehouse.settings, shards=8)).read(READINGS)
+
+
 def test_months_at_both_ends_of_the_calendar_can_be_merged(warehouse, batch):
     table, ends = warehouse.table(READINGS), (at("0001-01-01"), at("1582-10-10"), at("9999-12-31T23:59:59.999"))
     for note in ("old", "new"):

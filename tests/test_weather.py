@@ -131,7 +131,7 @@ def test_reported_days_are_reconciled_with_their_hours(spark):
     assert rows(analyses.quality_scorecard(quality)) == [(1.5, 2.5, 3, 1, 2, 1, 1.0)]
 
 
-def test_drift_uses_first_positions_and_the_newest_known_temperature(spark):
+def test_drift_uses_first_positions_and_the_newest_known_temperature(spark, scratch):
     landed = responses(
         spark,
         FORECAST,
@@ -140,7 +140,7 @@ def test_drift_uses_first_positions_and_the_newest_known_temperature(spark):
         {"body": forecast(temperature_2m=[3, None]), "fetched_at": at("2025-01-04")},
         {"body": forecast(time=[HOURS[0]] * 2, temperature_2m=[None, 99]), "fetched_at": at("2025-01-05")},
     )
-    drift = analyses.forecast_drift(forecasts.parse_forecasts(landed.union(landed)))
+    drift = analyses.forecast_drift(forecasts.parse_forecasts(landed.union(landed)), scratch)
     assert rows(drift) == [(-1, 1, 1.0, 1.0, 1.0), (2, 1, -2.0, 2.0, 2.0)]
 
 
@@ -171,7 +171,7 @@ def test_true_instants_around_clock_changes_and_for_unknown_zones(spark):
 
 
 @pytest.mark.parametrize("seed", [0, 1])
-def test_regions_equal_brute_force_at_the_date_line_the_pole_and_the_limit(spark, seed):
+def test_regions_equal_brute_force_at_the_date_line_the_pole_and_the_limit(spark, scratch, seed):
     chance = random.Random(seed)
     limit = math.degrees(25 / 6371)
     places = {(chance.uniform(-1.5, 1.5), (chance.uniform(358.5, 361.5) % 360) - 180) for _ in range(170)}
@@ -186,4 +186,4 @@ def test_regions_equal_brute_force_at_the_date_line_the_pole_and_the_limit(spark
     expected = [(*place, *min(group), len(group)) for group in groups for place in group]
 
     observations = frame(spark, "latitude double, longitude double", [*places, *places, (math.inf, 0.0)])
-    assert rows(regions(observations)) == ordered(expected)
+    assert rows(regions(observations, scratch)) == ordered(expected)

@@ -1,4 +1,4 @@
-"""The ``feedmill`` command: fetch feeds, load them, and publish and check the models.
+"""Fetch feeds, load them, and publish and check the models.
 
 The exit status is 0 on success, 2 for wrong usage, 3 if a data check failed and 1 for any other error.
 Failed checks leave the published tables in place.
@@ -9,13 +9,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from feedmill.games.tables import APP_DETAILS, APP_SNAPSHOTS, FETCH_LOG, PLAYER_COUNTS
 from feedmill.plans import adoption, build, creatures, customers, games, intake, reports, weather
-from feedmill.session import session_builder
+from feedmill.session import run_together, session_builder
 from feedmill.settings import Settings
 from feedmill.sources.landing import Landing
 from feedmill.sources.snapshot import Snapshot
@@ -24,6 +26,7 @@ from feedmill.streaming import monitors, refresh
 from feedmill.warehouse import Warehouse
 
 CHECKS_FAILED = 3
+_REPORTS_AT_ONCE = 4
 
 # Each stream, and the table whose rows it expects in its landing folder.
 STREAMS = {
@@ -108,8 +111,9 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    for name in args.reports:
-        print(f"{name}: {reports.publish_report(warehouse, name).count()} rows")
+    for names in batched(dict.fromkeys(args.reports), _REPORTS_AT_ONCE):
+        run_together(warehouse.spark, *(partial(reports.publish_report, warehouse, name) for name in names))
+        print("published", ", ".join(names))
 
 
 def _domains(warehouse: Warehouse, args: argparse.Namespace) -> list[build.Domain]:

@@ -11,11 +11,10 @@ MODEL_TABLES = (tables.CUSTOMER_SUMMARY,)
 def load(warehouse: Warehouse, csv_path: str) -> None:
     """Replace the raw table with the file's records, and list those whose flag cannot be read.
 
-    The file is parsed to its end before the table is touched, so a broken one changes nothing.
+    A broken file changes nothing.
     """
-    raw = warehouse.table(tables.RAW_CUSTOMERS)
-    with raw.rewriting(read_csv(warehouse.spark, csv_path, tables.RAW_CUSTOMERS)) as records:
-        warehouse.publish(tables.REJECTED_CUSTOMERS, models.rejected(records))
+    records = warehouse.publish(tables.RAW_CUSTOMERS, read_csv(warehouse.spark, csv_path, tables.RAW_CUSTOMERS))
+    warehouse.publish(tables.REJECTED_CUSTOMERS, models.rejected(records))
 
 
 def publish(warehouse: Warehouse | Preview, raw: Warehouse | Snapshot) -> None:

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.functions.clock import utc_date
 from feedmill.operators.frames import literal_rows, union_all
 from feedmill.operators.skew import with_serial_ids
 from feedmill.scratch import Scratch
@@ -35,9 +35,11 @@ def fetch_runs(warehouse: Warehouse, runs: DataFrame, transport: Transport = htt
     are read, so a lost executor repeats only its own requests, and archived ones are never repeated.
     """
     settings, store = warehouse.settings, warehouse.table(tables.RESPONSES)
+    # Earlier days of the archive cannot hold answers to these runs. One day is allowed for clock drift.
+    since = runs.agg(F.date_sub(utc_date(F.least(F.min("started_at"), F.now())), 1)).first()[0]
 
-    def received() -> DataFrame:
-        return store.read().join(runs, "run_id", "left_semi").select(*tables.RESPONSES.columns)
+    def received(*sources: str) -> DataFrame:
+        return archived(warehouse, sources, since).join(runs, "run_id", "left_semi").select(*tables.RESPONSES.columns)
 
     def fetch_missing(wanted: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
@@ -45,17 +47,20 @@ def fetch_runs(warehouse: Warehouse, runs: DataFrame, transport: Transport = htt
             highest = store.highest("response_id")
             store.append(with_serial_ids(attempts, "response_id", [*_REQUEST, "attempt"], above=highest))
 
-    def fetch_listed() -> None:
-        listed = requests.detail_requests(received(), runs, settings.feeds).select("run_id", "url").distinct()
-        fetch_missing(_request_rows(listed, tables.CREATURE_DETAIL, settings.fetch.creature_attempts))
-
     run_together(
         warehouse.spark,
         lambda: merge.insert_absent(warehouse.table(tables.RUNS), runs),
         lambda: report_rejected_targets(warehouse, runs),
-        lambda: fetch_missing(_opening_requests(runs, settings.feeds)),
     )
-    run_together(warehouse.spark, fetch_listed, partial(report_failed_listings, warehouse, received()))
+    fetch_missing(_opening_requests(runs, settings.feeds))
+
+    listings = received(tables.CREATURE_LISTING)
+    listed = requests.detail_requests(listings, runs, settings.feeds).select("run_id", "url").distinct()
+    run_together(
+        warehouse.spark,
+        lambda: fetch_missing(_request_rows(listed, tables.CREATURE_DETAIL, settings.fetch.creature_attempts)),
+        lambda: report_failed_listings(warehouse, listings),
+    )
     return received()
 
 
@@ -65,10 +70,14 @@ def archive(warehouse: Warehouse, responses: DataFrame) -> None:
         merge.insert_absent(warehouse.table(tables.RESPONSES), scratch.keep(responses))
 
 
-def archived(warehouse: Warehouse, sources: Sequence[str], since: date | None = None) -> DataFrame:
-    """The archived responses of some sources, from a UTC day on. No other folder is read."""
-    wanted = F.col("feed").isin(*sources) & (F.col("fetch_date") >= since if since else F.lit(True))
-    return warehouse.scan(tables.RESPONSES).where(wanted).select(*tables.RESPONSES.columns)
+def archived(warehouse: Warehouse, sources: Sequence[str] = (), since: date | None = None) -> DataFrame:
+    """The archived responses, if given only of some sources or from a UTC day on. No other folder is read."""
+    responses = warehouse.scan(tables.RESPONSES)
+    if sources:
+        responses = responses.where(F.col("feed").isin(*sources))
+    if since:
+        responses = responses.where(F.col("fetch_date") >= since)
+    return responses.select(*tables.RESPONSES.columns)
 
 
 def report_rejected_targets(warehouse: Warehouse, runs: DataFrame) -> None:

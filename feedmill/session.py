@@ -1,12 +1,15 @@
 """Spark session set-up, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -32,7 +35,18 @@ def session_builder(app_name: str = "feedmill") -> SparkSession.Builder:
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over in this session."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffles_of(spark: SparkSession, width: int) -> Iterator[None]:
+    """Use another shuffle width within a block. A stream that is started in it keeps that width."""
+    usual = shuffle_width(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, width)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -35,7 +35,7 @@ class Snapshot:
         cores = self.spark.sparkContext.defaultParallelism
         few_files = len(rows.inputFiles()) < cores
         if few_files and files.size(self.spark, self._path(RESPONSES)) < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores, "response_id")
+            return rows.repartition(cores)
         return rows
 
     def _path(self, spec: TableSpec) -> str:

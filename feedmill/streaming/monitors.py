@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmill.functions.clock import utc_date
 from feedmill.games.models import SNAPSHOT_ORDER, chart_readings, with_prices
 from feedmill.scratch import Scratch
+from feedmill.session import shuffles_of
 from feedmill.streaming.runner import start
 from feedmill.warehouse import TableSpec, Warehouse, by_month_of_date, merge
 
 NAMESPACE = "live"
+_ALERT_STATE_STORES = 4
 
 FAILURE_ALERTS = TableSpec(
     NAMESPACE,
@@ -73,13 +75,15 @@ def failure_alerts(log: DataFrame, period: str = "6 hours", step: str = "1 hour"
 def watch_failures(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the alert table current. An alert that late rows disprove is withdrawn.
 
-    Spark's state is two counts per source and hour, so it grows with time but not with traffic.
+    Spark's state is two counts per source and hour. It grows with time but not with traffic, so a few
+    state stores hold it on a cluster of any size.
     """
 
     def replace(alerts: DataFrame, _number: int) -> None:
         warehouse.publish(FAILURE_ALERTS, alerts)
 
-    return start(warehouse, "failure_alerts", failure_alerts(log), replace, every, output_mode="complete")
+    with shuffles_of(log.sparkSession, _ALERT_STATE_STORES):
+        return start(warehouse, "failure_alerts", failure_alerts(log), replace, every, output_mode="complete")
 
 
 def watch_app_state(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -114,8 +114,7 @@ def merge(
             .select(kept.alias("row"), F.when(new.isNotNull(), stored.isNull()).alias("_is_new"))
             .select("row.*", "_is_new")
         )
-        with table.rewriting(merged) as saved:
-            inserted, matched = saved.select(F.count_if("_is_new"), F.count_if(~F.col("_is_new"))).first()
+        inserted, matched = table.rewrite(merged, F.count_if("_is_new"), F.count_if(~F.col("_is_new")))
     log.info("%s: %d keys inserted, %d matched", table.name, inserted, matched)
     return Merged(partitions, inserted, matched)
 

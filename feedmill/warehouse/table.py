@@ -1,8 +1,9 @@
 """One catalog table: creating it, reading it, and writing to it. Each table has one writer at a time."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import secrets
+from collections.abc import Sequence
+from threading import Lock
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,6 +15,8 @@ from feedmill.warehouse.spec import TableSpec, schema_text
 
 log = logging.getLogger(__name__)
 
+_NAMESPACE_LOCK = Lock()
+
 
 class Table:
     """A Parquet table that is created, or widened to its declaration, when it is opened."""
@@ -28,7 +31,8 @@ class Table:
         self._pending_marker = f"{self._side_folder}/pending"
 
         was_stored = self._claim_folder()
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(folder)}")
+        with _NAMESPACE_LOCK:
+            spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(folder)}")
         if spark.catalog.tableExists(self.name):
             self._require_own_location()
             self._add_missing_columns()
@@ -59,7 +63,10 @@ class Table:
         return self.scan().agg(F.max(id_column)).first()[0] or 0
 
     def partitions_of(self, rows: DataFrame) -> list[Row]:
-        """The partitions that rows belong in. An unpartitioned table counts as one partition."""
+        """The partitions that rows belong in. An unpartitioned table counts as one partition.
+
+        The list grows with the calendar and the number of shards, not with the number of rows.
+        """
         if not self.spec.partitions:
             return [] if rows.isEmpty() else [Row()]
         return self._laid_out(rows).select(*self.spec.partition_names).distinct().collect()
@@ -77,42 +84,56 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as they are, in files of even size."""
-        self._packed(self._laid_out(rows)).write.insertInto(self.name)
+        # Jobs with the same attempt id share a work folder, so this one would also commit the finished
+        # tasks of an earlier append that was killed, and repeat their rows.
+        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._insert("INTO", self._packed(self._laid_out(rows)), own_attempt)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these rows, which must not be read from this table, its whole content."""
-        self._overwrite(self._laid_out(rows), "static")
+        """Make these rows, which must not be read from this table, its whole content.
+
+        The old rows stay until the new ones are computed. Only if whole partitions have to go is the
+        table emptied first, since no other kind of overwrite removes them.
+        """
+        if self.spec.partitions:
+            stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+            all_return = stored and stored <= set(map(_folder_name, self.partitions_of(rows)))
+            self._overwrite(self._laid_out(rows), "dynamic" if all_return else "static")
+        elif self.scan().inputFiles():
+            self.rewrite(self._laid_out(rows))
+        else:
+            self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows belong in, and keep the others."""
         self._overwrite(self._laid_out(rows), "dynamic")
 
-    @contextmanager
-    def rewriting(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Replace partitions with rows computed from this same table, without ever losing a row.
+    def rewrite(self, rows: DataFrame, *metrics: Column) -> Row | None:
+        """Replace partitions with rows that may be computed from this same table, without ever losing one.
 
-        The rows are first saved beside the table, and that copy is handed to the block. After the
-        block a marker points to the copy until the table has been overwritten from it. If the process
-        stops in between, the next writer repeats the overwrite.
+        The rows are first saved beside the table. A marker then points to that copy until the table has
+        been overwritten from it, so if the process stops in between, the next writer repeats the
+        overwrite. Returns the ``metrics``: aggregates, which may use columns that the table lacks.
         """
         scratch = Scratch(self.spark, self._side_folder)
         path = scratch.new_path()
         try:
             rows.write.parquet(path)
-            yield self.spark.read.schema(rows.schema).parquet(path)
+            measured = self.spark.read.schema(rows.schema).parquet(path).agg(*metrics).first() if metrics else None
         except BaseException:
             scratch.discard()
             raise
         files.write_marker(self.spark, self._pending_marker, path)
         self._overwrite_from(path)
         scratch.discard()
+        return measured
 
     def pending_rewrite(self) -> str:
-        """The saved rows of a ``rewriting`` that is overwriting the table or was stopped at it, if any."""
+        """The saved rows of a ``rewrite`` that is overwriting the table or was stopped at it, if any."""
         return files.read_marker(self.spark, self._pending_marker)
 
     def finish_pending_rewrite(self) -> None:
-        """Complete a stopped ``rewriting``. Only the table's writer may call this."""
+        """Complete a stopped ``rewrite``. Only the table's writer may call this."""
         if path := self.pending_rewrite():
             log.warning("finishing an interrupted write to %s; %s is not needed afterwards", self.name, path)
             self._overwrite_from(path)
@@ -157,9 +178,12 @@ class Table:
         files.write_marker(self.spark, self._pending_marker, "")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        """This is SQL because ``insertInto`` ignores the option and would follow the session's mode."""
-        statement = f"INSERT OVERWRITE {self.name} WITH ('partitionOverwriteMode' = '{mode}') TABLE {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows)
+        self._insert("OVERWRITE", rows, {"partitionOverwriteMode": mode})
+
+    def _insert(self, kind: str, rows: DataFrame, options: dict) -> None:
+        """This is SQL because ``insertInto`` ignores options."""
+        listed = ", ".join(f"'{name}' = '{value}'" for name, value in options.items())
+        rows.sparkSession.sql(f"INSERT {kind} {self.name} WITH ({listed}) TABLE {{rows}}", rows=rows)
 
     def _aligned(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns in its own order, since inserts go by position."""
@@ -193,5 +217,9 @@ class Table:
         return value
 
 
+def _folder_name(partition: Row) -> str:
+    return "/".join(f"{name}={value}" for name, value in partition.asDict().items())
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

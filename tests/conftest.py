@@ -1,6 +1,7 @@
 """Fixtures shared by all tests."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -20,6 +21,7 @@ def spark(tmp_path_factory):
         session_builder("feedmill-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
@@ -36,6 +38,19 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="module")
+def start_queries(request, spark):
+    """Starts each ``query`` that a module's selected tests take, a few at a time, and returns futures.
+
+    On small tables a query mostly waits for its own short jobs, so running several saves minutes.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in tests if "query" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield lambda folder: {query: pool.submit(query, spark, str(folder)) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def shards() -> int:
     return 1

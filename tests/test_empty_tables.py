@@ -24,13 +24,13 @@ ROWS_OF_FIXED_REPORTS = {"games_ingest": 4, "build_all_models": 14, "check_suite
 
 
 @pytest.fixture(scope="module")
-def empty_folder(data_root, tmp_path_factory):
+def results(start_queries, data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for path in (data_root / "sf0.001").glob("*.parquet"):
         pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
-    return str(folder)
+    return start_queries(folder)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty_folder, name):
-    assert len(QUERIES[name](spark, empty_folder).collect()) == ROWS_OF_FIXED_REPORTS.get(name, 0)
+@pytest.mark.parametrize("query", QUERIES.values(), ids=QUERIES)
+def test_query_on_empty_tables(results, query):
+    assert len(results[query].result().collect()) == ROWS_OF_FIXED_REPORTS.get(query.__name__, 0)

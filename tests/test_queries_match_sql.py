@@ -103,10 +103,14 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(start_queries, data_root):
+    return start_queries(data_root / "sf0.01")
+
+
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, data_root, query):
-    folder = data_root / "sf0.01"
-    assert_matches_sql(query(spark, str(folder)), folder, STATEMENTS[query])
+def test_query_matches_sql(results, data_root, query):
+    assert_matches_sql(results[query].result(), data_root / "sf0.01", STATEMENTS[query])
 
 
 def test_appended_log_rows_match_sql_and_have_new_ids(spark, data_root):

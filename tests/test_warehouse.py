@@ -125,6 +125,15 @@ def test_a_stop_during_an_upsert_loses_no_row(warehouse, table, batch, monkeypat
     assert rows(reopened.read(table.spec), "id", "note") == [(1, "newer"), (2, "old"), (3, "new")]
 
 
+def test_task_output_that_a_killed_append_left_behind_is_never_committed(table, batch):
+    new = batch((3, MARCH, "new"))
+    leftovers = f"{table.location}/_temporary/0/task_202501010000_0001_m_000000"
+    table.conform(new).write.partitionBy(*table.spec.partition_names).parquet(leftovers)
+
+    merge.insert_absent(table, new)
+    assert column(table.read(), "id") == [1, 2, 3]
+
+
 @pytest.mark.parametrize("write", [merge.insert_absent, merge.upsert])
 @pytest.mark.parametrize(
     ("record", "message"), [((None, JANUARY, "x"), "id must not be null"), ((9, JANUARY, "sixsix"), "longer than 5")]
@@ -187,6 +196,13 @@ def test_publishing_replaces_all_months_or_only_the_given_ones(spark, warehouse,
     assert target.publish(READINGS, at_times()).isEmpty()
 
 
+def test_a_rebuild_that_fails_leaves_the_old_rows(warehouse, table, batch):
+    broken = batch((5, JANUARY), (6, FEBRUARY)).repartition(2).withColumn("note", F.raise_error("no notes today"))
+    with pytest.raises(Exception, match="no notes today"):
+        warehouse.publish(table.spec, broken)
+    assert column(warehouse.read(table.spec), "id") == [1, 2]
+
+
 def test_names_and_folders_come_from_the_settings(spark, tmp_path, batch):
     folder = tmp_path / "Ann's 100% warehouse"
     settings = Settings(str(folder), namespaces={"raw": "landing_zone"}, tables={"readings": "meter"})

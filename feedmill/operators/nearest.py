@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feedmill.operators.ranking import top_per_key
@@ -22,9 +22,10 @@ from feedmill.scratch import Scratch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POINTS_PER_CELL = 50_000
-_POINTS_PER_LEAF = 192
+_POINTS_PER_LEAF = 384
 _SAMPLES_PER_CELL = 32
 _MAX_SAMPLE = 2_000_000
+_EXACT_IN_DOUBLES = 2.0**50
 
 # A k-d tree: None for a leaf, else (axis, cut, tree below the cut, tree above it).
 Tree = tuple[int, float, "Tree", "Tree"] | None
@@ -79,7 +80,7 @@ def _matches(candidates: DataFrame, dimensions: list[str], wanted: int) -> DataF
         )
         return found.sort_values(["squared_distance", "neighbour_id"]).groupby(level=0).head(wanted)
 
-    def by_cell():
+    def by_cell() -> GroupedData:
         housed = candidates.mapInPandas(send_home, f"neighbour_id bigint, {point}, copy int, cell string")
         return housed.groupBy("cell")
 
@@ -144,14 +145,22 @@ def _close_pairs(seekers: np.ndarray, radii: np.ndarray, homes: np.ndarray, want
     pairs = [np.empty((2, 0), dtype=int)]
     for leaf, rows in _leaves_in_reach(tree, seekers, radii):
         distances = _squared_distances(seekers[rows], homes[residents[leaf]])
+        near = distances.min(axis=1) <= radii[rows]
+        rows, distances = rows[near], distances[near]
         radii[rows] = np.minimum(radii[rows], _nth_smallest(distances, wanted))
-        seeker, home = np.nonzero(distances <= radii[rows, None])
+        seeker, home = np.divmod(np.flatnonzero(distances <= radii[rows, None]), distances.shape[1])
         pairs.append(np.array([rows[seeker], residents[leaf][home]]))
     return np.hstack(pairs)
 
 
 def _squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(own, other) ** 2 for own, other in zip(first.T, second.T))
+    """As one matrix product, unless points are so far apart that its terms would lose digits."""
+    first, second = first - second[0], second - second[0]
+    first_norms, second_norms = (first**2).sum(axis=1), (second**2).sum(axis=1)
+    if max(first_norms.max(), second_norms.max()) > _EXACT_IN_DOUBLES:
+        return sum(np.subtract.outer(own, other) ** 2 for own, other in zip(first.T, second.T))
+    left = np.column_stack([first, first_norms, np.ones(len(first))])
+    return left @ np.vstack([-2 * second.T, np.ones(len(second)), second_norms])
 
 
 def _nth_smallest(distances: np.ndarray, n: int) -> np.ndarray | float:

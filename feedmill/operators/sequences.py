@@ -106,6 +106,7 @@ def trailing_sums(
     Slices are one period long, so a row's period is the head of its own slice plus the tail of the one
     before. Both are running sums: the work is linear however dense the rows are, and nothing is ever
     subtracted, so an extreme value cannot disturb periods that it is not in. Null terms count as 0.
+    The names in ``terms`` must be new.
     """
     lent = F.col("_lent")
     moved = F.unix_micros(time) + F.when(lent, period_micros).otherwise(0)
@@ -118,12 +119,9 @@ def trailing_sums(
     head = one_slice.orderBy("_offset").rowsBetween(Window.unboundedPreceding, 0)
     tail = one_slice.orderBy(F.desc("_offset"), lent).rowsBetween(Window.unboundedPreceding, 0)
 
-    def total(term: Column) -> Column:
-        own, borrowed = F.sum(F.when(~lent, term)).over(head), F.sum(F.when(lent, term)).over(tail)
-        return F.coalesce(own, F.lit(0)) + F.coalesce(borrowed, F.lit(0))
-
-    sums = doubled.select(*key, time, lent, *(total(term).alias(name) for name, term in terms.items()))
-    return sums.where(~lent).drop("_lent")
+    tails = {name: F.sum(F.when(lent, term)).over(tail) for name, term in terms.items()}
+    sums = {name: F.zeroifnull(name) + F.zeroifnull(F.sum(term).over(head)) for name, term in terms.items()}
+    return doubled.withColumns(tails).where(~lent).withColumns(sums).select(*key, time, *terms)
 
 
 def aggregate_as_of(

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmill.creatures import models as creature_models
 from feedmill.creatures import tables as creature_tables
 from feedmill.customers.queries import load_exported
 from feedmill.customers.tables import RAW_CUSTOMERS
 from feedmill.games import tables as game_tables
+from feedmill.games.models import catalogue
 from feedmill.operators.frames import union_all
 from feedmill.plans import build
+from feedmill.plans.games import current_details
 from feedmill.quality import checks
 from feedmill.quality.profile import profile_columns
 from feedmill.settings import Settings
@@ -34,17 +37,18 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids behind those not-null checks that valid raw rows can still fail."""
-    stored, built = Snapshot(spark, data_dir), Preview(spark)
-    build.publish(built, build.GAMES.reading(stored), build.CREATURES.reading(stored))
-    nullable = {
-        game_tables.CATALOGUE: "app_name",
-        creature_tables.TYPE_PIVOT: "primary_type",
-        creature_tables.STAT_PIVOT: "total_stats",
-        creature_tables.SUMMARY: "total_stats",
-    }
+    stored = Snapshot(spark, data_dir)
+    base = creature_models.base(stored.read(creature_tables.CREATURES))
+    stats = creature_models.stat_pivot(stored.read(creature_tables.STATS))
+    nullable = [
+        (game_tables.CATALOGUE, "app_name", catalogue(current_details(stored))),
+        (creature_tables.TYPE_PIVOT, "primary_type", creature_models.type_pivot(stored.read(creature_tables.TYPES))),
+        (creature_tables.STAT_PIVOT, "total_stats", stats),
+        (creature_tables.SUMMARY, "total_stats", base.join(stats, "creature_id", "left")),
+    ]
     return union_all(
-        _labelled(checks.null_rows(built.read(spec), column).select(*spec.key).toDF("entity_id"), spec, column)
-        for spec, column in nullable.items()
+        _labelled(checks.null_rows(rows, column).select(*spec.key).toDF("entity_id"), spec, column)
+        for spec, column, rows in nullable
     )
 
 

@@ -58,16 +58,17 @@ FROM {_FORECASTS}
 
 
 def _versions(block: str, time: str) -> str:
-    typed = {"double": "{}[i]::DOUBLE AS {}", "int": "round({}[i]::DOUBLE)::INTEGER AS {}"}
+    typed = {"double": "unnest({})::DOUBLE AS {}", "int": "round(unnest({})::DOUBLE)::INTEGER AS {}"}
     measures = ", ".join(typed[kind].format(f"{block}_{name}", name) for name, kind in _BLOCKS[block].items())
     return f"""
-    SELECT response_id, (i - 1)::INTEGER AS position, {time}, {measures}, {_LOCATION}, fetched_at AS inserted_at
-    FROM (SELECT *, generate_subscripts({block}_time, 1) AS i FROM {_FORECASTS} WHERE verdict = 'ok')
+    SELECT response_id, unnest(range(len({block}_time)))::INTEGER AS position, {time}, {measures}, {_LOCATION},
+        fetched_at AS inserted_at
+    FROM {_FORECASTS} WHERE verdict = 'ok'
     """
 
 
-HOURLY_VERSIONS = _versions("hourly", "hourly_time[i]::TIMESTAMP AT TIME ZONE 'UTC' AS time")
-DAILY_VERSIONS = _versions("daily", "daily_time[i]::TIMESTAMP::DATE AS date")
+HOURLY_VERSIONS = _versions("hourly", "unnest(hourly_time)::TIMESTAMP AT TIME ZONE 'UTC' AS time")
+DAILY_VERSIONS = _versions("daily", "unnest(daily_time)::TIMESTAMP::DATE AS date")
 
 
 def _after_load(stored: str, versions: str, time: str) -> str:
@@ -137,7 +138,8 @@ FROM ({DAILY_QUALITY}) GROUP BY ALL
 """
 
 FORECAST_DRIFT = f"""
-WITH versions AS (FROM ({HOURLY_VERSIONS}) QUALIFY position = min(position) OVER (PARTITION BY response_id, time)),
+WITH offered AS MATERIALIZED ({HOURLY_VERSIONS}),
+versions AS (FROM offered QUALIFY row_number() OVER (PARTITION BY response_id, time ORDER BY position) = 1),
 errors AS (
     SELECT ({utc_date("time")} - {utc_date("inserted_at")})::INTEGER AS lead_days,
         temperature_2m - first_value(temperature_2m) OVER newest_first AS miss

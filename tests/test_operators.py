@@ -67,7 +67,8 @@ def test_components_of_no_links(spark, scratch):
 def test_nearest_neighbours_are_exact_with_copies_ties_and_outliers(spark, scratch, size):
     vectors = np.random.default_rng(size).integers(-8, 9, (size, 4))
     vectors[: size // 3] = 5
-    vectors[size - 1 :] = 1_000_000
+    vectors[size - 2 :] = 1_000_000
+    vectors[size - 1 :] = 40_000_000
     points = {2**35 - 7 * number: vector for number, vector in enumerate(vectors.tolist())}
 
     table = frame(spark, "id bigint, a int, b int, c int, d int", [(key, *vector) for key, vector in points.items()])

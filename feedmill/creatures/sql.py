@@ -54,6 +54,11 @@ SELECT run_id, count(*) FILTER (is_document) AS documents, count(*) FILTER (is_b
 FROM {_FETCHES} GROUP BY run_id
 """
 
+# The wording of the reasons is left to the job, so it is not stated here.
+UNLOADED_RESPONSES = f"""
+SELECT response_id, run_id, endpoint, is_bad AS rejects_run, fetched_at FROM {_FETCHES} WHERE is_bad OR NOT is_document
+"""
+
 
 def _accepted_entries(member: str | None) -> str:
     """Each entry ``e`` of a list, or else the document itself, for the documents of accepted runs."""

@@ -14,6 +14,11 @@ _ISO_PADDING = "0000-00-00T00:00:00"
 _EPOCH_MILLIS_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
+def epoch_hour(instant: Column | str) -> Column:
+    """The number of the hour that an instant falls in, counted from the start of 1970 UTC."""
+    return F.floor(F.unix_seconds(instant) / 3_600)
+
+
 def epoch_day(instant: Column | str) -> Column:
     """The number of the UTC day that an instant falls in, counted from 1970-01-01."""
     return F.floor(F.unix_seconds(instant) / 86_400).cast("int")
@@ -31,7 +36,7 @@ def utc_month(instant: Column | str) -> Column:
 
 def utc_hour(instant: Column | str) -> Column:
     """The UTC hour of day, from 0 to 23."""
-    return F.pmod(F.floor(F.unix_seconds(instant) / 3_600), F.lit(24)).cast("int")
+    return F.pmod(epoch_hour(instant), 24).cast("int")
 
 
 def clock_time(text: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.clock import MICROS_PER_HOUR, epoch_day, utc_date
+from feedmill.functions.clock import MICROS_PER_HOUR, epoch_hour, utc_date
 from feedmill.games.fetches import BOT_WALL_MESSAGE
 from feedmill.operators.sequences import find_runs
 from feedmill.sources.responses import FIRST_ERROR_STATUS
@@ -67,7 +67,7 @@ def outages(log: DataFrame, min_failures: int = 3) -> DataFrame:
         log.where(F.col("appid").isNotNull()),
         ["source", "appid"],
         order=F.struct(*_LOG_ORDER),
-        time_slice=epoch_day("fetched_at"),
+        time_slice=epoch_hour("fetched_at"),
         state=["ok"],
     )
     return streaks.where(~F.col("ok") & (F.col("length") >= min_failures)).select(

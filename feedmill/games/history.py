@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.clock import epoch_day
+from feedmill.functions.clock import epoch_hour
 from feedmill.games.models import PRICE_COLUMNS, SNAPSHOT_ORDER, latest_snapshots, with_prices
 from feedmill.operators.ranking import latest_per_key
 from feedmill.operators.sequences import find_runs
@@ -17,7 +17,7 @@ def price_periods(snapshots: DataFrame) -> DataFrame:
         with_prices(successes),
         ["appid"],
         order=F.col("ingested_at"),
-        time_slice=epoch_day("ingested_at"),
+        time_slice=epoch_hour("ingested_at"),
         state=PRICE_COLUMNS,
     )
     return periods.select(

@@ -63,4 +63,5 @@ def _publish(warehouse: Warehouse | Preview, read: Callable, touched: Sequence[R
         )
         replace(tables.DAILY_QUALITY, models.daily_quality(reported, recomputed))
 
-    run_together(warehouse.spark, lambda: replace(tables.HOURLY_MODEL, hourly), reconcile)
+    # The largest model is a projection of a table with the same partitions, so it needs no shuffle.
+    run_together(warehouse.spark, lambda: replace(tables.HOURLY_MODEL, hourly, pack=False), reconcile)

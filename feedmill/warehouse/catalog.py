@@ -47,14 +47,13 @@ class Warehouse:
         """Like ``scan``, but only the declared columns."""
         return self.scan(spec, partitions).select(*spec.columns)
 
-    def publish(self, spec: TableSpec, rows: DataFrame, partitions: Sequence[Row] | None = None) -> DataFrame:
+    def publish(
+        self, spec: TableSpec, rows: DataFrame, partitions: Sequence[Row] | None = None, pack: bool = True
+    ) -> DataFrame:
         """Replace a table, or only the given partitions of it, and return what was written."""
         table = self.table(spec)
-        declared = rows.select(*spec.columns)
-        if partitions is None:
-            table.replace(declared)
-        elif partitions:
-            table.replace_partitions(declared)
+        if partitions is None or partitions:
+            table.replace(rows.select(*spec.columns), keep_others=partitions is not None, pack=pack)
         return table.read(partitions)
 
     def folder(self, namespace: str) -> str:
@@ -102,8 +101,10 @@ class Preview:
         self.settings = settings
         self._models: dict[TableSpec, DataFrame] = {}
 
-    def publish(self, spec: TableSpec, rows: DataFrame, partitions: Sequence[Row] | None = None) -> DataFrame:
-        """Remember a model. There are no earlier rows, so ``partitions`` makes no difference."""
+    def publish(
+        self, spec: TableSpec, rows: DataFrame, partitions: Sequence[Row] | None = None, pack: bool = True
+    ) -> DataFrame:
+        """Remember a model. There are no files, so ``partitions`` and ``pack`` make no difference."""
         self._models[spec] = rows.select(*spec.columns)
         return self._models[spec]
 

@@ -89,25 +89,24 @@ class Table:
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
         self._insert("INTO", self._packed(self._laid_out(rows)), own_attempt)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows, which must not be read from this table, its whole content.
+    def replace(self, rows: DataFrame, keep_others: bool = False, pack: bool = True) -> None:
+        """Make these rows, which must not be read from this table, its content.
+
+        With ``keep_others``, partitions that get no rows stay as they are. ``pack=False`` saves a
+        shuffle for rows that each task reads from only a few partitions anyway.
 
         The old rows stay until the new ones are computed. Only if whole partitions have to go is the
         table emptied first, since no other kind of overwrite removes them.
         """
+        laid_out = self._laid_out(rows)
         if self.spec.partitions:
-            stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-            all_return = stored and stored <= set(map(_folder_name, self.partitions_of(rows)))
-            self._overwrite(self._laid_out(rows), "dynamic" if all_return else "static")
+            mode = "dynamic" if keep_others or self._refills_all_partitions(rows) else "static"
+            self._overwrite(self._packed(laid_out) if pack else laid_out, mode)
         elif self.scan().inputFiles():
-            self.rewrite(self._laid_out(rows))
+            self.rewrite(laid_out)
         else:
             self.append(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that these rows belong in, and keep the others."""
-        self._overwrite(self._laid_out(rows), "dynamic")
-
     def rewrite(self, rows: DataFrame, *metrics: Column) -> Row | None:
         """Replace partitions with rows that may be computed from this same table, without ever losing one.
 
@@ -173,6 +172,10 @@ class Table:
             log.info("adding %s to %s", ", ".join(missing), self.name)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({schema_text(missing)})")
 
+    def _refills_all_partitions(self, rows: DataFrame) -> bool:
+        stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        return bool(stored) and stored <= set(map(_folder_name, self.partitions_of(rows)))
+
     def _overwrite_from(self, path: str) -> None:
         self._overwrite(self._packed(self.spark.read.schema(self._schema).parquet(path)), "dynamic")
         files.write_marker(self.spark, self._pending_marker, "")

@@ -121,3 +121,9 @@ def test_appended_log_rows_match_sql_and_have_new_ids(spark, data_root):
     ids = column(appended, "id")
     assert len(set(ids)) == len(ids)
     assert min(ids) > duck(folder, "SELECT max(id) FROM fetch_log")[0][0].as_py()
+
+
+def test_unloaded_creature_responses_match_sql(spark, data_root):
+    folder = data_root / "sf0.01"
+    unloaded = creatures.unloaded_creature_responses(spark, str(folder))
+    assert_matches_sql(unloaded.drop("reason"), folder, creatures_sql.UNLOADED_RESPONSES)

@@ -196,6 +196,12 @@ def test_publishing_replaces_all_months_or_only_the_given_ones(spark, warehouse,
     assert target.publish(READINGS, at_times()).isEmpty()
 
 
+def test_scattered_rows_are_published_as_one_file_per_small_partition(warehouse, batch):
+    scattered = batch(*((number, time) for number in range(50) for time in (JANUARY, MARCH))).repartition(8)
+    warehouse.publish(READINGS, scattered)
+    assert len(data_files(warehouse.table(READINGS))) == 2
+
+
 def test_a_rebuild_that_fails_leaves_the_old_rows(warehouse, table, batch):
     broken = batch((5, JANUARY), (6, FEBRUARY)).repartition(2).withColumn("note", F.raise_error("no notes today"))
     with pytest.raises(Exception, match="no notes today"):

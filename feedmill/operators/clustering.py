@@ -4,12 +4,15 @@ A single start, which is all that ``pyspark.ml`` offers, often ends with two tru
 another split. Restarts are cheap on a sample of fixed size, and leave only a pass or two for Spark.
 """
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 _SEED_SAMPLE = 2000
 _STARTS = 12
 _STEPS_PER_START = 12
@@ -35,6 +38,8 @@ def k_means(points: DataFrame, dimensions: Sequence[str], k: int) -> DataFrame:
         if settled:
             break
         centres, means = means, next_means
+    else:
+        log.warning("the clusters were still moving after %d passes", _MAX_PASSES)
 
     clustered = points.withColumn("cluster", _nearest(dimensions, centres))
     return clustered.withColumn("distance", F.sqrt(F.get(_squared_distances(dimensions, means), "cluster")))

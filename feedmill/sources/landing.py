@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import files
+from feedmill.operators.frames import literal_rows
 from feedmill.scratch import Scratch
 from feedmill.warehouse import TableSpec
 
@@ -37,18 +38,18 @@ class Landing:
             self._writer(rows.select(*self.spec.columns)).save(path)
             files.move(self.spark, path, f"{self.folder}/arrival-{uuid4().hex}")
 
-    def deliver_in_parts(self, rows: DataFrame, together: Sequence[str], parts: int) -> Iterator[int]:
+    def deliver_in_parts(self, rows: DataFrame, name: str, together: Sequence[str], parts: int) -> Iterator[int]:
         """Land all rows over several arrivals, pausing after each. Rows equal in ``together`` share one.
 
         This replays a stored table through a stream, a step at a time. The rows are read only once,
-        and parts that an earlier call landed are not landed again.
+        and parts that an earlier call landed under the same ``name`` are not landed again.
         """
         part = F.pmod(F.xxhash64(*together), F.lit(parts)).alias("part")
         with Scratch(self.spark, f"{self.folder}/_incoming") as scratch:
             path = scratch.new_path()
             self._writer(rows.select(*self.spec.columns, part)).partitionBy("part").save(path)
             for number in range(parts):
-                written, arrival = f"{path}/part={number}", f"{self.folder}/arrival-{number + 1}-of-{parts}"
+                written, arrival = f"{path}/part={number}", f"{self.folder}/arrival-{name}-{number + 1}-of-{parts}"
                 if not files.exists(self.spark, written):
                     self._writer(rows.limit(0)).save(written)
                 if not files.exists(self.spark, arrival):
@@ -57,6 +58,8 @@ class Landing:
 
     def read(self) -> DataFrame:
         """Everything that has landed, under the declared schema."""
+        if not files.any_match(self.spark, self._arrivals):
+            return literal_rows(self.spark, [], self.spec.columns)
         reader = self.spark.read.format(self.file_format).schema(self.spec.schema)
         return reader.options(**_READ_OPTIONS[self.file_format]).load(self._arrivals)
 

@@ -1,10 +1,12 @@
 """Starting checkpointed streams, and replaying stored tables through them."""
 
 from collections.abc import Callable, Sequence
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedmill import files
 from feedmill.sources.landing import Landing
 from feedmill.sources.snapshot import Snapshot
 from feedmill.warehouse import TableSpec, Warehouse
@@ -45,8 +47,10 @@ def replay(
 ) -> None:
     """Feed a whole stored table to a stream in several arrivals, restarting the stream for each.
 
-    Rows arrive in no particular order, but those equal in ``together`` arrive at once.
+    Rows arrive in no particular order, but those equal in ``together`` arrive at once. A folder that
+    was replayed into this warehouse before is not fed again.
     """
     landing = Landing(warehouse.spark, f"{warehouse.root}/replays/{watch.__name__}", spec, "parquet")
-    for _ in landing.deliver_in_parts(stored.read(spec), together or spec.key, arrivals):
+    origin = uuid5(NAMESPACE_URL, files.qualified(stored.spark, stored.folder)).hex
+    for _ in landing.deliver_in_parts(stored.read(spec), origin, together or spec.key, arrivals):
         watch(warehouse, landing.stream()).awaitTermination()

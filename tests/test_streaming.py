@@ -128,3 +128,29 @@ def test_late_successes_withdraw_alerts(spark, warehouse, feed):
     feed(monitors.watch_failures, game_tables.FETCH_LOG, [fetches(True, "2024-11-03T05:59:59.999999")])
     remaining = warehouse.read(monitors.FAILURE_ALERTS)
     assert rows(remaining) == [("s", at("2024-11-03T06:00"), at("2024-11-03T12:00"), 3, 3)]
+
+
+def one_reading(spark, players):
+    record = ("steamcharts", 1, at(f"2024-01-01T0{players}:00"), players, at("2025-01-01"))
+    return frame(spark, game_tables.PLAYER_COUNTS.schema, [record])
+
+
+def test_a_running_stream_takes_in_each_arrival(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path), game_tables.PLAYER_COUNTS)
+    running = monitors.watch_daily_players(warehouse, landing.stream(), every="1 second")
+    try:
+        for arrived, players in enumerate([4, 6], start=1):
+            landing.deliver(one_reading(spark, players))
+            running.processAllAvailable()
+            assert rows(warehouse.read(monitors.DAILY_PLAYERS), "samples", "peak_players") == [(arrived, players)]
+    finally:
+        running.stop()
+
+
+def test_each_folder_is_replayed_into_a_warehouse_once(spark, warehouse, tmp_path):
+    for players in (4, 6):
+        one_reading(spark, players).write.parquet(f"{tmp_path}/{players}/player_counts.parquet")
+    for players in (4, 6, 4):
+        folder = Snapshot(spark, f"{tmp_path}/{players}")
+        runner.replay(warehouse, monitors.watch_daily_players, folder, game_tables.PLAYER_COUNTS, arrivals=1)
+    assert rows(warehouse.read(monitors.DAILY_PLAYERS), "samples", "avg_players") == [(2, 5.0)]

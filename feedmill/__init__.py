@@ -1,3 +1,10 @@
 """Turn JSON API feeds into checked analytics tables with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Sends the code of this package along with its tasks, so that executors do not need it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

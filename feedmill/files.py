@@ -15,6 +15,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[1].toString()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path as an escaped URI, for readers other than Spark."""
+    return locate(spark, path)[1].toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, target = locate(spark, path)

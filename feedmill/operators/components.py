@@ -4,20 +4,15 @@ The method is that of Bögeholz, Brand and Todor, "In-database connected compone
 2020), with a map-side step that merges along all the links a task sees instead of along one.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.scratch import Scratch
 
-# Sends this module along with its tasks, so that executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def connected_components(links: DataFrame, scratch: Scratch, links_per_chunk: int = 1_000_000) -> DataFrame:
     """Label every linked ``node`` with a ``component``, the id of one of the nodes it is connected to.

@@ -5,12 +5,10 @@ enough neighbours close to home, and then visits only the cells that this distan
 points are searched for once, so a large group of copies costs no more than one point.
 """
 
-import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -18,9 +16,6 @@ from feedmill.operators.ranking import top_per_key
 from feedmill.operators.skew import salted_join
 from feedmill.scratch import Scratch
 
-# Sends this module along with its tasks, so that executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _POINTS_PER_CELL = 50_000
 _POINTS_PER_LEAF = 384
 _SAMPLES_PER_CELL = 32

@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
-import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +8,9 @@ from feedmill import files
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmill-"))
-    return context.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` or, if that is unset, one in the session's warehouse."""
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return named or f"{spark.conf.get('spark.sql.warehouse.dir')}/feedmill-scratch"
 
 
 class Scratch:
@@ -38,7 +31,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a scan, which has no lineage and a known size."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression="zstd")
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
@@ -51,3 +44,8 @@ class Scratch:
 
     def __exit__(self, *_error) -> None:
         self.discard()
+
+
+def lasting(rows: DataFrame) -> DataFrame:
+    """Save a job's result in a folder of its own, so that the job can remove its intermediate results."""
+    return Scratch(rows.sparkSession).keep(rows)

@@ -1,7 +1,6 @@
 """Fetching a table of requests on the executors. Failures become rows, never errors."""
 
 import json
-import sys
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +13,6 @@ from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,9 +20,6 @@ from pyspark.sql.types import StructType
 from feedmill.settings import FetchPolicy
 from feedmill.sources.responses import FIRST_ERROR_STATUS
 
-# Sends this module along with its tasks, so that executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Transport = Callable[[str, dict[str, str], float], tuple[int, str]]
 """``(url, headers, timeout) -> (status, body)``. Raises ``OSError`` if no answer comes."""
 

@@ -8,6 +8,8 @@ _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND = np.uint64(0x94D049BB133111EB)
 
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble integers into 64-bit hashes. Different values keep different hashes."""
@@ -34,6 +36,17 @@ def rolling_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return head[:-shift] * factor + tail[width - shift :]
 
 
+def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span: the sum of a hash of every eight bytes and of their distance from its end."""
+    eight_bytes_at = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    chunks = (lengths + 7) >> 3
+    skipped = ranges(0, chunks) << 3
+    left = np.repeat(lengths, chunks) - skipped
+    values = eight_bytes_at[np.repeat(starts, chunks) + skipped] & _LOW_BYTES.take(left, mode="clip")
+    salts = mix(np.arange(lengths.max(initial=0) + 1))
+    return piece_sums(mix(values ^ salts[left]), offsets_of(chunks))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive pieces of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -94,7 +94,7 @@ def _cut(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int) -> DataF
                     "start": starts,
                     "length": np.diff(bounds),
                     "doc_tokens": tokens[owners],
-                    "ids": as_blobs(ids.astype(ID_TYPE, copy=False), bounds),
+                    "ids": as_blobs(ids, bounds),
                 }
             )
 

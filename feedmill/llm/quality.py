@@ -60,14 +60,15 @@ def judge_quality(
     if references is None:
         references = _references(docs, rules)
     words, text = F.col("words"), F.col("text")
-    split = evaluate_once(docs.join(references, "lang", "left"), words=_words(text))
+    spaced = docs.join(references, "lang", "left").withColumn("spaced", _spaced(text))
+    split = evaluate_once(spaced, words=_words(F.col("spaced")), marks=_marks(F.col("spaced")))
     counted = evaluate_once(
         split,
         n_words=F.size(words).cast("bigint"),
-        n_symbols=_count(text, _SYMBOLS).cast("bigint"),
+        n_symbols=_count(F.col("marks"), _SYMBOLS).cast("bigint"),
         n_dup_lines=_duplicate_lines(text).cast("bigint"),
         n_repeat_words=_repeated_words(words, rules.repeat_window).cast("bigint"),
-        character_counts=_character_histogram(text),
+        character_counts=_character_histogram(F.col("spaced"), F.col("marks")),
         word_counts=_word_histogram(words, F.col("common_words")),
     )
 
@@ -104,8 +105,8 @@ def judge_quality(
 def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each ``lang`` with enough text, its ``character_shares``, ``common_words`` and ``word_shares``.
 
-    All documents count. Equally frequent words are taken in binary order. The last word share is that
-    of all other words.
+    All documents count. Character shares are medians over documents, which junk does not move. Equally
+    frequent words are taken in binary order. The last word share is that of all other words.
     """
     return _references(documents(docs, "lang"), rules)
 
@@ -121,14 +122,13 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
 
 
 def _references(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    docs = docs.where(F.col("lang").isNotNull())
-    sums = (F.sum(F.col("counts")[index]) for index in range(_CLASS_COUNT))
-    characters = (
-        evaluate_once(docs, counts=_character_histogram(F.col("text")))
-        .groupBy("lang")
-        .agg(F.array(*sums).alias("characters"))
-    )
-    vocabulary = docs.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    spaced = F.col("spaced")
+    docs = docs.where(F.col("lang").isNotNull()).select("lang", _spaced(F.col("text")).alias("spaced"))
+    # Shares are rounded, so that an exact median needs only a bounded table of counts.
+    medians = (F.median(F.round(F.col("shares")[index], 4)) for index in range(_CLASS_COUNT))
+    shares = _let(_let(_marks(spaced), lambda marks: _character_histogram(spaced, marks)), _shares)
+    characters = evaluate_once(docs, shares=shares).groupBy("lang").agg(F.array(*medians).alias("characters"))
+    vocabulary = docs.select("lang", F.explode(_words(spaced)).alias("word")).groupBy("lang", "word").count()
     totals = vocabulary.groupBy("lang").agg(F.sum("count").alias("words"))
     commonest = (
         top_per_key(vocabulary, ["lang"], [F.desc("count"), "word"], rules.common_words)
@@ -149,27 +149,34 @@ def _references(docs: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+def _spaced(text: Column) -> Column:
+    """The text with every kind of white space as a plain space."""
+    for blank in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(blank), F.lit(" "))
+    return text
 
 
-def _count(text: Column, characters: str) -> Column:
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
+def _words(spaced: Column) -> Column:
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _character_histogram(text: Column) -> Column:
-    """The counts of white space, of unmarked letters, of each marked class and of everything else."""
+def _marks(spaced: Column) -> Column:
+    """What is left without spaces and letters that are not capitals. It is short, and so cheap to count in."""
+    return F.regexp_replace(spaced, r"[a-z \p{Ll}\p{Lo}\p{Lm}\p{M}]+", "")
 
-    def histogram(no_letters: Column, rest: Column) -> Column:
-        marked = [_count(rest, characters) for characters in _MARKED_CLASSES]
-        others = F.length(F.regexp_replace(rest, f"[{''.join(_MARKED_CLASSES)}]+", ""))
-        return F.array(F.length(no_letters) - F.length(rest), F.length(text) - F.length(no_letters), *marked, others)
 
-    def without_blanks(no_letters: Column) -> Column:
-        rest = F.regexp_replace(no_letters, f"[{_BLANK}]+", "")
-        return _let(rest, lambda value: histogram(no_letters, value))
+def _count(marks: Column, characters: str) -> Column:
+    return F.length(F.regexp_replace(marks, f"[^{characters}]+", ""))
 
-    return _let(F.regexp_replace(text, r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+", ""), without_blanks)
+
+def _character_histogram(spaced: Column, marks: Column) -> Column:
+    """The counts of white space, of unmarked letters, of each marked class and of everything else."""
+    marked = [_count(marks, characters) for characters in _MARKED_CLASSES]
+    others = F.length(F.regexp_replace(marks, f"[{''.join(_MARKED_CLASSES)}]+", ""))
+    return _let(
+        F.length(F.replace(spaced, F.lit(" "))),
+        lambda visible: F.array(F.length(spaced) - visible, visible - F.length(marks), *marked, others),
+    )
 
 
 def _word_histogram(words: Column, common: Column) -> Column:
@@ -234,4 +241,5 @@ def _total(counts: Column) -> Column:
 
 
 def _shares(counts: Column) -> Column:
-    return _let(_total(counts), lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))
+    whole = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count)
+    return _let(whole, lambda total: F.transform(counts, lambda count: F.try_divide(count, total)))

@@ -1,13 +1,21 @@
 """Each corpus operator as one call over a folder of ``<table>.parquet``, with its usual settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm.boilerplate import remove_boilerplate
+from feedmill.llm.decontamination import flag_contaminated
+from feedmill.llm.language_model import encode_documents, train_language_model
+from feedmill.llm.licenses import scan_licenses
+from feedmill.llm.near_duplicates import near_duplicate_groups
 from feedmill.llm.packing import Packing, pack
 from feedmill.llm.quality import judge_quality
+from feedmill.llm.repeats import remove_repeats
 from feedmill.llm.token_store import write_token_store
-from feedmill.scratch import Scratch
+from feedmill.llm.tokens import Encoder
+from feedmill.llm.toxicity import train_toxicity
+from feedmill.llm.unigram import unigram_scores
+from feedmill.scratch import Scratch, lasting
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -15,16 +23,59 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one of ``folds`` parts that models are tested on and do not learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 200 bytes, and a digest of what is left."""
+    return remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability under a unigram and a self-attention model that learn from nine tenths."""
+    docs, held_out, encoder = read_table(spark, sf_dir, "documents"), is_held_out(10), Encoder(spark)
+    with Scratch(spark) as scratch:
+        encoded = scratch.keep(encode_documents(docs, encoder))
+        scores = lasting(train_language_model(encoded.where(~held_out), encoder.vocabulary_size).score(encoded))
+    both = unigram_scores(docs, ~held_out).join(scores, "doc_id").withColumn("held_out", held_out)
+    return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords")
+
+
 def boilerplate_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that ten or more sources share."""
     return remove_boilerplate(read_table(spark, sf_dir, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four fifths of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), is_held_out(5)
+    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's counts, its distances from its language and whether it is kept."""
     return judge_quality(read_table(spark, sf_dir, "documents"))
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document contains an item of the benchmark."""
+    return flag_contaminated(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
 def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents to a token store, read each back through the index, and give a checksum of its ids."""
     docs = read_table(spark, sf_dir, "documents")
@@ -37,6 +88,12 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     return piece_report(pack(read_table(spark, sf_dir, "documents"), end_id=1))
 
 
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    scanned = scan_licenses(read_table(spark, sf_dir, "documents"))
+    return scanned.withColumn("n_spans", F.size("spans").cast("bigint")).drop("spans")
+
+
 def piece_report(packing: Packing) -> DataFrame:
     """One row per piece, with its place and a checksum in place of its ids."""
     pieces = packing.pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")

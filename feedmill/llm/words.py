@@ -1,18 +1,18 @@
 """The words of a batch of texts as 64-bit hashes, found without a Python loop over words."""
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from feedmill.llm.arrays import flatten, mix, offsets_of, piece_sums, ranges, rolling_hashes
+from feedmill.llm.arrays import flatten, hash_spans, offsets_of, ranges, rolling_hashes
 
 WHITESPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 _SPACE = ord(" ")
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 @dataclass(frozen=True)
@@ -22,6 +22,9 @@ class Hashes:
     values: np.ndarray
     offsets: np.ndarray
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self.values[start:end] for start, end in zip(self.offsets, self.offsets[1:]))
+
     @property
     def counts(self) -> np.ndarray:
         """The length of each text's sequence."""
@@ -45,19 +48,8 @@ def hash_words(texts: pa.Array, separators: bytes = WHITESPACE) -> Hashes:
     folding = bytes.maketrans(
         string.ascii_uppercase.encode() + separators, string.ascii_lowercase.encode() + b" " * len(separators)
     )
-    folded = np.insert(data, offsets[:-1], _SPACE).tobytes().translate(folding) + b" " * 8
+    folded = np.insert(data, offsets[:-1], _SPACE).tobytes().translate(folding) + b" "
     in_word = np.frombuffer(folded, np.uint8) != _SPACE
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, ends = edges[::2], edges[1::2]
-    return Hashes(_hash_spans(folded, starts, ends - starts), starts.searchsorted(offsets + np.arange(len(offsets))))
-
-
-def _hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Sum, for each span, a hash of every eight bytes and of their distance from its end."""
-    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    chunks = (lengths + 7) >> 3
-    skipped = ranges(0, chunks) << 3
-    left = np.repeat(lengths, chunks) - skipped
-    values = eight_bytes_at[np.repeat(starts, chunks) + skipped] & _LOW_BYTES.take(left, mode="clip")
-    salts = mix(np.arange(lengths.max(initial=0) + 1))
-    return piece_sums(mix(values ^ salts[left]), offsets_of(chunks))
+    return Hashes(hash_spans(folded, starts, ends - starts), starts.searchsorted(offsets + np.arange(len(offsets))))

@@ -106,7 +106,9 @@ class Network:
         embedded += parts["position"]
         states = embedded.reshape(-1, self.architecture.width)
         queries, keys, values = ((states @ parts[name]).reshape(embedded.shape) for name in ("query", "key", "value"))
-        attention = _exp_in_place((queries * self._scale) @ keys.mT)
+        attention = queries @ keys.mT
+        attention *= self._scale
+        _exp_in_place(attention)
         attention *= self._causal
         attention /= _row_sums(attention)[..., None]
         hidden = (attention @ values).reshape(states.shape)

@@ -39,8 +39,8 @@ class CharacterGrams:
 
     def present(self, texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Sorted distinct pairs of a text's number and a gram in it. ``wanted`` is a mask over all grams."""
-        padded = [b" %b " % text.decode(errors="replace").lower().encode() for text in texts.cast(pa.binary()).to_pylist()]
-        blanked = [text.translate(_BLANKING).decode() for text in padded]
+        encoded = texts.cast(pa.binary()).to_pylist()
+        blanked = [f" {text.translate(_BLANKING).decode(errors='replace').lower()} " for text in encoded]
         codes = np.frombuffer("".join(blanked).encode("utf-32-le"), "<u4")
         owners = owners_of(np.array([len(text) for text in blanked], np.int64))
         pairs, hashes = [], codes * _MULTIPLIER
@@ -93,9 +93,9 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     grams: CharacterGrams = CharacterGrams(),
-    min_evidence: float = 12.0,
+    min_evidence: float = 14.0,
     max_features: int = 1 << 16,
-    regularization: float = 10.0,
+    regularization: float = 1.0,
 ) -> ToxicityModel:
     """Learn from every document that ``labels`` marks as ``toxic`` (1) or not (0).
 
@@ -123,7 +123,7 @@ def train_toxicity(
             return ToxicityModel(grams, features, ratios, math.log((toxic + 0.5) / (total - toxic + 1)))
 
         # Standardising the features would undo their scaling.
-        learner = LogisticRegression(regParam=regularization / total, elasticNetParam=0.2, standardization=False, maxIter=60, tol=1e-5)
+        learner = LogisticRegression(regParam=regularization / total, standardization=False, maxIter=60, tol=1e-5)
         fitted = learner.fit(scratch.keep(_vectors(examples, grams, features, ratios)))
         return ToxicityModel(grams, features, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
@@ -142,7 +142,8 @@ def _class_counts(examples: DataFrame, grams: CharacterGrams) -> DataFrame:
 
     def add_up(seen: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> pa.RecordBatch:
         seen, numbers = np.unique(seen, return_inverse=True)
-        return pa.record_batch([seen, np.bincount(numbers, clean), np.bincount(numbers, toxic)], ["gram", "clean", "toxic"])
+        sums = {"clean": np.bincount(numbers, clean), "toxic": np.bincount(numbers, toxic)}
+        return pa.record_batch({"gram": seen, **sums})
 
     return buckets.reduce(examples.mapInArrow(count, BLOCKS), add_up, "gram bigint, clean double, toxic double")
 

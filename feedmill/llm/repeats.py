@@ -8,7 +8,6 @@ a neighbour.
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import files
-from feedmill.llm.arrays import as_lists, flatten, mix, ranges, run_bounds
+from feedmill.llm.arrays import as_lists, flatten, mix, owners_of, ranges, run_bounds
 from feedmill.llm.blocks import BLOCKS, Buckets
 from feedmill.llm.bwt import Collection, longest_repeats
 from feedmill.llm.corpus import documents, small_batches
@@ -91,15 +90,15 @@ def _unique_windows(variants: DataFrame, width: int, buckets: Buckets, work_uri:
     def search(group: pa.Table) -> pa.Table:
         parts = _collections(group)
         repeats = longest_repeats([Collection(*flatten(part["content"]), width) for part in parts], work_uri)
-        found = [_unrepeated(part, longest, width) for longest, part in zip(repeats, parts)]
+        found = [_findings(part, longest, width) for longest, part in zip(repeats, parts)]
         high, low, ids, starts, counts = np.concatenate([np.zeros((0, 5), np.int64), *found]).T
         return pa.table(buckets.pack(mix(np.where(high != 0, high, ids)), high, low, ids, starts, counts))
 
-    def across_lanes(high: np.ndarray, low: np.ndarray, ids: np.ndarray, *runs: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort([low, high])
-        counts = np.diff(run_bounds(high[order], low[order]))
-        unique = order[(np.repeat(counts, counts) == 1) | (high[order] == 0)]
-        return buckets.pack(mix(ids[unique]), *(column[unique] for column in (ids, *runs)))
+    def across_lanes(high: np.ndarray, low: np.ndarray, *runs: np.ndarray) -> pa.RecordBatch:
+        order, (ids, starts, counts) = np.lexsort([low, high]), runs
+        sightings = np.diff(run_bounds(high[order], low[order]))
+        unique = order[((np.repeat(sightings, sightings) == 1) | (high[order] == 0)) & (counts[order] > 0)]
+        return buckets.pack(mix(ids[unique]), ids[unique], starts[unique], counts[unique])
 
     def by_document(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order = ids.argsort()
@@ -114,35 +113,41 @@ def _unique_windows(variants: DataFrame, width: int, buckets: Buckets, work_uri:
 
 
 def _collections(group: pa.Table) -> list[pa.RecordBatch]:
-    """The distinct segments, in batches of whole families. A family with copies of every member needs no search."""
+    """The distinct segments, in batches of whole families. A seed with copies of every segment needs no search."""
     merges = [("copies", "sum"), ("doc_id", "min"), ("start", "min"), ("lanes", "min")]
     merged = group.group_by(["family", "content"], use_threads=False).aggregate(merges).sort_by("family")
     [merged] = merged.rename_columns({f"{name}_{how}": name for name, how in merges}).combine_chunks().to_batches()
     families = merged["family"].to_numpy()
-    merged = merged.filter(np.isin(families, families[merged["copies"].to_numpy() == 1]))
+    is_open = (merged["copies"].to_numpy() == 1) | (merged["lanes"].to_numpy() > 1)
+    merged = merged.filter(np.isin(families, families[is_open]))
     firsts = run_bounds(merged["family"].to_numpy())
     bounds = firsts[run_bounds(flatten(merged["content"])[1][firsts[:-1]] // _BYTES_PER_COLLECTION)]
     return [merged[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def _unrepeated(part: pa.RecordBatch, longest: np.ndarray, width: int) -> np.ndarray:
+def _findings(part: pa.RecordBatch, longest: np.ndarray, width: int) -> np.ndarray:
     """Rows of two digest halves, document, start and count for the windows that a collection holds once.
 
-    Where that settles it, a run of windows is one row with the digest 0. In a lane, each has its own.
+    Where that settles it, a run of windows is one row with the digest 0. In a lane each window has its
+    own row and digest, and repeated ones are listed too, with the count 0, for other lanes to learn of.
     """
     data, offsets = flatten(part["content"])
     ids, starts, lanes, copies = (part[name].to_numpy() for name in ("doc_id", "start", "lanes", "copies"))
-    places = ranges(offsets[:-1], (np.diff(offsets) - width + 1) * (copies == 1))
-    places = places[longest[places] < width]
-    owners = offsets.searchsorted(places, "right") - 1
-    bounds = run_bounds(owners, places - np.arange(len(places)) * (lanes[owners] == 1))
-    places, owners = places[bounds[:-1]], owners[bounds[:-1]]
+    windows = np.diff(offsets) - width + 1
+    owners, skipped = owners_of(windows), ranges(0, windows)
+    is_single = (longest[offsets[owners] + skipped] < width) & (copies[owners] == 1)
+
+    listed = np.flatnonzero(is_single | (lanes[owners] > 1))
+    bounds = run_bounds(owners[listed], listed - np.arange(len(listed)) * (lanes[owners[listed]] == 1))
+    owners, skipped, is_single = (column[listed[bounds[:-1]]] for column in (owners, skipped, is_single))
 
     in_lane, content = lanes[owners] > 1, data.tobytes()
-    digests = np.zeros((len(places), 2), np.int64)
-    hashed = (xxhash.xxh3_128_digest(content[place : place + width]) for place in compress(places.tolist(), in_lane))
+    hashed = (xxhash.xxh3_128_digest(content[at : at + width]) for at in (offsets[owners] + skipped)[in_lane].tolist())
+    digests = np.zeros((len(owners), 2), np.int64)
     digests[in_lane] = np.frombuffer(b"".join(hashed), np.int64).reshape(-1, 2) | 1
-    return np.column_stack([digests, ids[owners], starts[owners] + places - offsets[owners], np.diff(bounds)])
+    needed = is_single.copy()
+    needed[np.unique(digests[:, 0], return_index=True)[1]] = True
+    return np.column_stack([digests, ids[owners], starts[owners] + skipped, np.diff(bounds) * is_single])[needed]
 
 
 def _cut_out(marked: DataFrame, width: int) -> DataFrame:

@@ -10,6 +10,10 @@ from feedmill.llm.arrays import owners_of, ranges
 # Scores are limited to this size, so that softmax needs no search for each row's maximum.
 _SCORE_LIMIT = np.float32(30)
 
+# Attention falls by this factor per place of distance unless scores say otherwise (Press et al., 2022),
+# which lets the network use near context from its first step on.
+_RECENCY = 0.6
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -65,7 +69,8 @@ class Network:
         self.architecture = architecture
         self.weights = weights.copy()
         self._parts = architecture.split(self.weights)
-        self._causal = np.tri(architecture.window, dtype=weights.dtype)
+        places = np.arange(architecture.window)
+        self._causal = np.tril(_RECENCY ** np.abs(places[:, None] - places)).astype(weights.dtype)
         self._scale = architecture.width**-0.5
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:

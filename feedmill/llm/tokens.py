@@ -2,11 +2,14 @@
 
 import json
 import os
+import re
+import string
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,7 +21,21 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # First bytes of the UTF-8 sequences among which there is white space other than ASCII's.
-_MAY_START_SPACE = [0xC2, 0xE1, 0xE2, 0xE3]
+_MAY_START_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
+
+# Texts are cut before a blank (1) that a visible character (4) follows, and between a letter (2) and punctuation (8).
+_BYTE_KINDS = bytes(
+    (chr(code) in " \n")
+    + 2 * (chr(code) in string.ascii_letters)
+    + 4 * (code > ord(" ") and code not in _MAY_START_SPACE)
+    + 8 * (chr(code) in string.punctuation)
+    for code in range(256)
+)
+
+# Byte-level vocabularies spell the bytes that Latin-1 cannot print with the characters from U+0100 on.
+_UNPRINTABLE = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
+_BYTE_SYMBOLS = [256 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code for code in range(256)]
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 class Encoder:
@@ -46,16 +63,17 @@ class Encoder:
 class WordCache:
     """Encodes each distinct word once, which is many times faster than encoding running text.
 
-    A byte-level tokenizer never merges across the last blank before a word, so cutting there gives the
-    ids of the whole text. Other tokenizers get whole texts. The cache starts anew beyond ``max_bytes``.
+    A byte-level tokenizer never merges across the last blank before a word, nor a letter with punctuation,
+    so cutting there gives the ids of the whole text. Other tokenizers get whole texts. The cache starts
+    anew beyond ``max_bytes``.
     """
 
     def __init__(self, definition: str, max_bytes: int = 16 << 20):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
         self._splits_at_blanks = _splits_at_blanks(json.loads(definition))
         self._max_bytes = max_bytes
         self._clear()
@@ -66,11 +84,8 @@ class WordCache:
             self._clear()
         data, offsets = flatten(texts)
         cuts = self._cuts(data, offsets)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, as_blobs(data, cuts)]).dictionary_encode()
-        new_ids = [self._encode_words(words) for words in batched(coded.dictionary[known:].to_pylist(), 4096)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *new_ids])
-        ids = self._ids.take(coded.indices[known:])
+        coded = as_blobs(data, cuts).dictionary_encode()
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(offsets)].astype(np.int64)
 
     def _clear(self) -> None:
@@ -80,16 +95,31 @@ class WordCache:
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         if self._splits_at_blanks:
-            blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            following = data[blanks + 1]
-            is_cut[blanks] = (following > ord(" ")) & ~np.isin(following, _MAY_START_SPACE)
+            kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+            pairs = kinds[:-1] & kinds[1:] >> 2
+            is_cut[:-2] = pairs == 1
+            is_cut[1:-1] |= pairs == 2
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode_words(self, words: tuple[bytes, ...]) -> pa.Array:
-        texts = [word.decode(errors="replace") for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], self._ids.type)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. Those that are new are encoded and remembered."""
+        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        new_ids = (pa.array(part, self._ids.type) for part in batched(map(self._encode_word, new.to_pylist()), 512))
+        self._ids = pa.concat_arrays([self._ids, *new_ids])
+        return self._ids.take(entries)
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        text = word.decode(errors="replace")
+        if self._splits_at_blanks and _LATIN_WORD.fullmatch(text):
+            # Such a word needs no splitting, which would take longer than its merges do.
+            return [token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_SYMBOLS))]
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _splits_at_blanks(definition: dict) -> bool:

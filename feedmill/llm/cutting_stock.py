@@ -4,6 +4,8 @@ The method is that of Gilmore and Gomory, "A linear programming approach to the
 (Operations Research, 1961). Its work depends on the number of sizes, not on the number of items.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _EPSILON = 1e-9
@@ -41,8 +43,16 @@ def solve_relaxation(
     """
     # Slightly uneven demands rule out degenerate pivots, and with them cycling.
     demand = demand + np.random.default_rng(0).uniform(1e-6, 1e-5, len(sizes))
-    patterns = _starting_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    patterns, inverse = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes))
+
+    def exchange(leaving: int, entering: np.ndarray) -> None:
+        direction = inverse @ entering
+        pivot_row = inverse[leaving] / direction[leaving]
+        inverse[:] -= np.outer(direction, pivot_row)
+        inverse[leaving], patterns[leaving] = pivot_row, entering
+
+    for used_up, pattern in _greedy_start(sizes, demand, capacity):
+        exchange(used_up, pattern)
     lower_bound = sizes @ demand / capacity
     while True:
         amounts, prices = inverse @ demand, inverse.sum(axis=0)
@@ -52,10 +62,7 @@ def solve_relaxation(
             return patterns, amounts
         direction = inverse @ entering
         limits = np.divide(amounts, direction, out=np.full(len(sizes), np.inf), where=direction > _EPSILON)
-        leaving = limits.argmin()
-        pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
-        inverse[leaving], patterns[leaving] = pivot_row, entering
+        exchange(limits.argmin(), entering)
 
 
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -74,16 +81,15 @@ def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nda
     return counts[sizes]
 
 
-def _starting_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """One greedy pattern per size. Each uses up a size that no later one holds, so they are independent."""
-    patterns, left, available = [], demand.copy(), np.full(len(sizes), capacity)
+def _greedy_start(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[int, np.ndarray]]:
+    """One greedy pattern per size, with the size that it uses up. No later one holds that, so they are independent."""
+    left, available = demand.copy(), np.full(len(sizes), capacity)
     for _ in sizes:
         pattern = _largest_first(sizes, available, capacity)
         limits = np.divide(left, pattern, out=np.full(len(sizes), np.inf), where=pattern > 0)
         left -= limits.min() * pattern
         available[limits.argmin()] = 0
-        patterns.append(pattern)
-    return np.array(patterns)
+        yield limits.argmin(), pattern
 
 
 def _largest_first(sizes: np.ndarray, available: np.ndarray, room: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Fetch feeds, load them, and publish and check the models.
 
-The exit status is 0 on success, 2 for wrong usage, 3 if a data check failed and 1 for any other error.
-Failed checks leave the published tables in place.
+The exit status is 0 on success, 2 for wrong usage, 3 if a data check failed, otherwise 4 if a run failed,
+and 1 for any other error. Failed checks and runs leave the written tables in place.
 """
 
 import argparse
@@ -13,19 +13,20 @@ from functools import partial
 from itertools import batched
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.games.tables import APP_DETAILS, APP_SNAPSHOTS, FETCH_LOG, PLAYER_COUNTS
-from feedmill.plans import adoption, build, creatures, customers, games, intake, reports, weather
+from feedmill.plans import adoption, build, creatures, customers, games, intake, loads, outcomes, reports, weather
 from feedmill.session import run_together, session_builder
 from feedmill.settings import Settings
 from feedmill.sources.landing import Landing
 from feedmill.sources.snapshot import Snapshot
 from feedmill.sources.tables import DOMAIN_SOURCES, RESPONSES, RUNS
-from feedmill.streaming import monitors, refresh
+from feedmill.streaming import monitors, readiness, refresh
 from feedmill.warehouse import Warehouse
 
 CHECKS_FAILED = 3
+RUNS_FAILED = 4
 _REPORTS_AT_ONCE = 4
 
 # Each stream, and the table whose rows it expects in its landing folder.
@@ -33,6 +34,8 @@ STREAMS = {
     "weather": (refresh.watch_weather, RESPONSES),
     "games": (refresh.watch_games, RESPONSES),
     "creatures": (refresh.watch_creatures, RESPONSES),
+    "all": (refresh.watch_all, RESPONSES),
+    "game-runs": (readiness.watch_game_runs, RESPONSES),
     "fetch-log": (refresh.watch_fetch_log, RESPONSES),
     "failure-alerts": (monitors.watch_failures, FETCH_LOG),
     "app-state": (monitors.watch_app_state, APP_SNAPSHOTS),
@@ -52,7 +55,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("feedmill").setLevel(logging.INFO)
 
     warehouse = Warehouse(spark or session_builder().getOrCreate(), settings)
-    return max(step(warehouse, args) or 0 for step in args.steps)
+    statuses = [step(warehouse, args) for step in args.steps]
+    return min(filter(None, statuses), default=0)
 
 
 def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -62,7 +66,7 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
     adoption.adopt(warehouse, stored, found | {APP_DETAILS} if APP_SNAPSHOTS in found else found)
 
 
-def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> int:
     if args.input:
         runs = Snapshot(warehouse.spark, args.input).read(RUNS)
         runs = runs.where(runs.domain.isin(args.domains))
@@ -71,21 +75,33 @@ def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
     fetched = intake.fetch_runs(warehouse, runs)
     if args.landing:
         Landing(warehouse.spark, args.landing, RESPONSES).deliver(fetched)
+    return _report_failed_runs(outcomes.fetched_outcomes(warehouse, runs, fetched))
 
 
 def _archive(warehouse: Warehouse, args: argparse.Namespace) -> None:
     intake.archive(warehouse, Landing(warehouse.spark, args.landing, RESPONSES).read())
 
 
-def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    stored = Snapshot(warehouse.spark, args.input) if args.input else None
-    loads = {
-        "weather": lambda responses: weather.ingest(warehouse, responses),
-        "games": lambda responses: games.ingest(warehouse, responses, (stored or warehouse).read(RUNS)),
-        "creatures": lambda responses: creatures.ingest(warehouse, responses),
-    }
-    for domain in args.domains:
-        loads[domain](stored.responses() if stored else intake.archived(warehouse, DOMAIN_SOURCES[domain], args.since))
+def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    reported = []
+    if args.input:
+        stored = Snapshot(warehouse.spark, args.input)
+        reported.append(loads.ingest_domains(warehouse, stored.read(RUNS), stored.responses(), args.domains))
+    elif args.since:
+        responses, runs = intake.archived(warehouse, since=args.since), warehouse.read(RUNS)
+        reported.append(loads.ingest_domains(warehouse, loads.due_runs(runs, responses, runs), responses, args.domains))
+    else:
+        for domain in args.domains:
+            refresh.ingest_new_archive_files(warehouse, domain, reported.append)
+    return max(map(_report_failed_runs, reported), default=0)
+
+
+def _report_failed_runs(run_outcomes: DataFrame) -> int:
+    status = 0
+    for run in run_outcomes.where("failed").orderBy("run_id").toLocalIterator():
+        print(f"FAILED {run.domain} run {run.run_id}: {run.reason}")
+        status = RUNS_FAILED
+    return status
 
 
 def _load_customers(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -165,8 +181,8 @@ def _parser() -> argparse.ArgumentParser:
         command("refresh", "ingest, build and check", _ingest, _build, _check, domains=DOMAIN_SOURCES),
     ):
         source = sub.add_mutually_exclusive_group()
-        source.add_argument("--input", metavar="DIR", help="a folder of runs and responses; default: the archive")
-        source.add_argument("--since", metavar="DATE", type=date.fromisoformat, help="skip earlier archive days")
+        source.add_argument("--input", metavar="DIR", help="a folder of runs and responses; default: new archive files")
+        source.add_argument("--since", metavar="DATE", type=date.fromisoformat, help="reload the archive from a day on")
 
     load = command("load", "load the customer file", _load_customers)
     everything = command("all", "load, build and check", _load_customers, _build, _check, domains=build.DOMAINS)

@@ -18,6 +18,7 @@ def type_combination_profile(base: DataFrame, types: DataFrame, stats: DataFrame
     return (
         _typed(base, types)
         .join(stats, "creature_id", "left")
+        .withColumn("total_stats", stat_sum(*STAT_COLUMNS))
         .withColumn("tier", power_tier())
         .groupBy(type_combination().alias("type_combination"))
         .agg(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.creatures.tables import ABILITIES, CREATURES, STATS, TYPES, UNLOADED
-from feedmill.functions.documents import as_type, has_members, is_object, is_present, is_true, parse_as
+from feedmill.functions.documents import as_type, has_members, is_object, is_true, parse_as
 from feedmill.operators.frames import evaluate_once
 from feedmill.sources.responses import http_failure, usable_body
 from feedmill.sources.tables import CREATURE_DETAIL
@@ -21,13 +21,13 @@ from feedmill.warehouse import TableSpec
 # Among rows for one key, the earliest fetch wins, then the first position within it.
 LOAD_ORDER = ("inserted_at", "response_id", "position")
 
-# Values are read as variants, so that a quoted integer can be told from a mistyped one.
+# Scalars are typed afterwards, so that each mistyped one can be reported by name.
 _DOCUMENT_SCHEMA = """struct<
-    id: variant, name: variant, height: variant, weight: variant, base_experience: variant,
-    sprites: struct<front_default: variant>,
-    types: array<struct<slot: variant, type: struct<name: variant>>>,
-    stats: array<struct<base_stat: variant, effort: variant, stat: struct<name: variant>>>,
-    abilities: array<struct<slot: variant, is_hidden: variant, ability: struct<name: variant>>>
+    id: string, name: string, height: string, weight: string, base_experience: string,
+    sprites: struct<front_default: string>,
+    types: array<struct<slot: string, type: struct<name: string>>>,
+    stats: array<struct<base_stat: string, effort: string, stat: struct<name: string>>>,
+    abilities: array<struct<slot: string, is_hidden: string, ability: struct<name: string>>>
 >"""
 
 
@@ -50,7 +50,7 @@ class _Section:
         rules = []
         for name, path in self.paths.items():
             label, value = f"{self.entries}[].{path}" if self.entries else path, row[name]
-            mistyped = value.isNull() & is_present(_at(entry, path))
+            mistyped = value.isNull() & _at(entry, path).isNotNull()
             rule = F.when(mistyped, f"{label} does not fit {self.table.columns[name]}")
             if self.table.needs_value(name):
                 rule = rule.when(value.isNull(), f"{label} is missing")

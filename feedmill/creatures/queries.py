@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.creatures import analyses, documents, models, tables
 from feedmill.plans import build, creatures
 from feedmill.plans.adoption import open_with_copies
-from feedmill.scratch import Scratch
+from feedmill.scratch import Scratch, with_scratch
 from feedmill.settings import Settings
 from feedmill.sources.snapshot import Snapshot
 from feedmill.warehouse import TableSpec, open_warehouse
@@ -51,7 +51,7 @@ def unloaded_creature_responses(spark: SparkSession, data_dir: str) -> DataFrame
 def unapplied_stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored stats that newer documents contradict: the cost of keeping only the first value."""
     stored = Snapshot(spark, data_dir).read(tables.STATS)
-    return analyses.unapplied_corrections(stored, _documents(spark, data_dir), Scratch(spark))
+    return with_scratch(analyses.unapplied_corrections, stored, _documents(spark, data_dir))
 
 
 def creature_models_build(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -111,12 +111,12 @@ def ability_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_creatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every creature, the five others whose stats are closest to its own."""
-    return analyses.similar_creatures(_stats(spark, data_dir), Scratch(spark))
+    return with_scratch(analyses.similar_creatures, _stats(spark, data_dir))
 
 
 def creature_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six archetypes learned from the proportions of stats, and each creature's distance to its own."""
-    return analyses.archetypes(_stats(spark, data_dir), Scratch(spark))
+    return with_scratch(analyses.archetypes, _stats(spark, data_dir))
 
 
 def _load(spark: SparkSession, data_dir: str, settings: Settings | None, *into: TableSpec) -> DataFrame:

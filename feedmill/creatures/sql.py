@@ -175,7 +175,10 @@ SELECT type_combination, count(*) AS creature_count, avg(total_stats) AS avg_tot
     count(*) FILTER (total_stats BETWEEN 500 AND 599) AS strong,
     count(*) FILTER (total_stats BETWEEN 400 AND 499) AS average,
     count(*) FILTER (total_stats < 400 OR total_stats IS NULL) AS weak
-FROM ({SUMMARY}) WHERE primary_type IS NOT NULL GROUP BY ALL
+FROM (
+    SELECT * REPLACE (hp::BIGINT + attack + defense + special_attack + special_defense + speed AS total_stats)
+    FROM ({SUMMARY}))
+WHERE primary_type IS NOT NULL GROUP BY ALL
 """
 
 STRONGEST_PER_TYPE = f"""

@@ -112,6 +112,35 @@ UNLOADED = TableSpec(
     key=("response_id",),
 )
 
+_MEANINGS = {
+    "creature_id": "Id of the creature in the feed.",
+    "creature_name": "Name of the creature.",
+    "height_decimeters": "Height of the creature, in decimetres.",
+    "weight_hectograms": "Weight of the creature, in hectograms.",
+    "base_experience": "Reward for defeating the creature, in experience points.",
+    "sprite_url": "Address of a picture of the creature from the front.",
+    "primary_type": "Elemental type in the first slot.",
+    "secondary_type": "Elemental type in the second slot, if there is one.",
+    "type_combination": "Primary type, followed by a slash and the secondary type if there is one.",
+    "hp": "Base health, in stat points.",
+    "attack": "Base strength of physical attacks, in stat points.",
+    "defense": "Base resistance to physical attacks, in stat points.",
+    "special_attack": "Base strength of special attacks, in stat points.",
+    "special_defense": "Base resistance to special attacks, in stat points.",
+    "speed": "Base speed, in stat points.",
+    "total_stats": "Sum of the six base stats, in stat points; null if one is missing.",
+    "slot": "Position of the ability among those of the creature.",
+    "ability_name": "Name of the ability in this slot.",
+    "is_hidden": "Whether the ability in this slot is a hidden one.",
+    "power_tier": "Class by total stats: Legendary from 600, Strong from 500, Average from 400, else Weak.",
+    "attack_style": "Physical or Special if that attack is over a fifth above the other, else Balanced.",
+    "battle_role": "Offensive or Defensive if attacks or defences are over a fifth ahead, else Balanced.",
+    "speed_tier": "Class by speed: Very Fast from 100, Fast from 70, Average from 50, else Slow.",
+    "abilities": "Names of all abilities in slot order, joined by commas.",
+    "hidden_ability": "Name of the hidden ability; the last in binary order if there are several.",
+    "ability_count": "Number of ability slots; null if the creature has none.",
+}
+
 BASE_MODEL = TableSpec(
     MODELS,
     "creature_base_model",
@@ -126,6 +155,7 @@ BASE_MODEL = TableSpec(
     },
     key=("creature_id",),
     entity=("creature_id",),
+    meanings=_MEANINGS,
     checks=identifier("creature_id") + not_null("creature_name"),
 )
 
@@ -136,6 +166,7 @@ TYPE_PIVOT = TableSpec(
     columns={"creature_id": "bigint", "primary_type": "string", "secondary_type": "string"},
     key=("creature_id",),
     entity=("creature_id",),
+    meanings=_MEANINGS,
     checks=identifier("creature_id") + not_null("primary_type"),
 )
 
@@ -146,6 +177,7 @@ STAT_PIVOT = TableSpec(
     columns={"creature_id": "bigint", **dict.fromkeys(STAT_COLUMNS, "int"), "total_stats": "int"},
     key=("creature_id",),
     entity=("creature_id",),
+    meanings=_MEANINGS,
     checks=identifier("creature_id") + not_null("total_stats"),
 )
 
@@ -156,6 +188,7 @@ ABILITIES_MODEL = TableSpec(
     columns={"creature_id": "bigint", "slot": "int", "ability_name": "string", "is_hidden": "boolean"},
     key=("creature_id", "slot"),
     entity=("creature_id",),
+    meanings=_MEANINGS,
     checks=not_null("creature_id"),
 )
 
@@ -178,6 +211,7 @@ SUMMARY = TableSpec(
     },
     key=("creature_id",),
     entity=("creature_id",),
+    meanings=_MEANINGS,
     checks=(
         identifier("creature_id")
         + not_null("creature_name", "total_stats", "power_tier")

@@ -21,10 +21,18 @@ REJECTED_CUSTOMERS = TableSpec(
     columns=RAW_CUSTOMERS.columns,
 )
 
+_MEANINGS = {
+    "customer_id": "Id of the customer in the customer file.",
+    "first_name": "Given name of the customer, as typed.",
+    "last_name": "Family name of the customer, as typed.",
+    "is_active": "Whether the customer is active; null if the typed flag cannot be read.",
+}
+
 CUSTOMER_SUMMARY = TableSpec(
     MODELS,
     "customer_summary",
     "One row per customer record, with a boolean active flag.",
     columns={**_PERSON, "is_active": "boolean"},
+    meanings=_MEANINGS,
     checks=not_null("customer_id"),
 )

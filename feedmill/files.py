@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not cover, on any file system Spark can reach."""
 
+from fnmatch import fnmatch
+
 from pyspark.sql import SparkSession
 
 
@@ -32,12 +34,6 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(target))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, target = locate(spark, path)
-    return system.getContentSummary(target).getLength()
-
-
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small marker file, empty if there is none."""
     system, target = locate(spark, path)
@@ -71,3 +67,11 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     system, origin = locate(spark, source)
     if not system.rename(origin, locate(spark, destination)[1]):
         raise OSError(f"could not move {source} to {destination}")
+
+
+def move_matches(spark: SparkSession, folder: str, pattern: str, destination: str) -> None:
+    """Move the files of a folder whose names match a glob pattern into another folder."""
+    system, origin = locate(spark, folder)
+    for name in (status.getPath().getName() for status in system.listStatus(origin)):
+        if fnmatch(name, pattern):
+            move(spark, f"{folder}/{name}", f"{destination}/{name}")

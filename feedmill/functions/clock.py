@@ -7,7 +7,10 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # An ISO date with an optional clock time (captured) and an optional UTC offset (ignored).
-_ISO_TIME = r"\A((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)(?:Z|[+-]\d\d:?\d\d)?\z"
+_ISO_TIME = (
+    r"\A((?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)?)"
+    r"(?:Z|[+-](?:[01]\d|2[0-3]):?[0-5]\d)?\z"
+)
 _ISO_PADDING = "0000-00-00T00:00:00"
 
 # The years 1 to 9999, which is what a timestamp column holds, in epoch milliseconds.

@@ -1,57 +1,66 @@
-"""Strict JSON parsing, and typed access to parsed values.
+"""Exact JSON reading in built-in expressions, whatever the session's settings.
 
-Spark's JSON readers stop after the first value, so they take ``404 Not Found`` for the number 404.
-The parsers here embed the text in an envelope and accept it only if the envelope's end is reached.
+Spark's JSON reader has two habits that get in the way. It stops after the first value, and so takes
+``404 Not Found`` for a number; the text is therefore read inside an envelope whose end must be reached.
+And it reads ``5`` and ``"5"`` as the same text; every string is therefore given a leading quote first,
+which also keeps a body from imitating the envelope.
+
+A *value* is thus a text column. A JSON string is that quote and its decoded content, JSON null and an
+absent member are null, and anything else is JSON text. Of an object's repeated members the last counts.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from feedmill.functions.text import to_integer, to_number
 
-MAX_DEPTH = 200
-_PARSER_DEPTH_LIMIT = 1000
-
-_END = "end of document"
-_STRICT_SYNTAX = {
+_QUOTE = '"'
+_REST_OF_STRING = r'((?s:[^"\\]++|\\.)*+"?)'
+_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
 
 
 def parse_json(text: Column) -> Column:
-    """The variant that the whole text spells, or null if it is not exactly one JSON value."""
-    envelope = F.try_parse_json(F.concat(F.lit("["), _unless_too_deep(text), F.lit(f',"{_END}"]')))
-    complete = F.filter(F.array(envelope), lambda found: F.try_variant_get(found, "$[1]", "string") == _END)
-    return member(F.get(complete, 0), "$[0]")
+    """The value that the whole text spells, or null if it is not exactly one. JSON null stays ``null``."""
+    only = _only_value(text, StringType())
+    return F.get(F.transform(only, lambda value: F.coalesce(value, F.lit("null"))), 0)
 
 
-def parse_as(text: Column, schema: str) -> Column:
-    """Read JSON text against a declared type, as ``struct<value, conforms>``.
+def try_parse(text: Column, schema: str) -> Column:
+    """JSON text as a declared type in a single pass, or null if it is not plainly of that type.
 
-    ``conforms`` says that the text is one value of that type, in which members may be absent, null or
-    undeclared. Otherwise ``value`` holds whichever parts could be read.
+    Members may be absent, null or undeclared. Where ``string`` is declared, any value is read.
     """
-    if "variant" in schema:
-        text = _unless_too_deep(text)
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{schema}>, complete boolean, corrupt string",
-        _STRICT_SYNTAX,
-    )
+    kind = DataType.fromDDL(schema)
+    return F.get(_only_value(text, _with_quoted_names(kind)), 0).cast(kind)
 
-    def unwrap(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        whole = parsed["complete"] & parsed["corrupt"].isNull() & (F.array_size(parsed["values"]) == 1)
-        return F.struct(value.alias("value"), is_true(whole & value.isNotNull()).alias("conforms"))
 
-    return F.transform(F.array(envelope), unwrap)[0]
+def parse_as(text: Column, schema: str) -> Column:
+    """Like ``try_parse``, as ``struct<value, conforms>``. Numbers may also be quoted.
+
+    Text that fails the single pass is read again level by level, so that ``value`` holds whichever parts
+    could be read even if the whole does not conform.
+    """
+    plain = _let(try_parse(text, schema), lambda value: F.when(value.isNotNull(), _reading(value, F.lit(True))))
+    whole = F.coalesce(parse_json(text), F.lit("null"))
+    return F.coalesce(plain, _let(whole, lambda value: _read(value, DataType.fromDDL(schema))))
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is exactly one JSON object."""
-    return is_true(text.rlike(r"\A\s*\{") & parse_json(text).isNotNull())
+    return F.get(_only_value(text, StructType()), 0).isNotNull()
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value. An object is only skimmed."""
+    return is_object(text) | parse_json(text).isNotNull()
 
 
 def has_members(text: Column) -> Column:
@@ -64,36 +73,47 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def member(value: Column, path: Column | str, sql_type: str = "variant") -> Column:
-    """The part of a variant at a JSON path. Whatever does not fit ``sql_type`` becomes null."""
-    return F.try_variant_get(value, path, sql_type)
+def members(value: Column, *names: str) -> Column:
+    """A struct of the values of some members of an object, or null for anything else."""
+    kind = StructType([StructField(name, StringType()) for name in names])
+    return F.from_json(_opening_with("{", value), _with_quoted_names(kind), _SYNTAX).cast(kind)
+
 
+def member(value: Column, name: Column) -> Column:
+    """The value of an object's member whose name differs from row to row."""
+    named = F.from_json(_opening_with("{", value), "map<string, string>", _SYNTAX)
+    matches = F.filter(F.map_entries(named), lambda entry: entry["key"] == F.concat(F.lit(_QUOTE), name))
+    return F.try_element_at(matches, F.lit(-1))["value"]
 
-def is_present(value: Column) -> Column:
-    """Whether a member is there and is not JSON ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+
+def elements(value: Column) -> Column:
+    """The values in an array, or null for anything else."""
+    return F.from_json(_opening_with("[", value), "array<string>", _SYNTAX)
 
 
 def as_text(value: Column) -> Column:
     """A JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when(value.startswith(_QUOTE), F.substr(value, F.lit(2)))
+
+
+def as_plain_text(value: Column) -> Column:
+    """A string's content, or the JSON text of anything else that is present."""
+    return F.coalesce(as_text(value), _unquoted(value))
 
 
 def as_boolean(value: Column) -> Column:
     """JSON ``true`` or ``false``, else null."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def as_integer(value: Column, sql_type: str = "int") -> Column:
     """An integer, quoted or not, that fits ``sql_type``, else null."""
-    return F.when(
-        F.schema_of_variant(value).isin("BIGINT", "STRING"), to_integer(value.cast("string"), sql_type)
-    )
+    return to_integer(F.coalesce(as_text(value), value), sql_type)
 
 
 def as_number(value: Column) -> Column:
     """A number, quoted or not, else null."""
-    return to_number(value.cast("string"))
+    return to_number(F.coalesce(as_text(value), value))
 
 
 def as_type(value: Column, sql_type: str) -> Column:
@@ -105,15 +125,72 @@ def as_type(value: Column, sql_type: str) -> Column:
 
 def as_json(value: Column) -> Column:
     """A value as JSON text. An absent one is the text ``null``."""
-    return F.coalesce(F.to_json(value), F.lit("null"))
+    string = F.btrim(F.to_json(F.array(as_text(value))), F.lit("[]"))
+    return F.when(value.startswith(_QUOTE), string).otherwise(F.coalesce(_unquoted(value), F.lit("null")))
 
 
-def _unless_too_deep(text: Column) -> Column:
-    """Null for JSON nested beyond ``MAX_DEPTH``, on which variant functions can crash an executor.
+def _only_value(text: Column, kind: DataType) -> Column:
+    """An array of the one value of a type that the text spells, else null."""
+    quoted = F.regexp_replace(text, f'"{_REST_OF_STRING}', r'"\\"$1')
+    envelope = F.from_json(
+        F.concat(F.lit('{"parts":{"text":['), quoted, F.lit('],"end":[]}}')),
+        StructType().add("parts", MapType(StringType(), ArrayType(kind))).add("corrupt", StringType()),
+        _SYNTAX,
+    )
 
-    The rare text with that many brackets is padded, so that the parser's own depth limit decides.
-    """
-    padding = _PARSER_DEPTH_LIMIT - MAX_DEPTH
-    few_brackets = ~text.rlike(rf"\A(?:[^\[{{]*+.){{{MAX_DEPTH}}}")
-    padded = F.concat(F.repeat(F.lit("["), padding), text, F.repeat(F.lit("]"), padding))
-    return F.when(few_brackets | F.json_array_length(padded).isNotNull(), text)
+    def unwrap(parsed: Column) -> Column:
+        intact = parsed["corrupt"].isNull() & (F.map_keys(parsed["parts"]) == F.lit(["text", "end"]))
+        return F.when(intact & (F.array_size(parsed["parts"]["text"]) == 1), parsed["parts"]["text"])
+
+    return _let(envelope, unwrap)
+
+
+def _opening_with(bracket: str, value: Column) -> Column:
+    return _let(value, lambda text: F.when(text.startswith(bracket), text))
+
+
+def _unquoted(value: Column) -> Column:
+    return F.regexp_replace(value, rf'"\\"{_REST_OF_STRING}', '"$1')
+
+
+def _with_quoted_names(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(_QUOTE + part.name, _with_quoted_names(part.dataType)) for part in kind])
+    return ArrayType(_with_quoted_names(kind.elementType)) if isinstance(kind, ArrayType) else kind
+
+
+def _read(value: Column, kind: DataType) -> Column:
+    """``struct<value, conforms>`` for a value that may be absent."""
+    if isinstance(kind, StructType):
+        return _let(members(value, *kind.names), lambda found: _read_object(value, found, kind))
+    if isinstance(kind, ArrayType):
+        readings = F.transform(elements(value), lambda element: _read(element, kind.elementType))
+
+        def combine(parts: Column) -> Column:
+            return _reading(parts["value"], value.isNull() | is_true(~F.array_contains(parts["conforms"], False)))
+
+        return _let(readings, combine)
+    typed = value if isinstance(kind, StringType) else as_type(value, kind.simpleString())
+    return _reading(typed, value.isNull() | typed.isNotNull())
+
+
+def _read_object(value: Column, found: Column, kind: StructType) -> Column:
+    typed = {part.name: _read(found[part.name], part.dataType) for part in kind if part.dataType != StringType()}
+
+    def combine(parts: Column) -> Column:
+        fields = ((parts[name]["value"] if name in typed else found[name]).alias(name) for name in kind.names)
+        conforms = found.isNotNull()
+        for name in typed:
+            conforms &= parts[name]["conforms"]
+        return _reading(F.when(found.isNotNull(), F.struct(*fields)), value.isNull() | conforms)
+
+    return _let(F.struct(*(reading.alias(name) for name, reading in typed.items())), combine)
+
+
+def _reading(value: Column, conforms: Column) -> Column:
+    return F.struct(value.alias("value"), conforms.alias("conforms"))
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

@@ -34,6 +34,11 @@ def to_number(text: Column) -> Column:
     return F.when(is_number(text), text.try_cast("double"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """A double as text without an exponent, which reads back as the very same number."""
+    return F.regexp_replace(F.format_string("%.340f", number), r"\.?0++\z", "")
+
+
 def to_flag(text: Column) -> Column:
     """Read a hand-typed boolean, whatever its case and surrounding white space."""
     word = F.lower(strip(text))

@@ -10,7 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.clock import from_epoch_millis
-from feedmill.functions.documents import as_boolean, as_integer, as_json, is_true, member, parse_as, parse_json
+from feedmill.functions.documents import (
+    as_boolean,
+    as_integer,
+    as_json,
+    as_plain_text,
+    elements,
+    is_true,
+    member,
+    members,
+    parse_json,
+    try_parse,
+)
+from feedmill.functions.text import to_number
 from feedmill.games.tables import APP_DETAILS, CHART_READINGS, JSON_MEMBERS
 from feedmill.operators.frames import evaluate_once, union_all
 from feedmill.sources.responses import answered, http_failure, usable_body
@@ -40,18 +52,20 @@ def parse_details(responses: DataFrame) -> DataFrame:
     """Unwrap store responses, which are keyed by app id. ``details`` is filled in for failures too."""
     parsed = evaluate_once(_of_apps(responses, STORE_DETAILS), envelope=parse_json(usable_body()))
     envelope, data = F.col("envelope"), F.col("data")
-    entry = member(envelope, F.concat(F.lit('$["'), F.col("appid").cast("string"), F.lit('"]')))
-    success = is_true(as_boolean(member(entry, "$.success")))
-    name = member(data, "$.name", "string")
+    entries = evaluate_once(parsed, entry=members(member(envelope, F.col("appid").cast("string")), "success", "data"))
+    success = is_true(as_boolean(F.col("entry.success")))
+    payload = F.when(success, F.col("entry.data"))
+    name = as_plain_text(data["name"])
     details = F.struct(
-        member(data, "$.type", "string").alias("type"),
+        as_plain_text(data["type"]).alias("type"),
         name.alias("name"),
-        as_boolean(member(data, "$.is_free")).alias("is_free"),
-        as_integer(member(data, "$.required_age")).alias("required_age"),
-        *(as_json(member(data, f"$.{part}")).alias(part) for part in JSON_MEMBERS),
-        as_json(data).alias("payload"),
+        as_boolean(data["is_free"]).alias("is_free"),
+        as_integer(data["required_age"]).alias("required_age"),
+        *(as_json(data[part]).alias(part) for part in JSON_MEMBERS),
+        as_json(payload).alias("payload"),
     )
-    return evaluate_once(parsed, ok=success, data=F.when(success, member(entry, "$.data"))).select(
+    loaded = members(payload, "type", "name", "is_free", "required_age", *JSON_MEMBERS)
+    return evaluate_once(entries, ok=success, data=loaded).select(
         *_FETCH,
         details.alias("details"),
         "ok",
@@ -73,13 +87,10 @@ def parse_charts(responses: DataFrame) -> DataFrame:
     points before it still count.
     """
     # Most charts are nothing but numbers, and only the others need to be looked at value by value.
-    charts = evaluate_once(_of_apps(responses, PLAYER_CHART), plain=parse_as(usable_body(), "array<array<double>>"))
-    mixed = member(parse_json(usable_body()), "$", "array<array<variant>>")
-    elements = F.when(F.col("plain.conforms"), F.col("plain.value")).otherwise(
-        F.transform(mixed, lambda element: F.transform(element, _chart_number))
-    )
-    pairs = F.filter(elements, lambda element: F.array_size(element) == 2)
-    parsed = evaluate_once(charts, points=F.transform(pairs, _point))
+    plain = try_parse(usable_body(), "array<array<double>>")
+    mixed = F.transform(elements(parse_json(usable_body())), lambda pair: F.transform(elements(pair), _chart_number))
+    pairs = F.filter(F.coalesce(plain, mixed), lambda element: F.array_size(element) == 2)
+    parsed = evaluate_once(_of_apps(responses, PLAYER_CHART), points=F.transform(pairs, _point))
 
     points, first_bad = F.col("points"), F.col("first_bad")
     unreadable = F.transform(points, lambda point: point.observed_at.isNull() | point.concurrent_players.isNull())
@@ -148,8 +159,7 @@ def _point(pair: Column) -> Column:
 
 def _chart_number(value: Column) -> Column:
     """A number or a quoted integer, else null."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind == "STRING", as_integer(value, "double")).when(kind != "BOOLEAN", value.try_cast("double"))
+    return F.coalesce(to_number(value), as_integer(value, "double"))
 
 
 def _summary(**members: Column) -> Column:

@@ -1,14 +1,27 @@
 """What the snapshot history knows and an upserted details table has lost."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.clock import epoch_hour
-from feedmill.games.models import PRICE_COLUMNS, SNAPSHOT_ORDER, latest_snapshots, with_prices
+from feedmill.games.fetches import DETAILS_ORDER
+from feedmill.games.models import PRICE_COLUMNS, SNAPSHOT_ORDER, as_listed, latest_snapshots, with_prices
 from feedmill.operators.ranking import latest_per_key
 from feedmill.operators.sequences import find_runs
 from feedmill.operators.skew import salted_join
 
+# The catalogue columns in which a difference counts as a change.
+_COMPARED = (
+    "app_name",
+    "app_type",
+    "is_free",
+    "required_age",
+    "price_initial_cents",
+    "price_final_cents",
+    "discount_percent",
+    "price_currency",
+)
+
 
 def price_periods(snapshots: DataFrame) -> DataFrame:
     """Each app's unbroken periods at one price. Having no price is a price; a failed fetch is no change."""
@@ -49,3 +62,35 @@ def last_good_details(snapshots: DataFrame) -> DataFrame:
         F.coalesce("failures", F.lit(0)).alias("failures_since"),
         F.col("failures").isNotNull().alias("hidden"),
     )
+
+
+def catalogue_changes(details: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The apps that loading some fetched details adds to, restores to, removes from or changes in the catalogue.
+
+    ``details`` has one row per stored app. Only each app's last fetch counts.
+    """
+
+    def listed(rows: DataFrame, side: str, *also: Column) -> DataFrame:
+        return as_listed(rows).select("app_id", F.when(F.col("success"), F.struct(*_COMPARED)).alias(side), *also)
+
+    after = listed(latest_per_key(fetched, ["appid"], DETAILS_ORDER), "new", F.col("ingested_at").alias("changed_at"))
+    old, new = F.col("old"), F.col("new")
+    differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in _COMPARED))
+    change = (
+        F.when(new.isNull(), "removed")
+        .when(old.isNotNull(), "changed")
+        .when(F.col("was_stored"), "restored")
+        .otherwise("added")
+    )
+    return (
+        after.join(listed(details, "old", F.lit(True).alias("was_stored")), "app_id", "left")
+        .where(~old.eqNullSafe(new))
+        .select(
+            "app_id",
+            change.alias("change"),
+            F.when(change == "changed", differing).alias("changed_columns"),
+            *(F.col(f"{side}.app_name").alias(f"{side}_name") for side in ("old", "new")),
+            *(F.col(f"{side}.price_final_cents").alias(f"{side}_price_cents") for side in ("old", "new")),
+            "changed_at",
+        )
+    )

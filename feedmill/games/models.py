@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.aggregates import rounded_mean
 from feedmill.functions.clock import utc_month
-from feedmill.functions.documents import parse_as
-from feedmill.functions.text import to_integer
+from feedmill.functions.documents import as_integer, as_plain_text, try_parse
 from feedmill.games.tables import CATALOGUE, CHART_READINGS, FOCUS_GAMES, FOCUS_GAMES_MONTHLY
 from feedmill.operators.ranking import latest_per_key
 
@@ -26,22 +25,27 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def with_prices(details: DataFrame) -> DataFrame:
     """Add ``PRICE_COLUMNS`` from the JSON in ``price_overview``. Amounts are null unless integers."""
-    price = F.when(F.col("_price.conforms"), F.col("_price.value"))
-    parsed = details.withColumn("_price", parse_as(F.col("price_overview"), _PRICE_SCHEMA))
+    price = F.col("_price")
+    parsed = details.withColumn("_price", try_parse(F.col("price_overview"), _PRICE_SCHEMA))
     return parsed.withColumns(
         {
-            "price_currency": price["currency"],
-            "price_initial_cents": to_integer(price["initial"]),
-            "price_final_cents": to_integer(price["final"]),
-            "discount_percent": to_integer(price["discount_percent"]),
+            "price_currency": as_plain_text(price["currency"]),
+            "price_initial_cents": as_integer(price["initial"]),
+            "price_final_cents": as_integer(price["final"]),
+            "discount_percent": as_integer(price["discount_percent"]),
         }
     ).drop("_price")
 
 
 def catalogue(details: DataFrame) -> DataFrame:
     """The apps whose current details, one row per app, are a success. A later failure hides an app."""
+    return as_listed(details.where("success")).select(*CATALOGUE.columns)
+
+
+def as_listed(details: DataFrame) -> DataFrame:
+    """Details rows, failed or not, with the catalogue's names, prices and defaults."""
     named = details.withColumnsRenamed({"appid": "app_id", "name": "app_name", "type": "app_type"})
-    return with_prices(named.where("success")).fillna({"is_free": False}).select(*CATALOGUE.columns)
+    return with_prices(named).fillna({"is_free": False})
 
 
 def focus_games(catalogue_model: DataFrame, app_ids: Sequence[int]) -> DataFrame:
@@ -67,10 +71,10 @@ def monthly_players(player_counts: DataFrame) -> DataFrame:
     )
 
 
-def observed_in(months: Sequence[date]) -> Column:
+def observed_in(months: Sequence[str]) -> Column:
     """Whether a reading lies in one of these UTC months. The plain lower bound is for the scan to use."""
     earliest = F.lit(f"{min(months, default=date.max)}T00:00:00Z").cast("timestamp")
-    return (F.col("observed_at") >= earliest) & utc_month("observed_at").isin([str(month) for month in months])
+    return (F.col("observed_at") >= earliest) & utc_month("observed_at").isin(list(months))
 
 
 def app_months(player_counts: DataFrame) -> DataFrame:

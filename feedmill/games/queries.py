@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from feedmill.games import audit, fetches, history, learning, models, players, studios, tables
 from feedmill.plans import build, games
 from feedmill.plans.adoption import open_with_copies
-from feedmill.scratch import Scratch
+from feedmill.scratch import Scratch, with_scratch
 from feedmill.settings import Settings
 from feedmill.sources.snapshot import Snapshot
 from feedmill.sources.tables import RESPONSES, RUNS
@@ -169,7 +169,7 @@ def approx_active_apps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_month_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app's predicted mean players for the latest month, beside the real figure."""
-    return learning.predict_latest_month(_readings(spark, data_dir), Scratch(spark))
+    return with_scratch(learning.predict_latest_month, _readings(spark, data_dir))
 
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,9 +182,16 @@ def last_good_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.last_good_details(_snapshots(spark, data_dir))
 
 
+def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apps that the store responses would add to, restore to, remove from or change in the catalogue."""
+    stored = Snapshot(spark, data_dir)
+    fetched = fetches.detail_rows(fetches.parse_details(stored.responses()))
+    return history.catalogue_changes(games.current_details(stored), fetched)
+
+
 def studio_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue in families of apps linked by shared developers or publishers."""
-    return studios.studio_groups(_catalogue(spark, data_dir), Scratch(spark))
+    return with_scratch(studios.studio_groups, _catalogue(spark, data_dir))
 
 
 def source_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

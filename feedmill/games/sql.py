@@ -277,3 +277,18 @@ SELECT DISTINCT ON (source, appid) source, appid, fetched_at AS last_attempt_at,
 FROM (SELECT *, max(fetched_at) FILTER (ok) OVER (PARTITION BY source, appid) AS last_success_at FROM fetch_log)
 WHERE appid IS NOT NULL ORDER BY source, appid, fetched_at DESC, id DESC
 """
+
+_DIFFERING = ", ".join(
+    f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in list(CATALOGUE_TABLE.columns)[1:9]
+)
+CATALOGUE_CHANGES = f"""
+SELECT app_id,
+    CASE WHEN n.app_id IS NULL THEN 'removed' WHEN o.app_id IS NOT NULL THEN 'changed'
+        WHEN app_id IN (SELECT appid FROM app_snapshots) THEN 'restored' ELSE 'added' END AS change,
+    if(o.app_id = n.app_id, concat_ws(',', {_DIFFERING}), NULL) AS changed_columns,
+    o.app_name AS old_name, n.app_name AS new_name,
+    o.price_final_cents AS old_price_cents, n.price_final_cents AS new_price_cents, changed_at
+FROM ({CATALOGUE}) o FULL JOIN ({_catalogue(DETAILS_AFTER_LOAD)}) n USING (app_id)
+JOIN (SELECT appid, ingested_at AS changed_at FROM ({DETAILS_AFTER_LOAD})) ON appid = app_id
+WHERE changed_columns IS DISTINCT FROM ''
+"""

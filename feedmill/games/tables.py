@@ -97,12 +97,38 @@ FETCH_LOG = TableSpec(
         "fetched_at": "timestamp",
     },
     key=("id",),
+    serial=True,
     required=("source", "endpoint", "fetched_at"),
     defaults={"ok": "false"},
     bookkeeping=PROVENANCE,
     partitions=by_month("fetched_at"),
 )
 
+_MEANINGS = {
+    "app_id": "Id of the app in the store.",
+    "app_name": "Title of the app in the store.",
+    "app_type": "Kind of app, such as game or dlc.",
+    "is_free": "Whether the app costs nothing; false if the store does not say.",
+    "required_age": "Least age for using the app, in years.",
+    "price_initial_cents": "Current price before any discount, in cents of the price currency.",
+    "price_final_cents": "Current price after any discount, in cents of the price currency.",
+    "discount_percent": "Current discount, in percent of the initial price.",
+    "price_currency": "Currency code of the prices.",
+    "status_code": "HTTP status of the fetch that brought these details.",
+    "developers": "Names of the developers, as a JSON array.",
+    "publishers": "Names of the publishers, as a JSON array.",
+    "categories": "Store features of the app, as a JSON array of ids and descriptions.",
+    "genres": "Genres of the app, as a JSON array of ids and descriptions.",
+    "release_date": "Date of release and whether it is still to come, as a JSON object.",
+    "payload": "Everything that the store said about the app, as JSON.",
+    "ingested_at": "When these details were fetched, in UTC.",
+    "month": "First day of the UTC month of the readings.",
+    "avg_concurrent_players": "Mean of the readings in the month, in players online at once.",
+    "peak_concurrent_players": "Highest reading in the month, in players online at once.",
+    "min_concurrent_players": "Lowest reading in the month, in players online at once.",
+    "samples_in_month": "Number of readings in the month, including those without a value.",
+}
+
 CATALOGUE = TableSpec(
     MODELS,
     "app_details_model",
@@ -110,6 +136,7 @@ CATALOGUE = TableSpec(
     columns={**_APP, "required_age": "int", **_PRICE, **_AS_FETCHED},
     key=("app_id",),
     entity=("app_id",),
+    meanings=_MEANINGS,
     checks=identifier("app_id") + not_null("app_name"),
 )
 
@@ -119,6 +146,7 @@ FOCUS_GAMES = TableSpec(
     "The catalogue rows of the focus games.",
     columns={**_APP, **_PRICE, "required_age": "int", **_AS_FETCHED},
     key=("app_id",),
+    meanings=_MEANINGS,
     checks=identifier("app_id"),
 )
 
@@ -137,6 +165,7 @@ MONTHLY_PLAYERS = TableSpec(
     key=("app_id", "month"),
     entity=("app_id",),
     partitions=by_month_of_date("month"),
+    meanings=_MEANINGS,
     checks=not_null("app_id", "month"),
 )
 
@@ -154,5 +183,6 @@ FOCUS_GAMES_MONTHLY = TableSpec(
         "samples_in_month": "bigint",
     },
     key=("app_id", "month"),
+    meanings=_MEANINGS,
     checks=not_null("app_id"),
 )

@@ -1,21 +1,21 @@
-"""k-means over all rows, from seeds that were the best of many starts.
+"""k-means over all rows, from the best of several starts.
 
-A single start, which is all that ``pyspark.ml`` offers, often ends with two true groups merged and
-another split. Restarts are cheap on a sample of fixed size, and leave only a pass or two for Spark.
+A single start often ends with two true groups merged and another split.
 """
 
-import logging
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
+from feedmill.session import run_together
 
-_SEED_SAMPLE = 2000
-_STARTS = 12
-_STEPS_PER_START = 12
+_STARTS = 6
+_STEPS_PER_START = 8
 _MAX_PASSES = 200
 _SETTLED_SHARE = 0.999
 
@@ -24,14 +24,14 @@ def k_means(points: DataFrame, dimensions: Sequence[str], k: int) -> DataFrame:
     """Add each row's ``cluster``, from 0, and its ``distance`` to that cluster's mean.
 
     There are ``k`` non-empty clusters unless there are fewer distinct points. Passes go on until
-    99.9% of the rows are nearest to their own cluster's mean. ``points`` should be a saved table.
+    99.9% of the rows are nearest to their own cluster's mean, and it is an error if they never are.
+    ``points`` should be a saved table.
     """
-    distinct = points.select(*dimensions).distinct()
-    sample = np.array(distinct.orderBy(F.xxhash64(*dimensions)).limit(_SEED_SAMPLE).collect())
-    if not len(sample):
+    some = np.array(points.select(*dimensions).distinct().take(k + 1))
+    if not len(some):
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = sample if len(sample) <= k else _best_seeds(sample, k)
+    centres = some if len(some) <= k else _best_start(points, dimensions, k)
     means, _ = _reassign(points, dimensions, centres, centres)
     for _ in range(_MAX_PASSES):
         next_means, settled = _reassign(points, dimensions, centres, means)
@@ -39,7 +39,7 @@ def k_means(points: DataFrame, dimensions: Sequence[str], k: int) -> DataFrame:
             break
         centres, means = means, next_means
     else:
-        log.warning("the clusters were still moving after %d passes", _MAX_PASSES)
+        raise RuntimeError(f"the clusters were still moving after {_MAX_PASSES} passes")
 
     clustered = points.withColumn("cluster", _nearest(dimensions, centres))
     return clustered.withColumn("distance", F.sqrt(F.get(_squared_distances(dimensions, means), "cluster")))
@@ -81,23 +81,9 @@ def _nearest(dimensions: Sequence[str], centres: np.ndarray) -> Column:
     return F.array_position(distances, F.array_min(distances)).cast("int") - 1
 
 
-def _best_seeds(sample: np.ndarray, k: int) -> np.ndarray:
-    """The centres of the tightest of several k-means++ starts."""
-    random = np.random.default_rng(0)
-
-    def distances(centres) -> np.ndarray:
-        return ((sample[:, None] - np.asarray(centres)) ** 2).sum(axis=2)
-
-    def one_start() -> np.ndarray:
-        centres = [random.choice(sample)]
-        while len(centres) < k:
-            remoteness = distances(centres).min(axis=1)
-            centres.append(random.choice(sample, p=remoteness / remoteness.sum()))
-        centres = np.array(centres)
-        for _ in range(_STEPS_PER_START):
-            nearest = distances(centres).argmin(axis=1)
-            for cluster in np.unique(nearest):
-                centres[cluster] = sample[nearest == cluster].mean(axis=0)
-        return centres
-
-    return min((one_start() for _ in range(_STARTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+def _best_start(points: DataFrame, dimensions: Sequence[str], k: int) -> np.ndarray:
+    """The centres of the tightest of several starts. If it found too few, repeats stand in for the rest."""
+    vectors = points.select(array_to_vector(F.array(*dimensions)).alias("features"))
+    starts = (partial(KMeans(k=k, seed=seed, maxIter=_STEPS_PER_START).fit, vectors) for seed in range(_STARTS))
+    best = min(run_together(points.sparkSession, *starts), key=lambda model: model.summary.trainingCost)
+    return np.resize(best.clusterCenters(), (k, len(dimensions)))

@@ -5,11 +5,13 @@ enough neighbours close to home, and then visits only the cells that this distan
 points are searched for once, so a large group of copies costs no more than one point.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.operators.ranking import top_per_key
@@ -18,8 +20,9 @@ from feedmill.scratch import Scratch
 
 _POINTS_PER_CELL = 50_000
 _POINTS_PER_LEAF = 384
-_SAMPLES_PER_CELL = 32
-_MAX_SAMPLE = 2_000_000
+_MAX_PARTS_PER_SPLIT = 32
+_SAMPLES_PER_SPLIT = 1000
+_VISITORS_PER_LANE = 200_000
 _EXACT_IN_DOUBLES = 2.0**50
 
 # A k-d tree: None for a leaf, else (axis, cut, tree below the cut, tree above it).
@@ -34,7 +37,7 @@ def nearest_neighbours(points: DataFrame, key: str, dimensions: Sequence[str], k
     # One more than k, because a point finds itself. Of equal points only that many can ever be chosen.
     wanted = k + 1
     candidates = scratch.keep(top_per_key(points.select(key, *dimensions), dimensions, [key], wanted, rank="copy"))
-    matches = _matches(candidates.withColumnRenamed(key, "neighbour_id"), list(dimensions), wanted)
+    matches = _matches(candidates.withColumnRenamed(key, "neighbour_id"), list(dimensions), wanted, scratch)
     closeness = ["squared_distance", "neighbour_id"]
     closest = (
         top_per_key(matches, dimensions, closeness, wanted)
@@ -49,22 +52,15 @@ def nearest_neighbours(points: DataFrame, key: str, dimensions: Sequence[str], k
     )
 
 
-def _matches(candidates: DataFrame, dimensions: list[str], wanted: int) -> DataFrame:
+def _matches(candidates: DataFrame, dimensions: list[str], wanted: int, scratch: Scratch) -> DataFrame:
     """For each distinct point, its closest candidates in every cell that could hold one."""
-    cells = candidates.sparkSession.sparkContext.broadcast(_plan_cells(candidates, dimensions))
+    cells = _plan_cells(candidates, dimensions)
     point = ", ".join(f"`{name}` bigint" for name in dimensions)
 
-    def send(rows: pd.DataFrame, radii: np.ndarray) -> pd.DataFrame:
-        visited, visitors = zip(*_leaves_in_reach(cells.value, rows[dimensions].to_numpy(float), radii))
-        return rows.iloc[np.concatenate(visitors)].assign(cell=np.repeat(visited, list(map(len, visitors))))
-
-    def send_home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (send(batch, np.zeros(len(batch))) for batch in batches if len(batch))
-
     def send_visiting(residents: pd.DataFrame) -> pd.DataFrame:
         radii = _sufficient_radii(residents[dimensions].to_numpy(float), wanted)
         seekers = residents.assign(radius=radii).loc[residents["copy"] == 1, [*dimensions, "radius"]]
-        return send(seekers, seekers["radius"].to_numpy())
+        return _sent(seekers, dimensions, seekers["radius"].to_numpy(), cells.value)
 
     def search(visitors: pd.DataFrame, residents: pd.DataFrame) -> pd.DataFrame:
         seekers, homes = visitors[dimensions].to_numpy(np.int64), residents[dimensions].to_numpy(np.int64)
@@ -75,21 +71,55 @@ def _matches(candidates: DataFrame, dimensions: list[str], wanted: int) -> DataF
         )
         return found.sort_values(["squared_distance", "neighbour_id"]).groupby(level=0).head(wanted)
 
-    def by_cell() -> GroupedData:
-        housed = candidates.mapInPandas(send_home, f"neighbour_id bigint, {point}, copy int, cell string")
-        return housed.groupBy("cell")
+    homes = _housed(candidates, dimensions, cells)
+    visits = scratch.keep(homes.groupBy("cell").applyInPandas(send_visiting, f"{point}, radius double, cell string"))
 
-    visits = by_cell().applyInPandas(send_visiting, f"{point}, radius double, cell string")
-    meetings = visits.groupBy("cell").cogroup(by_cell())
+    # A cell with many visitors receives them in several lanes, each with a copy of its residents.
+    lanes = scratch.keep(visits.groupBy("cell").agg(F.ceil(F.count("*") / _VISITORS_PER_LANE).alias("lanes")))
+    visitors = visits.join(lanes, "cell").withColumn("lane", F.pmod(F.xxhash64(*dimensions), "lanes"))
+    hosts = homes.join(lanes, "cell").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    meetings = visitors.drop("lanes").groupBy("cell", "lane").cogroup(hosts.drop("lanes").groupBy("cell", "lane"))
     return meetings.applyInPandas(search, f"{point}, squared_distance bigint, neighbour_id bigint")
 
 
-def _plan_cells(candidates: DataFrame, dimensions: list[str]) -> Tree:
-    """Cut space by a sample of bounded size. The sample sets the balance of the work, never the result."""
-    total = max(candidates.count(), 1)
-    size = min(_MAX_SAMPLE, _SAMPLES_PER_CELL * (total // _POINTS_PER_CELL + 4))
-    sample = candidates.select(*dimensions).sample(min(1.0, size / total), seed=0).limit(_MAX_SAMPLE)
-    return _grow(sample.toArrow().to_pandas().to_numpy(float), _SAMPLES_PER_CELL)
+def _sent(rows: pd.DataFrame, dimensions: list[str], radii: np.ndarray, tree: Tree) -> pd.DataFrame:
+    """Each row once for every ``cell`` that its squared radius reaches."""
+    visited, visitors = zip(*_leaves_in_reach(tree, rows[dimensions].to_numpy(float), radii))
+    return rows.iloc[np.concatenate(visitors)].assign(cell=np.repeat(visited, list(map(len, visitors))))
+
+
+def _housed(candidates: DataFrame, dimensions: list[str], cells: Broadcast) -> DataFrame:
+    def send_home(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_sent(batch, dimensions, np.zeros(len(batch)), cells.value) for batch in batches if len(batch))
+
+    return candidates.mapInPandas(send_home, f"{candidates.schema.toDDL()}, cell string")
+
+
+def _plan_cells(candidates: DataFrame, dimensions: list[str]) -> Broadcast:
+    """Split crowded cells, each in a task of its own, until none is left. Only the cuts are collected."""
+
+    def split(sample: pd.DataFrame) -> pd.DataFrame:
+        leaf_size = max(len(sample) * _POINTS_PER_CELL // sample["count"][0], len(sample) // _MAX_PARTS_PER_SPLIT, 1)
+        subtree = _grow(sample[dimensions].to_numpy(float), leaf_size)
+        return sample[["cell"]].head(1 if subtree else 0).assign(subtree=json.dumps(subtree))
+
+    tree = None
+    while True:
+        cells = candidates.sparkSession.sparkContext.broadcast(tree)
+        homes = _housed(candidates, dimensions, cells)
+        crowded = homes.groupBy("cell").count().where(F.col("count") > _POINTS_PER_CELL)
+        samples = top_per_key(homes, ["cell"], [F.xxhash64(*dimensions)], _SAMPLES_PER_SPLIT).join(crowded, "cell")
+        subtrees = dict(samples.groupBy("cell").applyInPandas(split, "cell string, subtree string").collect())
+        if not subtrees:
+            return cells
+        tree = _grafted(tree, "", subtrees)
+
+
+def _grafted(tree: Tree, name: str, subtrees: dict[str, str]) -> Tree:
+    if tree is None:
+        return json.loads(subtrees.get(name, "null"))
+    axis, cut, below, above = tree
+    return axis, cut, _grafted(below, name + "<", subtrees), _grafted(above, name + ">", subtrees)
 
 
 def _grow(points: np.ndarray, leaf_size: int) -> Tree:

@@ -6,7 +6,7 @@ one link per pair of cells will do. The Earth's surface bounds the number of cel
 """
 
 import math
-from itertools import product
+from itertools import count, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _AXES = ("x", "y", "z")
 _REACH = 1.75
 _CELL_BITS = 21
 _SPLIT = 4
-# Boxes of this level are nanometres wide, which is as much as doubles can tell apart.
+# Boxes are less than a micrometre wide by this level, at which each point is a box of its own.
 _FINEST_LEVEL = 20
 
 
@@ -52,17 +52,16 @@ def linked_cells(points: DataFrame, scratch: Scratch) -> DataFrame:
     pairs = around.join(cells.toDF("b"), F.col("a.cell") + F.col("offset") == F.col("b.cell"))
 
     links = []
-    for level in range(1, _FINEST_LEVEL + 1):
+    for level in count(1):
         assessed = scratch.keep(_assessed(pairs))
         links.append(assessed.where("linked").select("left", "right"))
         undecided = assessed.join(links[-1], ["left", "right"], "left_anti")
         if undecided.isEmpty():
-            break
+            return union_all(links)
         boxes = _boxes(points, level)
         pairs = undecided.join(boxes.toDF("a"), F.col("a.parent") == F.col("left_box")).join(
             boxes.toDF("b"), F.col("b.parent") == F.col("right_box")
         )
-    return union_all(links)
 
 
 def _cell_id(indices):
@@ -72,6 +71,8 @@ def _cell_id(indices):
 
 def _boxes(points: DataFrame, level: int) -> DataFrame:
     def index(depth: int) -> Column:
+        if depth >= _FINEST_LEVEL:
+            return F.array(*_AXES)
         return F.array(*(F.floor(F.col(axis) * float(_SPLIT**depth)) for axis in _AXES))
 
     extents = points.groupBy("cell", index(level - 1).alias("parent"), index(level).alias("index")).agg(

@@ -6,9 +6,11 @@ key's history into calendar slices, work within each slice, and pass only the sl
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedmill.session import shuffle_width
+
 _STEPS_PER_SLICE = 256
 
 
@@ -98,6 +100,63 @@ def with_neighbours(rows: DataFrame, key: Sequence[str], time: str, value: str,
     )
 
 
+def resample(
+    rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str], step_micros: int, max_gap_micros: int
+) -> DataFrame:
+    """Add a row for every missing whole step between a key's first and last time, and fill short holes.
+
+    A null value is interpolated linearly if its nearest stored values on both sides are at most
+    ``max_gap_micros`` apart. ``stored`` marks the given rows and ``filled`` counts a row's interpolated
+    values. Each slice borrows the rows within that gap of its ends, so no window holds a whole key.
+    """
+    span = max(step_micros * _STEPS_PER_SLICE, max_gap_micros // step_micros * step_micros)
+    micros, own_slice = F.col("_micros"), F.expr(f"(_micros - pmod(_micros, {span})) div {span}")
+
+    def slices(first: str, last: str) -> Column:
+        ends = (f"({end} - pmod({end}, {span})) div {span}" for end in (first, last))
+        return F.explode(F.sequence(*map(F.expr, ends))).alias("_slice")
+
+    stored = rows.select(*key, *values, F.unix_micros(time).alias("_micros"), F.lit(True).alias("stored"))
+    extents = stored.groupBy(*key).agg(F.min(micros).alias("_first"), F.max(micros).alias("_last"))
+    steps = F.sequence(F.col("_slice") * span, (F.col("_slice") + 1) * span - 1, F.lit(step_micros))
+    grid = (
+        extents.select("*", slices("_first", "_last"))
+        .repartition(shuffle_width(rows.sparkSession), *key, "_slice")
+        .select("*", F.explode(steps).alias("_micros"))
+        .where(micros.between(F.col("_first"), F.col("_last")))
+        .select(*key, "_micros", "_slice", F.lit(False).alias("stored"))
+    )
+    lent = stored.select("*", slices(f"_micros - {max_gap_micros}", f"_micros + {max_gap_micros}"))
+
+    one_slice = Window.partitionBy(*key, "_slice")
+    forwards, backwards = (one_slice.orderBy(order, F.desc("stored")) for order in (micros, micros.desc()))
+
+    def nearest(window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+        known = (F.when(F.isnotnull(name), F.struct(micros, F.col(name).alias("value"))) for name in values)
+        return F.struct(*(F.last(point, True).over(so_far).alias(name) for name, point in zip(values, known)))
+
+    def between(name: str) -> Column:
+        before, after = F.col("_before")[name], F.col("_after")[name]
+        gap = after["_micros"] - before["_micros"]
+        estimate = before["value"] + (after["value"] - before["value"]) * F.try_divide(micros - before["_micros"], gap)
+        return F.when(F.isnull(name) & (gap <= max_gap_micros), estimate)
+
+    return (
+        lent.unionByName(grid, allowMissingColumns=True)
+        .withColumns({"_before": nearest(forwards), "_previous": F.lag(micros).over(forwards)})
+        .withColumn("_after", nearest(backwards))
+        .where((F.col("_slice") == own_slice) & ~micros.eqNullSafe(F.col("_previous")))
+        .select(
+            *key,
+            F.timestamp_micros(micros).alias(time),
+            *(F.coalesce(name, between(name)).alias(name) for name in values),
+            "stored",
+            sum(between(name).isNotNull().cast("int") for name in values).alias("filled"),
+        )
+    )
+
+
 def trailing_sums(
     rows: DataFrame, key: Sequence[str], time: str, period_micros: int, terms: Mapping[str, Column]
 ) -> DataFrame:

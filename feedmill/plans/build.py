@@ -1,6 +1,6 @@
 """Publishing the models of any domains, and running their declared checks afterwards."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmill.creatures import tables as creature_tables
 from feedmill.customers import tables as customer_tables
 from feedmill.games import tables as game_tables
-from feedmill.operators.frames import union_all
+from feedmill.operators.frames import literal_rows, union_all
 from feedmill.plans import creatures, customers, games, weather
 from feedmill.quality.checks import run_checks
 from feedmill.session import run_together
@@ -87,6 +87,29 @@ def publish_and_check(warehouse: Warehouse | Preview, *domains: Domain) -> DataF
     return check(warehouse, *domains)
 
 
+def stored_report(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
+    """The latest outcome of each check of the named domains, with its ``domain``."""
+    owners = {spec.name: name for name in names for spec in (*DOMAINS[name].models, *DOMAINS[name].checked_inputs)}
+    domain = F.try_element_at(F.map_from_arrays(F.lit(list(owners)), F.lit(list(owners.values()))), "table_name")
+    return warehouse.read(CHECK_RESULTS).select(domain.alias("domain"), "*").where(F.col("domain").isNotNull())
+
+
+def dictionary(warehouse: Warehouse, *domains: Domain) -> DataFrame:
+    """One row per column of each published model: its stored type and description, its checks and its filling."""
+    described, counted = [], []
+    for spec in (spec for domain in domains for spec in domain.models):
+        rows = warehouse.read(spec)
+        for column in rows.schema:
+            checks = ",".join(sorted(check.name for check in spec.checks if check.column == column.name))
+            stored = column.dataType.simpleString(), column.metadata.get("comment")
+            described.append((spec.name, column.name, *stored, checks or None))
+        filled = ", ".join(f"'{name}', count(`{name}`)" for name in rows.columns)
+        counted.append(rows.selectExpr(f"'{spec.name}' AS model", "count(*) AS row_count", f"map({filled}) AS filled"))
+    names = dict.fromkeys(("model", "column_name", "data_type", "description", "checks"), "string")
+    columns = literal_rows(warehouse.spark, described, names).join(union_all(counted), "model")
+    return columns.select(*names, "row_count", F.col("filled")[F.col("column_name")].alias("filled_rows"))
+
+
 def overview(warehouse: Warehouse, report: DataFrame, *domains: Domain) -> DataFrame:
     """One row per published model: its size, its checks and how many of them failed."""
     sizes = union_all(

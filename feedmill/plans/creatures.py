@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, Row
 from feedmill.creatures import documents, models, tables
 from feedmill.scratch import Scratch
 from feedmill.session import run_together
+from feedmill.sources.responses import identities
 from feedmill.sources.snapshot import Snapshot
-from feedmill.warehouse import Preview, TableSpec, Warehouse, merge
+from feedmill.sources.tables import CREATURE_DETAIL
+from feedmill.warehouse import Preview, TableSpec, Warehouse, merge, work_items
 
 RAW_TABLES = (tables.CREATURES, tables.TYPES, tables.STATS, tables.ABILITIES)
 MODEL_TABLES = (tables.BASE_MODEL, tables.TYPE_PIVOT, tables.STAT_PIVOT, tables.ABILITIES_MODEL, tables.SUMMARY)
@@ -25,7 +27,8 @@ def ingest(
 
     Every body is parsed and validated once, before the first write. Returns the partitions that were touched.
     """
-    with warehouse.loading(tables.NAMESPACE), Scratch(warehouse.spark) as scratch:
+    work = work_items(identities(responses, CREATURE_DETAIL), into)
+    with warehouse.loading(tables.NAMESPACE, work), Scratch(warehouse.spark) as scratch:
         parsed = scratch.keep(documents.parse_documents(responses))
         good = documents.accepted(parsed, scratch.keep(report_unloaded(warehouse, parsed)))
 

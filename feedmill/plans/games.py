@@ -1,20 +1,23 @@
 """Loading game runs and responses, and publishing the game models."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from feedmill.functions.clock import utc_month
 from feedmill.games import fetches, models, tables
-from feedmill.operators.frames import literal_rows
+from feedmill.operators.frames import literal_rows, union_all
 from feedmill.plans.intake import report_rejected_targets
 from feedmill.scratch import Scratch
 from feedmill.session import run_together
+from feedmill.sources.responses import identities
 from feedmill.sources.snapshot import Snapshot
+from feedmill.sources.tables import DOMAIN_SOURCES, GAMES
 from feedmill.sources.targets import target_apps
-from feedmill.warehouse import Preview, Warehouse, merge
+from feedmill.warehouse import Preview, Warehouse, merge, work_items
 
 RESPONSE_TABLES = (tables.APP_DETAILS, tables.PLAYER_COUNTS, tables.FETCH_LOG)
 RAW_TABLES = (tables.APP_LIST, *RESPONSE_TABLES)
@@ -26,37 +29,43 @@ _GAIN_COLUMNS = {
 }
 
 
-def ingest(warehouse: Warehouse, responses: DataFrame, runs: DataFrame) -> list[merge.Merged]:
-    """Upsert targets, details and readings, and log every fetch. A failed response stops nothing else.
+def ingest(
+    warehouse: Warehouse, responses: DataFrame, runs: DataFrame | None = None, write: Callable = merge.upsert
+) -> list[merge.Merged]:
+    """Upsert details, readings and any runs' targets, and log every fetch. A failed response stops nothing else.
 
-    Returns what was done to each of the ``RAW_TABLES``.
+    With ``merge.keep_latest`` to ``write``, batches may come in any order. Returns what was done to each
+    of the ``RAW_TABLES``.
     """
-    with _loading(warehouse, responses) as (details, charts):
-        return run_together(
+    work = work_items(identities(responses, *DOMAIN_SOURCES[GAMES]), RESPONSE_TABLES)
+    if runs is not None:
+        work = work.union(work_items(runs.where(F.col("domain") == GAMES).select("run_id"), [tables.APP_LIST]))
+
+    def load_responses(scratch: Scratch) -> list[merge.Merged]:
+        details, charts = run_together(
             warehouse.spark,
-            partial(load_targets, warehouse, runs),
-            partial(load_details, warehouse, details),
-            partial(load_readings, warehouse, charts),
-            partial(_append_log, warehouse, details, charts, fetches.parse_probes(responses)),
+            lambda: scratch.keep(fetches.parse_details(responses)),
+            lambda: scratch.keep(fetches.parse_charts(responses)),
         )
-
-
-def ingest_in_any_order(warehouse: Warehouse, responses: DataFrame) -> list[merge.Merged]:
-    """Merge details and readings so that a later fetch is never replaced by an earlier one."""
-    with _loading(warehouse, responses) as (details, charts):
         return run_together(
             warehouse.spark,
-            partial(load_details, warehouse, details, merge.keep_latest),
-            partial(load_readings, warehouse, charts, merge.keep_latest),
+            partial(load_details, warehouse, details, write),
+            partial(load_readings, warehouse, charts, write),
+            lambda: _append_log(warehouse, fetches.log_rows(details, charts, fetches.parse_probes(responses))),
         )
 
+    with warehouse.loading(tables.NAMESPACE, work), Scratch(warehouse.spark) as scratch:
+        load_runs = merge.Merged if runs is None else partial(load_targets, warehouse, runs)
+        targets, others = run_together(warehouse.spark, load_runs, partial(load_responses, scratch))
+    return [targets, *others]
+
 
 def load_targets(warehouse: Warehouse, runs: DataFrame) -> merge.Merged:
     """Upsert the apps that valid runs ask for, and report the other runs."""
     settings = warehouse.settings
     report_rejected_targets(warehouse, runs)
     apps = fetches.app_list(target_apps(runs, settings.feeds), settings.app_names)
-    return merge.upsert(warehouse.table(tables.APP_LIST), apps)
+    return merge.keep_latest(warehouse.table(tables.APP_LIST), apps, ["ingested_at"])
 
 
 def load_details(warehouse: Warehouse, details: DataFrame, write: Callable = merge.upsert) -> merge.Merged:
@@ -72,20 +81,18 @@ def load_readings(warehouse: Warehouse, charts: DataFrame, write: Callable = mer
 def log_fetches(warehouse: Warehouse, responses: DataFrame) -> merge.Merged:
     """Log every game response that is not logged yet, without loading it."""
     parsers = (fetches.parse_details, fetches.parse_charts, fetches.parse_probes)
-    return _append_log(warehouse, *(parse(responses) for parse in parsers))
+    with Scratch(warehouse.spark) as scratch:
+        return _append_log(warehouse, scratch.keep(fetches.log_rows(*(parse(responses) for parse in parsers))))
 
 
 def ingest_and_count(warehouse: Warehouse, responses: DataFrame, runs: DataFrame) -> DataFrame:
     """Run the whole load and report, per raw table, the rows it had, gained, had replaced and has now."""
-
-    def sizes() -> list[int]:
-        return run_together(warehouse.spark, *(warehouse.table(spec).scan().count for spec in RAW_TABLES))
-
-    before = sizes()
     results = ingest(warehouse, responses, runs)
+    names = union_all(warehouse.scan(spec).select(F.lit(spec.name).alias("name")) for spec in RAW_TABLES)
+    sizes = Counter(dict(names.groupBy("name").count().collect()))
     gains = [
-        (spec.name, old, merged.inserted, merged.matched, new)
-        for spec, old, merged, new in zip(RAW_TABLES, before, results, sizes())
+        (spec.name, sizes[spec.name] - merged.inserted, merged.inserted, merged.matched, sizes[spec.name])
+        for spec, merged in zip(RAW_TABLES, results)
     ]
     return literal_rows(warehouse.spark, gains, _GAIN_COLUMNS)
 
@@ -117,23 +124,14 @@ def refresh_app_months(warehouse: Warehouse, player_counts: DataFrame, touched:
     """
     model = warehouse.table(tables.MONTHLY_PLAYERS)
     months = [partition.month for partition in model.partitions_of(touched)]
-    recomputed = models.monthly_players(player_counts.where(models.observed_in(months)))
+    is_touched = (F.col("appid") == touched["app_id"]) & (utc_month("observed_at") == touched["month"])
+    readings = player_counts.where(models.observed_in(months)).join(touched, is_touched, "left_semi")
     with Scratch(warehouse.spark) as scratch:
-        merge.upsert(model, scratch.keep(recomputed.join(touched, touched.columns, "left_semi")))
-
+        merge.upsert(model, scratch.keep(models.monthly_players(readings)))
 
-@contextmanager
-def _loading(warehouse: Warehouse, responses: DataFrame) -> Iterator[list[DataFrame]]:
-    """Mark the raw tables as being loaded, and provide the details and charts, each parsed once."""
-    with warehouse.loading(tables.NAMESPACE), Scratch(warehouse.spark) as scratch:
-        parsed = fetches.parse_details(responses), fetches.parse_charts(responses)
-        yield run_together(warehouse.spark, *(partial(scratch.keep, rows) for rows in parsed))
 
-
-def _append_log(warehouse: Warehouse, *parsed: DataFrame) -> merge.Merged:
-    with Scratch(warehouse.spark) as scratch:
-        events = scratch.keep(fetches.log_rows(*parsed))
-        return merge.append_numbered(warehouse.table(tables.FETCH_LOG), events, identity=["response_id"])
+def _append_log(warehouse: Warehouse, events: DataFrame) -> merge.Merged:
+    return merge.append_numbered(warehouse.table(tables.FETCH_LOG), events, identity=["response_id"])
 
 
 def _publish(

@@ -1,5 +1,7 @@
 """Publishing reports as tables. They start from the warehouse's models, so they repeat no rollup."""
 
+from operator import attrgetter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from feedmill.games.learning import predict_latest_month
 from feedmill.games.models import with_monthly_players
 from feedmill.games.tables import APP_SNAPSHOTS, CATALOGUE, FETCH_LOG, MONTHLY_PLAYERS, PLAYER_COUNTS
 from feedmill.plans.intake import archived
+from feedmill.plans.outcomes import run_summary
 from feedmill.scratch import Scratch
-from feedmill.sources.responses import daily_volume, retry_outcomes, run_summary
+from feedmill.sources.payloads import schema_drift
+from feedmill.sources.responses import daily_volume, retry_outcomes
 from feedmill.sources.tables import CREATURE_DETAIL, FORECAST, RESPONSES, RUNS, STORE_DETAILS
 from feedmill.warehouse import TableSpec, Warehouse
 from feedmill.weather import analyses as weather
@@ -44,14 +48,17 @@ def _snapshots(warehouse: Warehouse) -> DataFrame:
     return adopted.read().unionByName(numbered.drop("response_id"))
 
 
-# Each report's function and its arguments: tables, functions that derive one, or a scratch folder.
+# Each report's function and its arguments: tables, functions of the warehouse, or a scratch folder.
 REPORTS = {
     "response_volume": (daily_volume, RESPONSES),
     "run_summary": (run_summary, RUNS, RESPONSES),
     "fetch_retry_outcome": (retry_outcomes, RESPONSES),
+    "payload_schema_drift": (schema_drift, RESPONSES, Scratch),
     "weather_quality_scorecard": (weather.quality_scorecard, DAILY_QUALITY),
     "forecast_drift": (weather.forecast_drift, _forecasts, Scratch),
     "weather_hour_gaps": (weather.hour_gaps, HOURLY_MODEL),
+    "weather_backfill_runs": (weather.backfill_runs, HOURLY_MODEL, attrgetter("settings.feeds")),
+    "weather_hourly_resample": (weather.resampled_hours, HOURLY_MODEL),
     "weather_temperature_spikes": (weather.temperature_spikes, HOURLY_MODEL),
     "weather_monthly_climate": (weather.monthly_climate, DAILY_MODEL),
     "weather_rolling_day": (weather.rolling_day, HOURLY_MODEL),

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, Row
 
 from feedmill.scratch import Scratch
 from feedmill.session import run_together
+from feedmill.sources.responses import identities
 from feedmill.sources.snapshot import Snapshot
-from feedmill.warehouse import Preview, TableSpec, Warehouse, merge
+from feedmill.sources.tables import FORECAST
+from feedmill.warehouse import Preview, TableSpec, Warehouse, merge, work_items
 from feedmill.weather import forecasts, models, tables
 
 RAW_TABLES = (tables.HOURLY, tables.DAILY)
@@ -27,7 +29,8 @@ def ingest(
 
     Every body is parsed and validated once, before the first write. Returns the partitions that were touched.
     """
-    with warehouse.loading(tables.NAMESPACE), Scratch(warehouse.spark) as scratch:
+    work = work_items(identities(responses, FORECAST), into)
+    with warehouse.loading(tables.NAMESPACE, work), Scratch(warehouse.spark) as scratch:
         parsed = scratch.keep(forecasts.parse_forecasts(responses))
 
         def load(spec: TableSpec) -> list[Row]:

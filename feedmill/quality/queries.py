@@ -17,18 +17,23 @@ from feedmill.quality.profile import profile_columns
 from feedmill.settings import Settings
 from feedmill.sources.snapshot import Snapshot
 from feedmill.sources.tables import DOMAIN_SOURCES, GAMES, RESPONSES
-from feedmill.warehouse import Preview, TableSpec, open_warehouse
+from feedmill.warehouse import Preview, TableSpec, Warehouse, open_warehouse
 from feedmill.weather.tables import HOURLY
 
 
 def build_all_models(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Load the customers, publish all 14 models, run all checks, and return one row per model."""
-    warehouse, stored = open_warehouse(spark, settings), Snapshot(spark, data_dir)
-    load_exported(warehouse, stored)
-    domains = [build.CUSTOMERS, *(domain.reading(stored) for domain in (build.WEATHER, build.GAMES, build.CREATURES))]
+    warehouse, domains = _all_domains(spark, data_dir, settings)
     return build.overview(warehouse, build.publish_and_check(warehouse, *domains), *domains)
 
 
+def model_dictionary(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Publish all 14 models, and list each column's type, meaning, declared checks and completeness."""
+    warehouse, domains = _all_domains(spark, data_dir, settings)
+    build.publish(warehouse, *domains)
+    return build.dictionary(warehouse, *domains)
+
+
 def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all 46 declared checks on what the stored tables would publish, without writing anything."""
     stored = Snapshot(spark, data_dir)
@@ -107,6 +112,14 @@ def approx_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(_labelled(profile_columns(stored.read(spec)), spec) for spec in largest)
 
 
+def _all_domains(spark: SparkSession, data_dir: str, settings: Settings | None) -> tuple[Warehouse, list[build.Domain]]:
+    """A warehouse with the customers loaded, and every domain, the others reading the folder in place."""
+    warehouse, stored = open_warehouse(spark, settings), Snapshot(spark, data_dir)
+    load_exported(warehouse, stored)
+    in_place = (domain.reading(stored) for domain in (build.WEATHER, build.GAMES, build.CREATURES))
+    return warehouse, [build.CUSTOMERS, *in_place]
+
+
 def _labelled(findings: DataFrame, spec: TableSpec, column: str | None = None) -> DataFrame:
     labels = {"table_name": spec.name, "column_name": column}
     return findings.select(*(F.lit(value).alias(name) for name, value in labels.items() if value), "*")

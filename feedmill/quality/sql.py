@@ -73,6 +73,25 @@ _OUTCOMES = " UNION ALL ".join(
 
 CHECK_REPORT = f"{_WITH_MODELS} {_OUTCOMES}"
 
+_LOADED_TABLES = {
+    "weather_hourly": weather.HOURLY_AFTER_LOAD,
+    "weather_daily": weather.DAILY_AFTER_LOAD,
+    "app_snapshots": f"SELECT *, 0 AS snapshot_id FROM ({games.DETAILS_AFTER_LOAD})",
+    "player_counts": games.READINGS_AFTER_LOAD,
+    "creatures": creatures.CREATURES_AFTER_LOAD,
+    "creature_types": creatures.TYPES_AFTER_LOAD,
+    "creature_stats": creatures.STATS_AFTER_LOAD,
+    "creature_abilities": creatures.ABILITIES_AFTER_LOAD,
+}
+
+# The loaded tables hide the stored ones of the same name.
+CHECK_REPORT_AFTER_LOAD = f"""
+WITH {", ".join(f"{name} AS ({statement})" for name, statement in _LOADED_TABLES.items())}
+SELECT CASE WHEN table_name LIKE 'weather%' THEN 'weather' WHEN table_name LIKE 'creature%' THEN 'creatures'
+    ELSE 'games' END AS domain, *
+FROM ({CHECK_REPORT}) WHERE table_name <> 'customer_summary'
+"""
+
 MODEL_OVERVIEW = f"""{_WITH_MODELS}
 SELECT model, row_count, count(*)::INTEGER AS checks, (count(*) FILTER (NOT passed))::INTEGER AS failed_checks
 FROM ({" UNION ALL ".join(f"SELECT '{name}' AS model, count(*) AS row_count FROM {name}" for name in _MODELS)})

@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,3 +50,9 @@ class Scratch:
 def lasting(rows: DataFrame) -> DataFrame:
     """Save a job's result in a folder of its own, so that the job can remove its intermediate results."""
     return Scratch(rows.sparkSession).keep(rows)
+
+
+def with_scratch(compute: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+    """The saved result of ``compute(*inputs, scratch)``. Nothing else that it saves stays."""
+    with Scratch(inputs[0].sparkSession) as scratch:
+        return lasting(compute(*inputs, scratch))

@@ -40,10 +40,10 @@ class Feeds:
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """How hard the feeds are pressed. At most ``tasks * threads`` requests are in flight."""
+    """How hard the feeds are pressed: ``threads`` requests per core, but never more than ``max_in_flight``."""
 
-    tasks: int = 8
     threads: int = 10
+    max_in_flight: int | None = None
     timeout_seconds: float = 30.0
     creature_attempts: int = 3
     backoff_seconds: float = 1.0

@@ -1,6 +1,5 @@
 """Fetching a table of requests on the executors. Failures become rows, never errors."""
 
-import json
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedmill.settings import FetchPolicy
+from feedmill.sources.payloads import load_json
 from feedmill.sources.responses import FIRST_ERROR_STATUS
 
 Transport = Callable[[str, dict[str, str], float], tuple[int, str]]
@@ -46,7 +46,9 @@ def fetch(requests: DataFrame, policy: FetchPolicy = FetchPolicy(), transport: T
     Every evaluation of the result fetches again, so save it before reading it twice.
     """
     schema = StructType([*requests.schema, *StructType.fromDDL(_ATTEMPT_COLUMNS)])
-    arrow_schema, threads = to_arrow_schema(schema), policy.threads
+    possible = policy.threads * requests.sparkSession.sparkContext.defaultParallelism
+    in_flight = min(possible, policy.max_in_flight or possible)
+    arrow_schema, threads = to_arrow_schema(schema), min(policy.threads, in_flight)
     headers, timeout = {"User-Agent": policy.user_agent}, policy.timeout_seconds
     pursue = partial(_pursue, lambda url: transport(url, headers, timeout), policy.backoff_seconds)
 
@@ -57,7 +59,7 @@ def fetch(requests: DataFrame, policy: FetchPolicy = FetchPolicy(), transport: T
                 rows = [row for attempts in pool.map(pursue, chunk) for row in attempts]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    return requests.repartition(policy.tasks).mapInArrow(fetch_partition, schema).drop("attempts")
+    return requests.repartition(in_flight // threads).mapInArrow(fetch_partition, schema).drop("attempts")
 
 
 def _pursue(get: Callable[[str], tuple[int, str]], backoff_seconds: float, request: dict) -> list[dict]:
@@ -83,7 +85,7 @@ def _brought_json(attempt: dict) -> bool:
     if attempt["status_code"] is None or attempt["status_code"] >= FIRST_ERROR_STATUS:
         return False
     try:
-        json.loads(attempt["body"])
-    except (ValueError, RecursionError):
+        load_json(attempt["body"])
+    except ValueError:
         return False
     return True

@@ -6,10 +6,11 @@ new sandbox. ``data_dir`` is only ever read.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.plans import intake
-from feedmill.scratch import Scratch
+from feedmill.plans import creatures, games, intake, loads, outcomes, weather
+from feedmill.plans.adoption import open_with_copies
+from feedmill.scratch import Scratch, with_scratch
 from feedmill.settings import Settings
-from feedmill.sources import requests, responses, targets
+from feedmill.sources import payloads, requests, responses, targets
 from feedmill.sources.landing import Landing
 from feedmill.sources.snapshot import Snapshot
 from feedmill.sources.tables import RESPONSES, RUNS
@@ -53,7 +54,19 @@ def fetch_retry_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run with its requests, attempts and failures, to find the runs that need repeating."""
     stored = Snapshot(spark, data_dir)
-    return responses.run_summary(stored.read(RUNS), stored.read(RESPONSES))
+    return outcomes.run_summary(stored.read(RUNS), stored.read(RESPONSES))
+
+
+def ingest_all_domains(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Load weather, games and creatures on top of the stored tables, and return whether each run failed and why."""
+    raw_tables = [*weather.RAW_TABLES, *games.RESPONSE_TABLES, *creatures.RAW_TABLES]
+    warehouse, stored = open_with_copies(spark, data_dir, settings, raw_tables)
+    return loads.ingest_domains(warehouse, stored.read(RUNS), stored.responses())
+
+
+def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and day, the JSON members that are new or come with a new type."""
+    return with_scratch(payloads.schema_drift, Snapshot(spark, data_dir).responses())
 
 
 def land_responses(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

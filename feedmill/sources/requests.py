@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.documents import is_object, member, parse_json
+from feedmill.functions.documents import as_plain_text, is_object, parse_as
 from feedmill.operators.frames import evaluate_once
 from feedmill.settings import Feeds
 from feedmill.sources import tables
@@ -17,14 +17,20 @@ def forecast_requests(runs: DataFrame, feeds: Feeds = Feeds()) -> DataFrame:
     settled = runs.where(F.col("domain") == tables.WEATHER).select(
         "run_id", *(F.coalesce(name, F.lit(default)).alias(name) for name, default in defaults.items())
     )
-    url = _with_query(
+    return settled.withColumn("url", forecast_url(*map(F.col, defaults), feeds))
+
+
+def forecast_url(latitude: Column, longitude: Column, past_days: Column, feeds: Feeds = Feeds()) -> Column:
+    """The request for a place's forecast and for its past days."""
+    return _with_query(
         feeds.forecast_url,
-        **{name: F.col(name) for name in defaults},
+        latitude=latitude,
+        longitude=longitude,
+        past_days=past_days,
         hourly=F.lit(",".join(feeds.hourly_measures)),
         daily=F.lit(",".join(feeds.daily_measures)),
         timezone=F.lit("auto"),
     )
-    return settled.withColumn("url", url)
 
 
 def app_requests(runs: DataFrame, feeds: Feeds = Feeds()) -> DataFrame:
@@ -52,7 +58,7 @@ def listing_requests(runs: DataFrame, feeds: Feeds = Feeds()) -> DataFrame:
 
 def detail_requests(responses: DataFrame, runs: DataFrame, feeds: Feeds = Feeds()) -> DataFrame:
     """One request per listing entry with a URL, up to the run's limit even if the feed sent more."""
-    entries = member(parse_json(F.col("body")), "$.results", "array<struct<name: string, url: string>>")
+    entries = parse_as(F.col("body"), "struct<results: array<struct<name: string, url: string>>>")["value"]["results"]
     listings = (
         responses.where((F.col("source") == tables.CREATURE_LISTING) & answered())
         .select("response_id", "run_id", entries.alias("entries"))
@@ -61,9 +67,10 @@ def detail_requests(responses: DataFrame, runs: DataFrame, feeds: Feeds = Feeds(
     )
     limit = F.greatest(F.coalesce("listing_limit", F.lit(feeds.listing_limit)), F.lit(0))
     wanted = F.posexplode(F.slice("entries", 1, limit)).alias("index", "entry")
+    parts = (as_plain_text(F.col("entry")[name]).alias(name) for name in ("name", "url"))
     return (
         listings.select("response_id", "run_id", wanted)
-        .select("response_id", (F.col("index") + 1).alias("position"), "run_id", "entry.*")
+        .select("response_id", (F.col("index") + 1).alias("position"), "run_id", *parts)
         .where(F.col("url").isNotNull())
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.clock import utc_date
-from feedmill.functions.documents import has_members, is_true, parse_json
+from feedmill.functions.documents import has_members, is_json, is_true
 from feedmill.operators.frames import evaluate_once
 from feedmill.operators.ranking import first_per_key
 from feedmill.settings import FetchPolicy
@@ -31,6 +31,11 @@ def http_failure() -> Column:
     )
 
 
+def identities(responses: DataFrame, *sources: str) -> DataFrame:
+    """What tells the responses of some sources apart, without their bodies."""
+    return responses.where(F.col("source").isin(*sources)).select("response_id", "run_id", "endpoint", "fetched_at")
+
+
 def retry_outcomes(responses: DataFrame, attempts: int = FetchPolicy.creature_attempts) -> DataFrame:
     """Resolve the attempts at each creature request into ``fetched``, ``empty`` or ``skipped``.
 
@@ -38,7 +43,7 @@ def retry_outcomes(responses: DataFrame, attempts: int = FetchPolicy.creature_at
     """
     tries = responses.where((F.col("source") == CREATURE_DETAIL) & F.col("attempt").between(1, attempts))
     outcome = (
-        F.when(parse_json(usable_body()).isNull(), "skipped")
+        F.when(~is_json(usable_body()), "skipped")
         .when(has_members(F.col("body")), "fetched")
         .otherwise("empty")
     )
@@ -50,33 +55,6 @@ def retry_outcomes(responses: DataFrame, attempts: int = FetchPolicy.creature_at
     return first_per_key(assessed, ["run_id", "endpoint"], [earliest_success, turn.desc()])
 
 
-def run_summary(runs: DataFrame, responses: DataFrame) -> DataFrame:
-    """How every run went: ``complete``, ``partial`` or ``failed``, or ``silent`` if nothing landed for it.
-
-    A request has failed if none of its attempts was answered without an HTTP error.
-    """
-    requests = responses.groupBy("run_id", "source", "endpoint").agg(
-        F.count_distinct("response_id").alias("attempts"),
-        F.bool_or(answered()).alias("answered"),
-        F.max("fetched_at").alias("finished_at"),
-    )
-    totals = requests.groupBy("run_id").agg(
-        F.count("*").alias("requests"),
-        F.count_if(~F.col("answered")).alias("failed_requests"),
-        F.sum("attempts").alias("attempts"),
-        F.max("finished_at").alias("finished_at"),
-    )
-    failed = F.col("failed_requests")
-    outcome = (
-        F.when(F.col("requests") == 0, "silent")
-        .when(failed == 0, "complete")
-        .when(failed < F.col("requests"), "partial")
-        .otherwise("failed")
-    )
-    counted = runs.select("run_id", "domain", "started_at").join(totals, "run_id", "left").fillna(0)
-    return counted.withColumn("outcome", outcome)
-
-
 def daily_volume(responses: DataFrame) -> DataFrame:
     """Responses, failures and body bytes per source and UTC day of fetching."""
     return responses.groupBy("source", utc_date("fetched_at").alias("fetch_date")).agg(

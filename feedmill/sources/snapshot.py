@@ -6,9 +6,6 @@ from feedmill import files
 from feedmill.sources.tables import RESPONSES
 from feedmill.warehouse import TableSpec
 
-# Spark does not split a file into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 class Snapshot:
     """A read-only folder of tables. Each may be a single Parquet file or a folder of them."""
@@ -26,17 +23,8 @@ class Snapshot:
         return self.spark.read.schema(spec.schema).parquet(self._path(spec)).select(*spec.columns)
 
     def responses(self) -> DataFrame:
-        """The responses, ready for parsing.
-
-        JSON compresses so well that a file too small to split can still be minutes of parsing. Only
-        such input is dealt out to all cores; anything larger is parsed where it is read.
-        """
-        rows = self.read(RESPONSES)
-        cores = self.spark.sparkContext.defaultParallelism
-        few_files = len(rows.inputFiles()) < cores
-        if few_files and files.size(self.spark, self._path(RESPONSES)) < cores * _SMALLEST_SPLIT_BYTES:
-            return rows.repartition(cores)
-        return rows
+        """The responses. They are parsed where they are read, so bodies are never shuffled."""
+        return self.read(RESPONSES)
 
     def _path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"

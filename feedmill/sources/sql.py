@@ -14,15 +14,18 @@ FROM (
     FROM ingest_runs WHERE domain = 'weather')
 """
 
-TARGET_APPS = f"""
+_WITH_TARGET_IDS = f"""
 WITH pieces AS (
     SELECT run_id, started_at, unnest(string_split(coalesce(target_app_ids, '10,562810,2383760'), ',')) AS piece
     FROM ingest_runs WHERE domain = 'games'),
 tokens AS (SELECT *, {stripped("piece")} AS token FROM pieces),
 ids AS (SELECT run_id, {integer("token", "BIGINT")} AS appid, started_at FROM tokens WHERE token <> '')
-SELECT DISTINCT * FROM ids WHERE run_id NOT IN (SELECT run_id FROM ids WHERE appid IS NULL)
 """
 
+REJECTED_RUNS = f"{_WITH_TARGET_IDS} SELECT run_id FROM ids WHERE appid IS NULL"
+
+TARGET_APPS = f"{_WITH_TARGET_IDS} SELECT DISTINCT * FROM ids WHERE run_id NOT IN ({REJECTED_RUNS})"
+
 APP_REQUESTS = f"""
 WITH targets AS ({TARGET_APPS})
 SELECT run_id, appid, 'steam_store_appdetails' AS source, 'https://store.example/api/appdetails?appids=' || appid AS url
@@ -58,16 +61,6 @@ QUALIFY row_number() OVER (
     PARTITION BY run_id, endpoint ORDER BY direction DESC, direction * attempt, direction * response_id) = 1
 """
 
-RUN_SUMMARY = """
-SELECT run_id, domain, started_at, count(DISTINCT request) AS requests,
-    requests - count(DISTINCT request) FILTER (status_code < 400) AS failed_requests,
-    count(DISTINCT response_id) AS attempts, max(fetched_at) AS finished_at,
-    CASE WHEN attempts = 0 THEN 'silent' WHEN failed_requests = requests THEN 'failed'
-        WHEN failed_requests > 0 THEN 'partial' ELSE 'complete' END AS outcome
-FROM ingest_runs LEFT JOIN (SELECT *, [source, endpoint] AS request FROM api_responses) USING (run_id)
-GROUP BY run_id, domain, started_at
-"""
-
 DAILY_VOLUME = f"""
 SELECT source, {utc_date("fetched_at")} AS fetch_date, count(*) AS responses,
     count(*) FILTER (status_code IS NULL OR status_code >= 400) AS failed,

@@ -49,6 +49,7 @@ RUNS = TableSpec(
         "listing_limit": "int",
     },
     key=("run_id",),
+    serial=True,
     required=("domain", "started_at"),
 )
 
@@ -71,6 +72,7 @@ RESPONSES = TableSpec(
         "fetched_at": "timestamp",
     },
     key=("response_id",),
+    serial=True,
     required=("run_id", "source", "endpoint", "attempt", "fetched_at"),
     partitions=(
         Partition("feed", "string", _feed_folder),
@@ -93,3 +95,12 @@ FAILED_LISTINGS = TableSpec(
     columns={"response_id": "bigint", "run_id": "bigint", "reason": "string", "fetched_at": "timestamp"},
     key=("response_id",),
 )
+
+RUN_OUTCOMES = TableSpec(
+    NAMESPACE,
+    "run_outcomes",
+    "Whether each run that was loaded has failed, and why.",
+    columns={"run_id": "bigint", "domain": "string", "failed": "boolean", "reason": "string"},
+    key=("run_id",),
+    entity=("run_id",),
+)

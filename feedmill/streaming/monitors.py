@@ -1,18 +1,27 @@
 """Live tables kept from streams of log rows, snapshots and readings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.functions.clock import utc_date
+from feedmill.functions.clock import epoch_hour, utc_date
 from feedmill.games.models import SNAPSHOT_ORDER, chart_readings, with_prices
 from feedmill.scratch import Scratch
-from feedmill.session import shuffles_of
 from feedmill.streaming.runner import start
-from feedmill.warehouse import TableSpec, Warehouse, by_month_of_date, merge
+from feedmill.warehouse import TableSpec, Warehouse, by_month, by_month_of_date, merge
 
 NAMESPACE = "live"
-_ALERT_STATE_STORES = 4
+_ALERT_HOURS = 6
+
+HOURLY_FETCHES = TableSpec(
+    NAMESPACE,
+    "hourly_fetches",
+    "How many fetches from a source were made in each UTC hour, and how many failed.",
+    columns={"source": "string", "hour": "timestamp", "attempts": "bigint", "failures": "bigint"},
+    key=("source", "hour"),
+    bookkeeping={"last_batch": "bigint"},
+    partitions=by_month("hour"),
+)
 
 FAILURE_ALERTS = TableSpec(
     NAMESPACE,
@@ -26,6 +35,7 @@ FAILURE_ALERTS = TableSpec(
         "failures": "bigint",
     },
     key=("source", "window_start"),
+    partitions=by_month("window_start"),
 )
 
 APP_STATE = TableSpec(
@@ -63,27 +73,43 @@ DAILY_PLAYERS = TableSpec(
 )
 
 
-def failure_alerts(log: DataFrame, period: str = "6 hours", step: str = "1 hour", min_attempts: int = 3) -> DataFrame:
+def failure_alerts(hourly_fetches: DataFrame, min_attempts: int = 3) -> DataFrame:
     """The sliding windows with enough fetches from a source, more than half of which failed."""
-    windows = log.groupBy("source", F.window("fetched_at", period, step)).agg(
-        F.count("*").alias("attempts"), F.count_if(~F.col("ok")).alias("failures")
+    windows = hourly_fetches.groupBy("source", F.window("hour", f"{_ALERT_HOURS} hours", "1 hour")).agg(
+        F.sum("attempts").alias("attempts"), F.sum("failures").alias("failures")
     )
     alarming = (F.col("attempts") >= min_attempts) & (2 * F.col("failures") > F.col("attempts"))
     return windows.where(alarming).select("source", "window.*", "attempts", "failures").toDF(*FAILURE_ALERTS.columns)
 
 
 def watch_failures(warehouse: Warehouse, log: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the alert table current. An alert that late rows disprove is withdrawn.
+    """Keep the alert table current from log rows that each land once. Late rows can withdraw an alert.
 
-    Spark's state is two counts per source and hour. It grows with time but not with traffic, so a few
-    state stores hold it on a cluster of any size.
+    Each batch is added to a table of hourly counts, and only the months of windows that it reaches are
+    worked out again.
     """
 
-    def replace(alerts: DataFrame, _number: int) -> None:
-        warehouse.publish(FAILURE_ALERTS, alerts)
+    def add(new: Column, stored: Column) -> Column:
+        added = new
+        for name in ("attempts", "failures"):
+            added = added.withField(name, new[name] + stored[name])
+        return F.when(stored["last_batch"] == new["last_batch"], stored).otherwise(added)
+
+    def update(batch: DataFrame, number: int) -> None:
+        counts, alerts = warehouse.table(HOURLY_FETCHES), warehouse.table(FAILURE_ALERTS)
+        hours = batch.groupBy("source", F.timestamp_seconds(3600 * epoch_hour("fetched_at")).alias("hour")).agg(
+            F.count("*").alias("attempts"), F.count_if(~F.col("ok")).alias("failures")
+        )
+        with Scratch(warehouse.spark) as scratch:
+            hours = scratch.keep(hours.withColumn("last_batch", F.lit(number)))
+            merge.merge(counts, hours, add)
+            outermost = F.expr(f"explode(array(hour, hour - INTERVAL {_ALERT_HOURS - 1} HOURS))")
+            months = alerts.partitions_of(hours.select(outermost.alias("window_start")))
+        # A month's last windows end in the next one.
+        current = failure_alerts(counts.read([*months, *map(_next_month, months)]))
+        warehouse.publish(FAILURE_ALERTS, alerts.within(alerts.conform(current), months), months)
 
-    with shuffles_of(log.sparkSession, _ALERT_STATE_STORES):
-        return start(warehouse, "failure_alerts", failure_alerts(log), replace, every, output_mode="complete")
+    return start(warehouse, "failure_alerts", log, update, every)
 
 
 def watch_app_state(warehouse: Warehouse, snapshots: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -113,6 +139,11 @@ def watch_daily_players(warehouse: Warehouse, player_counts: DataFrame, every: s
     return start(warehouse, "daily_players", player_counts, add, every)
 
 
+def _next_month(partition: Row) -> Row:
+    year, month = map(int, partition.month.split("-")[:2])
+    return Row(month=f"{year + month // 12:04}-{month % 12 + 1:02}-01")
+
+
 def _daily_sums(player_counts: DataFrame) -> DataFrame:
     peak = F.max(_peak_rank(F.col("players"), F.col("observed_at")))
     return (

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmill.creatures.tables import SUMMARY
 from feedmill.games.audit import log_totals
 from feedmill.games.tables import APP_DETAILS, APP_SNAPSHOTS, FETCH_LOG, MONTHLY_PLAYERS, PLAYER_COUNTS
-from feedmill.plans import creatures, weather
+from feedmill.plans import build, creatures, games, weather
 from feedmill.plans.adoption import open_with_copies
 from feedmill.settings import Settings
 from feedmill.sources.snapshot import Snapshot
-from feedmill.sources.tables import RESPONSES
-from feedmill.streaming import monitors, refresh
+from feedmill.sources.tables import DOMAIN_SOURCES, RESPONSES, RUNS
+from feedmill.streaming import monitors, readiness, refresh
 from feedmill.streaming.runner import replay
 from feedmill.warehouse import open_warehouse
 from feedmill.weather.tables import DAILY_FROM_HOURLY
@@ -40,6 +40,21 @@ def stream_creatures_refresh(spark: SparkSession, data_dir: str, settings: Setti
     return warehouse.read(SUMMARY)
 
 
+def stream_model_checks(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Stream all responses onto the stored tables, checking after each arrival, and return the final report."""
+    raw_tables = [*weather.RAW_TABLES, APP_DETAILS, PLAYER_COUNTS, *creatures.RAW_TABLES]
+    warehouse, stored = open_with_copies(spark, data_dir, settings, raw_tables)
+    replay(warehouse, refresh.watch_all, stored, RESPONSES, together=["run_id"])
+    return build.stored_report(warehouse, DOMAIN_SOURCES)
+
+
+def stream_games_readiness(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    """Stream the game responses onto the stored tables, and return whether each game run is ready."""
+    warehouse, stored = open_with_copies(spark, data_dir, settings, [RUNS, *games.RESPONSE_TABLES])
+    replay(warehouse, readiness.watch_game_runs, stored, RESPONSES)
+    return warehouse.read(readiness.RUN_STATES)
+
+
 def stream_fetch_log(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Stream the game responses into the stored log, and return its final totals per source."""
     warehouse, stored = open_with_copies(spark, data_dir, settings, [FETCH_LOG])

@@ -1,60 +1,94 @@
-"""Loading responses as they land, and refreshing the domain's models after each arrival.
+"""Loading responses as they land, and refreshing and checking the models after each arrival.
 
 These run the batch loads with order-independent merges. The first batch publishes the models in full;
-later ones recompute only the months and shards that they touch.
+later ones recompute only the months and shards that they touch. A failed check is a row of
+``check_results`` and stops nothing. Two streams that write the same table must not run at once.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmill.plans import creatures, games, weather
+from feedmill.plans import build, creatures, games, loads, weather
+from feedmill.session import run_together
+from feedmill.sources.tables import CREATURES, DOMAIN_SOURCES, GAMES, RESPONSES, RUN_OUTCOMES, RUNS, WEATHER
 from feedmill.streaming.runner import start
 from feedmill.warehouse import Warehouse, merge
 
 
 def watch_weather(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the raw weather tables and the four weather models current."""
-
-    def refresh(batch: DataFrame, number: int) -> None:
-        touched = weather.ingest(warehouse, batch, write=merge.keep_earliest)
-        if number == 0:
-            weather.publish(warehouse, warehouse)
-        else:
-            weather.publish_touched(warehouse, touched)
-
-    return start(warehouse, "weather", responses, refresh, every)
+    """Keep the raw weather tables and the four weather models current and checked."""
+    return start(warehouse, WEATHER, responses, partial(_refresh, warehouse, [WEATHER]), every)
 
 
 def watch_games(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the app details, the player series and the four game models current."""
-
-    def refresh(batch: DataFrame, number: int) -> None:
-        details, readings = games.ingest_in_any_order(warehouse, batch)
-        if number == 0:
-            games.publish(warehouse, warehouse)
-        else:
-            games.publish_touched(warehouse, details.partitions, readings.partitions)
-
-    return start(warehouse, "games", responses, refresh, every)
+    """Keep the app details, the player series, the fetch log and the four game models current and checked."""
+    return start(warehouse, GAMES, responses, partial(_refresh, warehouse, [GAMES]), every)
 
 
 def watch_creatures(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the raw creature tables and the five creature models current. A run must land in one arrival."""
+    """Keep the raw creature tables and the five models current and checked. A run must land in one arrival."""
+    return start(warehouse, CREATURES, responses, partial(_refresh, warehouse, [CREATURES]), every)
 
-    def refresh(batch: DataFrame, number: int) -> None:
-        touched = creatures.ingest(warehouse, batch, write=merge.keep_earliest)
-        if number == 0:
-            creatures.publish(warehouse, warehouse)
-        else:
-            creatures.publish_touched(warehouse, touched)
 
-    return start(warehouse, "creatures", responses, refresh, every)
+def watch_all(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Do the work of the three streams above in one. An arrival costs only the domains that it has responses for."""
+    return start(warehouse, "all", responses, partial(_refresh, warehouse, list(DOMAIN_SOURCES)), every)
 
 
 def watch_fetch_log(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Log every game response once. The log itself tells which were seen, however long ago."""
+    """Log every game response once, without loading it. The log itself tells which were seen, however long ago."""
 
     def append(batch: DataFrame, _number: int) -> None:
         games.log_fetches(warehouse, batch)
 
     return start(warehouse, "fetch_log", responses, append, every)
+
+
+def ingest_new_archive_files(warehouse: Warehouse, domain: str, report: Callable[[DataFrame], None]) -> None:
+    """Load the archive's files that no earlier call has loaded for a domain, and ``report`` their runs' outcomes."""
+
+    def load(batch: DataFrame, _number: int) -> None:
+        responses = batch.select(*RESPONSES.columns)
+        runs = loads.due_runs(warehouse.read(RUNS), responses, warehouse.table(RUN_OUTCOMES).read())
+        report(loads.ingest_domains(warehouse, runs, responses, [domain]))
+
+    archive = warehouse.table(RESPONSES).stream().where(F.col("feed").isin(*DOMAIN_SOURCES[domain]))
+    start(warehouse, f"archive_{domain}", archive, load).awaitTermination()
+
+
+def _refresh(warehouse: Warehouse, domains: Sequence[str], batch: DataFrame, number: int) -> None:
+    if number > 0:
+        sources = {row.source for row in batch.select("source").distinct().collect()}
+        domains = [domain for domain in domains if sources.intersection(DOMAIN_SOURCES[domain])]
+    if domains:
+        steps = {WEATHER: _refresh_weather, GAMES: _refresh_games, CREATURES: _refresh_creatures}
+        run_together(warehouse.spark, *(partial(steps[domain], warehouse, batch, number == 0) for domain in domains))
+        build.check(warehouse, *(build.DOMAINS[domain] for domain in domains))
+
+
+def _refresh_weather(warehouse: Warehouse, batch: DataFrame, in_full: bool) -> None:
+    touched = weather.ingest(warehouse, batch, write=merge.keep_earliest)
+    if in_full:
+        weather.publish(warehouse, warehouse)
+    else:
+        weather.publish_touched(warehouse, touched)
+
+
+def _refresh_games(warehouse: Warehouse, batch: DataFrame, in_full: bool) -> None:
+    _, details, readings, _ = games.ingest(warehouse, batch, write=merge.keep_latest)
+    if in_full:
+        games.publish(warehouse, warehouse)
+    else:
+        games.publish_touched(warehouse, details.partitions, readings.partitions)
+
+
+def _refresh_creatures(warehouse: Warehouse, batch: DataFrame, in_full: bool) -> None:
+    touched = creatures.ingest(warehouse, batch, write=merge.keep_earliest)
+    if in_full:
+        creatures.publish(warehouse, warehouse)
+    else:
+        creatures.publish_touched(warehouse, touched)

@@ -21,7 +21,6 @@ def start(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each batch and its number to ``handle``, which must tolerate getting the last one again.
 
@@ -30,7 +29,6 @@ def start(
     """
     return (
         stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .start()

@@ -2,6 +2,7 @@
 
 from feedmill.functions.sql import utc_date
 from feedmill.games.sql import NEW_LOG_ROWS, NEWEST_SNAPSHOTS, priced
+from feedmill.sources.sql import APP_REQUESTS, REJECTED_RUNS
 
 LOG_TOTALS = f"""
 SELECT source, count(id) AS stored_rows, count(response_id) AS appended_rows,
@@ -9,6 +10,19 @@ SELECT source, count(id) AS stored_rows, count(response_id) AS appended_rows,
 FROM (FROM fetch_log UNION ALL BY NAME ({NEW_LOG_ROWS})) GROUP BY source
 """
 
+GAME_RUN_STATES = f"""
+WITH answers AS (SELECT run_id, appid, source, min(fetched_at) AS answered FROM api_responses GROUP BY ALL),
+counted AS (
+    SELECT run_id, count(url) AS requests, count(answered) AS logged, max(answered) AS latest
+    FROM ingest_runs LEFT JOIN ({APP_REQUESTS}) USING (run_id) LEFT JOIN answers USING (run_id, appid, source)
+    WHERE domain = 'games' GROUP BY run_id)
+SELECT run_id, requests, logged,
+    CASE WHEN run_id IN ({REJECTED_RUNS}) THEN 'rejected' WHEN logged = requests THEN 'ready' ELSE 'waiting' END
+        AS state,
+    if(logged = requests, latest, NULL) AS answered_at
+FROM counted
+"""
+
 FAILURE_ALERTS = """
 SELECT source, to_timestamp(3600 * first_hour) AS window_start, to_timestamp(3600 * (first_hour + 6)) AS window_end,
     count(*) AS attempts, count(*) FILTER (NOT ok) AS failures

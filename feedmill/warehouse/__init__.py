@@ -1,6 +1,6 @@
 """Declared Parquet tables in the Spark catalog, and the ways of writing to them."""
 
-from feedmill.warehouse.catalog import LoadUnfinished, Preview, Warehouse, open_warehouse
+from feedmill.warehouse.catalog import LoadUnfinished, Preview, Warehouse, open_warehouse, work_items
 from feedmill.warehouse.spec import Partition, TableSpec, by_month, by_month_of_date
 from feedmill.warehouse.table import Table
 
@@ -14,4 +14,5 @@ __all__ = [
     "by_month",
     "by_month_of_date",
     "open_warehouse",
+    "work_items",
 ]

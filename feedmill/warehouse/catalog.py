@@ -7,9 +7,10 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from feedmill import files
-from feedmill.scratch import shared_root
+from feedmill.scratch import Scratch, shared_root
 from feedmill.settings import Settings
 from feedmill.warehouse.spec import TableSpec
 from feedmill.warehouse.table import Table
@@ -21,6 +22,12 @@ class LoadUnfinished(RuntimeError):
     """A load was started and has not ended, so its tables may disagree with each other."""
 
 
+def work_items(identities: DataFrame, into: Sequence[TableSpec]) -> DataFrame:
+    """What a load has to do, for ``Warehouse.loading``: a hash of each input row, with each table it goes into."""
+    targets = F.lit([spec.name for spec in into])
+    return identities.select(F.xxhash64(*identities.columns).alias("input"), targets.alias("targets"))
+
+
 class Warehouse:
     """Gives declared tables their configured names and folders."""
 
@@ -53,7 +60,7 @@ class Warehouse:
         """Replace a table, or only the given partitions of it, and return what was written."""
         table = self.table(spec)
         if partitions is None or partitions:
-            table.replace(rows.select(*spec.columns), keep_others=partitions is not None, pack=pack)
+            table.replace(rows.select(*spec.columns), partitions, pack)
         return table.read(partitions)
 
     def folder(self, namespace: str) -> str:
@@ -61,11 +68,24 @@ class Warehouse:
         return f"{self.root}/{self._namespace(namespace)}"
 
     @contextmanager
-    def loading(self, namespace: str) -> Iterator[None]:
-        """Mark a namespace as being loaded, and as ready only if the whole block succeeds."""
-        self._set_load_state(namespace, LOADING)
+    def loading(self, namespace: str, work: DataFrame) -> Iterator[None]:
+        """Mark a namespace as being loaded, and as ready once no load is left unfinished.
+
+        ``work`` comes from ``work_items``. It is saved, and listed in the marker until the block succeeds.
+        After a stop, only a load that does all of that work again takes it off the list.
+        """
+        earlier = files.read_marker(self.spark, self._state_marker(namespace)).splitlines()[1:]
+        record = Scratch(self.spark, f"{self.folder(namespace)}/_feedmill/_loads")
+        path = record.new_path()
+        work.write.parquet(path)
+        self._set_unfinished(namespace, [*earlier, path])
         yield
-        self._set_load_state(namespace, READY)
+
+        def items(saved: str) -> DataFrame:
+            return self.spark.read.schema(work.schema).parquet(saved).select("input", F.explode("targets"))
+
+        self._set_unfinished(namespace, [old for old in earlier if not items(old).subtract(items(path)).isEmpty()])
+        record.discard()
 
     def load_state(self, namespace: str) -> str | None:
         """``loading``, ``ready``, or None if the namespace was never loaded."""
@@ -74,7 +94,7 @@ class Warehouse:
     def require_settled(self, namespace: str) -> None:
         """Refuse to go on while the namespace holds half of a load."""
         if self.load_state(namespace) == LOADING:
-            raise LoadUnfinished(f"the last load of {namespace} has not finished; wait for it or rerun it")
+            raise LoadUnfinished(f"a load of {namespace} has not finished; wait for it or rerun it")
 
     def _open(self, spec: TableSpec) -> Table:
         if spec not in self._opened:
@@ -83,8 +103,9 @@ class Warehouse:
             self._opened[spec] = Table(self.spark, spec.sharded(self.settings.shards), namespace, name, folder)
         return self._opened[spec]
 
-    def _set_load_state(self, namespace: str, state: str) -> None:
-        files.write_marker(self.spark, self._state_marker(namespace), f"{state} {datetime.now(UTC):%FT%TZ}")
+    def _set_unfinished(self, namespace: str, loads: list[str]) -> None:
+        state = f"{LOADING if loads else READY} {datetime.now(UTC):%FT%TZ}"
+        files.write_marker(self.spark, self._state_marker(namespace), "\n".join([state, *loads]))
 
     def _state_marker(self, namespace: str) -> str:
         return f"{self.folder(namespace)}/_LOAD_STATE"

@@ -10,13 +10,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from feedmill.operators.ranking import first_per_key, latest_per_key
 from feedmill.operators.skew import with_serial_ids
 from feedmill.scratch import Scratch
-from feedmill.warehouse.table import Table
+from feedmill.warehouse.table import Table, listed_partitions
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,7 @@ class Merged:
 
 def adopt(table: Table, rows: DataFrame) -> None:
     """Take over rows with unique keys that were stored elsewhere, unchecked and unchanged."""
-    stored = table.scan()
-    table.append(rows if stored.isEmpty() else rows.join(stored, list(table.spec.key), "left_anti"))
+    table.append(rows.join(table.scan(), list(table.spec.key), "left_anti"))
 
 
 def insert_absent(table: Table, batch: DataFrame, order: Sequence[str] = ()) -> list[Row]:
@@ -57,23 +56,13 @@ def upsert(table: Table, batch: DataFrame, order: Sequence[str] = ()) -> Merged:
 def keep_earliest(table: Table, batch: DataFrame, order: Sequence[str]) -> list[Row]:
     """Like ``insert_absent``, for batches that come in any order: an earlier row displaces a later one.
 
-    Adopted rows count as earlier than any batch. Only partitions with a displaced row are rewritten.
+    Adopted rows count as earlier than any batch.
     """
-    rows = table.conform(batch)
-    partitions = table.partitions_of(rows)
-    if not partitions:
-        return partitions
-    new, stored = F.col("new"), F.col("stored")
-    displaces = _rank(table, new, order) < _rank(table, stored, order)
-    with Scratch(table.spark) as scratch:
-        changes = scratch.keep(
-            _paired(table, first_per_key(rows, table.spec.key, order), partitions, "left")
-            .where(stored.isNull() | displaces)
-            .select("new.*", stored.isNotNull().alias("_displaces"))
-        )
-        upsert(table, changes.where("_displaces"))
-        table.append(changes.where("NOT _displaces"))
-    return partitions
+
+    def earlier(new: Column, stored: Column) -> Column:
+        return F.when(_rank(table, new, order) < _rank(table, stored, order), new).otherwise(stored)
+
+    return merge(table, batch, earlier, order, first_per_key).partitions
 
 
 def keep_latest(table: Table, batch: DataFrame, order: Sequence[str]) -> Merged:
@@ -89,34 +78,44 @@ def keep_latest(table: Table, batch: DataFrame, order: Sequence[str]) -> Merged:
 
 
 def merge(
-    table: Table, batch: DataFrame, resolve: Callable[[Column, Column], Column], order: Sequence[str] = ()
+    table: Table,
+    batch: DataFrame,
+    resolve: Callable[[Column, Column], Column],
+    order: Sequence[str] = (),
+    choose: Callable = latest_per_key,
 ) -> Merged:
-    """Merge the last row of each key into the table. Nothing is deleted, and a stop loses no row.
+    """Merge one row of each key into the table. Nothing is deleted, and a stop loses no row.
 
     ``resolve(new, stored)`` gets both rows of a known key as structs and returns the one to store.
-    Without ``order``, the batch must have one row per key.
+    ``choose`` picks among a key's rows by ``order``; without that, the batch must have one row per key.
+
+    Only partitions in which a stored row really changes are rewritten. Elsewhere new keys are appended.
     """
-    rows = table.conform(batch)
-    partitions = table.partitions_of(rows)
+    key, rows = list(table.spec.key), table.conform(batch)
+    partitions = table.partitions_of(rows) if table.spec.partitions else [Row()]
     if not partitions:
         return Merged()
-    if order:
-        rows = latest_per_key(rows, table.spec.key, order)
-
-    if table.scan(partitions).isEmpty():
-        table.append(rows)
-        inserted, matched = table.scan(partitions).count(), 0
-    else:
-        new, stored = F.col("new"), F.col("stored")
-        kept = F.when(new.isNull(), stored).when(stored.isNull(), new).otherwise(resolve(new, stored))
-        merged = (
-            _paired(table, rows, partitions, "full")
-            .select(kept.alias("row"), F.when(new.isNotNull(), stored.isNull()).alias("_is_new"))
-            .select("row.*", "_is_new")
-        )
-        inserted, matched = table.rewrite(merged, F.count_if("_is_new"), F.count_if(~F.col("_is_new")))
+
+    is_new, is_revised, seen = F.col("is_new"), F.col("is_revised"), Observation()
+    compared = _compared(table, choose(rows, key, order) if order else rows, partitions, resolve).observe(
+        seen,
+        F.count_if(is_new).alias("inserted"),
+        F.count_if(~is_new).alias("matched"),
+        table.partition_list(F.col("row"), is_new).alias("grown"),
+        table.partition_list(F.col("row"), is_revised).alias("revised"),
+    )
+    with Scratch(table.spark) as scratch:
+        changes = scratch.keep(compared.where(is_new | is_revised).select("row.*"))
+        found = seen.get
+        revised = listed_partitions(found["revised"])
+        if revised:
+            replacing = table.within(changes, revised)
+            table.rewrite(table.scan(revised).join(replacing, key, "left_anti").unionByName(replacing))
+        if grown := set(listed_partitions(found["grown"])).difference(revised):
+            table.append(table.within(changes, grown))
+    inserted, matched = found["inserted"], found["matched"]
     log.info("%s: %d keys inserted, %d matched", table.name, inserted, matched)
-    return Merged(partitions, inserted, matched)
+    return Merged(partitions if inserted or matched else [], inserted, matched)
 
 
 def append_numbered(table: Table, batch: DataFrame, identity: Sequence[str]) -> Merged:
@@ -128,17 +127,21 @@ def append_numbered(table: Table, batch: DataFrame, identity: Sequence[str]) ->
     if not partitions:
         return Merged()
     (serial,) = table.spec.key
-    highest = table.highest(serial)
     unseen = batch.dropDuplicates(list(identity)).join(table.scan(partitions), list(identity), "left_anti")
-    table.append(table.conform(with_serial_ids(unseen, serial, identity, above=highest)))
-    return Merged(partitions, inserted=table.scan(partitions).where(F.col(serial) > highest).count())
-
-
-def _paired(table: Table, rows: DataFrame, partitions: list[Row], how: str) -> DataFrame:
-    """The batch and the stored rows side by side. Keys are unique on both, so none can be hot."""
-    key, row = list(table.spec.key), F.struct(*table.columns)
-    stored = table.scan(partitions).select(*key, row.alias("stored"))
-    return rows.select(*key, row.alias("new")).join(stored, key, how)
+    numbered = with_serial_ids(unseen, serial, identity, above=table.highest(serial))
+    return Merged(partitions, inserted=table.append(table.conform(numbered)))
+
+
+def _compared(
+    table: Table, rows: DataFrame, partitions: list[Row], resolve: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """The ``row`` to store for each key of the batch. Keys are unique on both sides, so none can be hot."""
+    key, whole, new, stored = list(table.spec.key), F.struct(*table.columns), F.col("new"), F.col("stored")
+    known = table.scan(partitions).select(*key, whole.alias("stored"))
+    paired = rows.select(*key, whole.alias("new")).join(known, key, "left")
+    resolved = paired.withColumn("row", F.when(stored.isNull(), new).otherwise(resolve(new, stored)))
+    is_revised = stored.isNotNull() & (F.col("row") != stored)
+    return resolved.select("row", stored.isNull().alias("is_new"), is_revised.alias("is_revised"))
 
 
 def _rank(table: Table, row: Column, order: Sequence[str]) -> Column:

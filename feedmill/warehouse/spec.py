@@ -49,6 +49,8 @@ class TableSpec:
         defaults: SQL expressions for values that a load leaves out.
         bookkeeping: Columns that are stored for the loads' own use and left out of ordinary reads.
         entity: The columns that name a row's place, app or creature, by which the table can be sharded.
+        serial: Whether the key is a rising id, whose highest value is remembered beside the table.
+        meanings: What columns hold, by name. They are stored as comments; other names are ignored.
         checks: Expectations that are tested after publishing. They never block a write.
     """
 
@@ -63,6 +65,8 @@ class TableSpec:
     bookkeeping: Mapping[str, str] = field(default_factory=dict)
     partitions: tuple[Partition, ...] = ()
     entity: tuple[str, ...] = ()
+    serial: bool = False
+    meanings: Mapping[str, str] = field(default_factory=dict)
     checks: tuple[Check, ...] = ()
 
     @property

@@ -1,17 +1,18 @@
 """One catalog table: creating it, reading it, and writing to it. Each table has one writer at a time."""
 
+import json
 import logging
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping
 from threading import Lock
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill import files
 from feedmill.scratch import Scratch
-from feedmill.warehouse.spec import TableSpec, schema_text
+from feedmill.warehouse.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -29,13 +30,14 @@ class Table:
         self._side_folder = f"{folder}/_feedmill/{name}"
         self._layout_marker = f"{self._side_folder}/layout"
         self._pending_marker = f"{self._side_folder}/pending"
+        self._highest_marker = f"{self._side_folder}/highest"
 
         was_stored = self._claim_folder()
         with _NAMESPACE_LOCK:
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_quoted(folder)}")
         if spark.catalog.tableExists(self.name):
             self._require_own_location()
-            self._add_missing_columns()
+            self._catch_up_with_declaration()
         else:
             self._create()
         if was_stored and spec.partitions:
@@ -44,32 +46,62 @@ class Table:
         self._schema = spark.table(self.name).schema
         self.columns = self._schema.names
 
-    def scan(self, partitions: Sequence[Row] | None = None) -> DataFrame:
-        """All stored columns of the whole table, or of the folders that cover some partitions."""
+    def scan(self, partitions: Collection[Row] | None = None) -> DataFrame:
+        """All stored columns of the whole table, or of some partitions.
+
+        If there are no such files the plan says so, and joins with it cost nothing.
+        """
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.table(self.name)
-        if partitions is None:
-            return rows
-        for name in self.spec.partition_names:
-            rows = rows.where(F.col(name).isin({str(partition[name]) for partition in partitions}))
-        return rows if partitions else rows.limit(0)
+        if not self.spec.partitions:
+            return rows if (partitions is None or partitions) and rows.inputFiles() else rows.limit(0)
+        stored = self._stored_partitions(partitions)
+        return rows if partitions is None and stored else self.within(rows, stored)
 
-    def read(self, partitions: Sequence[Row] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Row] | None = None) -> DataFrame:
         """Like ``scan``, but only the declared columns."""
         return self.scan(partitions).select(*self.spec.columns)
 
+    def stream(self) -> DataFrame:
+        """The files of a table that is only ever appended to, as a stream. No file is too old."""
+        return self.spark.readStream.schema(self._schema).option("maxFileAge", "36500d").parquet(self.location)
+
+    def within(self, rows: DataFrame, partitions: Collection[Row]) -> DataFrame:
+        """Those of some stored or conformed rows that lie in the partitions."""
+        names = self.spec.partition_names
+        # A metastore can prune by the single columns. Their combination makes the choice exact.
+        wanted = {f"`{name}`": {partition[name] for partition in partitions} for name in names}
+        if len(names) > 1:
+            wanted[f"concat_ws('/', {', '.join(wanted)})"] = {"/".join(partition) for partition in partitions}
+        for expression, values in wanted.items() if partitions else ():
+            rows = rows.where(f"{expression} IN ({', '.join(map(_quoted, sorted(values)))})")
+        return rows if partitions else rows.limit(0)
+
     def highest(self, id_column: str) -> int:
-        """The highest id in a column, or 0 if the table is empty."""
-        return self.scan().agg(F.max(id_column)).first()[0] or 0
+        """The highest id in a column, or 0 if the table is empty. A serial key's is known without a scan."""
+        is_serial = self.spec.serial and (id_column,) == self.spec.key
+        if is_serial and (remembered := files.read_marker(self.spark, self._highest_marker)):
+            return int(remembered)
+        highest = self.scan().agg(F.max(id_column)).first()[0] or 0
+        if is_serial:
+            self._remember_highest(highest)
+        return highest
 
     def partitions_of(self, rows: DataFrame) -> list[Row]:
-        """The partitions that rows belong in. An unpartitioned table counts as one partition.
+        """The partitions that rows belong in, with their values as text. An unpartitioned table is one.
 
         The list grows with the calendar and the number of shards, not with the number of rows.
         """
         if not self.spec.partitions:
             return [] if rows.isEmpty() else [Row()]
-        return self._laid_out(rows).select(*self.spec.partition_names).distinct().collect()
+        folders, seen = self._laid_out(rows).select(F.struct(*self.spec.partition_names).alias("row")), Observation()
+        folders.observe(seen, self.partition_list(F.col("row")).alias("all")).write.save(format="noop", mode="append")
+        return listed_partitions(seen.get["all"])
+
+    def partition_list(self, row: Column, condition: Column | None = None) -> Column:
+        """An aggregate for ``listed_partitions``: the partitions of all rows, or of those that meet a condition."""
+        values = F.struct(*(row[name].cast("string").alias(name) for name in self.spec.partition_names))
+        return F.to_json(F.collect_set(values if condition is None else F.when(condition, values)))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give new rows the table's columns, types and defaults, and enforce its constraints.
@@ -82,50 +114,55 @@ class Table:
         typed = self._aligned(rows, *(name for name in rows.columns if name not in self.columns))
         return self._with_folders(typed.withColumns({name: self._guarded(name) for name in constrained}))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as they are, in files of even size."""
+    def append(self, rows: DataFrame) -> int:
+        """Add rows as they are, in files of even size, and return their number."""
         # Jobs with the same attempt id share a work folder, so this one would also commit the finished
         # tasks of an earlier append that was killed, and repeat their rows.
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._insert("INTO", self._packed(self._laid_out(rows)), own_attempt)
-
-    def replace(self, rows: DataFrame, keep_others: bool = False, pack: bool = True) -> None:
-        """Make these rows, which must not be read from this table, its content.
-
-        With ``keep_others``, partitions that get no rows stay as they are. ``pack=False`` saves a
-        shuffle for rows that each task reads from only a few partitions anyway.
-
-        The old rows stay until the new ones are computed. Only if whole partitions have to go is the
-        table emptied first, since no other kind of overwrite removes them.
+        seen, top = Observation(), F.max(self.spec.key[0] if self.spec.serial else F.lit(0))
+        counted = self._packed(self._laid_out(rows)).observe(seen, F.count("*").alias("rows"), top.alias("top"))
+        earlier = self._forget_highest()
+        self._insert("INTO", counted, own_attempt)
+        if earlier is not None:
+            self._remember_highest(max(earlier, seen.get["top"] or 0))
+        return seen.get["rows"]
+
+    def replace(self, rows: DataFrame, partitions: Collection[Row] | None = None, pack: bool = True) -> None:
+        """Make these rows, which must not be read from this table, its content or that of some partitions.
+
+        The rows are computed and written once, and the old ones stay until then. Partitions that got no
+        rows are emptied afterwards. ``pack=False`` saves a shuffle for rows that each task reads from
+        only a few partitions anyway.
         """
-        laid_out = self._laid_out(rows)
-        if self.spec.partitions:
-            mode = "dynamic" if keep_others or self._refills_all_partitions(rows) else "static"
-            self._overwrite(self._packed(laid_out) if pack else laid_out, mode)
-        elif self.scan().inputFiles():
-            self.rewrite(laid_out)
-        else:
-            self.append(rows)
-
-    def rewrite(self, rows: DataFrame, *metrics: Column) -> Row | None:
+        self._forget_highest()
+        if not self.spec.partitions:
+            self._replace_files(rows)
+            return
+        outdated, seen = self._stored_partitions(partitions), Observation()
+        laid_out = self._packed(self._laid_out(rows)) if pack else self._laid_out(rows)
+        written = self.partition_list(F.struct(*self.spec.partition_names)).alias("written")
+        self._overwrite(laid_out.observe(seen, written) if outdated else laid_out, "dynamic")
+        for partition in outdated and outdated.difference(listed_partitions(seen.get["written"])):
+            self._empty(partition)
+
+    def rewrite(self, rows: DataFrame) -> None:
         """Replace partitions with rows that may be computed from this same table, without ever losing one.
 
-        The rows are first saved beside the table. A marker then points to that copy until the table has
-        been overwritten from it, so if the process stops in between, the next writer repeats the
-        overwrite. Returns the ``metrics``: aggregates, which may use columns that the table lacks.
+        The rows are first saved beside the table, gathered by partition. A marker then points to that
+        copy until the table has been overwritten from it, so if the process stops in between, the next
+        writer repeats the overwrite.
         """
         scratch = Scratch(self.spark, self._side_folder)
         path = scratch.new_path()
         try:
-            rows.write.parquet(path)
-            measured = self.spark.read.schema(rows.schema).parquet(path).agg(*metrics).first() if metrics else None
+            self._packed(rows).write.parquet(path)
         except BaseException:
             scratch.discard()
             raise
+        self._forget_highest()
         files.write_marker(self.spark, self._pending_marker, path)
         self._overwrite_from(path)
         scratch.discard()
-        return measured
 
     def pending_rewrite(self) -> str:
         """The saved rows of a ``rewrite`` that is overwriting the table or was stopped at it, if any."""
@@ -142,6 +179,7 @@ class Table:
         layout = "/".join(["table", *self.spec.partition_names])
         if not files.exists(self.spark, self.location):
             files.write_marker(self.spark, self._layout_marker, layout)
+            self._remember_highest(0)
             files.make_folder(self.spark, self.location)
             return False
         stored_layout = files.read_marker(self.spark, self._layout_marker)
@@ -154,7 +192,7 @@ class Table:
     def _create(self) -> None:
         folders = ", ".join(self.spec.partition_names)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({schema_text(self.spec.stored_columns)}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._definitions(self.spec.stored_columns)}) USING parquet "
             + (f"PARTITIONED BY ({folders}) " if folders else "")
             + f"COMMENT {_quoted(self.spec.description)} LOCATION {_quoted(self.location)}"
         )
@@ -165,28 +203,65 @@ class Table:
         if self.location not in (found, unquote(found)):
             raise ValueError(f"{self.name} is already registered at {found}, not at {self.location}")
 
-    def _add_missing_columns(self) -> None:
-        present = set(self.spark.table(self.name).columns)
-        missing = {name: kind for name, kind in self.spec.stored_columns.items() if name not in present}
+    def _catch_up_with_declaration(self) -> None:
+        comments = {column.name: column.metadata.get("comment") for column in self.spark.table(self.name).schema}
+        missing = {name: kind for name, kind in self.spec.stored_columns.items() if name not in comments}
         if missing:
             log.info("adding %s to %s", ", ".join(missing), self.name)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({schema_text(missing)})")
-
-    def _refills_all_partitions(self, rows: DataFrame) -> bool:
-        stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
-        return bool(stored) and stored <= set(map(_folder_name, self.partitions_of(rows)))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({self._definitions(missing)})")
+        for name, meaning in self.spec.meanings.items():
+            if comments.get(name, meaning) != meaning and name not in self.spec.partition_names:
+                self.spark.sql(f"ALTER TABLE {self.name} ALTER COLUMN `{name}` COMMENT {_quoted(meaning)}")
+
+    def _definitions(self, columns: Mapping[str, str]) -> str:
+        comments = {name: f" COMMENT {_quoted(meaning)}" for name, meaning in self.spec.meanings.items()}
+        return ", ".join(f"`{name}` {sql_type}{comments.get(name, '')}" for name, sql_type in columns.items())
+
+    def _stored_partitions(self, among: Collection[Row] | None) -> set[Row]:
+        folders = (row.partition.split("/") for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        stored = {Row(**dict(map(unquote, level.split("=")) for level in levels)) for levels in folders}
+        return stored if among is None else stored.intersection(among)
+
+    def _forget_highest(self) -> int | None:
+        """Take the remembered id out of its marker, so that a write that is stopped leaves no wrong one."""
+        remembered = self.spec.serial and files.read_marker(self.spark, self._highest_marker)
+        self._remember_highest("")
+        return int(remembered) if remembered else None
+
+    def _remember_highest(self, highest: int | str) -> None:
+        if self.spec.serial:
+            files.write_marker(self.spark, self._highest_marker, str(highest))
+
+    def _replace_files(self, rows: DataFrame) -> None:
+        """Spark would empty an unpartitioned table before computing its rows, so they are written beside it."""
+        if not self.scan().inputFiles():
+            self.append(rows)
+            return
+        with Scratch(self.spark, self._side_folder) as scratch:
+            path = scratch.new_path()
+            self._laid_out(rows).write.parquet(path)
+            self._empty(Row())
+            files.move_matches(self.spark, path, "part-*", self.location)
+
+    def _empty(self, partition: Row) -> None:
+        names = self.spec.partition_names
+        values = ", ".join(f"`{name}` = {_quoted(partition[name])}" for name in names)
+        nothing = self._aligned(self.spark.range(0).select()).drop(*names)
+        self._insert("OVERWRITE", nothing, {"partitionOverwriteMode": "static"}, values and f"PARTITION ({values})")
+        if values:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
 
     def _overwrite_from(self, path: str) -> None:
-        self._overwrite(self._packed(self.spark.read.schema(self._schema).parquet(path)), "dynamic")
+        self._overwrite(self.spark.read.schema(self._schema).parquet(path), "dynamic")
         files.write_marker(self.spark, self._pending_marker, "")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         self._insert("OVERWRITE", rows, {"partitionOverwriteMode": mode})
 
-    def _insert(self, kind: str, rows: DataFrame, options: dict) -> None:
+    def _insert(self, kind: str, rows: DataFrame, options: dict, partition: str = "") -> None:
         """This is SQL because ``insertInto`` ignores options."""
         listed = ", ".join(f"'{name}' = '{value}'" for name, value in options.items())
-        rows.sparkSession.sql(f"INSERT {kind} {self.name} WITH ({listed}) TABLE {{rows}}", rows=rows)
+        rows.sparkSession.sql(f"INSERT {kind} {self.name} WITH ({listed}) {partition} TABLE {{rows}}", rows=rows)
 
     def _aligned(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns in its own order, since inserts go by position."""
@@ -220,8 +295,9 @@ class Table:
         return value
 
 
-def _folder_name(partition: Row) -> str:
-    return "/".join(f"{name}={value}" for name, value in partition.asDict().items())
+def listed_partitions(listed: str) -> list[Row]:
+    """The partitions in the value of a ``Table.partition_list``."""
+    return sorted(Row(**values) for values in json.loads(listed))
 
 
 def _quoted(text: str) -> str:

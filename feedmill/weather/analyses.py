@@ -1,13 +1,18 @@
 """Reports on the weather models: data quality, climate and time series."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmill.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_day
+from feedmill.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_day, utc_date
+from feedmill.functions.text import plain_decimal
 from feedmill.operators.ranking import first_per_key, latest_per_key
-from feedmill.operators.sequences import find_runs, trailing_sums, with_neighbours
+from feedmill.operators.sequences import find_runs, resample, trailing_sums, with_neighbours
 from feedmill.operators.skew import salted_join
 from feedmill.scratch import Scratch
+from feedmill.settings import Feeds
+from feedmill.sources.requests import forecast_url
 from feedmill.weather.forecasts import hourly_rows
 from feedmill.weather.models import DELTAS
 from feedmill.weather.tables import PLACE
@@ -72,6 +77,34 @@ def hour_gaps(hourly: DataFrame) -> DataFrame:
     )
 
 
+def backfill_runs(hourly: DataFrame, feeds: Feeds = Feeds(), run_date: date | None = None) -> DataFrame:
+    """For each place with gaps, the settings and request of the one run that would fill them all.
+
+    A run reaches back whole days from its date, which is today in UTC unless given.
+    """
+    first_missing = F.timestamp_micros(F.unix_micros(F.min("last_before")) + MICROS_PER_HOUR)
+    places = (
+        hour_gaps(hourly)
+        .groupBy(*PLACE)
+        .agg(
+            F.count("*").alias("gaps"),
+            F.sum("missing_hours").alias("missing_hours"),
+            first_missing.alias("first_missing"),
+        )
+    )
+    today = F.lit(run_date) if run_date else utc_date(F.now())
+    past_days = F.greatest(F.datediff(today, utc_date("first_missing")), F.lit(0))
+    typed = {f"{name}_setting": plain_decimal(F.col(name)) for name in PLACE}
+    return places.withColumns({"past_days": past_days, **typed, "url": forecast_url(*typed.values(), past_days, feeds)})
+
+
+def resampled_hours(hourly: DataFrame, max_gap_hours: int = 6) -> DataFrame:
+    """Each place's hours without a break, with short holes in temperature, humidity and wind interpolated."""
+    measures = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m")
+    series = resample(hourly, PLACE, "observed_at", measures, MICROS_PER_HOUR, max_gap_hours * MICROS_PER_HOUR)
+    return series.withColumnRenamed("filled", "filled_measures")
+
+
 def temperature_spikes(hourly: DataFrame, jump: float = 10.0) -> DataFrame:
     """The hours that are more than ``jump`` degrees above, or below, both neighbouring hours."""
     readings = hourly.select(*PLACE, "observed_at", "temperature_2m").where(F.col("temperature_2m").isNotNull())
@@ -141,7 +174,9 @@ def with_true_instants(hourly: DataFrame) -> DataFrame:
     A reading that occurred twice takes the earlier instant, and a skipped one the earlier offset.
     """
     known = ", ".join(f"'{zone}'" for zone in _zone_names(hourly.sparkSession))
-    utc_time = F.to_utc_timestamp("observed_at", F.when(F.expr(f"timezone IN ({known})"), F.col("timezone")))
+    # The JVM knows this one zone only by its other name.
+    zone = F.expr(f"CASE WHEN timezone IN ({known}) THEN timezone WHEN timezone = 'ROC' THEN 'Asia/Taipei' END")
+    utc_time = F.to_utc_timestamp("observed_at", zone)
     return hourly.select(
         *PLACE, F.col("observed_at").alias("local_time"), "timezone", utc_time.alias("utc_time"), "temperature_2m"
     )
@@ -150,5 +185,6 @@ def with_true_instants(hourly: DataFrame) -> DataFrame:
 def _zone_names(spark: SparkSession) -> list[str]:
     """The IANA zones that Spark can convert from. It fails on any other name instead of giving null."""
     listed = spark.sql("SELECT java_method('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]
+    names = sorted(name for name in listed.strip("[]").split(", ") if not name.startswith("SystemV/"))
     # These IANA names are missing from the JVM's list, but it understands them.
-    return [*sorted(listed.strip("[]").split(", ")), "EST", "MST", "HST", "GMT+0", "GMT-0"]
+    return [*names, "EST", "MST", "HST", "GMT+0", "GMT-0"]

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmill.functions.clock import clock_time, utc_date
-from feedmill.functions.documents import as_type, is_object, is_present, is_true, parse_as
-from feedmill.functions.text import is_number
+from feedmill.functions.documents import as_text, as_type, is_object, parse_as
 from feedmill.operators.frames import evaluate_once
 from feedmill.sources.responses import answered, usable_body
 from feedmill.sources.tables import FORECAST
@@ -77,35 +76,18 @@ def _rows(forecasts: DataFrame, block: str) -> DataFrame:
 
 
 def _with_document(forecasts: DataFrame) -> DataFrame:
-    """Add the parsed ``document``, and whether all of its arrays are ``well_typed``.
-
-    Reading measures straight as numbers is several times faster than by way of text, but one quoted
-    number defeats it. So only the bodies that fail that way are read again, with measures as text.
-    """
-    plain, quoted = F.col("plain"), F.col("quoted")
-    once = evaluate_once(forecasts, plain=parse_as(usable_body(), _body_schema("double")))
-    twice = evaluate_once(once, quoted=F.when(~plain.conforms, parse_as(usable_body(), _body_schema("string"))))
-
-    texts = F.flatten(F.array_compact(F.array(*(f"quoted.value.{block}.{name}" for block, name in _MEASURES))))
-    all_numbers = ~is_true(F.exists(texts, lambda text: ~is_number(text)))
-    return evaluate_once(
-        twice,
-        document=F.when(plain.conforms, plain.value).otherwise(quoted.value.try_cast(_body_schema("double"))),
-        well_typed=plain.conforms | (quoted.conforms & all_numbers),
-    )
-
-
-def _body_schema(measure_type: str) -> str:
-    members = [f"{name}: variant" for name in LOCATION]
+    """Add the parsed ``document``, and whether all of its blocks and arrays are ``well_typed``."""
+    members = [f"{name}: string" for name in LOCATION]
     for block, measures in _BLOCKS.items():
-        arrays = ", ".join(f"{name}: array<{measure_type}>" for name in measures)
+        arrays = ", ".join(f"{name}: array<double>" for name in measures)
         members.append(f"{block}: struct<time: array<string>, {arrays}>")
-    return f"struct<{', '.join(members)}>"
+    parsed = evaluate_once(forecasts, parsed=parse_as(usable_body(), f"struct<{', '.join(members)}>"))
+    return parsed.withColumns({"document": F.col("parsed.value"), "well_typed": F.col("parsed.conforms")})
 
 
 def _zipped(block: str) -> Column:
     """A block's rows. Zipping pads an empty array with nulls, which is what an absent measure means."""
-    readers = {"timestamp": clock_time, "int": _rounded}
+    readers = {"timestamp": lambda value: clock_time(as_text(value)), "int": _rounded}
     arrays = []
     for name, sql_type in {"time": "timestamp", **_BLOCKS[block]}.items():
         values = F.expr(f"coalesce(document.{block}.{name}, array())")
@@ -130,7 +112,7 @@ def _verdict() -> Column:
     )
     bad_values = [
         ~well_typed,
-        *(is_present(F.col(f"document.{name}")) & F.isnull(name) for name in LOCATION),
+        *(F.isnotnull(f"document.{name}") & F.isnull(name) for name in LOCATION),
         *(_coordinate(name).isNull() for name in PLACE),
         *(F.exists(f"{block}.time", F.isnull) for block in _BLOCKS),
         F.exists("document.hourly.weather_code", lambda code: code.isNotNull() & _rounded(code).isNull()),

@@ -4,13 +4,13 @@ Those that write take ``settings`` for the warehouse, its namespaces and its tab
 settings they work in a new sandbox. ``data_dir`` is only ever read.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmill.plans import build, weather
 from feedmill.plans.adoption import open_with_copies
-from feedmill.scratch import Scratch
+from feedmill.scratch import Scratch, with_scratch
 from feedmill.settings import Settings
 from feedmill.sources.snapshot import Snapshot
 from feedmill.warehouse import merge, open_warehouse
@@ -88,7 +88,7 @@ def weather_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of earlier temperature forecasts against the newest one, by days of lead."""
-    return analyses.forecast_drift(_forecasts(spark, data_dir), Scratch(spark))
+    return with_scratch(analyses.forecast_drift, _forecasts(spark, data_dir))
 
 
 def weather_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +96,16 @@ def weather_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.hour_gaps(_hourly(spark, data_dir))
 
 
+def weather_backfill_runs(spark: SparkSession, data_dir: str, run_date: date = date(2025, 1, 11)) -> DataFrame:
+    """For each place with holes, the settings of the one run on ``run_date`` that would fill them all."""
+    return analyses.backfill_runs(_hourly(spark, data_dir), run_date=run_date)
+
+
+def weather_hourly_resample(spark: SparkSession, data_dir: str, max_gap_hours: int = 6) -> DataFrame:
+    """Each place's unbroken hourly series, with short holes interpolated and marked."""
+    return analyses.resampled_hours(_hourly(spark, data_dir), max_gap_hours)
+
+
 def weather_temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly temperatures that jump away from both neighbouring hours."""
     return analyses.temperature_spikes(_hourly(spark, data_dir))
@@ -124,7 +134,7 @@ def weather_hourly_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place with hours or days, and the region of nearby places that it belongs to."""
     hourly, daily = _hourly(spark, data_dir), _daily(spark, data_dir)
-    return regions(hourly.select(*tables.PLACE).union(daily.select(*tables.PLACE)), Scratch(spark))
+    return with_scratch(regions, hourly.select(*tables.PLACE).union(daily.select(*tables.PLACE)))
 
 
 def apparent_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:

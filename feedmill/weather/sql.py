@@ -160,6 +160,37 @@ FROM (
 WHERE missing_hours > 0
 """
 
+# The digits of the coordinates in the settings and the request are left to the job, so they are not stated here.
+BACKFILL_SPANS = f"""
+SELECT latitude, longitude, count(*) AS gaps, sum(missing_hours)::BIGINT AS missing_hours,
+    min(last_before) + INTERVAL 1 HOUR AS first_missing,
+    greatest(DATE '2025-01-11' - (first_missing AT TIME ZONE 'UTC')::DATE, 0)::INTEGER AS past_days
+FROM ({HOUR_GAPS}) GROUP BY latitude, longitude
+"""
+
+
+def _interpolated(name: str) -> str:
+    known_at = f"if({name} IS NULL, NULL, epoch_us(time))"
+    t0, v0, t1, v1 = (f"last({part} IGNORE NULLS) OVER {side}" for side in ("up", "down") for part in (known_at, name))
+    line = f"{v0} + ({v1} - {v0}) * (epoch_us(time) - {t0}) / ({t1} - {t0})"
+    return f"CASE WHEN {name} IS NULL AND {t1} - {t0} <= 6 * 3600e6 THEN {line} END"
+
+
+_RESAMPLED = ("temperature_2m", "relative_humidity_2m", "wind_speed_10m")
+RESAMPLED_HOURS = f"""
+WITH grid AS (
+    SELECT latitude, longitude, to_timestamp(3600 * unnest(
+        generate_series(ceil(epoch(min(time)) / 3600)::BIGINT, floor(epoch(max(time)) / 3600)::BIGINT))) AS time
+    FROM weather_hourly GROUP BY latitude, longitude)
+SELECT latitude, longitude, time AS observed_at,
+    {", ".join(f"coalesce({name}, {_interpolated(name)}) AS {name}" for name in _RESAMPLED)},
+    inserted_at IS NOT NULL AS stored,
+    {" + ".join(f"({_interpolated(name)} IS NOT NULL)::INTEGER" for name in _RESAMPLED)} AS filled_measures
+FROM weather_hourly FULL JOIN grid USING (latitude, longitude, time)
+WINDOW up AS (PARTITION BY latitude, longitude ORDER BY time),
+    down AS (PARTITION BY latitude, longitude ORDER BY time DESC)
+"""
+
 TEMPERATURE_SPIKES = """
 SELECT *, CASE
     WHEN temperature_2m - previous_temperature > 10 AND temperature_2m - next_temperature > 10 THEN 'high'

@@ -69,6 +69,36 @@ REJECTED_FORECASTS = TableSpec(
     key=("response_id",),
 )
 
+_MEANINGS = {
+    "observed_at": "The hour on the local clock of the place, labelled UTC.",
+    "observed_date": "The local calendar day.",
+    "latitude": "Latitude of the place, in degrees north.",
+    "longitude": "Longitude of the place, in degrees east.",
+    "elevation": "Height of the place above sea level, in metres.",
+    "timezone": "IANA name of the time zone of the place.",
+    "timezone_abbreviation": "Short name of the time zone of the place.",
+    "temperature_2m": "Air temperature two metres above ground, in °C.",
+    "apparent_temperature": "Felt temperature, in °C.",
+    "relative_humidity_2m": "Relative humidity two metres above ground, in percent.",
+    "precipitation": "Rain and melted snow of the hour, in mm.",
+    "wind_speed_10m": "Wind speed ten metres above ground, in km/h.",
+    "weather_code": "Numeric code for the kind of weather in the hour.",
+    "temperature_2m_max": "Highest temperature of the day as the feed reported it, in °C.",
+    "temperature_2m_min": "Lowest temperature of the day as the feed reported it, in °C.",
+    "precipitation_sum": "Precipitation of the day as the feed reported it, in mm.",
+    "temperature_2m_min_from_hourly": "Lowest hourly temperature of the day, in °C.",
+    "temperature_2m_max_from_hourly": "Highest hourly temperature of the day, in °C.",
+    "precipitation_sum_from_hourly": "Total hourly precipitation of the day, in mm; unknown hours count as dry.",
+    "temperature_2m_avg_from_hourly": "Mean hourly temperature of the day, in °C.",
+    "apparent_temperature_avg_from_hourly": "Mean hourly felt temperature of the day, in °C.",
+    "relative_humidity_avg_from_hourly": "Mean hourly relative humidity of the day, in percent.",
+    "wind_speed_10m_avg_from_hourly": "Mean hourly wind speed of the day, in km/h.",
+    "hourly_samples": "Number of hours that are stored for the day.",
+    "delta_max_temp": "Reported minus recomputed highest temperature, in °C.",
+    "delta_min_temp": "Reported minus recomputed lowest temperature, in °C.",
+    "delta_precipitation_sum": "Reported minus recomputed precipitation, in mm.",
+}
+
 HOURLY_MODEL = TableSpec(
     MODELS,
     "weather_hourly_model",
@@ -77,6 +107,7 @@ HOURLY_MODEL = TableSpec(
     key=("observed_at", *PLACE),
     entity=PLACE,
     partitions=by_month_of_date("observed_date"),
+    meanings=_MEANINGS,
     checks=not_null("observed_at", "observed_date", *PLACE),
 )
 
@@ -88,6 +119,7 @@ DAILY_MODEL = TableSpec(
     key=PLACE_DAY,
     entity=PLACE,
     partitions=by_month_of_date("observed_date"),
+    meanings=_MEANINGS,
     checks=not_null(*PLACE_DAY),
 )
 
@@ -111,6 +143,7 @@ DAILY_FROM_HOURLY = TableSpec(
     key=PLACE_DAY,
     entity=PLACE,
     partitions=by_month_of_date("observed_date"),
+    meanings=_MEANINGS,
     checks=not_null("observed_date", "hourly_samples"),
 )
 
@@ -136,5 +169,6 @@ DAILY_QUALITY = TableSpec(
     key=PLACE_DAY,
     entity=PLACE,
     partitions=by_month_of_date("observed_date"),
+    meanings=_MEANINGS,
     checks=not_null("observed_date"),
 )

@@ -7,17 +7,18 @@ import pytest
 from feedmill import cli
 from feedmill.games import sql as games_sql
 from feedmill.games.tables import APP_SNAPSHOTS, FOCUS_GAMES_MONTHLY
-from feedmill.plans import reports
+from feedmill.plans import intake, reports
 from feedmill.settings import Settings
 from feedmill.sources.landing import Landing
 from feedmill.sources.snapshot import Snapshot
-from feedmill.sources.tables import RESPONSES
+from feedmill.sources.tables import FORECAST, RESPONSES, RUNS
 from feedmill.streaming import sql as streaming_sql
 from feedmill.streaming.monitors import APP_STATE
 from feedmill.warehouse import Warehouse
+from feedmill.weather import forecasts
 from feedmill.weather import sql as weather_sql
-from feedmill.weather.tables import DAILY_QUALITY
-from tests.support import assert_matches_sql, column
+from feedmill.weather.tables import DAILY, DAILY_QUALITY
+from tests.support import assert_matches_sql, at, column, frame, responses
 
 
 @pytest.fixture
@@ -77,6 +78,27 @@ def test_from_landed_files_to_models_and_every_report(spark, feedmill, deployed,
     assert [name for name in reports.REPORTS if spark.table(f"{namespace}.{name}").isEmpty()] == []
 
 
+def test_a_failed_fetch_sets_the_exit_status(feedmill, config, capsys):
+    config.write_text(config.read_text() + '[feeds]\nforecast_url = "nowhere"\n')
+    assert feedmill("fetch", "--domains", "weather") == cli.RUNS_FAILED
+    assert "FAILED weather run 1: http_error" in capsys.readouterr().out
+
+
+def test_ingest_reports_failed_runs_and_parses_each_archived_response_once(
+    spark, feedmill, deployed, monkeypatch, capsys
+):
+    good = {"latitude": 1, "longitude": 2, "daily": {"time": ["2025-01-01"]}}
+    deployed.table(RUNS).append(frame(spark, RUNS.schema, [(number, "weather", at("2025-01-01")) for number in (1, 2)]))
+    intake.archive(deployed, responses(spark, FORECAST, {"body": good}, {"run_id": 2, "body": "{"}))
+
+    assert feedmill("ingest", "--domains", "weather") == cli.RUNS_FAILED
+    assert capsys.readouterr().out == "FAILED weather run 2: bad_json\n"
+    assert deployed.read(DAILY).count() == 1
+
+    monkeypatch.delattr(forecasts, "parse_forecasts")
+    assert feedmill("ingest", "--domains", "weather") == 0
+
+
 def test_watching_catches_up_with_a_landing_folder(spark, feedmill, deployed, data_root, tmp_path):
     folder, landing = data_root / "sf0.001", tmp_path / "landing"
     assert feedmill("watch", "app-state", landing) == 0

@@ -20,7 +20,14 @@ QUERIES = {
     if not name.startswith("_") and function.__module__ == module.__name__
     if "data_dir" in inspect.signature(function).parameters
 }
-ROWS_OF_FIXED_REPORTS = {"games_ingest": 4, "build_all_models": 14, "check_suite": 46, "approx_table_profile": 27}
+ROWS_OF_FIXED_REPORTS = {
+    "games_ingest": 4,
+    "build_all_models": 14,
+    "model_dictionary": 144,
+    "check_suite": 46,
+    "stream_model_checks": 45,
+    "approx_table_profile": 27,
+}
 
 
 @pytest.fixture(scope="module")

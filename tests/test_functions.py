@@ -43,6 +43,7 @@ def test_clock_times_are_labelled_utc_and_never_shifted(spark):
         "2025-01-03T14:00+09:00": at("2025-01-03T14:00"),
     }
     unreadable = ["2025", "2025-02-30T00:00", "2025-01-03T25:00", "2025-01-03Tnoon", "0000-01-01", "now", "", None]
+    unreadable += ["2025-01-01T00:00+99:99", "2025-01-01T00:00-0560"]
     assert_maps(spark, clock.clock_time, readable | dict.fromkeys(unreadable))
 
 
@@ -88,13 +89,38 @@ def test_json_scalars_keep_their_types(spark):
     assert_maps(spark, read_as("double"), {"52.52": 52.52, '"5e-4"': 0.0005, "true": None, '"north"': None})
 
 
-def test_json_that_is_nested_too_deeply_is_refused(spark):
+def test_a_body_cannot_close_the_envelope_that_it_is_read_in(spark):
     # Hostile bodies, made up for the test.
-    depths = {documents.MAX_DEPTH: True, documents.MAX_DEPTH + 1: False, 990: False}
-    cases = {'{"a":' * depth + "1" + "}" * depth: accepted for depth, accepted in depths.items()}
-    cases[json.dumps({"a": [[1]] * 500, "b": "[" * 500})] = True
-    assert_maps(spark, lambda body: F.schema_of_variant(documents.parse_json(body)).isNotNull(), cases)
-    assert_maps(spark, lambda body: documents.parse_as(body, "struct<a: variant>")["conforms"], cases)
+    tails = ['],"x":[1', ',"end of document"', '],"end":[]}}', ']},"x":{"text":[{}', '],"text":[{}', "]}} ", ',"', "\\"]
+    cases = {'{"a":1}' + tail: False for tail in tails} | {'{"a":1}': True}
+    assert_maps(spark, documents.is_json, cases)
+    assert_maps(spark, lambda body: documents.parse_as(body, "struct<a: string>")["conforms"], cases)
+
+
+def test_members_that_nothing_reads_may_be_nested_to_any_depth(spark):
+    # Deep bodies, made up for the test.
+    bodies = [f'{{"x":{"[" * depth}{"]" * depth},"a":7}}' for depth in (201, 990, 1001, 50_000)]
+    assert_maps(spark, documents.is_json, dict.fromkeys(bodies, True))
+    assert_maps(spark, lambda body: documents.parse_as(body, "struct<a: int>")["value"]["a"], dict.fromkeys(bodies, 7))
+
+
+def test_the_last_of_repeated_members_counts(spark):
+    cases = {'{"a":[1],"a":[2]}': 2, '{"a":"text","a":[3]}': 3, '{"a":[4],"a":null}': None, '{"x":1,"x":2,"a":[5]}': 5}
+    assert_maps(spark, lambda body: documents.parse_as(body, "struct<a: array<int>>")["value"]["a"][0], cases)
+
+
+_JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('a"\\[{é\n'),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('k"\\', max_size=2), inner, max_size=3),
+)
+
+
+@settings(max_examples=5, deadline=None, database=None)
+@given(st.lists(_JSON_VALUES, min_size=20, max_size=40))
+def test_any_value_survives_reading_and_writing(spark, values):
+    bodies = frame(spark, "id int, body string", enumerate(map(json.dumps, values)))
+    written = rows(bodies.select("id", documents.as_json(documents.parse_json(F.col("body")))))
+    assert [json.loads(body) for _, body in written] == values
 
 
 @settings(max_examples=10, deadline=None, database=None)

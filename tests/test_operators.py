@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedmill.operators import nearest
 from feedmill.operators.clustering import k_means
 from feedmill.operators.components import connected_components
 from feedmill.operators.frames import literal_rows
@@ -127,3 +128,11 @@ def test_k_means_makes_no_more_groups_than_there_are_distinct_points(spark):
     _, labels, distances = clustered(spark, [(1.0, 1.0)] * 4 + [(-2.0, 0.5)], 6)
     assert sorted(np.bincount(labels)) == [1, 4]
     assert not distances.any()
+
+
+def test_nearest_neighbours_stay_exact_when_cells_are_split_twice_and_visited_in_lanes(spark, scratch, monkeypatch):
+    monkeypatch.setattr(nearest, "_POINTS_PER_CELL", 8)
+    monkeypatch.setattr(nearest, "_VISITORS_PER_LANE", 100)
+    points = {number: (number * 37 % 101, number * 11 % 23) for number in range(600)}
+    table = frame(spark, "id bigint, a int, b int", [(number, *point) for number, point in points.items()])
+    assert rows(nearest_neighbours(table, "id", ["a", "b"], 2, scratch)) == nearest_others(points, 2)

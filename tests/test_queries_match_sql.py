@@ -8,6 +8,7 @@ from feedmill.customers import queries as customers
 from feedmill.customers import sql as customers_sql
 from feedmill.games import queries as games
 from feedmill.games import sql as games_sql
+from feedmill.plans import sql as plans_sql
 from feedmill.quality import queries as quality
 from feedmill.quality import sql as quality_sql
 from feedmill.sources import queries as sources
@@ -25,7 +26,8 @@ STATEMENTS = {
     sources.listing_requests: sources_sql.LISTING_REQUESTS,
     sources.listing_fanout: sources_sql.DETAIL_REQUESTS,
     sources.fetch_retry_outcome: sources_sql.RETRY_OUTCOMES,
-    sources.run_summary: sources_sql.RUN_SUMMARY,
+    sources.run_summary: plans_sql.RUN_SUMMARY,
+    sources.ingest_all_domains: plans_sql.RUN_OUTCOMES,
     sources.land_responses: sources_sql.DAILY_VOLUME,
     weather.weather_ingest: weather_sql.HOURLY_AFTER_LOAD,
     weather.weather_ingest_daily: weather_sql.DAILY_AFTER_LOAD,
@@ -40,6 +42,7 @@ STATEMENTS = {
     weather.weather_quality_scorecard: weather_sql.QUALITY_SCORECARD,
     weather.forecast_drift: weather_sql.FORECAST_DRIFT,
     weather.weather_hour_gaps: weather_sql.HOUR_GAPS,
+    weather.weather_hourly_resample: weather_sql.RESAMPLED_HOURS,
     weather.weather_temperature_spikes: weather_sql.TEMPERATURE_SPIKES,
     weather.weather_monthly_climate: weather_sql.MONTHLY_CLIMATE,
     weather.weather_rolling_day: weather_sql.ROLLING_DAY,
@@ -67,6 +70,7 @@ STATEMENTS = {
     games.player_hourly_profile: games_sql.HOURLY_PROFILE,
     games.price_history: games_sql.PRICE_PERIODS,
     games.last_good_details: games_sql.LAST_GOOD_DETAILS,
+    games.catalogue_changes: games_sql.CATALOGUE_CHANGES,
     games.source_health_daily: games_sql.SOURCE_HEALTH,
     games.fetch_outages: games_sql.OUTAGES,
     games.app_freshness: games_sql.FRESHNESS,
@@ -96,6 +100,8 @@ STATEMENTS = {
     streaming.stream_weather_refresh: weather_sql.DAILY_FROM_HOURLY_AFTER_LOAD,
     streaming.stream_games_refresh: games_sql.MONTHLY_PLAYERS_AFTER_LOAD,
     streaming.stream_creatures_refresh: creatures_sql.SUMMARY_AFTER_LOAD,
+    streaming.stream_model_checks: quality_sql.CHECK_REPORT_AFTER_LOAD,
+    streaming.stream_games_readiness: streaming_sql.GAME_RUN_STATES,
     streaming.stream_fetch_log: streaming_sql.LOG_TOTALS,
     streaming.stream_failure_alerts: streaming_sql.FAILURE_ALERTS,
     streaming.stream_latest_app_state: streaming_sql.APP_STATE,

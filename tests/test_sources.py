@@ -91,7 +91,7 @@ def flaky_feeds():
 
 
 def test_fetching_retries_only_creatures_and_lands_every_attempt_once(spark, warehouse):
-    policy, feeds = FetchPolicy(tasks=2, backoff_seconds=0.05, user_agent="tests"), Feeds(target_app_ids=[7])
+    policy, feeds = FetchPolicy(max_in_flight=20, backoff_seconds=0.05, user_agent="tests"), Feeds(target_app_ids=[7])
     warehouse = Warehouse(spark, replace(warehouse.settings, fetch=policy, feeds=feeds))
     triggered = intake.trigger_runs(warehouse, list(tables.DOMAIN_SOURCES))
     fetched = intake.fetch_runs(warehouse, triggered, flaky_feeds())

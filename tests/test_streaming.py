@@ -10,16 +10,16 @@ from feedmill.creatures.tables import SUMMARY
 from feedmill.games import sql as games_sql
 from feedmill.games import tables as game_tables
 from feedmill.games.audit import log_totals
-from feedmill.plans import creatures, weather
+from feedmill.plans import build, creatures, games, weather
 from feedmill.plans.adoption import adopt
 from feedmill.sources.landing import Landing
 from feedmill.sources.snapshot import Snapshot
-from feedmill.sources.tables import RESPONSES
-from feedmill.streaming import monitors, refresh, runner
+from feedmill.sources.tables import DOMAIN_SOURCES, RESPONSES, RUNS, STORE_DETAILS
+from feedmill.streaming import monitors, readiness, refresh, runner
 from feedmill.streaming import sql as streaming_sql
 from feedmill.weather import sql as weather_sql
 from feedmill.weather import tables as weather_tables
-from tests.support import Stopped, assert_matches_sql, at, frame, rows
+from tests.support import Stopped, assert_matches_sql, at, frame, responses, rows
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
 
         return runner.start(target, name, stream, handle_then_stop, *args, **kwargs)
 
-    for module in (refresh, monitors):
+    for module in (refresh, monitors, readiness):
         monkeypatch.setattr(module, "start", start_unreliably)
 
     def land_and_watch(watch, spec, arrivals):
@@ -51,7 +51,8 @@ def feed(spark, warehouse, tmp_path, monkeypatch):
             try:
                 watch(warehouse, landing.stream()).awaitTermination()
             except StreamingQueryException as error:
-                assert "Stopped" in str(error)
+                if "Stopped" not in str(error):
+                    raise
                 watch(warehouse, landing.stream()).awaitTermination()
 
     yield land_and_watch
@@ -130,6 +131,51 @@ def test_late_successes_withdraw_alerts(spark, warehouse, feed):
     assert rows(remaining) == [("s", at("2024-11-03T06:00"), at("2024-11-03T12:00"), 3, 3)]
 
 
+def test_alerts_span_the_turn_of_a_year(spark, warehouse, feed):
+    def failures(time, count):
+        failure = {"source": "s", "ok": False, "fetched_at": at(time)}
+        return frame(spark, game_tables.FETCH_LOG.schema, [failure] * count)
+
+    arrivals = [failures("2024-12-31T21:00", 1), failures("2025-01-01T02:00", 2)]
+    feed(monitors.watch_failures, game_tables.FETCH_LOG, arrivals)
+    assert rows(warehouse.read(monitors.FAILURE_ALERTS), "window_start", "failures") == [(at("2024-12-31T21:00"), 3)]
+
+
+@pytest.mark.parametrize("shards", [64])
+def test_each_arrival_is_checked_and_a_failed_fetch_empties_its_shard(spark, warehouse, feed):
+    nameless = {"appid": 10, "body": {"10": {"success": True, "data": {}}}}
+    chart = {"appid": 10, "source": "steamcharts_chart_data", "body": [[0, 5]]}
+    landed = responses(spark, STORE_DETAILS, nameless, chart, {"appid": 10, "status_code": 503})
+    models = (game_tables.CATALOGUE, game_tables.FOCUS_GAMES, game_tables.FOCUS_GAMES_MONTHLY)
+
+    def after(arrival):
+        feed(refresh.watch_games, RESPONSES, [landed.where(arrival)])
+        failed = warehouse.read(build.CHECK_RESULTS).where("NOT passed")
+        return [warehouse.read(spec).count() for spec in (*models, game_tables.FETCH_LOG)], rows(failed, "column_name")
+
+    assert after("response_id < 3") == ([1, 1, 1, 2], [("app_name",)])
+    assert after("response_id = 3") == ([0, 0, 0, 3], [])
+
+
+def test_a_run_is_ready_only_once_its_last_response_is_logged(spark, warehouse, feed, monkeypatch):
+    run = {"run_id": 1, "domain": "games", "started_at": at("2025-01-01"), "target_app_ids": "7"}
+    warehouse.table(RUNS).append(frame(spark, RUNS.schema, [run]))
+    landed = responses(spark, "", *({"appid": 7, "source": source} for source in DOMAIN_SOURCES["games"]))
+
+    def refuse(*_):
+        raise OSError("the log cannot be written")
+
+    feed(readiness.watch_game_runs, RESPONSES, [landed.where("response_id < 3")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="log cannot be written"):
+        patch.setattr(games, "_append_log", refuse)
+        feed(readiness.watch_game_runs, RESPONSES, [landed])
+    assert rows(warehouse.read(readiness.RUN_STATES)) == [(1, 3, 2, "waiting", None)]
+
+    feed(readiness.watch_game_runs, RESPONSES, [landed.limit(0)])
+    assert rows(warehouse.read(readiness.RUN_STATES)) == [(1, 3, 3, "ready", at("2025-01-05"))]
+    assert warehouse.read(game_tables.FETCH_LOG).count() == 3
+
+
 def one_reading(spark, players):
     record = ("steamcharts", 1, at(f"2024-01-01T0{players}:00"), players, at("2025-01-01"))
     return frame(spark, game_tables.PLAYER_COUNTS.schema, [record])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feedmill.scratch import Scratch
 from feedmill.settings import Settings
-from feedmill.warehouse import LoadUnfinished, Table, TableSpec, Warehouse, by_month, merge
+from feedmill.warehouse import LoadUnfinished, Table, TableSpec, Warehouse, by_month, merge, work_items
 from tests.support import Stopped, at, column, frame, rows
 
 JANUARY, FEBRUARY, MARCH = at("2024-01-31T23:59:59.999999"), at("2024-02-01"), at("2024-03-15")
@@ -76,6 +76,49 @@ def test_ranked_merges_do_not_depend_on_the_order_of_batches(table, batch, write
     assert rows(table.read(), "id", "note") == list(enumerate(expected, start=1))
 
 
+def test_new_keys_and_replayed_rows_rewrite_no_file(table, batch):
+    before = data_files(table)
+    results = [merge.upsert(table, batch((1, JANUARY, "old"), (3, JANUARY, "new")))]
+    grown = data_files(table)
+    results.append(merge.upsert(table, batch((1, JANUARY, "old"), (3, JANUARY, "new"))))
+
+    assert before < grown == data_files(table)
+    assert [(merged.inserted, merged.matched) for merged in results] == [(1, 1), (0, 2)]
+
+
+def test_the_highest_serial_id_needs_a_scan_only_after_a_stopped_append(warehouse, batch, monkeypatch):
+    log, insert = warehouse.table(replace(READINGS, key=("id",), serial=True)), Table._insert
+    for records in ([(70, JANUARY)], [(5, MARCH)], []):
+        log.append(batch(*records))
+    with monkeypatch.context() as patch:
+        patch.delattr(Table, "scan")
+        assert log.highest("id") == 70
+
+    def insert_and_stop(*arguments):
+        insert(*arguments)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "_insert", insert_and_stop)
+        log.append(batch((90, MARCH)))
+    assert log.highest("id") == 90
+
+
+def test_a_given_partition_that_gets_no_rows_is_emptied(warehouse, batch):
+    warehouse.publish(READINGS, batch((1, JANUARY), (2, FEBRUARY), (3, MARCH)))
+    touched = warehouse.table(READINGS).partitions_of(batch((1, JANUARY), (2, FEBRUARY)))
+    warehouse.publish(READINGS, batch((4, FEBRUARY)), touched)
+    assert column(Warehouse(warehouse.spark, warehouse.settings).read(READINGS), "id") == [3, 4]
+
+
+def test_descriptions_reach_an_existing_table_and_survive_rebuilds(warehouse, table, batch):
+    described = replace(table.spec, meanings={"note": "What's noted."})
+    for number in (5, 6):
+        published = warehouse.publish(described, batch((number, MARCH)))
+        assert column(published, "id") == [number]
+        assert published.schema["note"].metadata["comment"] == "What's noted."
+
+
 def test_upsert_rewrites_only_the_months_that_it_touches(warehouse, batch):
     table = warehouse.table(READINGS)
     table.append(batch((1, JANUARY, "old"), (2, FEBRUARY, "old")))
@@ -106,6 +149,7 @@ def test_months_at_both_ends_of_the_calendar_can_be_merged(warehouse, batch):
 
 def test_a_stop_during_an_upsert_loses_no_row(warehouse, table, batch, monkeypatch):
     overwrite = Table._overwrite
+    table.append(batch((3, FEBRUARY, "old")))
 
     def empty_the_table_and_stop(self, new_rows, _mode):
         overwrite(self, new_rows.limit(0), "static")
@@ -238,14 +282,22 @@ def test_names_cannot_reach_outside_their_folder(spark, warehouse, name):
         Warehouse(spark, replace(warehouse.settings, tables={"readings": name})).table(READINGS)
 
 
-def test_a_namespace_is_ready_only_after_a_whole_load(warehouse):
+def test_a_namespace_is_ready_only_after_the_whole_of_a_stopped_load(spark, warehouse):
+    other = replace(READINGS, name="other")
+
+    def loading(ids, *into):
+        return warehouse.loading("raw", work_items(frame(spark, "id bigint", zip(ids)), into))
+
     assert warehouse.load_state("raw") is None
-    with pytest.raises(Stopped), warehouse.loading("raw"):
+    with pytest.raises(Stopped), loading([1, 2], READINGS, other):
         raise Stopped
-    with pytest.raises(LoadUnfinished):
-        warehouse.require_settled("raw")
+    for ids, into in (([], [READINGS, other]), ([2, 3], [READINGS, other]), ([1, 2], [READINGS])):
+        with loading(ids, *into):
+            pass
+        with pytest.raises(LoadUnfinished):
+            warehouse.require_settled("raw")
 
-    with warehouse.loading("raw"):
+    with loading([3, 2, 1], READINGS, other):
         assert warehouse.load_state("raw") == "loading"
     assert warehouse.load_state("raw") == "ready"
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedmill.functions.aggregates import distinct_sketch
 from feedmill.functions.clock import epoch_day, utc_date, utc_hour
-from feedmill.functions.documents import member, parse_json
+from feedmill.functions.documents import as_plain_text, parse_as
 from feedmill.games.fetches import READINGS_ORDER, reading_rows
 from feedmill.games.models import SNAPSHOT_ORDER, chart_readings, with_prices
 from feedmill.games.tables import PLAYER_COUNTS
@@ -44,8 +44,9 @@ def top_games(monthly: DataFrame, catalogue: DataFrame, limit: int = 10) -> Data
 
 def by_genre(monthly: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Mean players added up per genre and month. An app counts in full in each of its genres."""
-    listed = member(parse_json(F.col("genres")), "$", "array<struct<description: string>>")
-    genres = catalogue.select("app_id", F.explode(F.array_distinct(listed["description"])).alias("genre"))
+    listed = parse_as(F.col("genres"), "array<struct<description: string>>")["value"]
+    names = F.array_distinct(F.transform(listed["description"], as_plain_text))
+    genres = catalogue.select("app_id", F.explode(names).alias("genre"))
     return (
         _monthly_means(monthly)
         .join(genres.where(F.col("genre").isNotNull()), "app_id")

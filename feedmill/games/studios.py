@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.functions.documents import as_text, member, parse_json
+from feedmill.functions.documents import as_text, try_parse
 from feedmill.operators.components import connected_components
 from feedmill.operators.skew import salted_join
 from feedmill.scratch import Scratch
@@ -15,7 +15,7 @@ def studio_groups(catalogue: DataFrame, scratch: Scratch) -> DataFrame:
     A studio's apps are each linked to its first app rather than to one another, so a publisher of a
     million apps adds a million links.
     """
-    lists = (member(parse_json(F.col(role)), "$", "array<variant>") for role in ("developers", "publishers"))
+    lists = (try_parse(F.col(role), "array<string>") for role in ("developers", "publishers"))
     studios = F.transform(F.flatten(F.array_compact(F.array(*lists))), as_text)
     apps = scratch.keep(catalogue.select("app_id", studios.alias("studios")))
 

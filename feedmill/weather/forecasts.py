@@ -4,6 +4,8 @@ A forecast holds one place and two blocks, ``hourly`` and ``daily``. Each block
 with one parallel array per measure. A fault in either block rejects the whole response.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,14 +79,21 @@ def _rows(forecasts: DataFrame, block: str) -> DataFrame:
 
 def _with_document(forecasts: DataFrame) -> DataFrame:
     """Add the parsed ``document``, and whether all of its blocks and arrays are ``well_typed``."""
+    parsed = evaluate_once(forecasts, parsed=_parsed_body())
+    return parsed.withColumns({"document": F.col("parsed.value"), "well_typed": F.col("parsed.conforms")})
+
+
+# The large expressions are built once, as a stream needs them for every batch.
+@cache
+def _parsed_body() -> Column:
     members = [f"{name}: string" for name in LOCATION]
     for block, measures in _BLOCKS.items():
         arrays = ", ".join(f"{name}: array<double>" for name in measures)
         members.append(f"{block}: struct<time: array<string>, {arrays}>")
-    parsed = evaluate_once(forecasts, parsed=parse_as(usable_body(), f"struct<{', '.join(members)}>"))
-    return parsed.withColumns({"document": F.col("parsed.value"), "well_typed": F.col("parsed.conforms")})
+    return parse_as(usable_body(), f"struct<{', '.join(members)}>")
 
 
+@cache
 def _zipped(block: str) -> Column:
     """A block's rows. Zipping pads an empty array with nulls, which is what an absent measure means."""
     readers = {"timestamp": lambda value: clock_time(as_text(value)), "int": _rounded}
@@ -104,6 +113,7 @@ def _coordinate(name: str) -> Column:
     return F.coalesce(name, f"req_{name}")
 
 
+@cache
 def _verdict() -> Column:
     well_typed = F.col("well_typed")
     uneven = " OR ".join(

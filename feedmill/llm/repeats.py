@@ -20,14 +20,15 @@ from feedmill.llm.arrays import as_lists, flatten, mix, owners_of, ranges, run_b
 from feedmill.llm.blocks import BLOCKS, Buckets
 from feedmill.llm.bwt import Collection, longest_repeats
 from feedmill.llm.corpus import documents, small_batches
-from feedmill.llm.segments import shared_segments
+from feedmill.llm.segments import PERIODIC, seed_length, shared_segments
 from feedmill.scratch import Scratch, lasting
 
 _SEGMENTS_PER_GROUP = 50_000
 _BYTES_PER_COLLECTION = 192 << 10
+_LONGEST_CODE = 10
 _VARIANT = pa.schema(
     {
-        **dict.fromkeys(["family", "doc_id", "start", "lanes", "copies"], pa.int64()),
+        **dict.fromkeys(["family", "doc_id", "start", "seed_at", "lanes", "copies"], pa.int64()),
         "content": pa.binary(),
     }
 )
@@ -55,7 +56,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, segments_per_lane: int
         lanes = F.ceil(F.count("*") / segments_per_lane).alias("lanes")
         crowded = scratch.keep(segments.groupBy("seed").agg(lanes).where("lanes > 1"))
         laned = segments.join(crowded, "seed", "left").fillna({"lanes": 1})
-        listed = F.collect_list(F.struct("seed", "start", "windows", "lanes")).alias("segments")
+        listed = F.collect_list(F.struct("seed", "start", "windows", "seed_at", "lanes")).alias("segments")
         suspects = docs.join(lasting(laned.groupBy("doc_id").agg(listed)), "doc_id", "left")
 
     work_uri = files.uri(spark, Scratch(spark).new_path())
@@ -73,14 +74,15 @@ def _variants(suspects: DataFrame, width: int) -> DataFrame:
         for batch in small_batches(batches, size=8 << 20):
             copies, places = Counter(), {}
             for doc in batch.drop_null().to_pylist():
-                for seed, start, windows, lanes in map(dict.values, doc["segments"]):
+                for seed, start, windows, seed_at, lanes in map(dict.values, doc["segments"]):
                     content = doc["text"][start : start + windows + width - 1]
                     copies[content] += 1
-                    places[content] = seed ^ xxhash.xxh3_64_intdigest(content) % lanes, doc["doc_id"], start, lanes
+                    family = seed ^ xxhash.xxh3_64_intdigest(content) % lanes
+                    places[content] = family, doc["doc_id"], start, seed_at, lanes
             if places:
                 yield pa.record_batch([*zip(*places.values()), list(copies.values()), list(copies)], schema=_VARIANT)
 
-    schema = "family bigint, doc_id bigint, start bigint, lanes bigint, copies bigint, content binary"
+    schema = "family bigint, doc_id bigint, start bigint, seed_at bigint, lanes bigint, copies bigint, content binary"
     return suspects.mapInArrow(cut, schema)
 
 
@@ -89,8 +91,9 @@ def _unique_windows(variants: DataFrame, width: int, buckets: Buckets, work_uri:
 
     def search(group: pa.Table) -> pa.Table:
         parts = _collections(group)
-        repeats = longest_repeats([Collection(*flatten(part["content"]), width) for part in parts], work_uri)
-        found = [_findings(part, longest, width) for longest, part in zip(repeats, parts)]
+        strings = [_abbreviated(part, width) for part in parts]
+        repeats = longest_repeats([Collection(*flat, width + _LONGEST_CODE) for flat in strings], work_uri)
+        found = [_findings(part, longest, flat[1], width) for longest, part, flat in zip(repeats, parts, strings)]
         high, low, ids, starts, counts = np.concatenate([np.zeros((0, 5), np.int64), *found]).T
         return pa.table(buckets.pack(mix(np.where(high != 0, high, ids)), high, low, ids, starts, counts))
 
@@ -114,7 +117,7 @@ def _unique_windows(variants: DataFrame, width: int, buckets: Buckets, work_uri:
 
 def _collections(group: pa.Table) -> list[pa.RecordBatch]:
     """The distinct segments, in batches of whole families. A seed with copies of every segment needs no search."""
-    merges = [("copies", "sum"), ("doc_id", "min"), ("start", "min"), ("lanes", "min")]
+    merges = [("copies", "sum"), ("doc_id", "min"), ("start", "min"), ("seed_at", "min"), ("lanes", "min")]
     merged = group.group_by(["family", "content"], use_threads=False).aggregate(merges).sort_by("family")
     [merged] = merged.rename_columns({f"{name}_{how}": name for name, how in merges}).combine_chunks().to_batches()
     families = merged["family"].to_numpy()
@@ -125,17 +128,34 @@ def _collections(group: pa.Table) -> list[pa.RecordBatch]:
     return [merged[start:end] for start, end in zip(bounds, bounds[1:])]
 
 
-def _findings(part: pa.RecordBatch, longest: np.ndarray, width: int) -> np.ndarray:
+def _abbreviated(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments as flat bytes and offsets, each seed replaced by a short code that no text holds.
+
+    Every window contains the whole seed, so windows stay equal or different, and the cost of sorting
+    falls with the square of the length. Families with a periodic member are left as they are.
+    """
+    families, places = part["family"].to_numpy(), part["seed_at"].to_numpy()
+    codes, strings, length = {}, part["content"].to_pylist(), seed_length(width)
+    for row in np.flatnonzero(~np.isin(families, families[places == PERIODIC])):
+        content, at = strings[row], places[row]
+        code = codes.setdefault(content[at : at + length], b"\xfe%x\xfd" % len(codes))
+        strings[row] = content[:at] + code + content[at + length :]
+    return flatten(pa.array(strings, pa.binary()))
+
+
+def _findings(part: pa.RecordBatch, longest: np.ndarray, sorted_offsets: np.ndarray, width: int) -> np.ndarray:
     """Rows of two digest halves, document, start and count for the windows that a collection holds once.
 
     Where that settles it, a run of windows is one row with the digest 0. In a lane each window has its
     own row and digest, and repeated ones are listed too, with the count 0, for other lanes to learn of.
+    ``longest`` and ``sorted_offsets`` refer to the abbreviated segments.
     """
     data, offsets = flatten(part["content"])
     ids, starts, lanes, copies = (part[name].to_numpy() for name in ("doc_id", "start", "lanes", "copies"))
     windows = np.diff(offsets) - width + 1
     owners, skipped = owners_of(windows), ranges(0, windows)
-    is_single = (longest[offsets[owners] + skipped] < width) & (copies[owners] == 1)
+    sorted_widths = width - np.diff(offsets - sorted_offsets)
+    is_single = (longest[sorted_offsets[owners] + skipped] < sorted_widths[owners]) & (copies[owners] == 1)
 
     listed = np.flatnonzero(is_single | (lanes[owners] > 1))
     bounds = run_bounds(owners[listed], listed - np.arange(len(listed)) * (lanes[owners[listed]] == 1))

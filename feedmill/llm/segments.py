@@ -15,47 +15,53 @@ from feedmill.llm.arrays import flatten, hash_spans, mix, owners_of, ranges, rol
 from feedmill.llm.blocks import BLOCKS, Buckets
 from feedmill.llm.corpus import small_batches, text_bytes
 
+PERIODIC = -1
+
 _BYTE_HASHES = mix(np.arange(256))
 _PLACE_BITS = np.uint64(0xFFFFFFFF)
 
 
 def shared_segments(docs: DataFrame, width: int) -> DataFrame:
-    """``seed``, ``doc_id``, ``start`` and number of ``windows`` of each segment whose seed is chosen twice."""
-    buckets = Buckets.for_records(docs.sparkSession, 2 * text_bytes(docs) // (width - _seed_length(width) + 2))
+    """``seed``, ``doc_id``, ``start`` and number of ``windows`` of each segment whose seed is chosen twice.
+
+    ``seed_at`` is the seed's place in the segment, or ``PERIODIC`` if its windows choose it at several.
+    """
+    buckets = Buckets.for_records(docs.sparkSession, 2 * text_bytes(docs) // (width - seed_length(width) + 2))
 
     def by_seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, size=16 << 20):
             parts = [split_segments(part, width) for part in small_batches([batch], size=128 << 10)]
-            seeds, ids, starts, windows, periodic = map(np.concatenate, zip(*parts))
+            seeds, ids, starts, windows, seed_at = map(np.concatenate, zip(*parts))
             _, firsts, numbers, counts = np.unique(seeds, return_index=True, return_inverse=True, return_counts=True)
             # One segment per batch speaks for a seed. The others are known to be shared and may go anywhere.
             routes = mix(ids)
             routes[firsts] = seeds[firsts]
-            yield buckets.pack(routes, seeds, ids, starts, windows, periodic | (counts[numbers] > 1))
+            known = (seed_at == PERIODIC) | (counts[numbers] > 1)
+            yield buckets.pack(routes, seeds, ids, starts, windows, seed_at, known)
 
     def shared(seeds: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         *places, known = columns
         _, numbers, counts = np.unique(seeds, return_inverse=True, return_counts=True)
-        segments = pa.record_batch([seeds, *places], ["seed", "doc_id", "start", "windows"])
+        segments = pa.record_batch([seeds, *places], ["seed", "doc_id", "start", "windows", "seed_at"])
         return segments.filter((counts[numbers] > 1) | (known > 0))
 
-    schema = "seed bigint, doc_id bigint, start bigint, windows bigint"
+    schema = "seed bigint, doc_id bigint, start bigint, windows bigint, seed_at bigint"
     return buckets.reduce(docs.mapInArrow(by_seed, BLOCKS), shared, schema)
 
 
 def split_segments(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
-    """Each segment's seed hash, document id, first byte and number of windows, and whether it repeats its seed."""
+    """Each segment's seed hash, document id, first byte, number of windows and place of the seed."""
     data, offsets = flatten(batch["text"])
-    seed_length = _seed_length(width)
-    choices = width - seed_length + 1
+    length = seed_length(width)
+    choices = width - length + 1
     counts = np.maximum(np.diff(offsets) - width + 1, 0)
     windows = ranges(offsets[:-1], counts)
 
-    priorities = rolling_hashes(_BYTE_HASHES.take(data), min(seed_length, 8)) & ~_PLACE_BITS
+    priorities = rolling_hashes(_BYTE_HASHES.take(data), min(length, 8)) & ~_PLACE_BITS
     chosen = _sliding_minimum(priorities | np.arange(len(priorities), dtype=np.uint64), choices).take(windows)
     runs = run_bounds(chosen)
     places = (chosen[runs[:-1]] & _PLACE_BITS).astype(np.int64)
-    seeds = hash_spans(data.tobytes(), places, np.full(len(places), seed_length))
+    seeds = hash_spans(data.tobytes(), places, np.full(len(places), length))
     owners = offsets.searchsorted(places, "right") - 1
 
     # Periodic text chooses the same seed at ever new places; those runs are joined and then cut evenly.
@@ -67,12 +73,13 @@ def split_segments(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
     owners = owners[first_runs]
     starts = windows[runs[first_runs]] + skipped - offsets[owners]
     ids, counts = batch["doc_id"].to_numpy()[owners], np.minimum(lengths[whole] - skipped, choices)
-    return seeds[first_runs], ids, starts, counts, np.diff(joined)[whole] > 1
+    seed_at = np.where(np.diff(joined)[whole] > 1, PERIODIC, places[first_runs] - offsets[owners] - starts)
+    return seeds[first_runs], ids, starts, counts, seed_at
 
 
-def _seed_length(width: int) -> int:
+def seed_length(width: int) -> int:
     """Longer seeds are shared less often by chance, shorter ones make fewer segments."""
-    return max(2 * width // 5, 1)
+    return max(width // 2, 1)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmill.llm.arrays import mix, run_bounds
+from feedmill.llm.arrays import run_bounds
 from feedmill.session import shuffle_width
 
 BLOCKS = "bucket bigint, records int, size int, payload binary"
@@ -64,7 +65,7 @@ class Buckets:
 def _blocks(records: np.ndarray, stride: int) -> pa.RecordBatch:
     buckets = records[:, 0]
     if stride > 1:
-        buckets = buckets // stride * stride + int(mix(records).sum()) % stride
+        buckets = buckets // stride * stride + TaskContext.get().partitionId() % stride
     order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
     buckets, records = buckets[order], records.take(order, axis=0)
     bounds = run_bounds(buckets)

@@ -46,7 +46,8 @@ def shared_segments(docs: DataFrame, width: int) -> DataFrame:
         return segments.filter((counts[numbers] > 1) | (known > 0))
 
     schema = "seed bigint, doc_id bigint, start bigint, windows bigint, seed_at bigint"
-    return buckets.reduce(docs.mapInArrow(by_seed, BLOCKS), shared, schema)
+    # Routes depend on what shares a batch, so a task that is run again must see its rows in the same order.
+    return buckets.reduce(docs.sortWithinPartitions("doc_id").mapInArrow(by_seed, BLOCKS), shared, schema)
 
 
 def split_segments(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:

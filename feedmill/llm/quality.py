@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedmill.llm.corpus import documents
 from feedmill.operators.frames import evaluate_once
 from feedmill.operators.ranking import top_per_key
-from feedmill.scratch import lasting
+from feedmill.scratch import Scratch, lasting
 
 _BLANK = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
@@ -58,19 +58,10 @@ def judge_quality(
     """
     docs = documents(docs, "lang")
     if references is None:
-        references = _references(docs, rules)
-    words, text = F.col("words"), F.col("text")
-    spaced = docs.join(references, "lang", "left").withColumn("spaced", _spaced(text))
-    split = evaluate_once(spaced, words=_words(F.col("spaced")), marks=_marks(F.col("spaced")))
-    counted = evaluate_once(
-        split,
-        n_words=F.size(words).cast("bigint"),
-        n_symbols=_count(F.col("marks"), _SYMBOLS).cast("bigint"),
-        n_dup_lines=_duplicate_lines(text).cast("bigint"),
-        n_repeat_words=_repeated_words(words, rules.repeat_window).cast("bigint"),
-        character_counts=_character_histogram(F.col("spaced"), F.col("marks")),
-        word_counts=_word_histogram(words, F.col("common_words")),
-    )
+        profiles, references = _learned(docs, rules)
+    else:
+        profiles = _profiles(docs, references.select("lang", "common_words"), rules)
+    counted = profiles.join(references, "lang", "left")
 
     n_words, characters = F.col("n_words"), _total(F.col("character_counts"))
     compared = counted.withColumns(
@@ -108,7 +99,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     All documents count. Character shares are medians over documents, which junk does not move. Equally
     frequent words are taken in binary order. The last word share is that of all other words.
     """
-    return _references(documents(docs, "lang"), rules)
+    return _learned(documents(docs, "lang"), rules)[1]
 
 
 def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
@@ -121,35 +112,48 @@ def jensen_shannon_distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda total, value: total + value)))
 
 
-def _references(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    spaced = F.col("spaced")
-    docs = docs.where(F.col("lang").isNotNull()).select("lang", _spaced(F.col("text")).alias("spaced"))
+def _learned(docs: DataFrame, rules: QualityRules) -> tuple[DataFrame, DataFrame]:
+    """The documents' saved profiles, and the references that follow from them."""
     # Shares are rounded, so that an exact median needs only a bounded table of counts.
     medians = (F.median(F.round(F.col("shares")[index], 4)) for index in range(_CLASS_COUNT))
-    shares = _let(_let(_marks(spaced), lambda marks: _character_histogram(spaced, marks)), _shares)
-    characters = evaluate_once(docs, shares=shares).groupBy("lang").agg(F.array(*medians).alias("characters"))
-    vocabulary = docs.select("lang", F.explode(_words(spaced)).alias("word")).groupBy("lang", "word").count()
-    totals = vocabulary.groupBy("lang").agg(F.sum("count").alias("words"))
-    commonest = (
-        top_per_key(vocabulary, ["lang"], [F.desc("count"), "word"], rules.common_words)
-        .groupBy("lang")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "word", "count"))).alias("top"))
-    )
-    word_counts = F.array_append("top.count", F.col("words") - _total(F.col("top.count")))
-    languages = commonest.join(totals, "lang").join(characters, "lang")
-    return lasting(
-        languages.where(F.col("words") >= rules.min_reference_words)
-        .select(
-            "lang",
-            _shares(F.col("characters")).alias("character_shares"),
-            F.col("top.word").alias("common_words"),
-            _shares(word_counts).alias("word_shares"),
+    sums = (F.sum(F.get("word_counts", index)) for index in range(rules.common_words + 1))
+    with Scratch(docs.sparkSession) as scratch:
+        common = scratch.keep(_common_words(docs, rules.common_words))
+        profiles = lasting(_profiles(docs, common, rules))
+        languages = (
+            evaluate_once(profiles, shares=_shares(F.col("character_counts")))
+            .groupBy("lang")
+            .agg(F.array(*medians).alias("characters"), F.array_compact(F.array(*sums)).alias("words"))
+            .where(_total(F.col("words")) >= rules.min_reference_words)
+            .withColumns({"character_shares": _shares(F.col("characters")), "word_shares": _shares(F.col("words"))})
         )
-        .hint("rebalance", "lang")
-    )
+        return profiles, lasting(languages.drop("characters", "words").join(common, "lang"))
+
+
+def _common_words(docs: DataFrame, count: int) -> DataFrame:
+    words = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(_words(_spaced("text"))).alias("word"))
+    commonest = top_per_key(words.groupBy("lang", "word").count(), ["lang"], [F.desc("count"), "word"], count)
+    ranked = F.sort_array(F.collect_list(F.struct("position", "word")))
+    return commonest.groupBy("lang").agg(ranked["word"].alias("common_words"))
 
 
-def _spaced(text: Column) -> Column:
+def _profiles(docs: DataFrame, common: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each document's counts and histograms."""
+    spaced, words, marks = F.col("spaced"), F.col("words"), F.col("marks")
+    joined = docs.join(common, "lang", "left").withColumn("spaced", _spaced("text"))
+    counts = {
+        "n_words": F.size(words).cast("bigint"),
+        "n_symbols": _count(marks, _SYMBOLS).cast("bigint"),
+        "n_dup_lines": _duplicate_lines(F.col("text")).cast("bigint"),
+        "n_repeat_words": _repeated_words(words, rules.repeat_window).cast("bigint"),
+        "character_counts": _character_histogram(spaced, marks),
+        "word_counts": _word_histogram(words, F.col("common_words")),
+    }
+    split = evaluate_once(joined, words=_words(spaced), marks=_marks(spaced))
+    return evaluate_once(split, **counts).select("doc_id", "lang", *counts)
+
+
+def _spaced(text: Column | str) -> Column:
     """The text with every kind of white space as a plain space."""
     for blank in "\t\n\v\f\r":
         text = F.replace(text, F.lit(blank), F.lit(" "))
@@ -198,13 +202,10 @@ def _duplicate_lines(text: Column) -> Column:
 def _repeated_words(words: Column, width: int) -> Column:
     """How many words lie in a window of ``width`` words that occurs more than once.
 
-    Sorting plain numbers is cheap, so windows are first sorted as a hash with their position in its low
-    bits. Only those that share a hash are then compared as text.
+    Most texts have no two windows with one hash. In the others, windows are sorted as plain numbers, a
+    hash with the position in its low bits, and only those that share a hash are compared as text.
     """
 
-    def numbered_hash(start: Column) -> Column:
-        return F.shiftleft(F.xxhash64(*(words[start + step] for step in range(width))), 32) + start
-
     def spelled_out(number: Column) -> Column:
         start = number.bitwiseAND(_POSITION_BITS).cast("int")
         return F.struct(F.array_join(F.slice(words, start + 1, width), " ").alias("window"), start.alias("start"))
@@ -213,10 +214,17 @@ def _repeated_words(words: Column, width: int) -> Column:
         gaps = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(width)))
         return _total(gaps)
 
-    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - width), numbered_hash)
-    suspects = F.transform(_sharing(numbers, lambda number: F.shiftright(number, 32)), spelled_out)
-    starts = F.sort_array(_sharing(suspects, lambda suspect: suspect["window"])["start"])
-    return F.when(F.size(words) > width, _let(starts, covered)).otherwise(0)
+    def count(hashes: Column) -> Column:
+        numbers = F.transform(hashes, lambda code, start: F.shiftleft(code, 32) + start)
+        suspects = F.transform(_sharing(numbers, lambda number: F.shiftright(number, 32)), spelled_out)
+        starts = F.sort_array(_sharing(suspects, lambda suspect: suspect["window"])["start"])
+        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), _let(starts, covered)).otherwise(0)
+
+    def window_hash(start: Column) -> Column:
+        return F.xxhash64(*(words[start + step] for step in range(width)))
+
+    hashes = F.transform(F.sequence(F.lit(0), F.size(words) - width), window_hash)
+    return F.when(F.size(words) > width, _let(hashes, count)).otherwise(0)
 
 
 def _sharing(values: Column, key: Callable[[Column], Column]) -> Column:

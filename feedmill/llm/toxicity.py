@@ -99,9 +99,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from every document that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    Grams are counted per class over all of them. Those whose G statistic reaches ``min_evidence``, at
-    most the ``max_features`` strongest, take their log-count ratio as their value, and a logistic
-    regression on all labelled rows weighs them. ``regularization`` weighs against the summed loss.
+    Grams are counted per class over all of them. Those that lean toxic with a G statistic of at least
+    ``min_evidence``, at most the ``max_features`` strongest, take their log-count ratio as their value,
+    and a logistic regression on all labelled rows weighs them. ``regularization`` weighs against the
+    summed loss. Grams that lean the other way are left out: they mostly identify much-copied clean pages,
+    and would let a text hide behind padding.
 
     Labels that are null or have no document are ignored, and a document that any of its labels calls
     toxic is toxic. Without telling grams, as with one class or no labels, every text gets the smoothed
@@ -115,7 +117,7 @@ def train_toxicity(
         examples = documents(docs).join(known, "doc_id").select("text", "label")
 
         counts = scratch.keep(_class_counts(examples, grams))
-        telling = _log_count_ratios(counts).where(F.col("evidence") >= min_evidence)
+        telling = _log_count_ratios(counts).where((F.col("evidence") >= min_evidence) & (F.col("ratio") > 0))
         chosen = telling.orderBy(F.desc("evidence"), "gram").limit(max_features).toArrow().sort_by("gram")
         features, ratios = chosen["gram"].to_numpy(), chosen["ratio"].to_numpy()
         total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

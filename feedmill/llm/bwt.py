@@ -9,7 +9,7 @@ A table has one integer per suffix, in sorted order. Its low byte is the symbol
 rest is the length of the prefix shared with the suffix above.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from uuid import uuid4
 
 import numpy as np
@@ -43,8 +43,6 @@ class Collection:
 
     def insert_column(self, table: np.ndarray) -> np.ndarray:
         """The table with one more suffix of each string that has one left."""
-        if not len(self._rows):
-            return table
         self._size += len(self._rows)
         is_new = np.zeros(self._size, bool)
         is_new[self._rows] = True
@@ -91,29 +89,28 @@ class Collection:
         self._rows = ranks + len(self._ends)
 
 
-def longest_repeats(collections: Sequence[Collection], folder_uri: str) -> Iterator[np.ndarray]:
-    """Build the collections in step, and yield ``Collection.longest_repeats`` of each.
+def longest_repeats(collections: Sequence[Collection], folder_uri: str) -> list[np.ndarray]:
+    """Build the collections in step, and return ``Collection.longest_repeats`` of each.
 
-    A pass reads the tables of the last one from a file, front to back, and writes the grown tables to
-    the next, so only one table is in memory at a time. The files are made in a new folder below
+    A pass reads the unfinished tables from a file, front to back, and writes them to the next once they
+    have grown, so only one table is in memory at a time. The files are made in a new folder below
     ``folder_uri``, which is removed at the end.
     """
-    if not collections:
-        return
     system, parent = FileSystem.from_uri(folder_uri)
-    folder = f"{parent}/{uuid4().hex}"
+    folder, finished = f"{parent}/{uuid4().hex}", {}
     system.create_dir(folder)
     try:
         system.open_output_stream(f"{folder}/0").close()
-        passes = max(collection.passes for collection in collections)
-        for done in range(passes):
-            old, new = f"{folder}/{done}", f"{folder}/{done + 1}"
+        for number in range(1, max((collection.passes for collection in collections), default=0) + 1):
+            old, new = f"{folder}/{number - 1}", f"{folder}/{number}"
             with system.open_input_stream(old) as source, system.open_output_stream(new) as sink:
-                for collection in collections:
-                    sink.write(collection.insert_column(collection.read(source)))
+                for collection in (collection for collection in collections if number <= collection.passes):
+                    table = collection.insert_column(collection.read(source))
+                    if number < collection.passes:
+                        sink.write(table)
+                    else:
+                        finished[collection] = collection.longest_repeats(table)
             system.delete_file(old)
-        with system.open_input_stream(f"{folder}/{passes}") as source:
-            for collection in collections:
-                yield collection.longest_repeats(collection.read(source))
     finally:
         system.delete_dir(folder)
+    return [finished[collection] for collection in collections]

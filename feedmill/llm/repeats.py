@@ -6,22 +6,22 @@ sorted column by column (see ``bwt``). A window is repeated if its suffix shares
 a neighbour.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmill import files
-from feedmill.llm.arrays import as_lists, flatten, mix, owners_of, ranges, run_bounds
+from feedmill.llm.arrays import as_blobs, flatten, mix, offsets_of, owners_of, piece_sums, ranges, run_bounds
 from feedmill.llm.blocks import BLOCKS, Buckets
 from feedmill.llm.bwt import Collection, longest_repeats
 from feedmill.llm.corpus import documents, small_batches
 from feedmill.llm.segments import PERIODIC, seed_length, shared_segments
-from feedmill.scratch import Scratch, lasting
+from feedmill.scratch import Scratch, lasting, shared_root
 
 _SEGMENTS_PER_GROUP = 50_000
 _BYTES_PER_COLLECTION = 192 << 10
@@ -32,7 +32,6 @@ _VARIANT = pa.schema(
         "content": pa.binary(),
     }
 )
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 200, segments_per_lane: int = 2000) -> DataFrame:
@@ -56,10 +55,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, segments_per_lane: int
         lanes = F.ceil(F.count("*") / segments_per_lane).alias("lanes")
         crowded = scratch.keep(segments.groupBy("seed").agg(lanes).where("lanes > 1"))
         laned = segments.join(crowded, "seed", "left").fillna({"lanes": 1})
-        listed = F.collect_list(F.struct("seed", "start", "windows", "seed_at", "lanes")).alias("segments")
+        listed = F.collect_list(F.struct("start", "windows", "seed", "seed_at", "lanes")).alias("segments")
         suspects = docs.join(lasting(laned.groupBy("doc_id").agg(listed)), "doc_id", "left")
 
-    work_uri = files.uri(spark, Scratch(spark).new_path())
+    work_uri = files.uri(spark, shared_root(spark))
     cleared = _unique_windows(_variants(suspects, min_bytes), min_bytes, buckets, work_uri)
     return _cut_out(suspects.join(cleared, "doc_id", "left"), min_bytes)
 
@@ -72,20 +71,30 @@ def _variants(suspects: DataFrame, width: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, size=8 << 20):
-            copies, places = Counter(), {}
-            for doc in batch.drop_null().to_pylist():
-                for seed, start, windows, seed_at, lanes in map(dict.values, doc["segments"]):
-                    content = doc["text"][start : start + windows + width - 1]
-                    copies[content] += 1
-                    family = seed ^ xxhash.xxh3_64_intdigest(content) % lanes
-                    places[content] = family, doc["doc_id"], start, seed_at, lanes
-            if places:
-                yield pa.record_batch([*zip(*places.values()), list(copies.values()), list(copies)], schema=_VARIANT)
+            data, offsets = flatten(batch["text"])
+            owners, (starts, windows, seeds, seed_at, lanes) = _unnested(batch["segments"])
+            text, firsts = data.tobytes(), offsets[owners] + starts
+            contents = [text[first:end] for first, end in zip(firsts.tolist(), (firsts + windows + width - 1).tolist())]
+            hashes = np.fromiter(map(xxhash.xxh32_intdigest, contents), np.int64)
+            columns = [seeds ^ hashes % lanes, batch["doc_id"].take(owners), starts, seed_at, lanes]
+            yield from _folded(pa.table([*columns, np.ones_like(lanes), contents], schema=_VARIANT)).to_batches()
 
     schema = "family bigint, doc_id bigint, start bigint, seed_at bigint, lanes bigint, copies bigint, content binary"
     return suspects.mapInArrow(cut, schema)
 
 
+def _unnested(lists: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The row of each element of some lists of structs, and the fields of those elements."""
+    owners = owners_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return owners, [field.to_numpy() for field in lists.flatten().flatten()]
+
+
+def _folded(variants: pa.Table) -> pa.Table:
+    merges = {"copies": "sum", **dict.fromkeys(["doc_id", "start", "seed_at", "lanes"], "min")}
+    merged = variants.group_by(["family", "content"], use_threads=False).aggregate(list(merges.items()))
+    return merged.rename_columns({f"{name}_{how}": name for name, how in merges.items()}).select(_VARIANT.names)
+
+
 def _unique_windows(variants: DataFrame, width: int, buckets: Buckets, work_uri: str) -> DataFrame:
     """For each document, the runs of windows within its segments that stand nowhere else."""
 
@@ -106,20 +115,17 @@ def _unique_windows(variants: DataFrame, width: int, buckets: Buckets, work_uri:
     def by_document(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         order = ids.argsort()
         bounds = run_bounds(ids[order])
-        runs = {"unique_starts": as_lists(starts[order], bounds), "unique_counts": as_lists(counts[order], bounds)}
-        return pa.record_batch({"doc_id": ids[order[bounds[:-1]]], **runs})
+        runs = pa.StructArray.from_arrays([starts[order], counts[order]], ["start", "count"])
+        return pa.record_batch({"doc_id": ids[order[bounds[:-1]]], "unique": pa.ListArray.from_arrays(bounds, runs)})
 
     groups = variants.withColumn("group", F.pmod("family", F.lit(buckets.count))).groupBy("group")
     confirmed = buckets.reduce(groups.applyInArrow(search, BLOCKS), across_lanes, BLOCKS)
-    schema = "doc_id bigint, unique_starts array<bigint>, unique_counts array<bigint>"
-    return buckets.reduce(confirmed, by_document, schema)
+    return buckets.reduce(confirmed, by_document, "doc_id bigint, unique array<struct<start: bigint, count: bigint>>")
 
 
 def _collections(group: pa.Table) -> list[pa.RecordBatch]:
     """The distinct segments, in batches of whole families. A seed with copies of every segment needs no search."""
-    merges = [("copies", "sum"), ("doc_id", "min"), ("start", "min"), ("seed_at", "min"), ("lanes", "min")]
-    merged = group.group_by(["family", "content"], use_threads=False).aggregate(merges).sort_by("family")
-    [merged] = merged.rename_columns({f"{name}_{how}": name for name, how in merges}).combine_chunks().to_batches()
+    [merged] = _folded(group).sort_by("family").combine_chunks().to_batches()
     families = merged["family"].to_numpy()
     is_open = (merged["copies"].to_numpy() == 1) | (merged["lanes"].to_numpy() > 1)
     merged = merged.filter(np.isin(families, families[is_open]))
@@ -171,30 +177,26 @@ def _findings(part: pa.RecordBatch, longest: np.ndarray, sorted_offsets: np.ndar
 
 
 def _cut_out(marked: DataFrame, width: int) -> DataFrame:
-    def removed_spans(doc: dict) -> list[tuple[int, int]]:
-        is_repeated = np.zeros(len(doc["text"]), bool)
-        for segment in doc["segments"]:
-            is_repeated[segment["start"] : segment["start"] + segment["windows"]] = True
-        for start, count in zip(doc["unique_starts"] or (), doc["unique_counts"] or ()):
-            is_repeated[start : start + count] = False
-        starts = np.flatnonzero(is_repeated)
-        runs = np.split(starts, np.flatnonzero(np.diff(starts) > width) + 1)
-        return [(int(run[0]), int(run[-1]) + width) for run in runs if len(run)]
-
-    def remainder(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            docs = batch.to_pylist()
-            texts = [doc["text"] for doc in docs]
-            spans = [removed_spans(doc) if doc["segments"] else [] for doc in docs]
+            data, offsets = flatten(batch["text"])
+            is_repeated = np.zeros(len(data), bool)
+            for name, verdict in (("segments", True), ("unique", False)):
+                owners, (starts, counts, *_) = _unnested(batch[name])
+                is_repeated[ranges(offsets[owners] + starts, counts)] = verdict
+
+            windows = np.flatnonzero(is_repeated)
+            owners = offsets.searchsorted(windows, "right") - 1
+            runs = run_bounds(owners, np.cumsum(np.diff(windows, prepend=0) > width))
+            owners, starts, ends = owners[runs[:-1]], windows[runs[:-1]], windows[runs[1:] - 1] + width
+            spans = pa.StructArray.from_arrays([starts - offsets[owners], ends - offsets[owners]], ["start", "end"])
+            span_offsets = starts.searchsorted(offsets)
+            removed = offsets_of(piece_sums(ends - starts, span_offsets))
             columns = {
                 "doc_id": batch["doc_id"],
-                "n_bytes": pa.array(map(len, texts), pa.int64()),
-                "spans": pa.array(spans, _SPANS),
-                "kept": pa.array(map(remainder, texts, spans), pa.binary()),
+                "n_bytes": np.diff(offsets),
+                "spans": pa.ListArray.from_arrays(span_offsets, spans),
+                "kept": as_blobs(np.delete(data, ranges(starts, ends - starts)), offsets - removed),
             }
             yield pa.record_batch(columns)
 

@@ -65,15 +65,19 @@ def split_segments(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, ...]:
     seeds = hash_spans(data.tobytes(), places, np.full(len(places), length))
     owners = offsets.searchsorted(places, "right") - 1
 
-    # Periodic text chooses the same seed at ever new places; those runs are joined and then cut evenly.
+    # Periodic text chooses the same seed at ever new places. Those runs are joined and then cut after whole
+    # periods, which makes the pieces equal.
     joined = run_bounds(owners, seeds)
     lengths = np.diff(runs[joined])
-    cuts = (lengths + choices - 1) // choices
-    whole, skipped = owners_of(cuts), ranges(0, cuts) * choices
+    periods = np.where(np.diff(joined) > 1, np.diff(places, append=0)[joined[:-1]], 1).clip(1, choices)
+    steps = choices // periods * periods
+    cuts = (lengths + steps - 1) // steps
+    whole = owners_of(cuts)
+    skipped = ranges(0, cuts) * steps[whole]
     first_runs = joined[whole]
     owners = owners[first_runs]
     starts = windows[runs[first_runs]] + skipped - offsets[owners]
-    ids, counts = batch["doc_id"].to_numpy()[owners], np.minimum(lengths[whole] - skipped, choices)
+    ids, counts = batch["doc_id"].to_numpy()[owners], np.minimum(lengths[whole] - skipped, steps[whole])
     seed_at = np.where(np.diff(joined)[whole] > 1, PERIODIC, places[first_runs] - offsets[owners] - starts)
     return seeds[first_runs], ids, starts, counts, seed_at
 

@@ -7,8 +7,10 @@ import numpy as np
 
 from feedmill.llm.arrays import owners_of, ranges
 
-# Scores are limited to this size, so that softmax needs no search for each row's maximum.
-_SCORE_LIMIT = np.float32(30)
+# Scores are in bits and limited to this size, so that softmax needs no search for each row's maximum.
+_SCORE_LIMIT = np.float32(40)
+_LN_2 = math.log(2)
+_TOKENS_PER_PORTION = 1024
 
 # Attention falls by this factor per place of distance unless scores say otherwise (Press et al., 2022),
 # which lets the network use near context from its first step on.
@@ -30,7 +32,7 @@ class Architecture:
         return {
             "embedding": (self.inputs, self.width),
             "position": (self.window, self.width),
-            **dict.fromkeys(["query", "key", "value"], (self.width, self.width)),
+            **dict.fromkeys(["query", "value"], (self.width, self.width)),
             "output": (self.width, self.classes),
             "bias": (self.classes,),
         }
@@ -62,7 +64,8 @@ def context_windows(offsets: np.ndarray, window: int, stride: int) -> tuple[np.n
 class Network:
     """One block of masked attention with a residual connection, and a softmax over classes.
 
-    All methods take a batch of windows: matrices with a row per window and a column per place.
+    With a single head, a key projection could do nothing that the query's cannot, so states are their own
+    keys. All methods take a batch of windows: matrices with a row per window and a column per place.
     """
 
     def __init__(self, architecture: Architecture, weights: np.ndarray):
@@ -71,56 +74,76 @@ class Network:
         self._parts = architecture.split(self.weights)
         places = np.arange(architecture.window)
         self._causal = np.tril(_RECENCY ** np.abs(places[:, None] - places)).astype(weights.dtype)
-        self._scale = architecture.width**-0.5
+        self._gradient = np.zeros_like(weights)
+        self._slopes = architecture.split(self._gradient)
+        self._embedding_cells = np.arange(self._parts["embedding"].size).reshape(-1, architecture.width)
 
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each target's probability, given the inputs up to its place."""
-        *_, odds = self._forward(inputs)
-        return np.log(odds.take(_cells(targets, odds)) / _row_sums(odds)).reshape(targets.shape)
+    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each counted target's probability, given the inputs up to its place."""
+        counted = np.flatnonzero(is_counted)
+        odds, priors = self._odds(self._attend(inputs)[-1].take(counted, axis=0))
+        targets = targets.take(counted)
+        return np.log(odds.take(_cells(targets, odds)) * priors.take(targets) / (odds @ priors))
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
-        """The gradient of the mean negative log probability of the counted targets."""
-        states, queries, keys, values, attention, hidden, errors = self._forward(inputs)
-        flat = np.zeros_like(self.weights)
-        parts, slopes, width = self._parts, self.architecture.split(flat), self.architecture.width
+        """The gradient of the mean negative log probability of the counted targets. The next call overwrites it."""
+        self._gradient[:] = 0
+        shares = (is_counted / np.count_nonzero(is_counted)).astype(self.weights.dtype)
+        for part in self.portions(len(inputs)):
+            self._add_gradient(inputs[part], targets[part].ravel(), shares[part].ravel())
+        return self._gradient
+
+    def portions(self, windows: int) -> list[slice]:
+        """Slices of a batch that are small enough for the processor's cache."""
+        size = max(_TOKENS_PER_PORTION // self.architecture.window, 1)
+        return [slice(start, start + size) for start in range(0, windows, size)]
+
+    def _add_gradient(self, inputs: np.ndarray, targets: np.ndarray, shares: np.ndarray) -> None:
+        embedded, queries, values, attention, hidden = self._attend(inputs)
+        parts, slopes, states = self._parts, self._slopes, embedded.reshape(hidden.shape)
+
+        # The error of a score is its entry in ``errors`` times its row's scale and its column's prior.
+        # Those two factors are applied to the smaller matrices that it is multiplied with.
+        errors, priors = self._odds(hidden)
+        totals = errors @ priors
+        errors.ravel()[_cells(targets, errors)] -= totals / priors.take(targets)
+        scales = shares / totals
+        slopes["bias"] += scales @ errors * priors
+        scales = scales.repeat(self.architecture.width).reshape(hidden.shape)
+        slopes["output"] += (hidden * scales).T @ errors * (priors * _LN_2)
+        to_states = errors @ (parts["output"] * (priors * _LN_2)).T.copy()
+        to_states *= scales
 
-        shares = (is_counted.ravel() / is_counted.sum()).astype(flat.dtype)
-        errors *= (shares / _row_sums(errors))[:, None]
-        errors.ravel()[_cells(targets, errors)] -= shares
-        slopes["output"][:], slopes["bias"][:] = hidden.T @ errors, _row_sums(errors.T)
-
-        to_states = errors @ parts["output"].T
         to_mixture = to_states.reshape(values.shape)
         to_scores = to_mixture @ values.mT
+        to_scores -= _spread_row_sums(to_scores * attention)
         to_scores *= attention
-        to_scores -= attention * _row_sums(to_scores)[..., None]
-        to_scores *= self._scale
-        projections = {"query": to_scores @ keys, "key": to_scores.mT @ queries, "value": attention.mT @ to_mixture}
+        to_scores *= _LN_2
+        projections = {"query": to_scores @ embedded, "value": attention.mT @ to_mixture}
+        to_states += (to_scores.mT @ queries).reshape(states.shape)
         for name, slope in projections.items():
-            slopes[name][:] = states.T @ slope.reshape(-1, width)
-            to_states += slope.reshape(-1, width) @ parts[name].T
+            slopes[name] += states.T @ slope.reshape(states.shape)
+            to_states += slope.reshape(states.shape) @ parts[name].T.copy()
 
-        slopes["position"][:] = to_states.reshape(values.shape).sum(axis=0)
-        cells = np.arange(parts["embedding"].size).reshape(-1, width).take(inputs, axis=0)
-        np.add.at(slopes["embedding"].ravel(), cells.ravel(), to_states.ravel())
-        return flat
+        slopes["position"] += to_states.reshape(values.shape).sum(axis=0)
+        np.add.at(slopes["embedding"].ravel(), self._embedding_cells.take(inputs, axis=0).ravel(), to_states.ravel())
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         parts = self._parts
         embedded = parts["embedding"].take(inputs, axis=0)
         embedded += parts["position"]
         states = embedded.reshape(-1, self.architecture.width)
-        queries, keys, values = ((states @ parts[name]).reshape(embedded.shape) for name in ("query", "key", "value"))
-        attention = queries @ keys.mT
-        attention *= self._scale
-        _exp_in_place(attention)
+        queries, values = ((states @ parts[name]).reshape(embedded.shape) for name in ("query", "value"))
+        attention = _exp2_in_place(queries @ embedded.mT)
         attention *= self._causal
-        attention /= _row_sums(attention)[..., None]
+        attention /= _spread_row_sums(attention)
         hidden = (attention @ values).reshape(states.shape)
         hidden += states
-        odds = hidden @ parts["output"]
-        odds += parts["bias"]
-        return states, queries, keys, values, attention, hidden, _exp_in_place(odds)
+        return embedded, queries, values, attention, hidden
+
+    def _odds(self, hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A class's probability is proportional to its odds at a place times its prior."""
+        return _exp2_in_place(hidden @ self._parts["output"]), np.exp(self._parts["bias"])
 
 
 class Adam:
@@ -142,15 +165,16 @@ class Adam:
         self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-7)
 
 
-def _exp_in_place(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
+def _exp2_in_place(scores: np.ndarray) -> np.ndarray:
+    return np.exp2(scores.clip(-_SCORE_LIMIT, _SCORE_LIMIT, out=scores), out=scores)
 
 
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, as a matrix product because that is far quicker for short rows."""
-    return (values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)).reshape(values.shape[:-1])
+def _spread_row_sums(values: np.ndarray) -> np.ndarray:
+    """Each row's sum in all of its places, as a matrix product because that is far quicker for short rows."""
+    width = values.shape[-1]
+    return (values.reshape(-1, width) @ np.ones((width, width), values.dtype)).reshape(values.shape)
 
 
 def _cells(targets: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The flat index of each target's column in its row of the table."""
-    return np.arange(0, table.size, table.shape[1]) + targets.ravel()
+    return np.arange(0, table.size, table.shape[1]) + targets

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from feedmill.llm.arrays import as_blobs, flatten, mix, piece_sums
 from feedmill.llm.attention import Adam, Architecture, Network, context_windows
 from feedmill.llm.corpus import BATCH_BYTES, documents, small_batches
-from feedmill.llm.tokens import ID_TYPE, Encoder
+from feedmill.llm.tokens import Encoder
 
 # The phases of training: each one's share of the documents, and its learning rate.
 SCHEDULE = ((1 / 8, 0.02), (3 / 8, 0.01), (1 / 2, 0.004))
 
-_TOKENS_PER_STEP = 2048
+_ID_BYTES_PER_BATCH = 256 << 10
+_WINDOWS_PER_STEP = 128
 _CONTEXT_BINS = 64
 _SMOOTHING = 0.1
 
@@ -57,8 +58,7 @@ class LanguageModel:
         """
 
         def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in small_batches(batches, "ids"):
-                ids, offsets = flatten(batch["ids"], ID_TYPE)
+            for batch, ids, offsets in _sequences(batches, len(self.vocabulary.rows)):
                 scores = piece_sums(self.log_probabilities(ids, offsets, overlap), offsets) / math.log(10)
                 yield pa.record_batch({"doc_id": batch["doc_id"], "n_subwords": np.diff(offsets), "score": scores})
 
@@ -71,21 +71,23 @@ class LanguageModel:
         network, window = Network(self.architecture, self.weights), self.architecture.window
         inputs, targets = self.vocabulary.examples(ids)
         places, is_counted = context_windows(offsets, window, window - overlap)
-        of_classes = [network.log_probabilities(inputs[part], targets[part]) for part in _steps(places, window)]
-        return np.concatenate(of_classes)[is_counted] + self.vocabulary.log_shares.take(ids)
+        windows = inputs.take(places), targets.take(places), is_counted
+        of_classes = [network.log_probabilities(*_rows(windows, part)) for part in network.portions(len(places))]
+        return np.concatenate(of_classes) + self.vocabulary.log_shares.take(ids)
 
 
 def encode_documents(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """``doc_id`` and ``ids``, closed by an end mark just beyond the vocabulary. Save it before training on it.
 
-    A null or empty text is the end mark alone. Rows without an id are ignored, rows that share one are
-    one document, and no documents give no rows.
+    Ids take as few bytes as the vocabulary allows. A null or empty text is the end mark alone. Rows
+    without an id are ignored, rows that share one are one document, and no documents give no rows.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, size=4 * BATCH_BYTES):
             ids, offsets = encoder.encode(batch["text"], encoder.vocabulary_size)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_blobs(ids, offsets)})
+            narrow = ids.astype(np.min_scalar_type(encoder.vocabulary_size))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": as_blobs(narrow, offsets)})
 
     return documents(docs).mapInArrow(encode, "doc_id bigint, ids binary")
 
@@ -114,12 +116,12 @@ def _train_phase(model: LanguageModel, encoded: DataFrame, rate: float) -> Langu
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, window = Network(model.architecture, model.weights), model.architecture.window
         optimiser, random, tokens = Adam(network.weights, rate), np.random.default_rng(0), 0
-        for batch in small_batches(batches, "ids"):
-            ids, offsets = flatten(batch["ids"], ID_TYPE)
+        for _, ids, offsets in _sequences(batches, len(model.vocabulary.rows)):
             inputs, targets = model.vocabulary.examples(ids)
             places, is_counted = context_windows(offsets, window, window)
-            for chosen in _steps(random.permutation(len(places)), window):
-                optimiser.step(network.gradient(inputs[places[chosen]], targets[places[chosen]], is_counted[chosen]))
+            windows = _rows((inputs.take(places), targets.take(places), is_counted), random.permutation(len(places)))
+            for start in range(0, len(places), _WINDOWS_PER_STEP):
+                optimiser.step(network.gradient(*_rows(windows, slice(start, start + _WINDOWS_PER_STEP))))
             tokens += len(ids)
         if tokens:
             yield pa.record_batch({"tokens": [tokens], "weights": [network.weights.astype(np.float64)]})
@@ -131,8 +133,15 @@ def _train_phase(model: LanguageModel, encoded: DataFrame, rate: float) -> Langu
     return LanguageModel(model.architecture, model.vocabulary, weights.to_numpy()) if len(weights) else model
 
 
-def _steps(windows: np.ndarray, window: int) -> list[np.ndarray]:
-    return np.array_split(windows, min(len(windows), len(windows) * window // _TOKENS_PER_STEP + 1))
+def _sequences(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple]:
+    """Small batches of encoded documents, each with its flat ids and their offsets."""
+    for batch in small_batches(batches, "ids", _ID_BYTES_PER_BATCH):
+        ids, offsets = flatten(batch["ids"], np.min_scalar_type(tokens - 1))
+        yield batch, ids.astype(np.int64), offsets
+
+
+def _rows(matrices: Sequence[np.ndarray], chosen: np.ndarray | slice) -> list[np.ndarray]:
+    return [matrix[chosen] for matrix in matrices]
 
 
 def _context_counts(encoded: DataFrame, tokens: int) -> np.ndarray:
@@ -141,8 +150,7 @@ def _context_counts(encoded: DataFrame, tokens: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = (mix(np.arange(tokens)) % _CONTEXT_BINS).astype(np.int64)
         counts = np.zeros(tokens * _CONTEXT_BINS, np.int64)
-        for batch in small_batches(batches, "ids"):
-            ids, _ = flatten(batch["ids"], ID_TYPE)
+        for _, ids, _ in _sequences(batches, tokens):
             np.add.at(counts, ids * _CONTEXT_BINS + bins.take(np.roll(ids, 1)), 1)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "count": counts[cells]})

@@ -8,13 +8,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.arrays import as_lists, look_up, offsets_of, piece_sums
+from feedmill.llm.arrays import as_lists, offsets_of, piece_sums
 from feedmill.llm.corpus import documents, small_batches
 from feedmill.llm.frequent import broadcast_frequent
 from feedmill.llm.words import Hashes, hash_words
 from feedmill.scratch import Scratch, lasting
 
 _END_MARK = 0
+_BATCH_BYTES = 256 << 10
 
 
 def unigram_scores(docs: DataFrame, trains: Column, smoothing: float = 0.1, max_broadcast: int = 1 << 20) -> DataFrame:
@@ -62,7 +63,7 @@ def _tokens(texts: pa.Array) -> Hashes:
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, size=32 << 20):
-        tokens = np.concatenate([_tokens(part["text"]).values for part in small_batches([batch])])
+        tokens = np.concatenate([_tokens(part["text"]).values for part in small_batches([batch], size=_BATCH_BYTES)])
         yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
 
 
@@ -71,10 +72,14 @@ def _score_frequent(docs: DataFrame, counts: DataFrame, smoothing: float, limit:
     frequent = broadcast_frequent(counts, "token", limit)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        # Of the tokens that hash to one slot the most frequent gets it. The others count as rare.
+        entries = np.stack(frequent.value, axis=1)[frequent.value[1].argsort()]
+        slots = np.zeros((2 << len(entries).bit_length(), 2), np.int64)
+        slots[entries[:, 0] & len(slots) - 1] = entries
+        for batch in small_batches(batches, size=_BATCH_BYTES):
             tokens = _tokens(batch["text"])
-            coded = pa.array(tokens.values).dictionary_encode()
-            known = look_up(*frequent.value, coded.dictionary.to_numpy()).take(coded.indices.to_numpy())
+            holders, known = slots.take(tokens.values & len(slots) - 1, axis=0).T
+            known = known * (holders == tokens.values)
             rare = np.flatnonzero(known == 0)
             columns = {
                 "doc_id": batch["doc_id"],

@@ -28,14 +28,15 @@ def test_the_gradient_equals_finite_differences(network):
     is_counted = draw.random((3, 5)) < 0.7
 
     def loss(change):
-        return -Network(TINY, network.weights + change).log_probabilities(inputs, targets)[is_counted].mean()
+        return -Network(TINY, network.weights + change).log_probabilities(inputs, targets, is_counted).mean()
 
     slopes = [(loss(change) - loss(-change)) / 2e-6 for change in 1e-6 * np.eye(len(network.weights))]
     assert network.gradient(inputs, targets, is_counted) == pytest.approx(slopes, abs=1e-7)
 
 
 def test_a_place_sees_earlier_inputs_and_no_later_ones(network):
-    first, second = network.log_probabilities(np.array([[1, 2, 3, 4, 5], [1, 2, 6, 4, 5]]), np.zeros((2, 5), int))
+    inputs = np.array([[1, 2, 3, 4, 5], [1, 2, 6, 4, 5]])
+    first, second = network.log_probabilities(inputs, np.zeros_like(inputs), inputs > 0).reshape(2, 5)
     assert np.isclose(first, second, rtol=1e-12).tolist() == [True, True, False, False, False]
 
 

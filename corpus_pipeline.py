@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmill.llm.boilerplate import remove_boilerplate
-from feedmill.llm.corpus import one_row_per_id
+from feedmill.llm.corpus import one_row_per_id, without_ids
 from feedmill.llm.decontamination import benchmark_matches
 from feedmill.llm.near_duplicates import near_duplicate_groups
 from feedmill.llm.packing import pack
@@ -79,4 +79,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Saving the ids gives them a known size, so that Spark shuffles the texts only if the ids are many."""
     ids = lasting(unwanted.select("doc_id").distinct())
-    return one_row_per_id(docs).join(ids, "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
+    return without_ids(one_row_per_id(docs), ids).select(*(f"`{name}`" for name in docs.columns))

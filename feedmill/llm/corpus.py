@@ -13,6 +13,9 @@ from feedmill.operators.ranking import first_per_key
 
 BATCH_BYTES = 2 << 20
 
+# This many ids make a hash table of about 32 MB.
+_MAX_BROADCAST_IDS = 500_000
+
 
 def documents(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id``, a ``text`` that is never null and the named columns, with one row per id."""
@@ -32,6 +35,19 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return first_per_key(whole, ["doc_id"], [F.desc("row.text"), F.to_json("row")]).select("row.*")
 
 
+def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` ids, marked for a broadcast join if that is few, and else for a shuffle.
+
+    Spark would go by their compressed files, which say little about the memory that a broadcast takes.
+    """
+    return ids.hint("broadcast" if count <= _MAX_BROADCAST_IDS else "merge")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among some saved ids. The texts are shuffled only if the ids are many."""
+    return docs.join(broadcast_if_few(ids.select("doc_id"), ids.count()), "doc_id", "left_anti")
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The UTF-8 size of all texts."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -61,7 +61,7 @@ def benchmark_matches(
         seeded = F.flatten(F.collect_list(F.sequence("start", F.col("start") + min_tile_words - 1)))
         reach = shared.groupBy("doc_id", "item", "length").agg(F.size(F.array_distinct(seeded)).alias("seeded"))
         promising = reach.where(F.col("seeded") / F.col("length") >= min_coverage)
-        pairs = promising.join(items.drop("seeds"), "item").join(excerpts.drop("seeds"), "doc_id")
+        pairs = promising.join(items.drop("seeds"), "item").join(excerpts.drop("seeds").hint("merge"), "doc_id")
         return lasting(_tiled(pairs, min_tile_words).where(F.col("coverage") >= min_coverage))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmill.llm.corpus import documents
+from feedmill.llm.corpus import documents, without_ids
 from feedmill.llm.set_join import connecting_links
 from feedmill.llm.shingles import set_profiles, shared_elements
 from feedmill.operators.components import connected_components
@@ -31,13 +31,14 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         profiles = scratch.keep(set_profiles(docs, shingle_words))
         copies = _later_copies(profiles, scratch)
-        originals = docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+        originals = without_ids(docs, copies)
         sets = scratch.keep(shared_elements(originals, profiles, shingle_words, percent))
         groups = _smallest_reachable(connecting_links(sets, percent, scratch, boundary), scratch)
 
         copy_of = F.coalesce("copy_of", "doc_id").alias("copy_of")
-        members = profiles.join(copies, "doc_id", "left").select("doc_id", F.col("size").alias("n_shingles"), copy_of)
-        grouped = members.join(groups, F.col("copy_of") == F.col("node"), "left")
+        members = profiles.join(copies.hint("merge"), "doc_id", "left")
+        members = members.select("doc_id", F.col("size").alias("n_shingles"), copy_of)
+        grouped = members.join(groups.hint("merge"), F.col("copy_of") == F.col("node"), "left")
         component = F.coalesce("smallest", "copy_of").alias("component_id")
         return lasting(grouped.select("doc_id", "n_shingles", component, "copy_of"))
 
@@ -45,11 +46,11 @@ def near_duplicate_groups(
 def _later_copies(profiles: DataFrame, scratch: Scratch) -> DataFrame:
     """``doc_id`` and ``copy_of`` for each document whose set an earlier one has too."""
     by_set = profiles.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n"))
-    repeated = scratch.keep(by_set.where("n > 1").drop("n"))
+    repeated = scratch.keep(by_set.where("n > 1").drop("n")).hint("merge")
     return scratch.keep(profiles.join(repeated, "digest").where("doc_id > copy_of").select("doc_id", "copy_of"))
 
 
 def _smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     components = connected_components(links, scratch)
     smallest = scratch.keep(components.groupBy("component").agg(F.min("node").alias("smallest")))
-    return components.join(smallest, "component").select("node", "smallest")
+    return components.join(smallest.hint("merge"), "component").select("node", "smallest")

@@ -8,6 +8,9 @@ instead. Both use only the rarest elements of a set: as many as a similar set ca
 A list may hold a whole group of near copies, so its pairs are never written out. Each pass compares a
 few anchors per list with the members that are not yet known to be connected to them, and then takes the
 anchors out. A list is done once all its members are connected, which for near copies is after one pass.
+
+Every saved table grows with the corpus and compresses so well that Spark would take it for small and
+broadcast it. The joins therefore ask for a shuffle, unless one side is a counted, short list of ids.
 """
 
 from itertools import count
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmill.llm.corpus import broadcast_if_few
 from feedmill.llm.shingles import FREQUENCY_SHIFT
 from feedmill.operators.frames import union_all
 from feedmill.scratch import Scratch
@@ -48,7 +52,7 @@ def connecting_links(sets: DataFrame, percent: int, scratch: Scratch, boundary:
         entries = scratch.keep(_with_anchors(entries, lists, step))
         links = scratch.keep(_verified(scratch.keep(_candidates(entries)), sets, percent))
         found.append(links.select("left", "right"))
-        entries = _regrouped(entries.where(~F.col("is_anchor")), links, scratch)
+        entries = scratch.keep(_regrouped(entries.where(~F.col("is_anchor")), links, scratch))
 
 
 def cheapest_boundary(sets: DataFrame, percent: int) -> int:
@@ -114,7 +118,7 @@ def _with_anchors(entries: DataFrame, lists: DataFrame, step: int) -> DataFrame:
     in_main = F.col("group") == F.col("main")
     is_anchor = ~in_main & (lot * F.col("outsiders") < anchors) if step else in_main
     lanes = F.ceil(anchors * F.col("members") / _PAIRS_PER_LANE)
-    viable = entries.join(lists, "list").where("room >= smallest AND size <= roomiest")
+    viable = entries.join(lists.hint("merge"), "list").where("room >= smallest AND size <= roomiest")
     return viable.select(*entries.columns, is_anchor.alias("is_anchor"), lanes.alias("lanes"))
 
 
@@ -122,7 +126,7 @@ def _candidates(entries: DataFrame) -> DataFrame:
     """Anchors paired with the members of other groups. Long lists are cut into lanes that each see all anchors."""
     anchors = entries.where("is_anchor").withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     members = entries.withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
-    met = anchors.alias("a").join(members.alias("b"), ["list", "lane"])
+    met = anchors.alias("a").join(members.alias("b").hint("merge"), ["list", "lane"])
     return (
         met.where("a.group != b.group AND a.size <= b.room AND b.size <= a.room")
         .where("NOT b.is_anchor OR a.id < b.id")
@@ -146,16 +150,16 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         common = np.array([len(np.intersect1d(elements[a], elements[b], assume_unique=True)) for a, b in ends])
         return candidates.filter(100 * common >= percent * (candidates["sizes"].to_numpy() - common))
 
-    volume = pairs.agg(F.sum("sizes")).first()[0] or 0
+    volume, n_pairs = pairs.agg(F.zeroifnull(F.sum("sizes")), F.count("*")).first()
     tiles = max(shuffle_width(pairs.sparkSession), volume // _ELEMENTS_PER_TILE + 1)
     tiled = pairs.withColumn("tile", F.pmod(F.xxhash64("right"), F.lit(tiles)))
     needed = tiled.select(F.col("tile").alias("for_tile"), F.explode(F.array("left", "right")).alias("id")).distinct()
-    members = needed.join(sets.select("id", "elements"), "id")
+    members = broadcast_if_few(needed, 2 * n_pairs).join(sets.select("id", "elements"), "id")
     return tiled.groupBy("tile").cogroup(members.groupBy("for_tile")).applyInArrow(verify, tiled.schema).drop("tile")
 
 
 def _regrouped(entries: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """The entries, with each group renamed to the least one that it has just been linked to."""
     moves = scratch.keep(links.groupBy(F.col("upper").alias("group")).agg(F.min("lower").alias("lower")))
-    moved = entries.join(moves, "group", "left")
+    moved = entries.join(moves.hint("merge"), "group", "left")
     return moved.select("list", "id", "size", F.coalesce("lower", "group").alias("group"), "room")

@@ -19,6 +19,8 @@ FREQUENCY_SHIFT = 58
 _UNSHARED = 0
 _FREQUENT_IN_BATCH = 8
 _MAX_FREQUENT = 1 << 20
+# Rarer shingles crowd no task, so they are counted in their buckets and are not broadcast.
+_CROWDING = 256
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Hashes:
@@ -66,7 +68,7 @@ def shared_elements(docs: DataFrame, profiles: DataFrame, width: int, percent: i
     """
     buckets = Buckets.for_records(docs.sparkSession, profiles.agg(F.sum("size")).first()[0] or 0)
     partial_counts = profiles.select(F.inline("frequent")).groupBy("shingle").agg(F.sum("count").alias("count"))
-    frequent = broadcast_frequent(partial_counts, "shingle", _MAX_FREQUENT)
+    frequent = broadcast_frequent(partial_counts.where(F.col("count") >= _CROWDING), "shingle", _MAX_FREQUENT)
 
     def by_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, size=4 << 20):

@@ -22,7 +22,8 @@ def connected_components(links: DataFrame, scratch: Scratch, links_per_chunk: in
     In each step every node merges into the lowest-hashed node that it reaches within any chunk of
     links. Even chunks of one link shrink a graph by a constant factor, so a chain of n nodes takes
     O(log n) steps and the total work stays near that of the first. A hub meets its neighbours only in
-    partial aggregates and in joins of saved tables, which adaptive execution can split.
+    partial aggregates and in joins of saved tables, which adaptive execution can split. Those tables
+    are never broadcast: they take many times the size of their files in memory.
     """
     steps = []
     links = scratch.keep(_simplified(links))
@@ -30,12 +31,12 @@ def connected_components(links: DataFrame, scratch: Scratch, links_per_chunk: in
         merges = scratch.keep(_merges(links, len(steps), links_per_chunk))
         steps.append(merges)
         for end in ("left", "right"):
-            links = links.join(merges.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+            links = links.join(merges.toDF(end, "merged").hint("merge"), end).drop(end).withColumnRenamed("merged", end)
         links = scratch.keep(_simplified(links))
 
     labels = steps.pop() if steps else links.toDF("node", "component")
     for merges in reversed(steps):
-        resolved = merges.join(labels.toDF("component", "final"), "component", "left")
+        resolved = merges.join(labels.toDF("component", "final").hint("merge"), "component", "left")
         labels = scratch.keep(resolved.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 

@@ -1,13 +1,15 @@
 """Groups of near duplicates equal those found by comparing all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
 
-from feedmill.llm import set_join
+from feedmill.llm import corpus, set_join
 from feedmill.llm.near_duplicates import near_duplicate_groups
 from feedmill.llm.shingles import FREQUENCY_SHIFT
+from feedmill.scratch import Scratch
 from tests.llm.corpora import awkward_corpus, by_id, edited, prose, words
 from tests.support import frame
 
@@ -53,6 +55,22 @@ def test_crowded_lists_whose_members_mostly_differ_lose_no_link(spark, monkeypat
     assert by_id(groups, "n_shingles", "component_id") == all_pairs_groups(texts, width=1)
 
 
+def test_tables_of_many_rows_are_not_broadcast_however_small_their_files_are(spark, monkeypatch, capsys):
+    keep = Scratch.keep
+
+    def explain_and_keep(scratch, rows):
+        rows.explain()
+        return keep(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "keep", explain_and_keep)
+    monkeypatch.setattr(corpus, "_MAX_BROADCAST_IDS", -1, raising=False)
+    texts = dict(enumerate([prose(2, 60)] * 2 + [f"{prose(1, 60)} {number}" for number in range(300)]))
+    groups = near_duplicate_groups(frame(spark, "doc_id bigint, text string", texts.items()))
+
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {"SortMergeJoin"}
+    assert by_id(groups, "n_shingles", "component_id") == all_pairs_groups(texts)
+
+
 def test_a_large_group_is_connected_without_listing_its_pairs(spark, scratch):
     sets = frame(spark, SETS, [(number, 105, list(range(100))) for number in range(2000)])
     assert set_join.connecting_links(sets, 75, scratch).count() == 1999

@@ -70,8 +70,14 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 def move_matches(spark: SparkSession, folder: str, pattern: str, destination: str) -> None:
-    """Move the files of a folder whose names match a glob pattern into another folder."""
+    """Move the files of a folder whose names match a glob pattern into another folder.
+
+    Those in partition folders go to the partition folders of the same names, which must exist.
+    """
     system, origin = locate(spark, folder)
-    for name in (status.getPath().getName() for status in system.listStatus(origin)):
-        if fnmatch(name, pattern):
+    for status in system.listStatus(origin):
+        name = status.getPath().getName()
+        if "=" in name and status.isDirectory():
+            move_matches(spark, f"{folder}/{name}", pattern, f"{destination}/{name}")
+        elif fnmatch(name, pattern):
             move(spark, f"{folder}/{name}", f"{destination}/{name}")

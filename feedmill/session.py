@@ -1,7 +1,9 @@
 """Spark session set-up, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +24,11 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 8
+_WRITING_LOCK = Lock()
+_writing: list[SparkSession] = []
+
 
 def session_builder(app_name: str = "feedmill") -> SparkSession.Builder:
     """A session builder with the recommended settings. Master and sizing are left to the caller."""
@@ -33,6 +40,27 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task write to a few partitions at once, instead of sorting, and so spilling, all of its rows first.
+
+    Spark offers this only as a session setting. It is taken back when the last such block of the session
+    ends, and a value that the caller has set is left alone.
+    """
+    with _WRITING_LOCK:
+        if is_ours := spark in _writing or spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _writing.append(spark)
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _WRITING_LOCK:
+                _writing.remove(spark)
+                if spark not in _writing:
+                    spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once, so that the tail of one job overlaps the start of another.
 

@@ -1,7 +1,7 @@
 """Keyed writes: insert-if-absent, upsert, their order-independent forms, and numbered appends.
 
 Each reads only the partitions that its batch touches, leaves the table alone if the batch is empty,
-and can be repeated without changing the result. Batches are read twice, so save costly ones first.
+and can be repeated without changing the result. Batches are read several times, so save costly ones first.
 
 ``order`` names the columns that rank a batch's rows for one key, earliest first.
 """
@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
+from feedmill.operators.membership import split_by_keys
 from feedmill.operators.ranking import first_per_key, latest_per_key
 from feedmill.operators.skew import with_serial_ids
 from feedmill.scratch import Scratch
@@ -90,6 +91,7 @@ def merge(
     ``choose`` picks among a key's rows by ``order``; without that, the batch must have one row per key.
 
     Only partitions in which a stored row really changes are rewritten. Elsewhere new keys are appended.
+    Stored rows whose keys are certainly not in the batch are never shuffled, and written at most once.
     """
     key, rows = list(table.spec.key), table.conform(batch)
     partitions = table.partitions_of(rows) if table.spec.partitions else [Row()]
@@ -97,20 +99,25 @@ def merge(
         return Merged()
 
     is_new, is_revised, seen = F.col("is_new"), F.col("is_revised"), Observation()
-    compared = _compared(table, choose(rows, key, order) if order else rows, partitions, resolve).observe(
+    known, _ = split_by_keys(table.scan(partitions), rows, key, rows.count())
+    compared = _compared(table, choose(rows, key, order) if order else rows, known, resolve).observe(
         seen,
         F.count_if(is_new).alias("inserted"),
         F.count_if(~is_new).alias("matched"),
+        F.count_if(is_revised).alias("revisions"),
         table.partition_list(F.col("row"), is_new).alias("grown"),
         table.partition_list(F.col("row"), is_revised).alias("revised"),
     )
     with Scratch(table.spark) as scratch:
-        changes = scratch.keep(compared.where(is_new | is_revised).select("row.*"))
+        changes = scratch.keep(compared.where(is_new | is_revised).select("row.*", is_revised.alias("_revised")))
         found = seen.get
         revised = listed_partitions(found["revised"])
         if revised:
             replacing = table.within(changes, revised)
-            table.rewrite(table.scan(revised).join(replacing, key, "left_anti").unionByName(replacing))
+            outdated = replacing.where("_revised").select(*key)
+            suspects, kept = split_by_keys(table.scan(revised), outdated, key, found["revisions"])
+            spared = suspects.join(outdated.hint("merge"), key, "left_anti")
+            table.rewrite(spared.unionByName(replacing.drop("_revised")), kept)
         if grown := set(listed_partitions(found["grown"])).difference(revised):
             table.append(table.within(changes, grown))
     inserted, matched = found["inserted"], found["matched"]
@@ -133,11 +140,11 @@ def append_numbered(table: Table, batch: DataFrame, identity: Sequence[str]) ->
 
 
 def _compared(
-    table: Table, rows: DataFrame, partitions: list[Row], resolve: Callable[[Column, Column], Column]
+    table: Table, rows: DataFrame, known: DataFrame, resolve: Callable[[Column, Column], Column]
 ) -> DataFrame:
     """The ``row`` to store for each key of the batch. Keys are unique on both sides, so none can be hot."""
     key, whole, new, stored = list(table.spec.key), F.struct(*table.columns), F.col("new"), F.col("stored")
-    known = table.scan(partitions).select(*key, whole.alias("stored"))
+    known = known.select(*key, whole.alias("stored"))
     paired = rows.select(*key, whole.alias("new")).join(known, key, "left")
     resolved = paired.withColumn("row", F.when(stored.isNull(), new).otherwise(resolve(new, stored)))
     is_revised = stored.isNotNull() & (F.col("row") != stored)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from feedmill import files
 from feedmill.scratch import Scratch
+from feedmill.session import run_together, unsorted_writes
 from feedmill.warehouse.spec import TableSpec
 
 log = logging.getLogger(__name__)
 
 _NAMESPACE_LOCK = Lock()
+_FILE_OPTIONS = {"compression": "zstd"}
 
 
 class Table:
@@ -145,17 +147,26 @@ class Table:
         for partition in outdated and outdated.difference(listed_partitions(seen.get["written"])):
             self._empty(partition)
 
-    def rewrite(self, rows: DataFrame) -> None:
+    def rewrite(self, rows: DataFrame, kept: DataFrame | None = None) -> None:
         """Replace partitions with rows that may be computed from this same table, without ever losing one.
 
         The rows are first saved beside the table, gathered by partition. A marker then points to that
         copy until the table has been overwritten from it, so if the process stops in between, the next
         writer repeats the overwrite.
+
+        ``kept`` are stored rows that stay in the partitions of ``rows``. They are written only once and
+        without a shuffle, beside the table too, and their files are moved in after the overwrite.
         """
         scratch = Scratch(self.spark, self._side_folder)
         path = scratch.new_path()
+
+        def save_kept() -> None:
+            if kept is not None:
+                with unsorted_writes(kept.sparkSession):
+                    kept.write.options(**_FILE_OPTIONS).parquet(f"{path}-kept", partitionBy=self.spec.partition_names)
+
         try:
-            self._packed(rows).write.parquet(path)
+            run_together(self.spark, save_kept, lambda: self._packed(rows).write.options(**_FILE_OPTIONS).parquet(path))
         except BaseException:
             scratch.discard()
             raise
@@ -239,7 +250,7 @@ class Table:
             return
         with Scratch(self.spark, self._side_folder) as scratch:
             path = scratch.new_path()
-            self._laid_out(rows).write.parquet(path)
+            self._laid_out(rows).write.options(**_FILE_OPTIONS).parquet(path)
             self._empty(Row())
             files.move_matches(self.spark, path, "part-*", self.location)
 
@@ -252,7 +263,13 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
 
     def _overwrite_from(self, path: str) -> None:
-        self._overwrite(self.spark.read.schema(self._schema).parquet(path), "dynamic")
+        """Overwriting again would remove the kept files that are already moved in, so its end is noted."""
+        if not files.exists(self.spark, f"{path}-overwritten"):
+            self._overwrite(self.spark.read.schema(self._schema).parquet(path), "dynamic")
+            files.write_marker(self.spark, f"{path}-overwritten", "")
+        if files.exists(self.spark, f"{path}-kept"):
+            files.move_matches(self.spark, f"{path}-kept", "part-*", self.location)
+            self.spark.catalog.refreshTable(self.name)
         files.write_marker(self.spark, self._pending_marker, "")
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
@@ -260,8 +277,9 @@ class Table:
 
     def _insert(self, kind: str, rows: DataFrame, options: dict, partition: str = "") -> None:
         """This is SQL because ``insertInto`` ignores options."""
-        listed = ", ".join(f"'{name}' = '{value}'" for name, value in options.items())
-        rows.sparkSession.sql(f"INSERT {kind} {self.name} WITH ({listed}) {partition} TABLE {{rows}}", rows=rows)
+        listed = ", ".join(f"'{name}' = '{value}'" for name, value in (_FILE_OPTIONS | options).items())
+        with unsorted_writes(rows.sparkSession):
+            rows.sparkSession.sql(f"INSERT {kind} {self.name} WITH ({listed}) {partition} TABLE {{rows}}", rows=rows)
 
     def _aligned(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The table's columns in its own order, since inserts go by position."""

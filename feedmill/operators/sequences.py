@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from feedmill.session import shuffle_width
 
 _STEPS_PER_SLICE = 256
+_ROWS_PER_TASK = 500_000
 
 
 def find_runs(
@@ -198,14 +199,18 @@ def aggregate_as_of(
 
     Returns the key, ``version`` and the ``partials``, computed per slice, for the caller to combine.
     No fact is paired with more than one version, and only partials leave their slice.
+
+    The rows are counted first. More rows then mean more tasks, not more for each task to sort.
     """
     version, is_fact = F.col("version"), F.col("_is_fact")
     timeline = facts.unionByName(versions, allowMissingColumns=True).withColumns(
         {"_slice": time_slice, "_is_fact": version.isNull()}
     )
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, timeline.count() // _ROWS_PER_TASK + 1)
     so_far = Window.partitionBy(*key, "_slice").orderBy(time, is_fact).rowsBetween(Window.unboundedPreceding, 0)
     pieces = (
-        timeline.withColumn("version", F.max(version).over(so_far))
+        timeline.repartition(tasks, *key, "_slice")
+        .withColumn("version", F.max(version).over(so_far))
         .groupBy(*key, "_slice", version, is_fact)
         .agg(*partials)
     )
@@ -216,6 +221,7 @@ def aggregate_as_of(
     earlier = Window.partitionBy(*key, "_lane").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
     return (
         pieces.withColumn("_lane", lane)
+        .repartition(tasks, *key, "_lane")
         .withColumn("version", F.coalesce(version, F.max(version).over(earlier)))
         .where(is_fact & version.isNotNull())
         .drop("_slice", "_lane", "_is_fact")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedmill.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_day
+from feedmill.operators import sequences
 from feedmill.operators.sequences import aggregate_as_of, find_runs, trailing_sums, with_neighbours
 from tests.support import at, frame, ordered, rows
 
@@ -102,3 +103,14 @@ def test_facts_get_the_version_in_force(spark, version_count):
     )
     totals = partials.groupBy("key", "version.number").agg(F.sum("facts"))
     assert rows(totals) == ordered((*group, facts) for group, facts in expected.items())
+
+
+def test_more_facts_are_matched_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequences, "_ROWS_PER_TASK", 200, raising=False)
+    facts = spark.range(4000).select(F.col("id").alias("key"), F.lit(START).alias("time"))
+    versions = facts.withColumn("version", F.struct("time"))
+    partials = aggregate_as_of(facts, versions, ["key"], "time", epoch_day("time"), [F.count("*").alias("facts")])
+
+    per_task = Counter(rows(partials.select(F.spark_partition_id())))
+    assert per_task.total() == 4000
+    assert max(per_task.values()) <= 200

@@ -16,7 +16,10 @@ from feedmill.scratch import Scratch
 from feedmill.warehouse import TableSpec
 
 # JSON timestamps would otherwise be cut to milliseconds.
-_WRITE_OPTIONS = {"json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}, "parquet": {}}
+_WRITE_OPTIONS = {
+    "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"},
+    "parquet": {"compression": "zstd"},
+}
 # A damaged line stops the load rather than passing for a row of nulls.
 _READ_OPTIONS = {"json": {"mode": "FAILFAST", "timeZone": "UTC"}, "parquet": {}}
 

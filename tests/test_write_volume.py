@@ -4,6 +4,7 @@ from contextlib import contextmanager, suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,11 @@ from feedmill import files
 from feedmill.games.tables import CHART_READINGS, PLAYER_COUNTS
 from feedmill.operators import membership
 from feedmill.session import unsorted_writes
+from feedmill.sources.landing import Landing
+from feedmill.sources.tables import PLAYER_CHART, RESPONSES
+from feedmill.streaming import refresh
 from feedmill.warehouse import LoadUnfinished, Table, Warehouse, merge
-from tests.support import Stopped, at, column, frame, rows
+from tests.support import Stopped, at, column, frame, responses, rows
 
 READINGS, START, FETCHED = 300_000, at("2024-01-31"), at("2024-03-01")
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -34,11 +38,9 @@ def series(spark, warehouse) -> Table:
 
 
 @contextmanager
-def revising_cheaply(series: Table):
-    """Expects the block to set the first reading to 5, for little more than one copy of the table's files."""
-    jvm = series.spark._jvm
-    folders = list(jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
-    counters = jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+def shuffling_under(spark, limit: float):
+    """Expects the block to leave fewer bytes than this in new shuffle files."""
+    folders = list(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
 
     def shuffle_files() -> dict[Path, int]:
         sizes = {}
@@ -47,11 +49,20 @@ def revising_cheaply(series: Table):
                 sizes[path] = path.stat().st_size
         return sizes
 
+    earlier = shuffle_files()
+    yield
+    assert sum(size for path, size in shuffle_files().items() if path not in earlier) < limit
+
+
+@contextmanager
+def revising_cheaply(series: Table):
+    """Expects the block to set the first reading to 5, for little more than one copy of its month's files."""
+    counters = series.spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
     january = [path for path in series.scan().inputFiles() if "month=2024-01" in path]
     stored = sum(Path(urlparse(path).path).stat().st_size for path in january)
-    earlier, written = shuffle_files(), counters.getLong("bytesWritten")
-    yield
-    assert sum(size for path, size in shuffle_files().items() if path not in earlier) < 0.25 * stored
+    written = counters.getLong("bytesWritten")
+    with shuffling_under(series.spark, 0.25 * stored):
+        yield
     assert counters.getLong("bytesWritten") - written < 1.5 * stored
     assert rows(series.read().where("concurrent_players = 5"), "observed_at") == [(START,)]
     assert series.read().count() == READINGS
@@ -100,7 +111,7 @@ def test_splitting_by_keys_compares_like_a_join_and_keeps_nulls_and_copies(spark
     assert [column(part, "id") for part in parts] == [[0, 1, 2], [3, 4, 5]]
 
 
-@pytest.mark.parametrize(("own", "inside"), [(None, "8"), ("0", "0")])
+@pytest.mark.parametrize(("own", "inside"), [(None, "16"), ("0", "0")])
 def test_unsorted_writes_leave_the_session_as_they_found_it(spark, own, inside):
     session = spark.newSession()
     if own:
@@ -111,3 +122,17 @@ def test_unsorted_writes_leave_the_session_as_they_found_it(spark, own, inside):
         assert session.conf.get(OPEN_FILES) == inside
         raise Stopped
     assert session.conf.get(OPEN_FILES, None) == own
+
+
+@pytest.fixture
+def revising_chart(spark, tmp_path) -> Landing:
+    landing = Landing(spark, str(tmp_path), RESPONSES, "parquet")
+    landing.deliver(responses(spark, PLAYER_CHART, {"appid": 7, "body": [[1000 * START.timestamp(), 5]]}))
+    return landing
+
+
+def test_the_games_stream_lands_compact_files_and_copies_a_revised_month_once(warehouse, series, revising_chart):
+    with revising_cheaply(series):
+        refresh.watch_games(warehouse, revising_chart.stream()).awaitTermination()
+    landed = [pq.read_metadata(urlparse(path).path) for path in revising_chart.read().inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in landed if file.num_rows} == {"ZSTD"}

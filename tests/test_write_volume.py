@@ -14,7 +14,7 @@ from feedmill.operators import membership
 from feedmill.session import unsorted_writes
 from feedmill.sources.landing import Landing
 from feedmill.sources.tables import PLAYER_CHART, RESPONSES
-from feedmill.streaming import refresh
+from feedmill.streaming import readiness, refresh
 from feedmill.warehouse import LoadUnfinished, Table, Warehouse, merge
 from tests.support import Stopped, at, column, frame, responses, rows
 
@@ -136,3 +136,8 @@ def test_the_games_stream_lands_compact_files_and_copies_a_revised_month_once(wa
         refresh.watch_games(warehouse, revising_chart.stream()).awaitTermination()
     landed = [pq.read_metadata(urlparse(path).path) for path in revising_chart.read().inputFiles()]
     assert {file.row_group(0).column(0).compression for file in landed if file.num_rows} == {"ZSTD"}
+
+
+def test_the_readiness_stream_copies_a_revised_month_once(warehouse, series, revising_chart):
+    with revising_cheaply(series):
+        readiness.watch_game_runs(warehouse, revising_chart.stream()).awaitTermination()

@@ -24,8 +24,10 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many partitions a task of ``unsorted_writes`` writes to before it sorts the rest of its rows.
+OPEN_FILES = 16
+
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
-_OPEN_FILES = 8
 _WRITING_LOCK = Lock()
 _writing: list[SparkSession] = []
 
@@ -49,7 +51,7 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     """
     with _WRITING_LOCK:
         if is_ours := spark in _writing or spark.conf.get(_OPEN_FILES_SETTING, None) is None:
-            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            spark.conf.set(_OPEN_FILES_SETTING, OPEN_FILES)
             _writing.append(spark)
     try:
         yield

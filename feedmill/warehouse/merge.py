@@ -33,7 +33,9 @@ class Merged:
 
 def adopt(table: Table, rows: DataFrame) -> None:
     """Take over rows with unique keys that were stored elsewhere, unchecked and unchanged."""
-    table.append(rows.join(table.scan(), list(table.spec.key), "left_anti"))
+    stored = table.scan()
+    is_plain_copy = not stored.inputFiles()
+    table.append(rows.join(stored, list(table.spec.key), "left_anti"), is_plain_copy)
 
 
 def insert_absent(table: Table, batch: DataFrame, order: Sequence[str] = ()) -> list[Row]:

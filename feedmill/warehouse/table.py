@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedmill import files
 from feedmill.scratch import Scratch
-from feedmill.session import run_together, unsorted_writes
+from feedmill.session import OPEN_FILES, run_together, unsorted_writes
 from feedmill.warehouse.spec import TableSpec
 
 log = logging.getLogger(__name__)
@@ -116,13 +116,17 @@ class Table:
         typed = self._aligned(rows, *(name for name in rows.columns if name not in self.columns))
         return self._with_folders(typed.withColumns({name: self._guarded(name) for name in constrained}))
 
-    def append(self, rows: DataFrame) -> int:
-        """Add rows as they are, in files of even size, and return their number."""
+    def append(self, rows: DataFrame, scanned: bool = False) -> int:
+        """Add rows as they are, in files of even size, and return their number.
+
+        ``scanned`` rows come straight from files. Unless they span many partitions, they are not shuffled.
+        """
         # Jobs with the same attempt id share a work folder, so this one would also commit the finished
         # tasks of an earlier append that was killed, and repeat their rows.
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
         seen, top = Observation(), F.max(self.spec.key[0] if self.spec.serial else F.lit(0))
-        counted = self._packed(self._laid_out(rows)).observe(seen, F.count("*").alias("rows"), top.alias("top"))
+        arrange = self._in_passes if scanned and self.spec.partitions else self._packed
+        counted = arrange(self._laid_out(rows)).observe(seen, F.count("*").alias("rows"), top.alias("top"))
         earlier = self._forget_highest()
         self._insert("INTO", counted, own_attempt)
         if earlier is not None:
@@ -300,6 +304,17 @@ class Table:
         """Gather each partition's rows. A rebalance, unlike a repartition, splits a hot one."""
         return rows.hint("rebalance", *self.spec.partition_names) if self.spec.partitions else rows
 
+    def _in_passes(self, rows: DataFrame) -> DataFrame:
+        """Give no task more partitions than it writes to at once. Reading twice costs less than a shuffle."""
+        folders = ["/".join(partition) for partition in self.partitions_of(rows)]
+        if len(folders) <= OPEN_FILES:
+            return rows
+        if len(folders) > 2 * OPEN_FILES:
+            return self._packed(rows)
+        folder = F.concat_ws("/", *(F.col(name).cast("string") for name in self.spec.partition_names))
+        is_early = folder.isin(folders[: len(folders) // 2])
+        return rows.where(is_early).unionByName(rows.where(~is_early))
+
     def _guarded(self, name: str) -> Column:
         value = F.col(name)
         if name in self.spec.defaults:

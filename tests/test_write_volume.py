@@ -141,3 +141,13 @@ def test_the_games_stream_lands_compact_files_and_copies_a_revised_month_once(wa
 def test_the_readiness_stream_copies_a_revised_month_once(warehouse, series, revising_chart):
     with revising_cheaply(series):
         readiness.watch_game_runs(warehouse, revising_chart.stream()).awaitTermination()
+
+
+@pytest.mark.parametrize("months", [3, 24])
+def test_adopting_into_an_empty_table_shuffles_nothing_and_keeps_undated_rows(spark, warehouse, months):
+    time = F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") % months * 31 * 86_400))
+    readings = spark.range(20_000, numPartitions=2).select(F.col("id").alias("appid"), time.alias("observed_at"))
+    table = warehouse.table(PLAYER_COUNTS)
+    with shuffling_under(spark, 1):
+        merge.adopt(table, readings.withColumn("source", F.lit(CHART_READINGS)))
+    assert rows(table.read(), *readings.columns) == rows(readings)

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feedmill import files
@@ -151,3 +152,17 @@ def test_adopting_into_an_empty_table_shuffles_nothing_and_keeps_undated_rows(sp
     with shuffling_under(spark, 1):
         merge.adopt(table, readings.withColumn("source", F.lit(CHART_READINGS)))
     assert rows(table.read(), *readings.columns) == rows(readings)
+
+
+def test_parts_are_landed_side_by_side_instead_of_being_sorted(spark, series, tmp_path, monkeypatch):
+    save, open_files = DataFrameWriter.save, []
+
+    def note_and_save(writer, path):
+        open_files.append(int(spark.conf.get(OPEN_FILES)))
+        save(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "save", note_and_save)
+    landing = Landing(spark, str(tmp_path), PLAYER_COUNTS, "parquet")
+    assert list(landing.deliver_in_parts(series.read(), "series", PLAYER_COUNTS.key, 3)) == [0, 1, 2]
+    assert min(open_files) >= 3
+    assert landing.read().count() == READINGS

@@ -25,11 +25,11 @@ def split_by_keys(rows: DataFrame, wanted: DataFrame, key: Sequence[str], count:
         return rows, rows.limit(0)
     blocks = min(count // _KEYS_PER_BLOCK, _MAX_BLOCKS) | 1
     bits = {f"_word{number}": f"shiftleft(1L, int((_hash >> {6 * number}) & 63))" for number in range(_WORDS)}
+    key_hash, block = F.xxhash64(*key).alias("_hash"), F.pmod("_hash", F.lit(blocks))
 
-    def hashed(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hash", F.xxhash64(*key)).withColumn("_block", F.pmod("_hash", F.lit(blocks)))
-
-    words = hashed(wanted).groupBy("_block").agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()))
+    # Aggregating before the shuffle would make every task send a whole filter, and both grow with the keys.
+    hashes = wanted.select(key_hash).repartition(block).withColumn("_block", block)
+    words = hashes.groupBy("_block").agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in bits.items()))
     passes = reduce(operator.and_, (F.expr(f"(coalesce({word}, 0) & {bit}) != 0") for word, bit in bits.items()))
-    probed = hashed(rows).join(F.broadcast(words), "_block", "left")
+    probed = rows.select("*", key_hash).withColumn("_block", block).join(F.broadcast(words), "_block", "left")
     return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)

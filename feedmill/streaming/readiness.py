@@ -61,7 +61,8 @@ def watch_game_runs(warehouse: Warehouse, responses: DataFrame, every: str | Non
             runs = scratch.keep(due_runs(game_runs, batch, states.read()))
             games.ingest(warehouse, batch, runs, write=merge.keep_latest)
 
-            requests = app_requests(runs, warehouse.settings.feeds).join(runs.select("run_id", "started_at"), "run_id")
+            asked = app_requests(runs, warehouse.settings.feeds).select(*_REQUEST)
+            requests = asked.join(runs.select("run_id", "started_at"), "run_id")
             answers = batch.groupBy(*_REQUEST).agg(F.min("fetched_at").alias("answered_at"))
             logged = warehouse.table(LOGGED_REQUESTS)
             merge.keep_earliest(logged, scratch.keep(requests.join(answers, _REQUEST)), ["answered_at"])

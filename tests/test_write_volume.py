@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from feedmill import files
 from feedmill.games.tables import CHART_READINGS, PLAYER_COUNTS
 from feedmill.operators import membership
+from feedmill.scratch import Scratch
 from feedmill.session import unsorted_writes
 from feedmill.sources.landing import Landing
-from feedmill.sources.tables import PLAYER_CHART, RESPONSES
+from feedmill.sources.tables import PLAYER_CHART, RESPONSES, RUNS
 from feedmill.streaming import readiness, refresh
 from feedmill.warehouse import LoadUnfinished, Table, Warehouse, merge
 from tests.support import Stopped, at, column, frame, responses, rows
@@ -112,6 +113,15 @@ def test_splitting_by_keys_compares_like_a_join_and_keeps_nulls_and_copies(spark
     assert [column(part, "id") for part in parts] == [[0, 1, 2], [3, 4, 5]]
 
 
+@pytest.mark.parametrize("tasks", [32, 128])
+def test_building_the_filter_shuffles_a_few_bytes_per_key_however_many_tasks_hold_them(spark, tasks):
+    count = 2000 * tasks
+    wanted = spark.range(count, numPartitions=tasks)
+    with shuffling_under(spark, 16 * count):
+        suspects, _ = membership.split_by_keys(spark.range(100), wanted, ["id"], count)
+        assert column(suspects, "id") == list(range(100))
+
+
 @pytest.mark.parametrize(("own", "inside"), [(None, "16"), ("0", "0")])
 def test_unsorted_writes_leave_the_session_as_they_found_it(spark, own, inside):
     session = spark.newSession()
@@ -144,6 +154,21 @@ def test_the_readiness_stream_copies_a_revised_month_once(warehouse, series, rev
         readiness.watch_game_runs(warehouse, revising_chart.stream()).awaitTermination()
 
 
+def test_the_readiness_stream_matches_requests_without_their_urls(spark, warehouse, revising_chart, monkeypatch):
+    keep, saved = Scratch.keep, set()
+
+    def note_and_keep(scratch, result):
+        saved.update(result.columns)
+        return keep(scratch, result)
+
+    run = {"run_id": 1, "domain": "games", "started_at": START, "target_app_ids": "7,8"}
+    warehouse.table(RUNS).append(frame(spark, RUNS.schema, [run]))
+    monkeypatch.setattr(Scratch, "keep", note_and_keep)
+    readiness.watch_game_runs(warehouse, revising_chart.stream()).awaitTermination()
+    assert rows(warehouse.read(readiness.RUN_STATES)) == [(1, 6, 1, "waiting", None)]
+    assert "answered_at" in saved and "url" not in saved
+
+
 @pytest.mark.parametrize("months", [3, 24])
 def test_adopting_into_an_empty_table_shuffles_nothing_and_keeps_undated_rows(spark, warehouse, months):
     time = F.when(F.col("id") > 0, F.timestamp_seconds(F.col("id") % months * 31 * 86_400))
